@@ -1,4 +1,4 @@
-"""Market indices: a chained price index, and index weights with a ceiling."""
+"""Market indices: a chained price index, what moved the total market cap, and index weights with a ceiling."""
 
 import math
 from decimal import Decimal
@@ -16,32 +16,75 @@ def _constituents(history: DataFrame) -> DataFrame:
     return current_rows(history, "market_cap", "price_usd").where(is_valid())
 
 
-def cap_weighted_index(history: DataFrame, base_level: float = 1000.0) -> DataFrame:
-    """A price index chained from one snapshot to the next over the assets present in both.
+def _chain_links(history: DataFrame) -> DataFrame:
+    """Per date, its ``total`` market cap and, over the ``members`` that the snapshot before also has: their ``cap``,
+    their ``earlier_cap``, and the ``repriced_cap`` that the earlier one would be at this date's prices.
 
-    Returns are summed per pair of an asset's date and its date before. Only the pairs that are also neighbours
-    in the calendar count, so neither a listing nor a return from a pause moves the index.
+    Sums are taken per pair of an asset's date and its date before. Only the pair that are also neighbours in the
+    calendar counts, so an asset that is new or returns from a pause is no member.
     """
-    timeline = asset_timeline()
-    weight = F.lag("market_cap").over(timeline).cast("double")
+    timeline, price, cap = asset_timeline(), F.col("price_usd"), F.col("market_cap")
     steps = _constituents(history).select(
         "load_date",
+        cap,
         F.lag("load_date").over(timeline).alias("earlier_date"),
-        weight.alias("weight"),
-        (weight * ratio(F.col("price_usd"), F.lag("price_usd").over(timeline))).alias("grown"),
+        F.lag(cap).over(timeline).alias("earlier_cap"),
+        ratio(price, F.lag(price).over(timeline)).alias("growth"),
     )
+    sums = {
+        "members": F.count("*"),
+        "cap": F.sum(cap),
+        "earlier_cap": F.sum("earlier_cap"),
+        "repriced_cap": F.sum(F.col("earlier_cap") * F.col("growth")),
+    }
     nearest = (
         steps.groupBy("load_date", "earlier_date")
-        .agg(F.count("*").alias("members"), (F.sum("grown") / F.sum("weight")).alias("growth"))
+        .agg(*[total.alias(name) for name, total in sums.items()])
         .groupBy("load_date")
-        .agg(F.max(F.struct("earlier_date", "members", "growth")).alias("link"))
+        .agg(F.sum("cap").alias("total"), F.max(F.struct("earlier_date", *sums)).alias("link"))
     )
-    link = F.when(F.col("link.earlier_date") == F.lag("load_date").over(over_dates()), F.col("link"))
+    are_neighbours = F.col("link.earlier_date") == F.lag("load_date").over(over_dates())
     return nearest.select(
+        "load_date", "total", *[F.when(are_neighbours, F.col("link")[name]).otherwise(0).alias(name) for name in sums]
+    )
+
+
+def cap_weighted_index(history: DataFrame, base_level: float = 1000.0) -> DataFrame:
+    """A price index chained from one snapshot to the next over the assets present in both, weighted by their
+    earlier caps. Neither a listing nor a delisting moves it."""
+    growth = F.coalesce(ratio(F.col("repriced_cap"), F.col("earlier_cap")), F.lit(1.0))
+    return _chain_links(history).select(
         "load_date",
-        F.coalesce(link["members"], F.lit(0)).alias("member_count"),
-        F.coalesce(link["growth"], F.lit(1.0)).alias("growth_factor"),
-    ).withColumn("index_level", base_level * F.product("growth_factor").over(over_dates()))
+        F.col("members").alias("member_count"),
+        growth.alias("growth_factor"),
+        (base_level * F.product(growth).over(over_dates())).alias("index_level"),
+    )
+
+
+def cap_attribution(history: DataFrame) -> DataFrame:
+    """Why the total market cap moved from each snapshot to the next.
+
+    ``change_pct`` is the sum of four parts: prices, units issued or burnt, assets that appeared and assets that
+    vanished. Only the first is a gain to anyone who held the market; a large last one often means a partial load.
+    """
+    total, earlier_total = F.col("total"), F.col("earlier_total")
+    effects = {
+        "change_pct": total - earlier_total,
+        "from_prices_pct": F.col("repriced_cap") - F.col("earlier_cap"),
+        "from_supply_pct": F.col("cap") - F.col("repriced_cap"),
+        "from_listings_pct": total - F.col("cap"),
+        "from_delistings_pct": F.col("earlier_cap") - earlier_total,
+    }
+    return (
+        _chain_links(history)
+        .withColumn("earlier_total", F.lag(total).over(over_dates()))
+        .where(earlier_total.isNotNull())
+        .select(
+            "load_date",
+            total.alias("total_market_cap"),
+            *[(100 * ratio(effect, earlier_total)).alias(name) for name, effect in effects.items()],
+        )
+    )
 
 
 def capped_weights(history: DataFrame, ceiling: Decimal = Decimal("0.1")) -> DataFrame:

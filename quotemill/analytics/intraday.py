@@ -9,8 +9,8 @@ from quotemill.functions.exact import ratio
 from quotemill.functions.labels import rank_category
 from quotemill.functions.numbers import read_decimal
 from quotemill.functions.times import DAY_MS, HOUR_MS, time_slot, utc_date
-from quotemill.models.quotes import ticks, valid_quotes
-from quotemill.operators.groups import with_group_values
+from quotemill.models.quotes import asset_quotes, ticks, valid_quotes
+from quotemill.operators.groups import SaltedGroups
 from quotemill.operators.ranking import with_median
 from quotemill.operators.versions import greatest_per_key
 from quotemill.schemas import MONEY, SNAPSHOT_KEY
@@ -19,7 +19,7 @@ from quotemill.schemas import MONEY, SNAPSHOT_KEY
 def turnover_by_rank_category(raw: DataFrame) -> DataFrame:
     """Trading volume against market cap per load date and rank category, from each asset's last valid quote."""
     reported = read_decimal(F.col("volumeusd24hr"), MONEY)
-    quotes = valid_quotes(raw).where(F.col("asset_id").isNotNull()).withColumn("volume", reported)
+    quotes = asset_quotes(raw).withColumn("volume", reported)
     quotes = quotes.withColumn("volume", F.when(F.col("volume") >= 0, F.col("volume")))
     return (
         greatest_per_key(quotes, SNAPSHOT_KEY, ["api_timestamp", "market_cap", "volume", "rank"])
@@ -42,7 +42,7 @@ def time_weighted_prices(raw: DataFrame) -> DataFrame:
     time, price = F.col("api_timestamp"), F.col("price_usd").cast("double")
     in_hour = Window.partitionBy("asset_id", "hour").orderBy(time)
     hours = (
-        ticks(raw)
+        ticks(asset_quotes(raw))
         .withColumn("hour", time_slot(time, HOUR_MS))
         .withColumn("held_ms", F.coalesce(F.lead(time).over(in_hour) - time, F.lit(0)))
         .groupBy("asset_id", "hour")
@@ -66,44 +66,35 @@ def time_weighted_prices(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_last_benchmark(moments: DataFrame, benchmark: DataFrame, max_age_ms: int) -> DataFrame:
-    """Add to distinct moments the last benchmark quote at most ``max_age_ms`` old, and drop those without one.
+def _with_last_benchmark(moments: DataFrame, max_age_ms: int) -> DataFrame:
+    """Give distinct moments the last ``btc_price_usd`` among them that is at most ``max_age_ms`` old, or drop them.
 
-    Time is cut into slots of that length, so the quote lies in the moment's slot or is the last of the slot
-    before. A slot holds at most one moment and one quote per millisecond, whatever the size of the feed.
+    Time is cut into slots of that length, and a moment with a price is also lent to the following slot. A slot
+    then holds all that its moments need, and at most two rows per millisecond whatever the size of the feed.
     """
-    time, slot = F.col("api_timestamp"), time_slot(F.col("api_timestamp"), max_age_ms)
-    quote = F.struct(time.alias("btc_timestamp"), F.col("price_usd").alias("btc_price_usd"))
-    own = benchmark.select(slot.alias("slot"), time, quote.alias("quote"))
-    carried = benchmark.groupBy((slot + 1).alias("slot")).agg(
-        F.max(time).alias("api_timestamp"), F.max(quote).alias("quote")
-    )
-    merged = moments.withColumn("slot", slot).unionByName(own.unionByName(carried), allowMissingColumns=True)
-    so_far = Window.partitionBy("slot").orderBy(time)
+    time, price = F.col("api_timestamp"), F.col("btc_price_usd")
+    own_slot = time_slot(time, max_age_ms)
+    quote = F.when(price.isNotNull(), F.struct(time.alias("btc_timestamp"), price))
     return (
-        merged.withColumn("last", F.max("quote").over(so_far))
-        .where(F.col("quote").isNull() & (time - F.col("last.btc_timestamp") <= max_age_ms))
-        .select(*moments.columns, "last.*")
+        moments.withColumn("slot", F.explode(F.sequence(own_slot, own_slot + price.isNotNull().cast("int"))))
+        .withColumn("last", F.last(quote, ignorenulls=True).over(Window.partitionBy("slot").orderBy(time)))
+        .where((F.col("slot") == own_slot) & (time - F.col("last.btc_timestamp") <= max_age_ms))
+        .select(*moments.drop("btc_price_usd").columns, "last.*")
     )
 
 
 def prices_in_btc(raw: DataFrame, max_age_ms: int = HOUR_MS) -> DataFrame:
-    """Every tick priced in BTC at the last BTC quote known at that moment; null if that quote is too old."""
-    benchmark = (
-        valid_quotes(raw.where(F.col("symbol") == "BTC"))
-        .groupBy("api_timestamp")
-        .agg(F.max("price_usd").alias("price_usd"))
-    )
-    priced = with_group_values(
-        ticks(raw),
-        ["api_timestamp"],
-        aggregates=[],
-        spread_by=["asset_id"],
-        refine=lambda moments: _with_last_benchmark(moments, benchmark, max_age_ms),
-        how="left",
-    )
-    return priced.select("asset_id", "api_timestamp", "price_usd", "btc_timestamp", "btc_price_usd").withColumn(
-        "price_btc", ratio(F.col("price_usd"), F.col("btc_price_usd"))
+    """Every tick priced in BTC at the last BTC quote known at that moment; null if that quote is too old.
+
+    The as-of match is made once per distinct moment and then joined to the ticks on equality.
+    """
+    same_moment = SaltedGroups(["api_timestamp"], spread_by=["asset_id"])
+    btc_price = F.max(F.when(F.col("symbol") == "BTC", F.col("price_usd")))
+    moments = same_moment.agg(valid_quotes(raw), btc_price.alias("btc_price_usd"))
+    return (
+        same_moment.join(ticks(asset_quotes(raw)), _with_last_benchmark(moments, max_age_ms), "left")
+        .select("asset_id", "api_timestamp", "price_usd", "btc_timestamp", "btc_price_usd")
+        .withColumn("price_btc", ratio(F.col("price_usd"), F.col("btc_price_usd")))
     )
 
 
@@ -130,7 +121,7 @@ def frozen_runs(raw: DataFrame, min_ticks: int = 3, min_duration_ms: int = 12 *
     second pass sees at most two rows per asset and hour.
     """
     time = F.col("api_timestamp")
-    pieces = ticks(raw).withColumns(
+    pieces = ticks(asset_quotes(raw)).withColumns(
         {
             "slot": time_slot(time, max(1, min(HOUR_MS, min_duration_ms))),
             "first_timestamp": time,
@@ -163,13 +154,11 @@ def price_outliers(
     """
     day, price = ["asset_id", "quote_date"], F.col("price_usd")
     could_hold_one = (F.count("*") >= min_ticks) & (F.max(price) - F.min(price) > F.lit(min_move) * F.min(price))
-    suspects = with_group_values(
-        ticks(raw).withColumn("quote_date", utc_date(F.col("api_timestamp"))),
-        day,
-        aggregates=[could_hold_one.alias("suspect")],
-        spread_by=["api_timestamp"],
-        refine=lambda days: days.where("suspect").drop("suspect"),
-    )
+    quote_date = {"quote_date": utc_date(F.col("api_timestamp"))}
+    quotes, days = asset_quotes(raw).withColumns(quote_date), SaltedGroups(day, spread_by=["api_timestamp"])
+    suspect_days = days.agg(quotes, could_hold_one.alias("is_suspect")).where("is_suspect").drop("is_suspect")
+    suspects = days.join(ticks(quotes).withColumns(quote_date), suspect_days)
+
     median, distance, deviation = F.col("median_price"), F.col("distance"), F.col("median_deviation")
     centred = with_median(suspects, day, "price_usd", "median_price", ["api_timestamp"])
     centred = centred.withColumn("distance", F.abs(price - median))

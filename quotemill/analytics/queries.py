@@ -58,6 +58,11 @@ def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.cap_weighted_index(dataset.history(spark, data_dir))
 
 
+def market_cap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change of the total market cap, split into prices, supply, listings and delistings."""
+    return indices.cap_attribution(dataset.history(spark, data_dir))
+
+
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index weights per date in which no asset exceeds 10%."""
     return indices.capped_weights(dataset.history(spark, data_dir))

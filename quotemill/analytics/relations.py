@@ -9,8 +9,8 @@ from quotemill.functions.kernels import hyperplane_buckets
 from quotemill.functions.labels import spelling_key
 from quotemill.models.marts import TOP_LIST_RANK
 from quotemill.operators.components import component_roots
-from quotemill.operators.dates import dates_in, join_by_date, on_latest_date
-from quotemill.operators.groups import with_group_values
+from quotemill.operators.dates import dates_in, join_by_date, on_dates
+from quotemill.operators.groups import SaltedGroups, fits_broadcast
 from quotemill.operators.series import change_series, correlations_in_buckets
 from quotemill.operators.versions import current_rows
 from quotemill.session import checkpointed
@@ -45,10 +45,17 @@ def betas(history: DataFrame, benchmark_symbol: str = "BTC", min_days: int = 20)
 
 
 def top_correlations(history: DataFrame, worst_rank: int = TOP_LIST_RANK, min_days: int = 20) -> DataFrame:
-    """The correlation matrix of daily changes among the assets on the latest top list, one row per pair."""
-    listed = current_rows(on_latest_date(history), "rank").where(F.col("rank") <= worst_rank)
-    members = listed.select("asset_id", F.unix_date("load_date").alias("bucket"))
-    return correlations_in_buckets(change_series(history), members, len(dates_in(history)), min_days)
+    """The correlation matrix of daily changes among the assets on the latest top list, one row per pair.
+
+    Ranks may repeat, so the list has no fixed length. If it is as short as usual, it narrows the history
+    before anything is shuffled.
+    """
+    dates = dates_in(history)
+    latest = current_rows(on_dates(history, dates[-1:]), "rank")
+    listed = checkpointed(latest.where(F.col("rank") <= worst_rank).select("asset_id", F.lit(0).alias("bucket")))
+    if fits_broadcast(listed):
+        history = history.join(F.broadcast(listed), "asset_id", "left_semi")
+    return correlations_in_buckets(change_series(history, dates), listed, len(dates), min_days)
 
 
 def _spans(days: int, min_days: int) -> list[range]:
@@ -66,8 +73,9 @@ def comoving_pairs(history: DataFrame, threshold: float = 0.95, min_days: int =
     hashed besides the whole calendar: two assets then meet in a span that both cover. Buckets get finer as the
     market grows, and each span has enough bands to find nine in ten pairs at the threshold by itself.
     """
-    days = len(dates_in(history))
-    series = checkpointed(change_series(history).where(F.size("changes") >= min_days))
+    dates = dates_in(history)
+    days = len(dates)
+    series = checkpointed(change_series(history, dates).where(F.size("changes") >= min_days))
     bits = math.ceil(math.log2(max(2.0, series.count() / _ASSETS_PER_BUCKET)))
     meets_in_band = (1 - math.acos(min(threshold, 0.999)) / math.pi) ** bits
     bands = math.ceil(math.log(_MISS_RATE_PER_SPAN) / math.log1p(-meets_in_band))
@@ -93,7 +101,8 @@ def lineages(history: DataFrame) -> DataFrame:
         .withColumns({"symbol": symbol, "asset_name": name})
     )
     labelled = carried.where((F.col("symbol") != "") & (F.col("asset_name") != ""))
-    links = with_group_values(labelled, ["symbol", "asset_name"], [F.min("asset_id").alias("anchor")], ["asset_id"])
+    same_label = SaltedGroups(["symbol", "asset_name"], spread_by=["asset_id"])
+    links = same_label.with_values(labelled, F.min("asset_id").alias("anchor"))
     roots = component_roots(links, "asset_id", "anchor").withColumnRenamed("node", "asset_id")
     assets = (
         carried.groupBy("asset_id")
@@ -101,7 +110,6 @@ def lineages(history: DataFrame) -> DataFrame:
         .join(roots, "asset_id", "left")
         .withColumn("lineage_id", F.coalesce("root", "asset_id"))
     )
-    totals = [F.count("*").alias("lineage_size"), F.min("first_date").alias("lineage_first_date")]
-    return with_group_values(assets, ["lineage_id"], totals, ["asset_id"]).select(
-        "asset_id", "lineage_id", "lineage_size", "lineage_first_date"
-    )
+    size, first_date = F.count("*").alias("lineage_size"), F.min("first_date").alias("lineage_first_date")
+    described = SaltedGroups(["lineage_id"], spread_by=["asset_id"]).with_values(assets, size, first_date)
+    return described.select("asset_id", "lineage_id", "lineage_size", "lineage_first_date")

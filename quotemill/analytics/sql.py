@@ -98,6 +98,18 @@ CAP_WEIGHTED_INDEX = f"""
         GROUP BY today.load_date)
     SELECT *, 1000 * product(growth_factor) OVER (ORDER BY load_date) AS index_level FROM links"""
 
+CAP_ATTRIBUTION = f"""
+    WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY load_date) AS day FROM ({_POSITIVE_ROWS})),
+    earlier AS (SELECT asset_id, day + 1 AS day, price_usd AS old_price, market_cap AS old_cap FROM numbered)
+    SELECT max(load_date) AS load_date, sum(market_cap) AS total_market_cap,
+        100 * (sum(market_cap) - sum(old_cap)) / sum(old_cap) AS change_pct,
+        100 * coalesce(sum(old_cap / old_price * (price_usd - old_price)), 0) / sum(old_cap) AS from_prices_pct,
+        100 * coalesce(sum(market_cap - old_cap / old_price * price_usd), 0) / sum(old_cap) AS from_supply_pct,
+        100 * sum(if(old_cap IS NULL, market_cap, 0)) / sum(old_cap) AS from_listings_pct,
+        100 * sum(if(market_cap IS NULL, -old_cap, 0)) / sum(old_cap) AS from_delistings_pct
+    FROM numbered FULL JOIN earlier USING (asset_id, day)
+    GROUP BY day HAVING count(market_cap) > 0 AND count(old_cap) > 0"""
+
 CAPPED_WEIGHTS = f"""
     WITH RECURSIVE weights AS (
         SELECT load_date, asset_id, market_cap / sum(market_cap) OVER (PARTITION BY load_date) AS raw_weight,

@@ -14,11 +14,12 @@ from quotemill.functions.numbers import read_decimal
 from quotemill.functions.times import utc_date
 from quotemill.learning.storage import Storable
 from quotemill.models.quotes import is_valid, typed_quotes
-from quotemill.operators.groups import with_group_values
+from quotemill.operators.groups import SaltedGroups
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import MONEY
 
 SIGNALS = ("price_spike", "price_drift", "cap_mismatch", "supply_shift", "turnover", "change_spike")
+_QUOTE = ("asset_id", "api_timestamp", "load_date", "price_usd", "market_cap")
 
 # The least daily volatility credited to an asset, so that a pegged one is not flagged for moving a hair.
 _MIN_VOLATILITY = 0.005
@@ -49,7 +50,7 @@ def _asset_baselines(history: DataFrame) -> DataFrame:
 
 
 def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per raw quote with the signals below; a signal is null where its inputs are missing.
+    """One row per distinct raw quote, with its number of ``copies`` and these signals, null where inputs are missing.
 
     - ``price_spike``, ``change_spike``: price and 24-hour change against the asset's median of that day.
     - ``price_drift``: price against the last one in the warehouse, allowing for the days in between.
@@ -57,41 +58,35 @@ def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
     - ``supply_shift``: supply against that implied by the warehouse, allowing for the days in between.
     - ``turnover``: volume against market cap, where wash trading and dead markets show.
 
-    The first three are in units of the asset's own daily volatility.
+    Spikes and drift are in units of the asset's own daily volatility.
     """
-    volume = read_decimal(F.col("volumeusd24hr"), MONEY)
-    quotes = typed_quotes(raw).select(
-        "asset_id",
-        "api_timestamp",
-        "load_date",
-        "price_usd",
-        is_valid().alias("is_valid"),
-        utc_date(F.col("api_timestamp")).alias("quote_date"),
-        F.log("price_usd").alias("log_price"),
-        F.log("market_cap").alias("log_cap"),
-        F.log(read_decimal(F.col("supply"), MONEY)).alias("log_supply"),
-        F.log1p(volume).alias("log_volume"),
-        (F.col("change_24h").cast("double") / 100).alias("change"),
+    supply, volume = (read_decimal(F.col(name), MONEY).alias(name) for name in ("supply", "volumeusd24hr"))
+    quotes = (
+        typed_quotes(raw)
+        .groupBy(*_QUOTE, "change_24h", supply, volume)
+        .agg(F.count("*").alias("copies"))
+        .select(
+            *_QUOTE,
+            "copies",
+            is_valid().alias("is_valid"),
+            utc_date(F.col("api_timestamp")).alias("quote_date"),
+            F.log("price_usd").alias("log_price"),
+            F.log("market_cap").alias("log_cap"),
+            F.log("supply").alias("log_supply"),
+            F.log1p("volumeusd24hr").alias("log_volume"),
+            (F.col("change_24h").cast("double") / 100).alias("change"),
+        )
     )
+    days = SaltedGroups(["asset_id", "quote_date"], spread_by=_QUOTE)
     typical = [F.percentile_approx(name, 0.5, 100).alias(f"typical_{name}") for name in ("log_price", "change")]
-    baselines = _asset_baselines(history)
-    compared = with_group_values(
-        quotes,
-        ["asset_id", "quote_date"],
-        typical,
-        spread_by=["api_timestamp", "price_usd"],
-        refine=lambda days: days.join(baselines, "asset_id", "left"),
-        how="left",
-    )
+    compared = days.join(quotes, days.agg(quotes, *typical).join(_asset_baselines(history), "asset_id", "left"), "left")
 
     volatility = F.greatest(F.coalesce("volatility", F.lit(_DEFAULT_VOLATILITY)), F.lit(_MIN_VOLATILITY))
     elapsed = F.sqrt(1 + F.abs(F.datediff("quote_date", "last_date")))
     log_price, log_cap, log_supply = F.col("log_price"), F.col("log_cap"), F.col("log_supply")
     return compared.select(
-        "asset_id",
-        "api_timestamp",
-        "load_date",
-        "price_usd",
+        *_QUOTE,
+        "copies",
         "is_valid",
         ((log_price - F.col("typical_log_price")) / volatility).alias("price_spike"),
         ((log_price - F.col("last_log_price")) / (volatility * elapsed)).alias("price_drift"),

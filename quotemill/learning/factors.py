@@ -12,9 +12,9 @@ from quotemill.operators.dates import dates_in
 from quotemill.operators.series import change_series
 
 
-def _gram_matrix(history: DataFrame, days: int) -> np.ndarray:
+def _gram_matrix(series: DataFrame, days: int) -> np.ndarray:
     """XᵀX for the assets-by-dates matrix X of changes. Tasks multiply their own assets and Spark adds the parts."""
-    parts = change_series(history).mapInArrow(gram_rows(days), "position int, products array<double>")
+    parts = series.mapInArrow(gram_rows(days), "position int, products array<double>")
     sums = parts.groupBy("position").agg(Summarizer.sum(array_to_vector(F.col("products"))))
     gram = np.zeros((days, days))
     for position, products in sums.collect():
@@ -30,7 +30,7 @@ def market_factors(history: DataFrame, factors: int = 3) -> DataFrame:
     that its largest score is positive.
     """
     dates = dates_in(history)
-    gram = _gram_matrix(history, len(dates))
+    gram = _gram_matrix(change_series(history, dates), len(dates))
     values, vectors = np.linalg.eigh(gram)
     leading = np.argsort(values)[::-1][: factors if gram.any() else 0]
     scores = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors.T[leading]]

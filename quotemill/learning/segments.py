@@ -33,15 +33,16 @@ def behaviour_profiles(history: DataFrame, min_days: int = 20) -> DataFrame:
 
 
 def segment_assets(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Add a ``cluster_id`` to each profile, by k-means over the traits scaled to mean 0 and variance 1."""
+    """Add a ``cluster_id`` to each profile, by k-means over the traits that vary, scaled to mean 0 and variance 1."""
     profiles = checkpointed(profiles)
-    assets, *scales = profiles.agg(F.count("*"), *[F.struct(F.avg(t), F.stddev_pop(t)) for t in _TRAITS]).first()
-    if not assets:
-        return profiles.withColumn("cluster_id", F.lit(0))
+    scales = profiles.agg(*[F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in _TRAITS]).first()
     scaled = [
-        (F.col(trait) - mean) / spread if spread > _NOISE * abs(mean) else F.lit(0.0)
+        (F.col(trait) - mean) / spread
         for trait, (mean, spread) in zip(_TRAITS, scales, strict=True)
+        if spread and spread > _NOISE * abs(mean)
     ]
+    if not scaled:
+        return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

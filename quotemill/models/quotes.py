@@ -8,15 +8,18 @@ from quotemill.schemas import CHANGE, MONEY, PRICE, SNAPSHOT_KEY, SNAPSHOTS, TIM
 
 
 def typed_quotes(raw: DataFrame) -> DataFrame:
-    """Raw rows with the typed snapshot columns added. Unreadable values are null; text is never altered."""
-    return raw.withColumns(
+    """Raw rows with the typed snapshot columns added. Unreadable values are null; text is never altered.
+
+    Price and cap come out of a one-row generator. A filter on them cannot be pushed below it, where it would
+    parse the text a second time.
+    """
+    amounts = F.stack(F.lit(1), read_decimal(F.col("priceusd"), PRICE), read_decimal(F.col("marketcapusd"), MONEY))
+    return raw.select("*", amounts.alias("price_usd", "market_cap")).withColumns(
         {
             "asset_id": F.col("id"),
             "asset_name": F.col("name"),
             "rank": read_int(F.col("rank")),
-            "price_usd": read_decimal(F.col("priceusd"), PRICE),
             "change_24h": read_decimal(F.col("changepercent24hr"), CHANGE),
-            "market_cap": read_decimal(F.col("marketcapusd"), MONEY),
             "load_datetime": F.col("load_datetime").try_cast(TIME),
         }
     )
@@ -32,10 +35,14 @@ def valid_quotes(raw: DataFrame) -> DataFrame:
     return typed_quotes(raw).where(is_valid())
 
 
-def ticks(raw: DataFrame) -> DataFrame:
-    """One price per asset and millisecond, the highest valid one, so that redeliveries count once."""
-    quotes = valid_quotes(raw).where(F.col("asset_id").isNotNull())
-    return quotes.groupBy("asset_id", "api_timestamp").agg(F.max("price_usd").alias("price_usd"))
+def asset_quotes(raw: DataFrame) -> DataFrame:
+    """The valid quotes that name their asset."""
+    return valid_quotes(raw).where(F.col("asset_id").isNotNull())
+
+
+def ticks(quotes: DataFrame, value: str = "price_usd") -> DataFrame:
+    """One ``value`` per asset and millisecond, the highest, so that redelivered quotes count once."""
+    return quotes.groupBy("asset_id", "api_timestamp").agg(F.max(value).alias(value))
 
 
 def tally_quotes(raw: DataFrame) -> DataFrame:

@@ -91,14 +91,14 @@ def staged_of(current: str) -> str:
     FROM ({current})"""
 
 
-def enriched_of(current: str) -> str:
+def enriched_of(current: str, share_window: str = "") -> str:
     product = f"{units('price_usd', 8)} * {units('price_change_24h_pct', 8)}"
     return f"""
     SELECT * EXCLUDE (total), {percent("market_cap", "total")} AS market_share_pct,
         {rank_category("market_rank")} AS rank_category,
         {movement_category("price_change_24h_pct")} AS price_movement_category,
         {rounded(product, str(10**16), 2)} AS price_change_usd
-    FROM (SELECT *, sum(market_cap) OVER () AS total FROM ({staged_of(current)}))"""
+    FROM (SELECT *, sum(market_cap) OVER ({share_window}) AS total FROM ({staged_of(current)}))"""
 
 
 def top_assets_of(current: str) -> str:
@@ -164,6 +164,8 @@ STAGED_ASSETS = staged_of(CURRENT_ROWS)
 
 ENRICHED_ASSETS = enriched_of(CURRENT_ROWS)
 
+ENRICHED_ASSETS_BY_DAY = enriched_of(CURRENT_ROWS, "PARTITION BY load_date")
+
 TOP_RANKED_ASSETS = top_assets_of(CURRENT_ROWS)
 
 MARKET_OVERVIEW = _overview_from("""

@@ -7,12 +7,12 @@ grows with the logarithm of the longest chain, and no step gathers the neighbour
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.groups import with_group_values
+from quotemill.operators.groups import SaltedGroups
 from quotemill.session import checkpointed
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_values(edges, ["node"], [F.min("root").alias("least")], spread_by=["root"])
+    return SaltedGroups(["node"], spread_by=["root"]).with_values(edges, F.min("root").alias("least"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -6,21 +6,14 @@ current rows of one asset, which are therefore safe to put in one window. It doe
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Dates = Sequence[date] | None
 
 
-def date_range(first: date, last: date) -> list[date]:
-    """All dates from ``first`` to ``last``, both included."""
-    if last < first:
-        raise ValueError(f"the last date {last} lies before the first date {first}")
-    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-
-
 def dates_in(rows: DataFrame, column: str = "load_date") -> list[date]:
     """The distinct dates of a column, in order."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
@@ -51,18 +44,17 @@ def over_dates() -> WindowSpec:
     return Window.orderBy(F.unix_date("load_date"))
 
 
+def calendar_of(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
+    """The given dates as a table of ``position``, from 0, and ``load_date``."""
+    days = F.posexplode(F.lit(list(dates)).cast("array<date>"))
+    return spark.range(1, numPartitions=1).select(days.alias("position", "load_date"))
+
+
 def snapshot_calendar(rows: DataFrame) -> DataFrame:
-    """One row per load date present: its ``position`` from 0, and its ``previous_date`` and ``next_date``."""
-    return (
-        rows.select("load_date")
-        .distinct()
-        .select(
-            "load_date",
-            (F.row_number().over(over_dates()) - 1).alias("position"),
-            F.lag("load_date").over(over_dates()).alias("previous_date"),
-            F.lead("load_date").over(over_dates()).alias("next_date"),
-        )
-    )
+    """One row per load date present, with the ``previous_date`` and ``next_date`` that are present."""
+    neighbours = {"previous_date": F.lag("load_date"), "next_date": F.lead("load_date")}
+    present = rows.select("load_date").distinct()
+    return present.withColumns({name: day.over(over_dates()) for name, day in neighbours.items()})
 
 
 def asset_timeline() -> WindowSpec:

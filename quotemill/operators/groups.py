@@ -1,38 +1,55 @@
-"""Giving rows the aggregates of their group without moving the group into one task."""
+"""Joining per-group values back to rows without moving a large group into one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quotemill.session import shuffle_width
 
+BROADCAST_BYTES = 64 << 20
+_BYTES_PER_VALUE = 24
+
+# Salts are hashed to tasks, so it takes several per task for the tasks to get about equal numbers.
+_SALTS_PER_TASK = 4
+
+
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure a table of flat columns, and tell whether it is small enough to be sent to every executor."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(rows.columns)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+
 
 def salt(spark: SparkSession, spread_by: Sequence[str]) -> Column:
-    """A number below the shuffle width. It is a hash of the row's values, so a retried task finds the same."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(spark))).cast("int")
-
-
-def with_group_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    spread_by: Sequence[str],
-    refine: Callable[[DataFrame], DataFrame] | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Add to each row the ``aggregates`` of its group, as an unordered window over ``keys`` would.
-
-    Rows are salted by ``spread_by``, which should vary within a large group. Each group's single row is copied
-    to just the salts that occur in the group, so a hot group is joined in many tasks and a small one costs
-    no extra copies.
-
-    ``refine`` may filter the one-row-per-group table or add columns to it. Rows whose group it drops, and rows
-    with a null key, are left out unless ``how`` is ``"left"``.
+    """A small number that spreads rows over all tasks. It is a hash of their values, so a retry finds the same."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_TASK * shuffle_width(spark))).cast("int")
+
+
+@dataclass(frozen=True)
+class SaltedGroups:
+    """Groups by ``keys`` whose rows are salted by ``spread_by``, which should vary within a large group.
+
+    A group's single row is copied to just the salts that occur in the group, so a hot group is joined in many
+    tasks and a small one costs no more copies than it has rows.
     """
-    salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
-    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salts"))
-    if refine:
-        groups = refine(groups)
-    copies = groups.withColumn("_salt", F.explode("_salts")).drop("_salts")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    keys: Sequence[str]
+    spread_by: Sequence[str]
+
+    def agg(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per group, with its salts. It may be filtered or extended before it is passed to :meth:`join`."""
+        salts = F.collect_set(salt(rows.sparkSession, self.spread_by))
+        return rows.groupBy(*self.keys).agg(*aggregates, salts.alias("_salts"))
+
+    def join(self, rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+        """Give the rows that went into :meth:`agg`, or some of them, their group's columns. Null keys never match."""
+        salted = rows.withColumn("_salt", salt(rows.sparkSession, self.spread_by))
+        copies = groups.withColumn("_salt", F.explode("_salts")).drop("_salts")
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def with_values(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Add to each row the aggregates of its group, as an unordered window would."""
+        return self.join(rows, self.agg(rows, *aggregates))

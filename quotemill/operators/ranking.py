@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.groups import salt, with_group_values
+from quotemill.operators.groups import SaltedGroups, salt
 from quotemill.session import checkpointed, shuffle_width
 
 _BANDS_PER_TASK = 2
@@ -87,4 +87,5 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, spr
     middle = F.when(in_middle, F.col(value))
     median = (F.min(middle) + F.max(middle)) * F.lit(Decimal("0.5"))
     ranked = with_standing(rows, keys, value, balanced_cuts(rows, value), spread_by)
-    return with_group_values(ranked, keys, [median.alias(name)], spread_by).select(*rows.columns, name)
+    groups = SaltedGroups(keys, spread_by)
+    return groups.join(rows, groups.agg(ranked, median.alias(name)))

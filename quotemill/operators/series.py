@@ -1,22 +1,25 @@
 """Daily changes as one vector per asset, and correlations between such vectors in tiles of bounded size."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.kernels import tile_correlations
-from quotemill.operators.dates import join_by_date, snapshot_calendar
-from quotemill.operators.groups import with_group_values
+from quotemill.operators.dates import calendar_of, join_by_date
+from quotemill.operators.groups import SaltedGroups
 from quotemill.operators.versions import current_rows
 from quotemill.session import shuffle_width
 
 _PAIRS = "asset_a string, asset_b string, day_count bigint, correlation double"
 
 
-def change_series(history: DataFrame) -> DataFrame:
-    """Per asset, its known daily ``changes`` and their ``positions`` in the snapshot calendar."""
+def change_series(history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Per asset, its known daily ``changes`` on ``dates`` and their ``positions`` among those dates."""
     changes = current_rows(history, "change_24h").where(F.col("change_24h").isNotNull())
     return (
-        join_by_date(changes, snapshot_calendar(history))
+        join_by_date(changes, calendar_of(history.sparkSession, dates))
         .groupBy("asset_id")
         .agg(F.collect_list(F.struct("position", F.col("change_24h").cast("double").alias("change"))).alias("days"))
         .select("asset_id", F.col("days.position").alias("positions"), F.col("days.change").alias("changes"))
@@ -39,10 +42,9 @@ def correlations_in_buckets(
     """
     size, block, partner = F.col("size"), F.col("block"), F.col("partner")
     blocks = F.ceil(size / block_size)
+    buckets = SaltedGroups(["bucket"], spread_by=["asset_id"])
     placed = (
-        with_group_values(
-            members, ["bucket"], [F.count("*").alias("size")], ["asset_id"], lambda buckets: buckets.where(size > 1)
-        )
+        buckets.join(members, buckets.agg(members, F.count("*").alias("size")).where(size > 1))
         .withColumn("block", F.pmod(F.xxhash64("asset_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(

@@ -65,6 +65,11 @@ def enrich_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_enriched(stage_assets(spark, data_dir))
 
 
+def enrich_assets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched rows with each share taken of its own date, so that shares do not shrink as days accumulate."""
+    return enriched_assets(staged_assets(dataset.history(spark, data_dir)), share_scope="day")
+
+
 def build_top_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report of each date's assets ranked 100 or better."""
     enriched = enriched_assets(staged_assets(dataset.history(spark, data_dir)))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.dates import Dates, join_by_date
+from quotemill.operators.dates import Dates, calendar_of, join_by_date
 from quotemill.plans.clean import CleanReport, clean
 from quotemill.plans.ingest import ingest
 from quotemill.plans.warehouse import load, refresh_summary
@@ -14,12 +14,12 @@ from quotemill.session import checkpointed
 from quotemill.sources.lake import Lake
 
 
-def refetch(responses: DataFrame, lake: Lake, dates: Dates = None) -> CleanReport:
+def refetch(responses: DataFrame, lake: Lake, dates: Dates = None, strict: bool = False) -> CleanReport:
     """Replace raw and core for the dates that were fetched again.
 
     A date whose new quotes are all invalid keeps its old core rows; the report names such dates.
     """
-    fetched = ingest(responses, lake, dates).fetched_dates
+    fetched = ingest(responses, lake, dates, strict).fetched_dates
     return clean(lake.raw.read(), lake, fetched)
 
 
@@ -39,9 +39,7 @@ def backfill(raw: DataFrame, lake: Lake, first: date, last: date) -> DataFrame:
     raw_dates = dates + report.dates_without_valid_rows
     refresh_summary(lake, raw_dates)
 
-    calendar = lake.spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(raw_dates).cast("array<date>")).alias("load_date")
-    )
+    calendar = calendar_of(lake.spark, raw_dates)
     return join_by_date(join_by_date(calendar, effect, "left"), lake.daily_summary.read(raw_dates), "left").select(
         "load_date",
         *[F.coalesce(name, F.lit(0)).alias(name) for name in ("inserted", "updated", "not_newer")],

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.json_text import mark_strings, marked, marked_type, read_json, unmarked
+from quotemill.models.quotes import typed_quotes
 from quotemill.models.responses import is_accepted, judge_responses
 from quotemill.operators.dates import join_by_date
 from quotemill.session import checkpointed
@@ -38,3 +39,50 @@ def field_drift(responses: DataFrame) -> DataFrame:
     per_date = counts.where(~is_field).select("load_date", F.col("occurrences").alias("element_count"))
     first_seen = F.min("load_date").over(Window.partitionBy("field_name", "json_type"))
     return join_by_date(counts.where(is_field), per_date).withColumn("first_seen", first_seen)
+
+
+def fetch_runs(responses: DataFrame) -> DataFrame:
+    """One row per run: its responses, how many were rejected or redelivered, and whether raw keeps this run.
+
+    ``asset_rows`` is what the run puts in raw if it is kept, redelivered pages included.
+    """
+    pages = (
+        with_asset_counts(judge_responses(responses))
+        .groupBy("load_date", "load_datetime", F.sha2("body", 256), "asset_count")
+        .agg(F.count("*").alias("copies"))
+    )
+    copies, accepted = F.col("copies"), F.col("asset_count").isNotNull()
+    runs = pages.groupBy("load_date", "load_datetime").agg(
+        F.sum(copies).alias("responses"),
+        F.sum(F.when(accepted, 0).otherwise(copies)).alias("rejected"),
+        F.sum(F.when(accepted, copies - 1).otherwise(0)).alias("redelivered"),
+        F.sum(F.when(accepted, copies * F.col("asset_count")).otherwise(0)).alias("asset_rows"),
+    )
+    runs = checkpointed(runs)
+    newest = runs.where(F.col("asset_rows") > 0).groupBy("load_date").agg(F.max("load_datetime").alias("newest_run"))
+    is_kept = F.col("load_datetime").eqNullSafe(F.col("newest_run"))
+    return join_by_date(runs, newest, "left").select(*runs.columns, is_kept.alias("is_kept"))
+
+
+def value_faults(raw: DataFrame) -> DataFrame:
+    """Per load date and numeric field, how many values are missing and how many are unreadable.
+
+    Cleaning rejects a quote for its price or cap, but turns a bad rank or change into a null without a trace.
+    """
+    typed = typed_quotes(raw.withColumn("rank_text", F.col("rank")))
+    sources = {
+        "rank": "rank_text",
+        "price_usd": "priceusd",
+        "change_24h": "changepercent24hr",
+        "market_cap": "marketcapusd",
+    }
+    counts = [
+        F.struct(
+            F.lit(field).alias("field_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(text)).alias("missing"),
+            (F.count(text) - F.count(field)).alias("unreadable"),
+        )
+        for field, text in sources.items()
+    ]
+    return typed.groupBy("load_date").agg(F.array(*counts).alias("fields")).select("load_date", F.inline("fields"))

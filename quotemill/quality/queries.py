@@ -67,6 +67,16 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.field_drift(dataset.responses(spark, data_dir))
 
 
+def fetch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each fetch went, and which of a date's runs ends up in raw."""
+    return feed.fetch_runs(dataset.responses(spark, data_dir))
+
+
+def raw_value_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unreadable numbers per date and field, including those that cleaning silently nulls."""
+    return feed.value_faults(dataset.raw(spark, data_dir))
+
+
 def duplicate_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys stored more than once, told apart as retries, corrections and conflicts."""
     return history.duplicate_keys(dataset.history(spark, data_dir))

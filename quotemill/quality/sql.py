@@ -106,6 +106,23 @@ FIELD_DRIFT = f"""
         count(*) AS occurrences, element_count, min(load_date) OVER (PARTITION BY field_name, json_type) AS first_seen
     FROM fields GROUP BY load_date, field_name, json_type, element_count"""
 
+FETCH_RUNS = f"""
+    SELECT load_date, load_datetime, count(*) AS responses, count(*) FILTER (verdict <> 'accepted') AS rejected,
+        responses - rejected - count(DISTINCT body) FILTER (verdict = 'accepted') AS redelivered,
+        sum(if(verdict = 'accepted', json_array_length(document, '$.data'), 0))::BIGINT AS asset_rows,
+        asset_rows > 0 AND row_number() OVER (PARTITION BY load_date, asset_rows > 0 ORDER BY load_datetime DESC) = 1
+            AS is_kept
+    FROM ({models.JUDGED_RESPONSES}) GROUP BY load_date, load_datetime"""
+
+VALUE_FAULTS = f"""
+    SELECT load_date, field_name, count(*) AS row_count, count(*) FILTER (text IS NULL) AS missing,
+        count(text) FILTER (is_lost) AS unreadable
+    FROM (SELECT load_date, unnest(['rank', 'price_usd', 'change_24h', 'market_cap']) AS field_name,
+              unnest([rank_text, priceusd, changepercent24hr, marketcapusd]) AS text,
+              unnest([rank IS NULL, price_usd IS NULL, change_24h IS NULL, market_cap IS NULL]) AS is_lost
+          FROM ({models.typed_of("SELECT *, rank AS rank_text FROM raw_assets")}))
+    GROUP BY load_date, field_name"""
+
 ROW_COUNTS = f"""
     SELECT load_date, count(*) AS raw_rows, count(*) FILTER (NOT is_valid) AS rejected_rows,
         count(*) FILTER (is_valid) AS valid_rows,

@@ -1,46 +1,45 @@
-"""A dataset folder: one Parquet file or folder ``<table>.parquet`` per input table, read with declared schemas."""
+"""A dataset folder: one Parquet file or folder ``<table>.parquet`` per input table, read with declared schemas.
+
+A lake names its layers in the same way, so every query runs on a lake as well as on a flat copy of its tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
+from quotemill.sources.lake import Lake
+
+# Asset fields beyond the core ones that reports read from raw. They are null where raw did not keep them.
+REPORTED_FIELDS = ("supply", "volumeUsd24Hr")
 
 INPUT_SCHEMAS = {
     "api_responses": schemas.RESPONSES,
-    "raw_assets": schemas.raw_schema(["supply", "maxSupply", "volumeUsd24Hr", "explorer"]),
+    "raw_assets": schemas.raw_schema(REPORTED_FIELDS),
     "core_assets": schemas.SNAPSHOTS,
     "asset_history": schemas.SNAPSHOTS,
     "quality_rules": schemas.QUALITY_RULES,
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
-
-
-def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(data_dir, table))
-
-
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed answers of the price API, one JSON body per row."""
-    return _read(spark, data_dir, "api_responses")
+    return Lake(spark, data_dir).table("api_responses", schemas.RESPONSES).read()
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes as received, all values as text."""
-    return _read(spark, data_dir, "raw_assets")
+    return Lake(spark, data_dir, REPORTED_FIELDS).raw.read()
 
 
 def core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned snapshots, one row per asset and date."""
-    return _read(spark, data_dir, "core_assets")
+    return Lake(spark, data_dir).core.read()
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row ever loaded, superseded versions included."""
-    return _read(spark, data_dir, "asset_history")
+    return Lake(spark, data_dir).history.read()
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rules declared by users."""
-    return _read(spark, data_dir, "quality_rules")
+    return Lake(spark, data_dir).table("quality_rules", schemas.QUALITY_RULES).read()

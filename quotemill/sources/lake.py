@@ -12,18 +12,22 @@ from quotemill.sources.table import PartitionedTable, Partitioning, Table, by_da
 _SNAPSHOT_ORDER = ("load_date", "asset_id")
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root}/{name}.parquet"
+
+
 class Lake:
     """The tables under one root folder. ``extra_fields`` names further asset fields that raw keeps."""
 
     def __init__(self, spark: SparkSession, root: str, extra_fields: Sequence[str] = ()):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.extra_fields = tuple(extra_fields)
 
         daily, monthly = by_date("load_date"), by_month("load_month", "load_date")
-        self.raw = self.partitioned("raw", schemas.raw_schema(extra_fields), daily)
-        self.core = self.partitioned("core", schemas.SNAPSHOTS, daily, _SNAPSHOT_ORDER)
-        self.history = self.partitioned("history", schemas.SNAPSHOTS, monthly, _SNAPSHOT_ORDER)
+        self.raw = self.partitioned("raw_assets", schemas.raw_schema(extra_fields), daily)
+        self.core = self.partitioned("core_assets", schemas.SNAPSHOTS, daily, _SNAPSHOT_ORDER)
+        self.history = self.partitioned("asset_history", schemas.SNAPSHOTS, monthly, _SNAPSHOT_ORDER)
         self.daily_summary = self.partitioned("daily_summary", schemas.DAILY_SUMMARY, monthly, ["load_date"])
         self.rejected_responses = self.partitioned("rejected_responses", schemas.REJECTED_RESPONSES, daily)
         self.rejected_quotes = self.partitioned("rejected_quotes", schemas.REJECTED_QUOTES, daily, ["load_date", "id"])
@@ -38,13 +42,10 @@ class Lake:
         """A new, empty lake in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "lake"))
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, table_path(self.root, name), schema)
 
     def partitioned(
         self, name: str, schema: StructType, partitioning: Partitioning, order: Sequence[str] = ()
     ) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(name), schema, order, partitioning=partitioning)
+        return PartitionedTable(self.spark, table_path(self.root, name), schema, partitioning, order)

@@ -4,6 +4,7 @@ Plain Parquet has no transactions, so a table takes one writer at a time. A writ
 rows made from those same partitions goes through a staged copy, so that a stop at any point loses nothing.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -64,12 +65,11 @@ def by_hash(column: str, shards: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. With an ``order``, rows are gathered into well-sized files sorted by it."""
+    """A folder of Parquet files."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    order: Sequence[str] = ()
 
     @property
     def location(self) -> Location:
@@ -88,7 +88,9 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows. With an attempt number of its own, the write cannot commit what a killed job left behind."""
+        attempt = secrets.randbelow(2**31)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table in full. ``rows`` must not be read from it."""
@@ -104,15 +106,18 @@ class Table:
         return rows.to(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self._conform(rows)
-        return (rows.hint("rebalance").sortWithinPartitions(*self.order) if self.order else rows).write
+        return self._conform(rows).write
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True)
 class PartitionedTable(Table):
-    """A table split into folders, so that a job reads and writes only the part that concerns it."""
+    """A table split into folders, so that a job reads and writes only the part that concerns it.
+
+    With an ``order``, each write is spread evenly over files that hold sorted, successive ranges of it.
+    """
 
     partitioning: Partitioning
+    order: Sequence[str] = ()
 
     def partitions(self) -> list[str]:
         """The values of the folders that exist."""
@@ -221,8 +226,8 @@ class PartitionedTable(Table):
         folder = self.partitioning.name
         rows = self._conform(rows).withColumn(folder, self.partitioning.value())
         if self.order:
-            # Rebalancing splits a large date over many tasks and joins small ones, unlike plain hash partitioning.
-            gathered = rows.hint("rebalance", folder, self.order[0]) if gather else rows
+            # Ranges split a large date, and the source task as the last key splits even a flood of equal rows.
+            gathered = rows.repartitionByRange(*self.order, F.spark_partition_id()) if gather else rows
             rows = gathered.sortWithinPartitions(folder, *self.order)
         return rows.write.partitionBy(folder)
 

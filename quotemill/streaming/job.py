@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from quotemill.sources.files import Location
 from quotemill.sources.lake import Lake
-from quotemill.sources.table import PartitionedTable
+from quotemill.sources.table import PartitionedTable, by_utc_date
+
+BY_QUOTE_DATE = by_utc_date("quote_date", "api_timestamp")
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -52,7 +54,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.apply)
-            .option("checkpointLocation", self.lake.path(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
         )

@@ -1,5 +1,7 @@
 """The layers of the warehouse fed continuously: raw, core and the daily summary."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -28,7 +30,7 @@ class ResponseIngest(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         columns = StructType([*lake.raw.schema, StructField("response_digest", TEXT)])
-        self.output = lake.partitioned("raw", columns, lake.raw.partitioning)
+        self.output = replace(lake.raw, schema=columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         digest = F.sha2(F.concat_ws("|", F.col("load_datetime").cast("string"), "body"), 256)

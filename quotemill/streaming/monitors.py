@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.labels import STRONG_MOVEMENTS, movement_category
 from quotemill.functions.times import HOUR_MS, time_slot, utc_date, utc_time
-from quotemill.models.quotes import is_valid, typed_quotes, valid_quotes
+from quotemill.models.quotes import asset_quotes, is_valid, ticks, typed_quotes
 from quotemill.operators.sequences import with_previous
+from quotemill.operators.versions import greatest_per_key
 from quotemill.schemas import CHANGE, DATE, FLAG, LONG, TEXT, TIME, schema
 from quotemill.session import cached
 from quotemill.sources.lake import Lake
 from quotemill.sources.table import by_date, by_month, by_utc_date
-from quotemill.streaming.job import StreamJob
+from quotemill.streaming.job import BY_QUOTE_DATE, StreamJob
 
 QUALITY_WINDOWS = schema(window_start=TIME, row_count=LONG, invalid_rows=LONG, late_rows=LONG, is_alert=FLAG)
 
@@ -26,8 +27,6 @@ ALERTS = schema(
     asset_id=TEXT, api_timestamp=LONG, change_24h=CHANGE, price_movement_category=TEXT, previous_category=TEXT
 )
 
-_BY_QUOTE_DATE = by_utc_date("quote_date", "api_timestamp")
-
 
 def _first_date(rows: DataFrame, time: Column) -> date | None:
     return rows.agg(utc_date(F.min(time))).first()[0]
@@ -83,7 +82,7 @@ class FeedSessions(StreamJob):
         super().__init__(lake)
         self.max_gap_ms = max_gap_ms
         self.output = lake.partitioned(self.name, SESSIONS, by_utc_date("end_date", "last_timestamp"))
-        self.sightings = lake.partitioned(f"state/{self.name}/sightings", SIGHTINGS, _BY_QUOTE_DATE)
+        self.sightings = lake.partitioned(f"state/{self.name}/sightings", SIGHTINGS, BY_QUOTE_DATE, ["api_timestamp"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("api_timestamp")
@@ -135,34 +134,28 @@ class MoveAlerts(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.output = lake.partitioned(self.name, ALERTS, _BY_QUOTE_DATE)
-        self.change_log = lake.partitioned(f"state/{self.name}/changes", CHANGES, _BY_QUOTE_DATE)
+        self.output = lake.partitioned(self.name, ALERTS, BY_QUOTE_DATE)
+        self.change_log = lake.partitioned(f"state/{self.name}/changes", CHANGES, BY_QUOTE_DATE)
         self.day_closes = lake.partitioned(f"state/{self.name}/closes", DAY_CLOSES, by_date("next_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("api_timestamp")
-        readable = valid_quotes(batch.where(F.col("id").isNotNull())).where(F.col("change_24h").isNotNull())
-        with cached(self._highest_changes(readable)) as new:
-            since = _first_date(new, time)
-            if since is None:
-                return
-            self.change_log.append(new)
+        since = _first_date(batch, time)
+        if since is None:
+            return
+        self.change_log.append(asset_quotes(batch).where(F.col("change_24h").isNotNull()))
 
         self.day_closes.create()
         carried = self.day_closes.read_since(since).where(utc_date(time) < since).select(*CHANGES.names)
-        quotes = self._highest_changes(self.change_log.read_since(since)).unionByName(carried)
+        quotes = self.change_log.read_since(since).unionByName(carried)
         self.output.rewrite_since(self._alerts(quotes).where(utc_date(time) >= since), since)
         self.day_closes.rewrite_since(self._closes(quotes), since)
 
-    @staticmethod
-    def _highest_changes(quotes: DataFrame) -> DataFrame:
-        return quotes.groupBy("asset_id", "api_timestamp").agg(F.max("change_24h").alias("change_24h"))
-
     @staticmethod
     def _alerts(quotes: DataFrame) -> DataFrame:
         category = F.col("price_movement_category")
         steps = with_previous(
-            quotes.withColumn("price_movement_category", movement_category(F.col("change_24h"))),
+            ticks(quotes, "change_24h").withColumn("price_movement_category", movement_category(F.col("change_24h"))),
             ["asset_id"],
             order="api_timestamp",
             slot=time_slot(F.col("api_timestamp"), HOUR_MS),
@@ -172,10 +165,7 @@ class MoveAlerts(StreamJob):
 
     @staticmethod
     def _closes(quotes: DataFrame) -> DataFrame:
-        time = F.col("api_timestamp")
+        dated = quotes.withColumn("quote_date", BY_QUOTE_DATE.value())
+        closes = greatest_per_key(dated, ["asset_id", "quote_date"], ["api_timestamp", "change_24h"])
         next_date = F.lead("quote_date").over(Window.partitionBy("asset_id").orderBy("quote_date"))
-        return (
-            quotes.groupBy("asset_id", utc_date(time).alias("quote_date"))
-            .agg(F.max_by("change_24h", time).alias("change_24h"), F.max(time).alias("api_timestamp"))
-            .withColumn("next_date", F.coalesce(next_date, F.lit(date.max)))
-        )
+        return closes.withColumn("next_date", F.coalesce(next_date, F.lit(date.max)))

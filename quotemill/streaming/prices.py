@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.exact import percent_change
-from quotemill.functions.times import HOUR_MS, time_slot, utc_time
-from quotemill.models.quotes import ticks, valid_quotes
-from quotemill.operators.groups import with_group_values
+from quotemill.functions.times import HOUR_MS, time_slot, utc_date, utc_time
+from quotemill.models.quotes import asset_quotes, ticks
+from quotemill.operators.groups import BROADCAST_BYTES, SaltedGroups, fits_broadcast
 from quotemill.operators.versions import greatest_per_key
 from quotemill.schemas import CHANGE, DATE, DOUBLE, FLAG, LONG, MONEY, PRICE, TEXT, TIME, schema
-from quotemill.session import cached, checkpointed
+from quotemill.session import checkpointed
 from quotemill.sources.lake import Lake
-from quotemill.sources.table import by_day_of, by_hash, by_utc_date
-from quotemill.streaming.job import StreamJob
+from quotemill.sources.table import by_day_of, by_hash
+from quotemill.streaming.job import BY_QUOTE_DATE, StreamJob
 
-TICKS = schema(asset_id=TEXT, api_timestamp=LONG, price_usd=PRICE)
+PRICES = schema(asset_id=TEXT, api_timestamp=LONG, price_usd=PRICE)
 
 BOARD = schema(
     asset_id=TEXT,
@@ -57,7 +57,7 @@ class PriceBoard(StreamJob):
         self.output = lake.partitioned(self.name, BOARD, by_hash("asset_id", shards))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        quotes = valid_quotes(batch.where(F.col("id").isNotNull())).withColumn("first_timestamp", F.col("api_timestamp"))
+        quotes = asset_quotes(batch).withColumn("first_timestamp", F.col("api_timestamp"))
         self.output.merge(self._latest(quotes), lambda stored, new: self._latest(stored.unionByName(new)))
 
     @staticmethod
@@ -73,8 +73,8 @@ class PriceBoard(StreamJob):
 class HourlyCandles(StreamJob):
     """Keeps open, high, low and close per asset and UTC hour.
 
-    A redelivery can raise a tick's price and with it the hour's low, so candles cannot be merged. Ticks are
-    logged instead, and the candles that a batch touches are recomputed from the log.
+    A redelivery can raise a tick's price and with it the hour's low, so candles cannot be merged. Quotes are
+    logged instead, and the hours that a batch touches are recomputed from the log.
     """
 
     name = "hourly_candles"
@@ -82,18 +82,16 @@ class HourlyCandles(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.output = lake.partitioned(self.name, CANDLES, by_day_of("quote_date", "hour_start"))
-        self.tick_log = lake.partitioned(f"state/{self.name}/ticks", TICKS, by_utc_date("quote_date", "api_timestamp"))
+        self.quote_log = lake.partitioned(f"state/{self.name}/quotes", PRICES, BY_QUOTE_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        time, price, key = F.col("api_timestamp"), F.col("price_usd"), ["asset_id", "hour_start"]
+        time, price = F.col("api_timestamp"), F.col("price_usd")
         hour = time_slot(time, HOUR_MS)
-        with cached(ticks(batch)) as new:
-            self.tick_log.append(new)
-            hours = [row[0] for row in new.select(hour).distinct().collect()]
-            logged = self.tick_log.read_partitions(self.tick_log.partitions_of(new)).where(hour.isin(hours))
+        self.quote_log.append(asset_quotes(batch))
+        date_of_hour = dict(batch.select(hour, utc_date(time)).distinct().collect())
+        logged = self.quote_log.read_partitions(set(date_of_hour.values())).where(hour.isin(list(date_of_hour)))
         candles = (
-            logged.groupBy("asset_id", time)
-            .agg(F.max(price).alias("price_usd"))
+            ticks(logged)
             .groupBy("asset_id", utc_time(hour * HOUR_MS).alias("hour_start"))
             .agg(
                 F.min_by(price, time).alias("open_price"),
@@ -103,7 +101,7 @@ class HourlyCandles(StreamJob):
                 F.count("*").alias("tick_count"),
             )
         )
-        self.output.upsert(candles, key)
+        self.output.upsert(candles, ["asset_id", "hour_start"])
 
 
 class QuotesAgainstHistory(StreamJob):
@@ -114,20 +112,18 @@ class QuotesAgainstHistory(StreamJob):
 
     name = "quotes_against_history"
 
-    def __init__(self, lake: Lake, history: DataFrame, broadcast_bytes: int = 64 << 20):
+    def __init__(self, lake: Lake, history: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
         super().__init__(lake)
-        self.output = lake.partitioned(self.name, COMPARED_QUOTES, by_utc_date("quote_date", "api_timestamp"))
+        self.output = lake.partitioned(self.name, COMPARED_QUOTES, BY_QUOTE_DATE)
         last = greatest_per_key(history, ["asset_id"], ["load_date", "load_datetime", "market_cap", "price_usd"])
         self.last_prices = checkpointed(
             last.select("asset_id", F.col("load_date").alias("history_date"), F.col("price_usd").alias("history_price"))
         )
-        fixed_bytes_per_row = 64
-        size = self.last_prices.agg(F.sum(F.octet_length("asset_id") + fixed_bytes_per_row)).first()[0]
-        self.fits_broadcast = (size or 0) <= broadcast_bytes
+        self.may_broadcast = fits_broadcast(self.last_prices, broadcast_bytes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        quotes = valid_quotes(batch.where(F.col("id").isNotNull())).select(*TICKS.names).distinct()
-        compared = self._with_last_price(self.output.unseen(quotes, TICKS.names)).withColumns(
+        quotes = asset_quotes(batch).select(*PRICES.names).distinct()
+        compared = self._with_last_price(self.output.unseen(quotes, PRICES.names)).withColumns(
             {
                 "move_pct": percent_change(F.col("price_usd"), F.col("history_price")),
                 "is_new_asset": F.col("history_date").isNull(),
@@ -136,13 +132,7 @@ class QuotesAgainstHistory(StreamJob):
         self.output.append(compared)
 
     def _with_last_price(self, quotes: DataFrame) -> DataFrame:
-        if self.fits_broadcast:
+        if self.may_broadcast:
             return quotes.join(F.broadcast(self.last_prices), "asset_id", "left")
-        return with_group_values(
-            quotes,
-            ["asset_id"],
-            aggregates=[],
-            spread_by=["api_timestamp", "price_usd"],
-            refine=lambda assets: assets.join(self.last_prices, "asset_id"),
-            how="left",
-        )
+        assets = SaltedGroups(["asset_id"], spread_by=["api_timestamp", "price_usd"])
+        return assets.join(quotes, assets.agg(quotes).join(self.last_prices, "asset_id"), "left")

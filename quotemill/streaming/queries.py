@@ -6,7 +6,7 @@ Each function works in a new lake in the cluster's shared folder and returns the
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources import dataset
-from quotemill.sources.lake import Lake
+from quotemill.sources.lake import Lake, table_path
 from quotemill.streaming.job import read_stream
 from quotemill.streaming.layers import CoreUpsert, ResponseIngest, SummaryMaintenance
 from quotemill.streaming.monitors import FeedSessions, MoveAlerts, QualityMonitor
@@ -14,7 +14,7 @@ from quotemill.streaming.prices import HourlyCandles, PriceBoard, QuotesAgainstH
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, dataset.table_path(data_dir, table), dataset.INPUT_SCHEMAS[table])
+    return read_stream(spark, table_path(data_dir, table), dataset.INPUT_SCHEMAS[table])
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

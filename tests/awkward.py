@@ -7,6 +7,7 @@ from datetime import datetime, time, timedelta
 from quotemill.functions.times import HOUR_MS
 from tests.support import asset, day, page, quote, responses, snapshot
 
+QUOTED_IDS = ["asset-0"] * 6 + ["asset-1", "asset-5", "ASSET-1", "frozen", "frozen", "spiky", "", None]
 SYMBOLS = ["BTC", "BTC", "ETH", "ETH", "btc", "ETH ", "ВTC", "\U0001d401TC", "ＢTC", "ß", "", " ", None]
 NAMES = ["Alpha", " alpha ", "ALPHA", "Beta", "Ärger", "ärger", 'Tab\t"quoted"', "x" * 1200, "", None]
 RANKS = [None, -1, 0, 1, 1, 1, 10, 11, 50, 51, 100, 101]
@@ -27,7 +28,8 @@ ODD_BODIES = [
     *(json.dumps({"timestamp": 1, "data": value}) for value in (None, "down", asset("a"), json.dumps([asset("a")]))),
     json.dumps({"Timestamp": 1, "data": [asset("a")]}),
     json.dumps({"data": [], "timestamp": "soon"}),
-    json.dumps({"data": [asset("b", name='1 "é" \\ 2', tokens={"1": [2]}, live=True, tags=[])], "timestamp": 5}, indent=2),
+    json.dumps({"data": [asset("b", tokens={"1": [2]}, live=True, tags=[])], "timestamp": 5}, indent=2),
+    page(asset("d", name='1 "é" \\ 2')),
     '{"timestamp": 7, "data": [{"id": "c", "rank": 3, "priceUsd": 12345678901.12345678900, "marketCapUsd": 1.50E+3}]}',
 ]
 
@@ -61,7 +63,8 @@ def _history(draw):
 
 def _core(draw, history):
     chosen = {(row["asset_id"], row["load_date"]): row for row in history if row["load_date"] in (day(0), day(54))}
-    rows = [row | draw.choice([{}, {}, {"rank": 77}, {"load_datetime": datetime(2024, 4, 1)}]) for row in chosen.values()]
+    edits = [{}, {}, {"rank": 77}, {"load_datetime": datetime(2024, 4, 1)}]
+    rows = [row | draw.choice(edits) for row in chosen.values()]
     late = datetime(2024, 3, 10, 2, 30, 0, 250)
     return rows[3:] + [snapshot(name, day(60), name=NAMES[7], at=late) for name in ("asset-1", "newcomer", None)]
 
@@ -72,7 +75,7 @@ def _raw(draw):
 
     rows = []
     for _ in range(2500):
-        asset_id = draw.choice(["asset-0"] * 6 + ["asset-1", "asset-5", "ASSET-1", "frozen", "frozen", "spiky", "", None])
+        asset_id = draw.choice(QUOTED_IDS)
         if draw.random() < 0.05:
             asset_id = f"rare-{draw.randrange(4)}"
         ms = draw.randrange(58 * 48, 62 * 48) * HOUR_MS // 2 + draw.choice([0, 0, 0, -1, 1])

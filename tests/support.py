@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quotemill.sources.dataset import INPUT_SCHEMAS, table_path
+from quotemill.sources.dataset import INPUT_SCHEMAS
+from quotemill.sources.lake import table_path
 
 DAY = date(2024, 1, 10)
 MORNING = datetime(2024, 1, 11, 9)
@@ -97,6 +98,12 @@ def write_dataset(folder, **tables):
     return str(folder)
 
 
+def data_files(table):
+    """The Parquet files that a table serves, by their paths within it."""
+    paths = (path.relative_to(table.path) for path in Path(table.path).rglob("part-*.parquet"))
+    return {str(path) for path in paths if not path.parts[0].startswith(("_", "."))}
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:

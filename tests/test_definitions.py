@@ -19,6 +19,7 @@ DEFINITIONS = {
     jobs.load_asset_history: jobs_sql.LOADED_HISTORY,
     jobs.stage_assets: models_sql.STAGED_ASSETS,
     jobs.enrich_assets: models_sql.ENRICHED_ASSETS,
+    jobs.enrich_assets_by_day: models_sql.ENRICHED_ASSETS_BY_DAY,
     jobs.build_top_assets: models_sql.TOP_RANKED_ASSETS,
     jobs.build_market_overview: models_sql.MARKET_OVERVIEW,
     jobs.publish_marts: jobs_sql.PUBLISHED_MODELS,
@@ -35,6 +36,8 @@ DEFINITIONS = {
     quality.stage_row_counts: quality_sql.ROW_COUNTS,
     quality.rejected_quotes: quality_sql.REJECTED_QUOTES,
     quality.response_field_drift: quality_sql.FIELD_DRIFT,
+    quality.fetch_run_report: quality_sql.FETCH_RUNS,
+    quality.raw_value_faults: quality_sql.VALUE_FAULTS,
     quality.duplicate_history_keys: quality_sql.DUPLICATE_KEYS,
     quality.reconcile_core_history: quality_sql.RECONCILIATION,
     quality.history_as_of: quality_sql.HISTORY_AS_OF,
@@ -52,6 +55,7 @@ DEFINITIONS = {
     analytics.rank_category_changes: analytics_sql.RANK_CATEGORY_CHANGES,
     analytics.listing_cohorts: analytics_sql.LISTING_COHORTS,
     analytics.cap_weighted_index: analytics_sql.CAP_WEIGHTED_INDEX,
+    analytics.market_cap_attribution: analytics_sql.CAP_ATTRIBUTION,
     analytics.capped_index_weights: analytics_sql.CAPPED_WEIGHTS,
     analytics.daily_returns: analytics_sql.DAILY_RETURNS,
     analytics.trailing_performance: analytics_sql.TRAILING_PERFORMANCE,
