@@ -30,15 +30,19 @@ def betas(history: DataFrame, benchmark_symbol: str = "BTC", min_days: int = 20)
         .agg(largest["change_24h"].alias("benchmark"))
     )
     own, market = F.col("change_24h"), F.col("benchmark")
-    covariance = F.covar_pop(own, market)
+    covariance, market_variance = F.covar_pop(own, market), F.var_pop(market)
+    # Merging partial variances leaves rounding noise, so a constant series is told by its exact extremes.
+    own_varies, market_varies = F.min(own) < F.max(own), F.min(market) < F.max(market)
+    beta = F.when(own_varies, F.try_divide(covariance, market_variance)).otherwise(0.0)
+    correlation = F.when(own_varies, F.try_divide(covariance, F.sqrt(market_variance * F.var_pop(own))))
     return (
         join_by_date(current, benchmark)
         .where(own.isNotNull() & market.isNotNull())
         .groupBy("asset_id")
         .agg(
             F.count("*").alias("day_count"),
-            F.try_divide(covariance, F.var_pop(market)).alias("beta"),
-            F.try_divide(covariance, F.sqrt(F.var_pop(market) * F.var_pop(own))).alias("correlation"),
+            F.when(market_varies, beta).alias("beta"),
+            F.when(market_varies, correlation).alias("correlation"),
         )
         .where(F.col("day_count") >= min_days)
     )
@@ -52,10 +56,11 @@ def top_correlations(history: DataFrame, worst_rank: int = TOP_LIST_RANK, min_da
     """
     dates = dates_in(history)
     latest = current_rows(on_dates(history, dates[-1:]), "rank")
-    listed = checkpointed(latest.where(F.col("rank") <= worst_rank).select("asset_id", F.lit(0).alias("bucket")))
+    listed = checkpointed(latest.where(F.col("rank") <= worst_rank).select("asset_id"))
     if fits_broadcast(listed):
         history = history.join(F.broadcast(listed), "asset_id", "left_semi")
-    return correlations_in_buckets(change_series(history, dates), listed, len(dates), min_days)
+    members = listed.withColumn("buckets", F.lit([0]))
+    return correlations_in_buckets(change_series(history, dates), members, len(dates), min_days)
 
 
 def _spans(days: int, min_days: int) -> list[range]:
@@ -81,12 +86,8 @@ def comoving_pairs(history: DataFrame, threshold: float = 0.95, min_days: int =
     bands = math.ceil(math.log(_MISS_RATE_PER_SPAN) / math.log1p(-meets_in_band))
 
     buckets = hyperplane_buckets(days, _spans(days, min_days), bands, bits, min_known=min_days // 4, seed=seed)
-    members = checkpointed(series.select("asset_id", F.explode(buckets).alias("bucket")))
-    return (
-        correlations_in_buckets(series, members, days, min_days, threshold)
-        .groupBy("asset_a", "asset_b", "day_count")
-        .agg(F.max("correlation").alias("correlation"))
-    )
+    members = checkpointed(series.select("asset_id", buckets.alias("buckets")))
+    return correlations_in_buckets(series, members, days, min_days, threshold)
 
 
 def lineages(history: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.analytics import queries as analytics_queries
+from quotemill.analytics import sketches
+from quotemill.learning import outlook
 from quotemill.learning import queries as learning_queries
 from quotemill.plans import clean, daily, ingest, publish, repair, warehouse
 from quotemill.plans import queries as job_queries
@@ -70,16 +72,23 @@ def _fetched(lake: Lake, args: Namespace) -> tuple[DataFrame, list[date]]:
 
 
 def _holding(table: PartitionedTable, dates: Sequence[date]) -> DataFrame:
-    """The table's rows. Asking for a date that it lacks is an error, not an empty job."""
+    """The table's rows of some dates. Asking for a date that it lacks is an error, not an empty job."""
     if missing := sorted(set(map(str, dates)) - set(table.partitions())):
         raise LookupError(f"{table.path} has no rows for {', '.join(missing)}")
-    return table.read()
+    return table.read(dates)
 
 
 def _history(lake: Lake, args: Namespace) -> DataFrame:
     return (Table(lake.spark, args.history, schemas.SNAPSHOTS) if args.history else lake.history).read()
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def _status_of(failed_checks: DataFrame) -> int:
     failed = failed_checks.collect()
     for check in failed:
@@ -172,6 +181,23 @@ def _export(lake: Lake, args: Namespace) -> None:
         warehouse.export_snapshot(core, day, target)
 
 
+def _sketch(lake: Lake, args: Namespace) -> None:
+    """Store the sketch of quoted assets for raw dates, and estimate distinct assets from all stored sketches."""
+    stored = sketches.asset_sketch_table(lake)
+    sketches.store_asset_sketches(_holding(lake.raw, args.dates), stored)
+    _deliver(sketches.distinct_assets(stored.read()), args)
+
+
+def _train(lake: Lake, args: Namespace) -> None:
+    """Fit the models of the next day's move to the history and save them."""
+    outlook.train(lake.history.read(), args.models)
+
+
+def _forecast(lake: Lake, args: Namespace) -> None:
+    """Forecast the day after the latest date with saved models."""
+    _deliver(outlook.next_day(lake.history.read(), args.models), args)
+
+
 def _stream(lake: Lake, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that appear in a folder."""
     table, make_job = STREAMS[args.job]
@@ -184,11 +210,7 @@ def _stream(lake: Lake, args: Namespace) -> None:
 
 def _query(lake: Lake, args: Namespace) -> None:
     """Run a named query on a lake or dataset folder, which it only reads."""
-    result = named_queries()[args.name](lake.spark, lake.root)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(named_queries()[args.name](lake.spark, lake.root), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -206,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
         hint = "load date as yyyy-mm-dd; may be repeated" + ("" if required else " (default: today)")
         sub.add_argument("--date", dest="dates", type=date.fromisoformat, action="append", required=required, help=hint)
 
+    def take_output(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--output", help="new folder for the result as Parquet (default: print its first rows)")
+
     for handler in (_daily, _ingest, _refetch):
         sub = command(handler)
         source = sub.add_mutually_exclusive_group(required=True)
@@ -229,6 +254,15 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--first", type=date.fromisoformat, required=True)
     sub.add_argument("--last", type=date.fromisoformat, required=True)
 
+    sub = command(_sketch)
+    take_dates(sub, required=True)
+    take_output(sub)
+
+    command(_train).add_argument("--models", required=True, help="new folder for the models")
+    sub = command(_forecast)
+    sub.add_argument("--models", required=True, help="folder that 'train' wrote")
+    take_output(sub)
+
     sub = command(_stream)
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--source", required=True, help="folder to watch")
@@ -238,7 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:31}{query.__doc__}" for name, query in named_queries().items())
     sub = command(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     sub.add_argument("name", choices=named_queries(), metavar="name")
-    sub.add_argument("--output", help="new folder for the result as Parquet (default: print its first rows)")
+    take_output(sub)
     return parser
 
 

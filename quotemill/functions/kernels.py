@@ -75,7 +75,7 @@ def gram_rows(days: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def hyperplane_buckets(days: int, spans: Sequence[range], bands: int, bits: int, min_known: int, seed: int) -> Column:
     """A series' locality-sensitive buckets: per span of dates and band, its side of ``bits`` random hyperplanes.
 
-    A span in which the series is constant or has fewer than ``min_known`` values gives no buckets.
+    A span in which the series is constant or has fewer than ``min_known`` values gives -1 for each band.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -89,7 +89,7 @@ def hyperplane_buckets(days: int, spans: Sequence[range], bands: int, bits: int,
             sides = (shape @ random.standard_normal((len(span), bands * bits)) > 0).reshape(-1, bands, bits)
             keys[:, number] = ((number * bands + np.arange(bands)) << bits) + sides @ (1 << np.arange(bits))
             keys[(known.sum(axis=1) < min_known) | ~shape.any(axis=1), number] = -1
-        return _as_lists(keys[keys >= 0], (keys >= 0).sum(axis=(1, 2)))
+        return _as_lists(keys.ravel(), np.full(len(keys), len(spans) * bands))
 
     return buckets("positions", "changes")
 
@@ -115,7 +115,7 @@ def _pearson(left: np.ndarray, right: np.ndarray, wanted: np.ndarray, min_days:
 
 def tile_correlations(days: int, min_days: int, threshold: float | None) -> Callable[[pa.Table], pa.Table]:
     """For ``applyInArrow`` over the series of one tile: the pairs of an ``is_left`` and an ``is_right`` series
-    that share ``min_days`` and reach ``threshold``."""
+    that share ``min_days``, reach ``threshold`` and have none of their ``earlier_buckets`` in common."""
 
     def correlate(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("asset_id")
@@ -128,12 +128,15 @@ def tile_correlations(days: int, min_days: int, threshold: float | None) -> Call
         if threshold is not None:
             wanted &= correlation >= threshold
         rows, columns = np.nonzero(wanted)
+        for bucket in _flatten(tile["earlier_buckets"])[0].reshape(len(tile), -1).T:
+            apart = (bucket[left[rows]] != bucket[right[columns]]) | (bucket[left[rows]] < 0)
+            rows, columns = rows[apart], columns[apart]
         return pa.table(
             {
                 "asset_a": tile["asset_id"].take(np.minimum(left[rows], right[columns])),
                 "asset_b": tile["asset_id"].take(np.maximum(left[rows], right[columns])),
-                "day_count": common[wanted],
-                "correlation": pa.array(correlation[wanted], from_pandas=True),
+                "day_count": common[rows, columns],
+                "correlation": pa.array(correlation[rows, columns], from_pandas=True),
             }
         )
 

@@ -61,9 +61,8 @@ def move_features(history: DataFrame) -> DataFrame:
 def move_examples(history: DataFrame, held_out_days: int = 14) -> DataFrame:
     """The feature rows whose next day is known, ``held_out`` if that day is among the history's last ones."""
     days_left = F.datediff(latest_date(history), "load_date")
-    return move_features(history).where(F.col("next_change").isNotNull()).withColumn(
-        "held_out", days_left <= held_out_days
-    )
+    followed = move_features(history).where(F.col("next_change").isNotNull())
+    return followed.withColumn("held_out", days_left <= held_out_days)
 
 
 def fit_move_size(training: DataFrame) -> LinearModel:

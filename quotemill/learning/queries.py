@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.labels import is_strong_move
-from quotemill.learning import anomalies, factors, forecasts, segments
+from quotemill.learning import anomalies, factors, forecasts, outlook, segments
 from quotemill.schemas import SNAPSHOT_KEY
 from quotemill.session import checkpointed, scratch_path
 from quotemill.sources import dataset
@@ -39,6 +39,13 @@ def volatility_forecast(spark: SparkSession, data_dir: str, model_path: str | No
     )
 
 
+def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the whole history, then forecast each current asset's move for the day after the latest date."""
+    history, model_dir = dataset.history(spark, data_dir), scratch_path(spark, "outlook-models")
+    outlook.train(history, model_dir)
+    return outlook.next_day(history, model_dir)
+
+
 def learned_quote_anomalies(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn what normal quotes look like, save that model and score every raw quote against it."""
     signals = checkpointed(anomalies.quote_signals(dataset.raw(spark, data_dir), dataset.history(spark, data_dir)))

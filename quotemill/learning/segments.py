@@ -24,7 +24,7 @@ def behaviour_profiles(history: DataFrame, min_days: int = 20) -> DataFrame:
         .agg(
             days.alias("days"),
             (F.sum(change).cast("double") / days).alias("mean_change"),
-            F.stddev_samp(change).alias("volatility"),
+            F.when(F.min(change) < F.max(change), F.stddev_samp(change)).otherwise(0.0).alias("volatility"),
             F.log(F.avg(cap.cast("double"))).alias("log_market_cap"),
         )
         .where(F.col("days") >= min_days)

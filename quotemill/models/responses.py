@@ -15,11 +15,11 @@ ACCEPTED = "accepted"
 
 
 def is_accepted() -> Column:
-    """Whether a judged response is usable."""
+    """Whether a validated response is usable."""
     return F.col("verdict") == ACCEPTED
 
 
-def judge_responses(responses: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def with_verdicts(responses: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Add a ``verdict`` to every response and, if it is accepted, its ``api_timestamp`` and list of ``assets``.
 
     The verdict is the first that applies: 'malformed' unless the body is one JSON object, 'no_data' unless its
@@ -48,14 +48,14 @@ def judge_responses(responses: DataFrame, extra_fields: Sequence[str] = ()) -> D
     )
 
 
-def newest_runs(judged: DataFrame) -> DataFrame:
+def newest_runs(validated: DataFrame) -> DataFrame:
     """Per load date, the responses of the newest run that has an accepted one. A new fetch replaces its date."""
-    newest = judged.where(is_accepted()).groupBy("load_date").agg(F.max("load_datetime").alias("newest_run"))
-    return join_by_date(judged, newest).where(F.col("load_datetime") == F.col("newest_run")).drop("newest_run")
+    newest = validated.where(is_accepted()).groupBy("load_date").agg(F.max("load_datetime").alias("newest_run"))
+    return join_by_date(validated, newest).where(F.col("load_datetime") == F.col("newest_run")).drop("newest_run")
 
 
-def raw_rows(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def raw_rows(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One raw row per asset of every accepted response, followed by the response's columns named in ``keep``."""
-    extra_fields = judged.schema["assets"].dataType.elementType.names[len(ASSET_FIELDS) :]
-    rows = judged.select(F.inline("assets"), "api_timestamp", "load_date", clock_text(F.col("load_datetime")), *keep)
+    extra_fields = validated.schema["assets"].dataType.elementType.names[len(ASSET_FIELDS) :]
+    rows = validated.select(F.inline("assets"), "api_timestamp", "load_date", clock_text(F.col("load_datetime")), *keep)
     return rows.toDF(*raw_schema(extra_fields).names, *keep)

@@ -138,7 +138,7 @@ NAMED_QUOTES = f"SELECT * FROM ({TYPED_QUOTES}) WHERE is_valid AND asset_id IS N
 
 TICKS = f"SELECT asset_id, api_timestamp, max(price_usd) AS price_usd FROM ({NAMED_QUOTES}) GROUP BY ALL"
 
-JUDGED_RESPONSES = """
+VALIDATED_RESPONSES = """
     SELECT *, try_cast(document ->> '$.timestamp' AS BIGINT) AS api_timestamp,
         CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
              WHEN json_type(document, '$.data') IS DISTINCT FROM 'ARRAY'
@@ -149,7 +149,7 @@ JUDGED_RESPONSES = """
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM api_responses)"""
 
 ACCEPTED_RESPONSES = f"""
-    SELECT load_date, load_datetime, document AS body, api_timestamp FROM ({JUDGED_RESPONSES})
+    SELECT load_date, load_datetime, document AS body, api_timestamp FROM ({VALIDATED_RESPONSES})
     WHERE verdict = 'accepted'"""
 
 INGESTED_ROWS = raw_rows_of(

@@ -34,12 +34,18 @@ def correlations_in_buckets(
     threshold: float | None = None,
     block_size: int = 500,
 ) -> DataFrame:
-    """Pearson's correlation over common dates for assets that share a ``bucket`` in ``members``, once per bucket.
+    """Pearson's correlation over common dates, once for each pair of assets that share a bucket.
 
+    ``members`` lists each asset's ``buckets``, one per band and negative for none; no two bands share a bucket.
     A bucket is hashed into blocks of about ``block_size`` assets, and each pair of blocks is one tile that a task
-    turns into matrix products. So a crowded bucket becomes many equal tasks, and a pair becomes a row only if it
-    has ``min_days`` in common and reaches ``threshold``.
+    turns into matrix products. So a crowded bucket becomes many equal tasks. A pair becomes a row only if it has
+    ``min_days`` in common and reaches ``threshold``, and only in the first band in which it meets.
     """
+    members = (
+        members.select("*", F.posexplode("buckets").alias("band", "bucket"))
+        .where(F.col("bucket") >= 0)
+        .select("asset_id", "bucket", F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"))
+    )
     size, block, partner = F.col("size"), F.col("block"), F.col("partner")
     blocks = F.ceil(size / block_size)
     buckets = SaltedGroups(["bucket"], spread_by=["asset_id"])
@@ -50,6 +56,7 @@ def correlations_in_buckets(
         .select(
             "asset_id",
             "bucket",
+            "earlier_buckets",
             F.least(block, partner).alias("left_block"),
             F.greatest(block, partner).alias("right_block"),
             (block <= partner).alias("is_left"),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.models.responses import is_accepted, judge_responses, newest_runs, raw_rows
+from quotemill.models.responses import is_accepted, newest_runs, raw_rows, with_verdicts
 from quotemill.operators.dates import Dates, on_dates
 from quotemill.session import cached
 from quotemill.sources.lake import Lake
@@ -28,14 +28,14 @@ class IngestReport:
     fetched_dates: list[date]
 
 
-def judge_for_storage(responses: DataFrame, lake: Lake) -> DataFrame:
-    """Judged responses that keep a body only where the quarantine needs it."""
-    return judge_responses(responses, lake.extra_fields).withColumn("body", F.when(~is_accepted(), F.col("body")))
+def validate_for_storage(responses: DataFrame, lake: Lake) -> DataFrame:
+    """Validated responses that keep a body only where the quarantine needs it."""
+    return with_verdicts(responses, lake.extra_fields).withColumn("body", F.when(~is_accepted(), F.col("body")))
 
 
-def quarantine_responses(judged: DataFrame, lake: Lake) -> None:
+def quarantine_responses(validated: DataFrame, lake: Lake) -> None:
     """Add the rejected responses to the quarantine, once each. Those of earlier runs stay on record."""
-    quarantine, rejected = lake.rejected_responses, judged.where(~is_accepted())
+    quarantine, rejected = lake.rejected_responses, validated.where(~is_accepted())
     quarantine.append(quarantine.unseen(rejected, ["load_date", "load_datetime", "response_id"]))
 
 
@@ -45,17 +45,17 @@ def ingest(responses: DataFrame, lake: Lake, dates: Dates = None, strict: bool =
     Rejected responses go to the quarantine. In ``strict`` mode they, or a date with nothing accepted, then fail
     the job before raw is touched.
     """
-    with cached(judge_for_storage(on_dates(responses, dates), lake)) as judged:
-        counts = judged.groupBy("load_date", is_accepted().alias("accepted")).count().collect()
+    with cached(validate_for_storage(on_dates(responses, dates), lake)) as validated:
+        counts = validated.groupBy("load_date", is_accepted().alias("accepted")).count().collect()
         report = IngestReport(
             accepted=sum(row["count"] for row in counts if row.accepted),
             rejected=sum(row["count"] for row in counts if not row.accepted),
             fetched_dates=sorted(row.load_date for row in counts if row.accepted),
         )
-        quarantine_responses(judged, lake)
+        quarantine_responses(validated, lake)
         if strict:
             _demand_clean_fetch(report, dates)
-        lake.raw.replace_partitions(raw_rows(newest_runs(judged)))
+        lake.raw.replace_partitions(raw_rows(newest_runs(validated)))
     log.info("accepted %d responses and rejected %d", report.accepted, report.rejected)
     return report
 

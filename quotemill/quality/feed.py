@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.json_text import mark_strings, marked, marked_type, read_json, unmarked
 from quotemill.models.quotes import typed_quotes
-from quotemill.models.responses import is_accepted, judge_responses
+from quotemill.models.responses import is_accepted, with_verdicts
 from quotemill.operators.dates import join_by_date
 from quotemill.session import checkpointed
 
 
-def with_asset_counts(judged: DataFrame) -> DataFrame:
-    """Judged responses with the number of their assets, null if rejected, in place of the assets themselves."""
-    return judged.withColumn("asset_count", F.array_size("assets")).drop("assets")
+def with_asset_counts(validated: DataFrame) -> DataFrame:
+    """Validated responses with the number of their assets, null if rejected, in place of the assets themselves."""
+    return validated.withColumn("asset_count", F.array_size("assets")).drop("assets")
 
 
 def _key_and_type(field: Column) -> Column:
@@ -29,7 +29,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     assets = read_json(mark_strings(F.col("body")), f"{data} array<map<string,string>>")[data]
     typed = F.transform(F.map_entries("asset"), _key_and_type)
     counts = checkpointed(
-        judge_responses(responses)
+        with_verdicts(responses)
         .select("load_date", F.explode(F.when(is_accepted(), assets)).alias("asset"))
         .select("load_date", F.inline(F.concat(F.array_distinct(typed), F.array(F.lit(None)))))
         .groupBy("load_date", unmarked(F.col("key")).alias("field_name"), F.col("type").alias("json_type"))
@@ -47,7 +47,7 @@ def fetch_runs(responses: DataFrame) -> DataFrame:
     ``asset_rows`` is what the run puts in raw if it is kept, redelivered pages included.
     """
     pages = (
-        with_asset_counts(judge_responses(responses))
+        with_asset_counts(with_verdicts(responses))
         .groupBy("load_date", "load_datetime", F.sha2("body", 256), "asset_count")
         .agg(F.count("*").alias("copies"))
     )

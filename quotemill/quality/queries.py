@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import marts, quotes
 from quotemill.plans.clean import quarantine_quotes
-from quotemill.plans.ingest import judge_for_storage, quarantine_responses
+from quotemill.plans.ingest import quarantine_responses, validate_for_storage
 from quotemill.quality import feed, history
 from quotemill.quality.assertions import MODEL_ASSERTIONS
 from quotemill.quality.checks import list_violations, run_checks
@@ -45,7 +45,7 @@ def declared_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed response a verdict and quarantine the rejected ones."""
     lake = Lake.scratch(spark)
-    verdicts = checkpointed(feed.with_asset_counts(judge_for_storage(dataset.responses(spark, data_dir), lake)))
+    verdicts = checkpointed(feed.with_asset_counts(validate_for_storage(dataset.responses(spark, data_dir), lake)))
     quarantine_responses(verdicts, lake)
     return verdicts.select("response_id", "load_date", "verdict", "asset_count", "api_timestamp")
 

@@ -74,7 +74,7 @@ DECLARED_RULE_OUTCOMES = """
             WHEN 'accepted_values' THEN cell IS NOT NULL AND list_contains(allowed_values, cell) IS NOT TRUE
             WHEN 'accepted_range' THEN amount < min_value OR amount > max_value
                 OR (NOT is_inclusive AND amount IN (min_value, max_value)) END),
-    judged AS (
+    validated AS (
         SELECT *, ['asset_id', 'symbol', 'asset_name'] AS texts,
             ['rank', 'price_usd', 'change_24h', 'market_cap'] AS amounts,
             texts || amounts || ['load_datetime', 'load_date'] AS every_column,
@@ -84,15 +84,15 @@ DECLARED_RULE_OUTCOMES = """
                 WHEN 'not_null' THEN every_column WHEN 'unique' THEN every_column END, target_columns) AS is_sound
         FROM quality_rules)
     SELECT rule_id, target_table, rule_kind,
-        CASE WHEN is_sound THEN (SELECT count(*) FROM faults WHERE faults.rule_id = judged.rule_id) END AS failures,
+        CASE WHEN is_sound THEN (SELECT count(*) FROM faults WHERE faults.rule_id = validated.rule_id) END AS failures,
         CASE WHEN is_sound IS NOT TRUE THEN 'error' WHEN rule_id IN (FROM faults) THEN 'fail' ELSE 'pass' END AS outcome
-    FROM judged"""
+    FROM validated"""
 
 RESPONSE_VERDICTS = f"""
     SELECT response_id, load_date, verdict,
         CASE WHEN verdict = 'accepted' THEN json_array_length(document, '$.data')::INT END AS asset_count,
         CASE WHEN verdict = 'accepted' THEN api_timestamp END AS api_timestamp
-    FROM ({models.JUDGED_RESPONSES})"""
+    FROM ({models.VALIDATED_RESPONSES})"""
 
 FIELD_DRIFT = f"""
     WITH assets AS (
@@ -112,7 +112,7 @@ FETCH_RUNS = f"""
         sum(if(verdict = 'accepted', json_array_length(document, '$.data'), 0))::BIGINT AS asset_rows,
         asset_rows > 0 AND row_number() OVER (PARTITION BY load_date, asset_rows > 0 ORDER BY load_datetime DESC) = 1
             AS is_kept
-    FROM ({models.JUDGED_RESPONSES}) GROUP BY load_date, load_datetime"""
+    FROM ({models.VALIDATED_RESPONSES}) GROUP BY load_date, load_datetime"""
 
 VALUE_FAULTS = f"""
     SELECT load_date, field_name, count(*) AS row_count, count(*) FILTER (text IS NULL) AS missing,

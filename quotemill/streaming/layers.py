@@ -10,7 +10,7 @@ from quotemill.models.quotes import core_rows, tally_quotes
 from quotemill.models.responses import raw_rows
 from quotemill.operators.dates import dates_in
 from quotemill.operators.versions import current_rows
-from quotemill.plans.ingest import judge_for_storage, quarantine_responses
+from quotemill.plans.ingest import quarantine_responses, validate_for_storage
 from quotemill.plans.warehouse import refresh_summary
 from quotemill.schemas import TEXT
 from quotemill.session import cached
@@ -35,9 +35,9 @@ class ResponseIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         digest = F.sha2(F.concat_ws("|", F.col("load_datetime").cast("string"), "body"), 256)
         key = ["load_date", "response_digest"]
-        with cached(judge_for_storage(batch.withColumn("response_digest", digest), self.lake)) as judged:
-            quarantine_responses(judged, self.lake)
-            fresh = self.output.unseen(judged.dropDuplicates(key), key)
+        with cached(validate_for_storage(batch.withColumn("response_digest", digest), self.lake)) as validated:
+            quarantine_responses(validated, self.lake)
+            fresh = self.output.unseen(validated.dropDuplicates(key), key)
             self.output.append(raw_rows(fresh, keep=["response_digest"]))
 
     def result(self) -> DataFrame:
@@ -61,7 +61,7 @@ class SummaryMaintenance(StreamJob):
     """Appends a stream of snapshots to the history and refreshes the summary of the dates that each batch touches.
 
     A reload has to take back what the earlier version added, which running totals cannot do, so a touched date
-    is recomputed from its current rows.
+    is recomputed from its current rows. For the same reason a replayed batch, stored twice, is counted once.
     """
 
     name = "summary_maintenance"

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.labels import STRONG_MOVEMENTS, movement_category
 from quotemill.functions.times import HOUR_MS, time_slot, utc_date, utc_time
@@ -11,7 +12,7 @@ from quotemill.models.quotes import asset_quotes, is_valid, ticks, typed_quotes
 from quotemill.operators.sequences import with_previous
 from quotemill.operators.versions import greatest_per_key
 from quotemill.schemas import CHANGE, DATE, FLAG, LONG, TEXT, TIME, schema
-from quotemill.session import cached
+from quotemill.session import cached, with_setting
 from quotemill.sources.lake import Lake
 from quotemill.sources.table import by_date, by_month, by_utc_date
 from quotemill.streaming.job import BY_QUOTE_DATE, StreamJob
@@ -35,7 +36,8 @@ def _first_date(rows: DataFrame, time: Column) -> date | None:
 class QualityMonitor(StreamJob):
     """Counts invalid and late quotes in one-hour windows that start every quarter hour, and flags bad windows.
 
-    This state grows by 96 rows a day whatever the size of the feed, so it lives in Spark's state store.
+    This state grows by 96 rows a day whatever the size of the feed, so it lives in Spark's state store,
+    in a few partitions. The feed itself is counted down to windows before the shuffle.
     """
 
     name = "quality_windows"
@@ -65,8 +67,13 @@ class QualityMonitor(StreamJob):
             .withColumn("is_alert", 100 * F.col("invalid_rows") > self.alert_pct * F.col("row_count"))
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with with_setting(stream.sparkSession, "spark.sql.shuffle.partitions", "4"):
+            return super().start(stream, every)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.upsert(batch.select(*QUALITY_WINDOWS.names), ["window_start"])
+        with cached(batch):
+            self.output.upsert(batch.select(*QUALITY_WINDOWS.names), ["window_start"])
 
 
 class FeedSessions(StreamJob):

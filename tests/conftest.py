@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from quotemill.session import SHARED_FOLDER_SETTING, build_session
+from quotemill.session import SHARED_FOLDER_SETTING, build_session, with_setting
 from quotemill.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
@@ -23,6 +23,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def planned_tasks(spark):
+    """Keep every shuffle at its full width, as it is when the data is large."""
+    with (
+        with_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
@@ -38,6 +48,12 @@ def awkward(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def scattered(tmp_path_factory):
+    """Other awkward rows, in several files per table."""
+    return write_dataset(tmp_path_factory.mktemp("scattered"), files=5, **awkward_tables(seed=8))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))

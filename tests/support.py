@@ -90,11 +90,13 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), INPUT_SCHEMAS[table])
 
 
-def write_dataset(folder, **tables):
-    """A dataset folder with the given rows; the other tables are empty."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
+def write_dataset(folder, files=1, **tables):
+    """A dataset folder with the given rows, each table a folder of ``files`` files; the other tables are empty."""
     for table in INPUT_SCHEMAS:
-        pq.write_table(arrow_table(table, tables.get(table, [])), table_path(folder, table))
+        path = Path(table_path(folder, table))
+        path.mkdir(parents=True)
+        for number in range(files):
+            pq.write_table(arrow_table(table, tables.get(table, [])[number::files]), path / f"{number}.parquet")
     return str(folder)
 
 
@@ -107,7 +109,8 @@ def data_files(table):
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+            path = Path(table_path(data_dir, table))
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 

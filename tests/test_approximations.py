@@ -110,6 +110,12 @@ def test_comoving_pairs_near_the_threshold_are_found_despite_gaps(spark, tmp_pat
     assert assert_finds_comoving_pairs(spark, write_dataset(tmp_path, asset_history=rows)) > 100
 
 
+def test_a_crowd_of_copies_larger_than_a_tile_yields_each_pair_once(spark):
+    rows = [snapshot(f"copy-{number}", day(n), change=n * n % 17) for number in range(520) for n in range(60)]
+    pairs = relations.comoving_pairs(frame(spark, "asset_history", rows))
+    assert pairs.agg(F.count("*"), F.count_distinct("asset_a", "asset_b")).first() == (520 * 519 // 2,) * 2
+
+
 def test_a_top_list_too_large_to_broadcast_gives_the_same_matrix(spark, monkeypatch):
     rows = [snapshot(f"a{n}", day(d), change=(n + 2) * d % 7, rank=40 * n) for n in range(4) for d in range(20)]
     history = frame(spark, "asset_history", rows)

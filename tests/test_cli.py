@@ -37,6 +37,9 @@ def test_the_stages_run_one_by_one(spark, lake, call, landing, tmp_path):
     assert lake.history.read().count() == 2
     assert call("query", "turnover_by_rank_category", "--output", tmp_path / "turnover") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "turnover")), "turnover") == [(0.1,)]
+    assert call("sketch", "--date", DAY, "--output", tmp_path / "assets") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "assets"))) == [(DAY, 2, 2, 2, 2)]
+    assert call("train", "--models", tmp_path / "models") == call("forecast", "--models", tmp_path / "models") == 0
     assert call("stream", "board", "--source", lake.raw.path) == 0
     assert spark.read.parquet(table_path(lake.root, "price_board")).count() == 2
 

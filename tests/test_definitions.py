@@ -85,6 +85,8 @@ DEFINITIONS = {
     streaming.stream_move_alerts: streaming_sql.MOVE_ALERTS,
 }
 
+REPORT_MODULES = (analytics.__name__, quality.__name__)
+
 STAMPED_SUMMARIES = {
     jobs.build_daily_summary: models_sql.DAILY_SUMMARY,
     jobs.refresh_daily_summary: jobs_sql.SUMMARY_AFTER_LOAD,
@@ -101,3 +103,8 @@ def test_summary_matches_its_definition_and_is_stamped(spark, any_dataset, query
     summary = query(spark, any_dataset)
     assert summary.where("load_datetime IS NULL").isEmpty()
     assert_matches_sql(summary.drop("load_datetime"), STAMPED_SUMMARIES[query], any_dataset)
+
+
+@pytest.mark.parametrize("query", [query for query in DEFINITIONS if query.__module__ in REPORT_MODULES])
+def test_reports_do_not_depend_on_how_rows_fall_into_tasks(spark, scattered, planned_tasks, query):
+    assert_matches_sql(query(spark, scattered), DEFINITIONS[query], scattered)

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotemill.functions import exact, json_text, labels, numbers, times
+from quotemill.models.responses import with_verdicts
 from quotemill.schemas import CHANGE, MONEY, PRICE
 
 few_batches = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -158,6 +159,34 @@ def test_quoting_numbers_changes_nothing_else(spark, documents):
     assert list(map(json.loads, quoted)) == [json.loads(text, parse_int=str, parse_float=str) for text in texts]
 
 
+response_parts = st.recursive(
+    st.sampled_from([None, True, 7, -(2**63), 2**63, 1.5, "", "7", "[{}]"]),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["data", "timestamp", "id"]), inner),
+    max_leaves=6,
+)
+response_documents = st.fixed_dictionaries(
+    {"data": st.lists(st.just({"id": 1}) | response_parts, max_size=3) | response_parts},
+    optional={"timestamp": st.just(7) | response_parts},
+)
+
+
+def expected_verdict(document):
+    assets, timestamp = document["data"], document.get("timestamp")
+    if not isinstance(assets, list) or not all(isinstance(asset, dict) for asset in assets):
+        return "no_data"
+    if type(timestamp) is not int or timestamp >= 2**63:
+        return "no_timestamp"
+    return "accepted" if assets else "empty_data"
+
+
+@few_batches
+@given(documents=st.lists(response_documents, min_size=60, max_size=80))
+@example(documents=[{"data": [1, {"data": [{}]}], "timestamp": 7}, {"data": [{}], "timestamp": [{"timestamp": 7}]}])
+def test_verdicts_are_not_misled_by_nested_look_alikes(spark, documents):
+    bodies = spark.createDataFrame(pa.table({"body": list(map(json.dumps, documents))}))
+    assert [row.verdict for row in with_verdicts(bodies).collect()] == list(map(expected_verdict, documents))
+
+
 def test_quote_times_are_utc_even_in_a_daylight_saving_gap_or_before_the_epoch(spark):
     moments, moment = [1_710_037_800_250, -1], F.col("ms")
     assert evaluate(spark, times.utc_date(moment), ms=moments) == [date(2024, 3, 10), date(1969, 12, 31)]

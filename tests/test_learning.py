@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,14 @@ def in_key_order(result):
     return result.toArrow().sort_by([(name, "ascending") for name in KEY]).to_pandas()
 
 
+def design_of(examples):
+    return np.c_[np.ones(len(examples)), examples[["move", "week", "month"]]]
+
+
+def least_squares(examples):
+    return np.linalg.lstsq(design_of(examples), examples.next_change.abs())[0]
+
+
 def roc_area(scores, outcomes):
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
@@ -91,10 +100,9 @@ def test_the_move_forecast_is_the_least_squares_fit(spark, any_dataset, tmp_path
     result = in_key_order(queries.volatility_forecast(spark, any_dataset, str(tmp_path / "model")))
     assert result[KEY].equals(held_out[KEY])
     if len(result):
-        design, new = (np.c_[np.ones(len(part)), part[["move", "week", "month"]]] for part in (training, held_out))
-        coefficients = np.linalg.lstsq(design, training.next_change.abs())[0]
+        coefficients = least_squares(training)
         assert np.allclose(result.actual_move.astype(float), held_out.next_change.abs())
-        assert np.allclose(result.forecast_move, new @ coefficients, rtol=1e-9)
+        assert np.allclose(result.forecast_move, design_of(held_out) @ coefficients, rtol=1e-9)
         saved = forecasts.LinearModel.load(spark, str(tmp_path / "model"))
         assert np.allclose([saved.intercept, *saved.weights.values()], coefficients)
 
@@ -142,6 +150,20 @@ def test_a_market_without_strong_moves_gets_a_small_constant_probability(spark):
     assert 0 < probability < 0.02
 
 
+def test_the_outlook_scores_the_latest_date_with_a_fit_to_all_examples(spark, any_dataset):
+    today = run_sql(
+        f"""SELECT asset_id, max(load_date) AS load_date, avg(size) FILTER (age = 0) AS move,
+            avg(size) FILTER (age < 7) AS week, avg(size) FILTER (age < 30) AS month
+        FROM (SELECT *, abs(change_24h) AS size, max(load_date) OVER () - load_date AS age FROM ({CURRENT_ROWS}))
+        GROUP BY 1 HAVING move IS NOT NULL ORDER BY 1""",
+        any_dataset,
+    ).to_pandas()
+    result = in_key_order(queries.next_day_outlook(spark, any_dataset))
+    assert result[KEY].equals(today[KEY]) and result.strong_move_probability.between(0, 1).all()
+    if len(result):
+        assert np.allclose(result.forecast_move, design_of(today) @ least_squares(pd.concat(examples_of(any_dataset))))
+
+
 def test_every_raw_quote_is_scored(spark, any_dataset):
     scored = queries.learned_quote_anomalies(spark, any_dataset).toArrow().to_pandas()
     assert scored.copies.sum() == run_sql("FROM raw_assets", any_dataset).num_rows

@@ -34,18 +34,6 @@ def skewed(spark):
     )
 
 
-@pytest.fixture
-def planned_tasks(spark):
-    """Keep every shuffle at its full width, as it is when the data is large."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def largest_task(result):
     return max(Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
 
@@ -125,7 +113,7 @@ def test_tiles_cover_every_pair_once(spark, block_size):
     rows = [snapshot(name, day(offset), change=round(value, 8)) for (offset, name), value in changes.stack().items()]
 
     series = change_series(frame(spark, "asset_history", rows), [day(offset) for offset in range(40)])
-    members = series.select("asset_id", F.lit(0).alias("bucket"))
+    members = series.select("asset_id", F.lit([-1, 0, 1]).alias("buckets"))
     pairs = rows_of(correlations_in_buckets(series, members, days=40, min_days=25, block_size=block_size))
 
     common = {(a, b): changes[[a, b]].dropna() for a in changes for b in changes if a < b}

@@ -106,7 +106,7 @@ def test_late_rows_and_a_stop_after_any_write_change_nothing(spark, lake, awkwar
 
     assert_matches_sql(restart(), definition, awkward)
     if job_type is ResponseIngest:
-        rejected = run_sql(f"FROM ({models_sql.JUDGED_RESPONSES}) WHERE verdict <> 'accepted'", awkward)
+        rejected = run_sql(f"FROM ({models_sql.VALIDATED_RESPONSES}) WHERE verdict <> 'accepted'", awkward)
         assert lake.rejected_responses.read().count() == rejected.num_rows
 
 
