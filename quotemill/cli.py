@@ -107,10 +107,13 @@ def _ingest(lake: Lake, args: Namespace) -> None:
 
 
 def _clean(lake: Lake, args: Namespace) -> None:
-    """Turn raw quotes into one snapshot per asset, and quarantine the invalid ones."""
-    raw = _holding(lake.raw, args.dates)
-    clean.clean(raw, lake, args.dates)
-    clean.quarantine_quotes(raw, lake, args.dates)
+    """Turn the raw quotes of a date into one core snapshot per asset."""
+    clean.clean(_holding(lake.raw, args.dates), lake, args.dates)
+
+
+def _quarantine(lake: Lake, args: Namespace) -> None:
+    """Store the raw quotes that cleaning drops, each with its reason."""
+    clean.quarantine_quotes(_holding(lake.raw, args.dates), lake, args.dates)
 
 
 def _load(lake: Lake, args: Namespace) -> None:
@@ -243,7 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--stop-after", choices=daily.STAGES, default=daily.STAGES[-1])
     command(_resume)
 
-    for handler in (_clean, _load, _export):
+    for handler in (_clean, _quarantine, _load, _export):
         take_dates(command(handler), required=True)
     for handler in (_publish, _check, _adopt):
         command(handler).add_argument("--history", required=handler is _adopt, help="a history outside the lake")

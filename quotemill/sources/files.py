@@ -35,6 +35,10 @@ class Location:
         """Create an empty file, and any folders above it."""
         self._storage.createNewFile(self._path)
 
+    def rename(self, target: "Location") -> None:
+        if not self._storage.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     @contextmanager
     def work_folder(self) -> Iterator["Location"]:
         """Make a new, uniquely named folder in this one and remove it again once the block has succeeded."""

@@ -2,7 +2,8 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import wall_clock
@@ -23,10 +24,22 @@ def stamp_load(rows: DataFrame, load_date: date | None = None, at: datetime | No
     return rows.withColumns({"load_date": F.lit(load_date or now.date()), "load_datetime": wall_clock(at or now)})
 
 
+def _response_id(file_url: Column) -> Column:
+    """A file's number, the same whether its URL begins with ``file:/`` or ``file:///``."""
+    return F.xxhash64(F.regexp_replace(file_url, ":/+", ":/")).alias("response_id")
+
+
 def read_landed_files(
     spark: SparkSession, path: str, load_date: date | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """The files under ``path`` as the responses of one run. Spark skips files of zero bytes."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    responses = files.select(F.xxhash64("_metadata.file_path").alias("response_id"), F.col("value").alias("body"))
+    """The files under ``path`` as the responses of one run.
+
+    Spark's readers skip files of zero bytes. Those are failed downloads, so they are added from the listing.
+    """
+    file_path = F.col("_metadata.file_path")
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    listing = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    with_content = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(_response_id(file_path))
+    empty = listing.select(_response_id(F.col("path"))).subtract(with_content).withColumn("body", F.lit(""))
+    responses = texts.select(_response_id(file_path), F.col("value").alias("body")).unionByName(empty)
     return stamp_load(responses, load_date, at).select(*RESPONSES.names)

@@ -19,6 +19,8 @@ from quotemill.schemas import DATE, INT
 from quotemill.session import cached
 from quotemill.sources.files import Location
 
+# A rewrite is staged in a folder of its own under _STAGING. Its marker is _READY once all rows are there, and is
+# renamed to _APPLIED once they are in the table. _EMPTIED lists the folders that are left without rows.
 _STAGING = "_staged"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
@@ -121,8 +123,8 @@ class PartitionedTable(Table):
 
     def partitions(self) -> list[str]:
         """The values of the folders that exist."""
-        self._finish_rewrites()
-        return self._folder_values(self.location)
+        parents = [self.location, *self._unfinished_rewrites()]
+        return sorted({value for parent in parents for value in self._folder_values(parent)})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The values of the folders in which ``rows`` belong."""
@@ -169,9 +171,10 @@ class PartitionedTable(Table):
         A given folder that gets no rows is emptied. The rows are staged in full before any folder is touched.
         If the job stops after that, readers are served from the staged copy and the next write completes the swap.
         """
+        self._finish_rewrites()
         at_stake = set(map(str, partitions)) & set(self.partitions())
         if not at_stake:
-            self.replace_partitions(rows)
+            self._overwrite_folders(self._writer(rows))
             return
         with (self.location / _STAGING).work_folder() as stage:
             self._writer(rows).mode("append").parquet(stage.path)
@@ -239,12 +242,12 @@ class PartitionedTable(Table):
         self._overwrite_folders(self._writer(self._scan(stage.path), gather=False))
         for value in (stage / _EMPTIED).names():
             self._no_rows().drop(folder).write.mode("overwrite").parquet(f"{self.path}/{folder}={value}")
-        (stage / _APPLIED).touch()
+        (stage / _READY).rename(stage / _APPLIED)
 
     def _unfinished_rewrites(self) -> list[Location]:
         staging = self.location / _STAGING
         stages = [staging / name for name in staging.names()]
-        return [stage for stage in stages if (stage / _READY).exists() and not (stage / _APPLIED).exists()]
+        return [stage for stage in stages if (stage / _READY).exists()]
 
     def _finish_rewrites(self) -> None:
         for stage in self._unfinished_rewrites():

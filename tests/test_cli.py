@@ -33,6 +33,7 @@ def test_the_stages_run_one_by_one(spark, lake, call, landing, tmp_path):
     assert call("clean", "--date", DAY) == call("load", "--date", DAY) == call("publish") == call("check") == 0
     assert rows_of(lake.market_overview.read(), "load_date", "btc_dominance_pct") == [(DAY, 60)]
 
+    assert call("quarantine", "--date", DAY) == 0 and lake.rejected_quotes.read().isEmpty()
     assert call("backfill", "--first", DAY, "--last", day(1)) == call("compact", "--month", 202401) == 0
     assert lake.history.read().count() == 2
     assert call("query", "turnover_by_rank_category", "--output", tmp_path / "turnover") == 0

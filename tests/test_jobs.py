@@ -67,6 +67,15 @@ def test_every_digit_of_an_unquoted_price_in_a_landed_file_reaches_core(spark, l
     assert rows_of(lake.core.read(), "price_usd", "load_date", "load_datetime") == [(Decimal(price), DAY, LATER)]
 
 
+def test_a_landed_file_of_zero_bytes_is_rejected(spark, lake, tmp_path):
+    folder = tmp_path / "in" / "09 o'clock"
+    folder.mkdir(parents=True)
+    (folder / "page 1%.json").write_text(page(asset("a")))
+    (folder / "page 2%.json").touch()
+    report = ingest(read_landed_files(spark, str(tmp_path / "in"), DAY), lake)
+    assert report == IngestReport(accepted=1, rejected=1, fetched_dates=[DAY])
+
+
 def test_clean_reads_and_replaces_only_the_dates_asked_for(spark, lake):
     clean(frame(spark, "raw_assets", [quote("old"), quote("old", on=day(1))]), lake)
     raw = frame(spark, "raw_assets", [quote("new"), quote("new"), quote("bad", "0"), quote("new", on=day(1))])

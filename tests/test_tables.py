@@ -88,12 +88,29 @@ def test_a_rewrite_that_stops_between_dropping_and_renaming_a_folder_loses_nothi
         patch.setattr(PartitionedTable, "_overwrite_folders", drop_and_stop)
         lake.core.rewrite_since(lake.core.read_since(day(1)).where("asset_id = 'a'"), day(1))
     assert keys_of(lake.core) == [("a", 0), ("a", 1)]
+    assert str(day(1)) in lake.core.partitions() and not Path(lake.core.path, f"load_date={day(1)}").exists()
 
     lake.core.append(snapshots(spark, ("c", 1)))
     lake.core.append(snapshots(spark, ("d", 2)))
     assert keys_of(lake.core) == [("a", 0), ("a", 1), ("c", 1), ("d", 2)]
 
 
+def test_a_half_removed_staging_folder_is_never_swapped_in_again(spark, lake, monkeypatch):
+    swap_in = PartitionedTable._swap_in
+
+    def stop_while_tidying(table, stage):
+        swap_in(table, stage)
+        for path in [*Path(stage.path).rglob("part-*.parquet"), Path(stage.path, "_APPLIED")]:
+            path.unlink()
+        raise OSError("stopped")
+
+    lake.core.append(snapshots(spark, ("a", 0)))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(PartitionedTable, "_swap_in", stop_while_tidying)
+        lake.core.upsert(snapshots(spark, ("b", 0)), ["asset_id"])
+    assert keys_of(lake.core) == [("a", 0), ("b", 0)]
+
+
 @pytest.mark.parametrize("write", [PartitionedTable.append, PartitionedTable.replace_partitions])
 def test_a_write_does_not_commit_what_a_killed_job_left_behind(spark, lake, write):
     leftover = Path(lake.history.path, "_temporary/0/task_1_0001_m_000000/load_month=202401")
