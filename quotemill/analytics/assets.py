@@ -86,11 +86,15 @@ def rolling_stats(history: DataFrame) -> DataFrame:
 
 
 def period_candles(history: DataFrame) -> DataFrame:
-    """Weekly and monthly open, high, low and close of every asset."""
+    """Weekly and monthly open, high, low and close of every asset.
+
+    An asset's days are scattered over all tasks, so shuffling them is cheaper than shuffling partial candles.
+    """
     day = F.col("load_date")
     periods = F.create_map(F.lit("week"), week_start(day), F.lit("month"), F.trunc(day, "month"))
     return (
         current_rows(history, "market_cap", "price_usd", "rank")
+        .repartition("asset_id")
         .select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("asset_id", "grain", "period_start")
         .agg(

@@ -88,7 +88,7 @@ def prices_in_btc(raw: DataFrame, max_age_ms: int = HOUR_MS) -> DataFrame:
 
     The as-of match is made once per distinct moment and then joined to the ticks on equality.
     """
-    same_moment = SaltedGroups(["api_timestamp"], spread_by=["asset_id"])
+    same_moment = SaltedGroups(raw.sparkSession, ["api_timestamp"], spread_by=["asset_id"])
     btc_price = F.max(F.when(F.col("symbol") == "BTC", F.col("price_usd")))
     moments = same_moment.agg(valid_quotes(raw), btc_price.alias("btc_price_usd"))
     return (
@@ -155,7 +155,8 @@ def price_outliers(
     day, price = ["asset_id", "quote_date"], F.col("price_usd")
     could_hold_one = (F.count("*") >= min_ticks) & (F.max(price) - F.min(price) > F.lit(min_move) * F.min(price))
     quote_date = {"quote_date": utc_date(F.col("api_timestamp"))}
-    quotes, days = asset_quotes(raw).withColumns(quote_date), SaltedGroups(day, spread_by=["api_timestamp"])
+    quotes = asset_quotes(raw).withColumns(quote_date)
+    days = SaltedGroups(raw.sparkSession, day, spread_by=["api_timestamp"])
     suspect_days = days.agg(quotes, could_hold_one.alias("is_suspect")).where("is_suspect").drop("is_suspect")
     suspects = days.join(ticks(quotes).withColumns(quote_date), suspect_days)
 

@@ -102,7 +102,7 @@ def lineages(history: DataFrame) -> DataFrame:
         .withColumns({"symbol": symbol, "asset_name": name})
     )
     labelled = carried.where((F.col("symbol") != "") & (F.col("asset_name") != ""))
-    same_label = SaltedGroups(["symbol", "asset_name"], spread_by=["asset_id"])
+    same_label = SaltedGroups(history.sparkSession, ["symbol", "asset_name"], spread_by=["asset_id"])
     links = same_label.with_values(labelled, F.min("asset_id").alias("anchor"))
     roots = component_roots(links, "asset_id", "anchor").withColumnRenamed("node", "asset_id")
     assets = (
@@ -112,5 +112,6 @@ def lineages(history: DataFrame) -> DataFrame:
         .withColumn("lineage_id", F.coalesce("root", "asset_id"))
     )
     size, first_date = F.count("*").alias("lineage_size"), F.min("first_date").alias("lineage_first_date")
-    described = SaltedGroups(["lineage_id"], spread_by=["asset_id"]).with_values(assets, size, first_date)
+    same_lineage = SaltedGroups(history.sparkSession, ["lineage_id"], spread_by=["asset_id"])
+    described = same_lineage.with_values(assets, size, first_date)
     return described.select("asset_id", "lineage_id", "lineage_size", "lineage_first_date")

@@ -40,13 +40,17 @@ def percent_of(part: Column, whole: Column) -> Column:
 
 
 def exact_mean(value: Column, target: DecimalType) -> Column:
-    """Aggregate: the mean of the non-null values of a column of type ``target``, in that type; null if none."""
-    wide = DecimalType(37, target.scale)
-    unit = F.lit(Decimal(1).scaleb(-target.scale))
-    total, count = F.sum(value).cast(wide), F.count(value)
-    rest = total % (count * unit)
-    carry = F.when(2 * rest >= count * unit, unit).when(-2 * rest >= count * unit, -unit).otherwise(0)
-    return F.when(count > 0, ((total - rest) / count).cast(wide) + carry).cast(target)
+    """Aggregate: the mean of the non-null values of a column of type ``target``, in that type; null if none.
+
+    Spark rounds the quotient of a 38-digit decimal once, to that decimal's own places but to no fewer than six.
+    A type with fewer is therefore shifted to six, and shifted back in two parts so that no digit is lost.
+    """
+    total, count = F.sum(value).cast(DecimalType(38, target.scale)), F.count(value)
+    if target.scale >= 6:
+        return F.try_divide(total, count).cast(target)
+    shift = 10 ** (6 - target.scale)
+    shifted = F.try_divide(total * F.lit(1 / Decimal(shift)), count)
+    return (F.floor(shifted) * shift).cast(target) + (F.pmod(shifted, F.lit(1)) * shift).cast(target)
 
 
 def dollar_change(price: Column, change_pct: Column) -> Column:

@@ -1,6 +1,6 @@
 """Calendar and event time. Quote times are epoch milliseconds and are read as UTC in every session zone."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from quotemill.schemas import TIME
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+_LAST_FILED_MS = (date(2200, 1, 1) - date(1970, 1, 1)).days * DAY_MS
 
 
 def time_slot(epoch_ms: Column, width_ms: int) -> Column:
@@ -22,6 +23,12 @@ def utc_date(epoch_ms: Column) -> Column:
     return F.date_from_unix_date(time_slot(epoch_ms, DAY_MS).cast("int"))
 
 
+def filing_date(epoch_ms: Column) -> Column:
+    """The UTC date under which a moment is stored. A wild one, such as a time sent in microseconds, goes to the
+    nearer end of a range whose dates Python can hold and whose names sort in order."""
+    return utc_date(F.greatest(F.lit(0), F.least(epoch_ms, F.lit(_LAST_FILED_MS))))
+
+
 def utc_time(epoch_ms: Column) -> Column:
     """The UTC wall-clock time of a moment, without a zone."""
     return F.lit("1970-01-01").cast(TIME) + epoch_ms * F.expr("INTERVAL '0.001' SECOND")

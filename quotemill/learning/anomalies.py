@@ -77,7 +77,7 @@ def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
             (F.col("change_24h").cast("double") / 100).alias("change"),
         )
     )
-    days = SaltedGroups(["asset_id", "quote_date"], spread_by=_QUOTE)
+    days = SaltedGroups(raw.sparkSession, ["asset_id", "quote_date"], spread_by=_QUOTE)
     typical = [F.percentile_approx(name, 0.5, 100).alias(f"typical_{name}") for name in ("log_price", "change")]
     compared = days.join(quotes, days.agg(quotes, *typical).join(_asset_baselines(history), "asset_id", "left"), "left")
 

@@ -12,7 +12,8 @@ from quotemill.session import checkpointed
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return SaltedGroups(["node"], spread_by=["root"]).with_values(edges, F.min("root").alias("least"))
+    same_node = SaltedGroups(edges.sparkSession, ["node"], spread_by=["root"])
+    return same_node.with_values(edges, F.min("root").alias("least"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Joining per-group values back to rows without moving a large group into one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ def salt(spark: SparkSession, spread_by: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_TASK * shuffle_width(spark))).cast("int")
 
 
-@dataclass(frozen=True)
 class SaltedGroups:
     """Groups by ``keys`` whose rows are salted by ``spread_by``, which should vary within a large group.
 
@@ -36,17 +34,18 @@ class SaltedGroups:
     tasks and a small one costs no more copies than it has rows.
     """
 
-    keys: Sequence[str]
-    spread_by: Sequence[str]
+    def __init__(self, spark: SparkSession, keys: Sequence[str], spread_by: Sequence[str]):
+        self.keys = keys
+        # Fixed here, because both sides must agree on it even if the cluster grows in between.
+        self.salt = salt(spark, spread_by)
 
     def agg(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per group, with its salts. It may be filtered or extended before it is passed to :meth:`join`."""
-        salts = F.collect_set(salt(rows.sparkSession, self.spread_by))
-        return rows.groupBy(*self.keys).agg(*aggregates, salts.alias("_salts"))
+        return rows.groupBy(*self.keys).agg(*aggregates, F.collect_set(self.salt).alias("_salts"))
 
     def join(self, rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
         """Give the rows that went into :meth:`agg`, or some of them, their group's columns. Null keys never match."""
-        salted = rows.withColumn("_salt", salt(rows.sparkSession, self.spread_by))
+        salted = rows.withColumn("_salt", self.salt)
         copies = groups.withColumn("_salt", F.explode("_salts")).drop("_salts")
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 

@@ -87,5 +87,5 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, spr
     middle = F.when(in_middle, F.col(value))
     median = (F.min(middle) + F.max(middle)) * F.lit(Decimal("0.5"))
     ranked = with_standing(rows, keys, value, balanced_cuts(rows, value), spread_by)
-    groups = SaltedGroups(keys, spread_by)
+    groups = SaltedGroups(rows.sparkSession, keys, spread_by)
     return groups.join(rows, groups.agg(ranked, median.alias(name)))

@@ -48,7 +48,7 @@ def correlations_in_buckets(
     )
     size, block, partner = F.col("size"), F.col("block"), F.col("partner")
     blocks = F.ceil(size / block_size)
-    buckets = SaltedGroups(["bucket"], spread_by=["asset_id"])
+    buckets = SaltedGroups(series.sparkSession, ["bucket"], spread_by=["asset_id"])
     placed = (
         buckets.join(members, buckets.agg(members, F.count("*").alias("size")).where(size > 1))
         .withColumn("block", F.pmod(F.xxhash64("asset_id"), blocks))

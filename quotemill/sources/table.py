@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quotemill.functions.times import month_number, utc_date
+from quotemill.functions.times import filing_date, month_number
 from quotemill.operators.dates import Dates
 from quotemill.schemas import DATE, INT
 from quotemill.session import cached
@@ -52,7 +52,7 @@ def by_day_of(name: str, time_column: str) -> Partitioning:
 
 def by_utc_date(name: str, epoch_ms_column: str) -> Partitioning:
     """One folder per UTC date of a column of epoch milliseconds."""
-    return Partitioning(name, DATE, epoch_ms_column, utc_date)
+    return Partitioning(name, DATE, epoch_ms_column, filing_date)
 
 
 def by_month(name: str, column: str) -> Partitioning:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.labels import STRONG_MOVEMENTS, movement_category
-from quotemill.functions.times import HOUR_MS, time_slot, utc_date, utc_time
+from quotemill.functions.times import HOUR_MS, filing_date, time_slot, utc_time
 from quotemill.models.quotes import asset_quotes, is_valid, ticks, typed_quotes
 from quotemill.operators.sequences import with_previous
 from quotemill.operators.versions import greatest_per_key
@@ -30,7 +30,7 @@ ALERTS = schema(
 
 
 def _first_date(rows: DataFrame, time: Column) -> date | None:
-    return rows.agg(utc_date(F.min(time))).first()[0]
+    return rows.agg(filing_date(F.min(time))).first()[0]
 
 
 class QualityMonitor(StreamJob):
@@ -153,9 +153,9 @@ class MoveAlerts(StreamJob):
         self.change_log.append(asset_quotes(batch).where(F.col("change_24h").isNotNull()))
 
         self.day_closes.create()
-        carried = self.day_closes.read_since(since).where(utc_date(time) < since).select(*CHANGES.names)
+        carried = self.day_closes.read_since(since).where(filing_date(time) < since).select(*CHANGES.names)
         quotes = self.change_log.read_since(since).unionByName(carried)
-        self.output.rewrite_since(self._alerts(quotes).where(utc_date(time) >= since), since)
+        self.output.rewrite_since(self._alerts(quotes).where(filing_date(time) >= since), since)
         self.day_closes.rewrite_since(self._closes(quotes), since)
 
     @staticmethod
@@ -172,7 +172,7 @@ class MoveAlerts(StreamJob):
 
     @staticmethod
     def _closes(quotes: DataFrame) -> DataFrame:
-        dated = quotes.withColumn("quote_date", BY_QUOTE_DATE.value())
+        dated = quotes.withColumn("quote_date", filing_date(F.col("api_timestamp")))
         closes = greatest_per_key(dated, ["asset_id", "quote_date"], ["api_timestamp", "change_24h"])
         next_date = F.lead("quote_date").over(Window.partitionBy("asset_id").orderBy("quote_date"))
         return closes.withColumn("next_date", F.coalesce(next_date, F.lit(date.max)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.exact import percent_change
-from quotemill.functions.times import HOUR_MS, time_slot, utc_date, utc_time
+from quotemill.functions.times import HOUR_MS, filing_date, time_slot, utc_time
 from quotemill.models.quotes import asset_quotes, ticks
 from quotemill.operators.groups import BROADCAST_BYTES, SaltedGroups, fits_broadcast
 from quotemill.operators.versions import greatest_per_key
@@ -88,7 +88,7 @@ class HourlyCandles(StreamJob):
         time, price = F.col("api_timestamp"), F.col("price_usd")
         hour = time_slot(time, HOUR_MS)
         self.quote_log.append(asset_quotes(batch))
-        date_of_hour = dict(batch.select(hour, utc_date(time)).distinct().collect())
+        date_of_hour = dict(batch.select(hour, filing_date(time)).distinct().collect())
         logged = self.quote_log.read_partitions(set(date_of_hour.values())).where(hour.isin(list(date_of_hour)))
         candles = (
             ticks(logged)
@@ -134,5 +134,5 @@ class QuotesAgainstHistory(StreamJob):
     def _with_last_price(self, quotes: DataFrame) -> DataFrame:
         if self.may_broadcast:
             return quotes.join(F.broadcast(self.last_prices), "asset_id", "left")
-        assets = SaltedGroups(["asset_id"], spread_by=["api_timestamp", "price_usd"])
+        assets = SaltedGroups(quotes.sparkSession, ["asset_id"], spread_by=["api_timestamp", "price_usd"])
         return assets.join(quotes, assets.agg(quotes).join(self.last_prices, "asset_id"), "left")

@@ -101,6 +101,15 @@ def test_means_are_rounded_once(spark, values):
     assert evaluate(spark, exact.exact_mean(F.col("value"), PRICE), value=decimals(values, PRICE)) == [mean]
 
 
+@few_batches
+@given(values=st.lists(units(36, 2), min_size=1, max_size=30))
+@example(values=[Decimal("-0.01"), Decimal(0)])
+@example(values=[Decimal("9" * 36 + ".99"), Decimal(0)])
+def test_means_of_caps_are_rounded_once_up_to_the_widest(spark, values):
+    mean = half_away(sum(map(Fraction, values)) / len(values), 2)
+    assert evaluate(spark, exact.exact_mean(F.col("value"), MONEY), value=decimals(values, MONEY)) == [mean]
+
+
 def test_a_mean_a_hair_below_half_a_cent_rounds_down(spark):
     caps = spark.range(100_001).select(F.when(F.col("id") == 0, 500).otherwise(0).cast(MONEY).alias("cap"))
     assert caps.agg(exact.exact_mean(F.col("cap"), MONEY)).first()[0] == 0

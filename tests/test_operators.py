@@ -17,6 +17,7 @@ from quotemill.operators.sequences import with_previous
 from quotemill.operators.series import change_series, correlations_in_buckets
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import SNAPSHOT_KEY, VERSION_ORDER
+from quotemill.session import with_setting
 from quotemill.sources import dataset
 from tests.support import day, frame, rows_of, snapshot
 
@@ -71,11 +72,19 @@ def test_previous_spreads_a_hot_group(skewed, planned_tasks):
 
 
 def test_salted_groups_equal_the_window_and_spread_a_hot_group(skewed, planned_tasks):
-    joined = SaltedGroups(["group"], ["id"]).with_values(skewed, F.sum("value").alias("total"))
+    joined = SaltedGroups(skewed.sparkSession, ["group"], ["id"]).with_values(skewed, F.sum("value").alias("total"))
     assert rows_of(joined, "id", "total") == rows_of(skewed, "id", F.sum("value").over(Window.partitionBy("group")))
     assert largest_task(joined) < ROWS / 3
 
 
+def test_salts_still_match_if_the_cluster_grows_between_grouping_and_joining(spark, skewed):
+    groups = SaltedGroups(spark, ["group"], ["id"])
+    sizes = groups.agg(skewed, F.count("*"))
+    with with_setting(spark, "spark.sql.shuffle.partitions", "999"):
+        joined = groups.join(skewed, sizes)
+    assert joined.count() == ROWS
+
+
 def test_the_broadcast_check_counts_rows_and_text(spark):
     assert fits_broadcast(spark.range(10), limit_bytes=1000)
     assert not fits_broadcast(spark.range(1000), limit_bytes=1000)

@@ -152,3 +152,10 @@ def test_a_redelivery_at_a_higher_price_raises_the_low_of_its_candle(spark, lake
     inbox, job = Inbox(spark, tmp_path), HourlyCandles(lake)
     inbox.feed(job, quote("a", "1", ms=5), quote("a", "3", ms=9))
     assert rows_of(inbox.feed(job, quote("a", "2", ms=5)))[0][2:] == (2, 3, 2, 3, 2)
+
+
+@pytest.mark.parametrize("job_type", [HourlyCandles, FeedSessions, MoveAlerts])
+def test_a_time_sent_in_microseconds_does_not_stop_the_stream(spark, lake, tmp_path, job_type):
+    inbox, job = Inbox(spark, tmp_path), job_type(lake)
+    assert inbox.feed(job, quote("a", change="12", ms=999 * MIDNIGHT_MS)).count() == 1
+    assert inbox.feed(job, quote("a", change="11")).count() == (1 if job_type is MoveAlerts else 2)
