@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import assets, indices, intraday, market, relations, sketches
+from quotemill.analytics import assets, indices, intraday, lineage, market, relations, sketches
 from quotemill.models import marts
 from quotemill.sources import dataset
 from quotemill.sources.lake import Lake
@@ -132,7 +132,7 @@ def approx_comoving_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asset ids that are the same asset across migrations and renames."""
-    return relations.lineages(dataset.history(spark, data_dir))
+    return lineage.lineages(dataset.history(spark, data_dir))
 
 
 def turnover_by_rank_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How assets relate to one another: by their daily moves and by the names they have carried."""
+"""How assets relate to one another by their daily moves."""
 
 import math
 
@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.kernels import hyperplane_buckets
-from quotemill.functions.labels import spelling_key
 from quotemill.models.marts import TOP_LIST_RANK
-from quotemill.operators.components import component_roots
 from quotemill.operators.dates import dates_in, join_by_date, on_dates
-from quotemill.operators.groups import SaltedGroups, fits_broadcast
+from quotemill.operators.groups import fits_broadcast
 from quotemill.operators.series import change_series, correlations_in_buckets
 from quotemill.operators.versions import current_rows
 from quotemill.session import checkpointed
@@ -88,30 +86,3 @@ def comoving_pairs(history: DataFrame, threshold: float = 0.95, min_days: int =
     buckets = hyperplane_buckets(days, _spans(days, min_days), bands, bits, min_known=min_days // 4, seed=seed)
     members = checkpointed(series.select("asset_id", buckets.alias("buckets")))
     return correlations_in_buckets(series, members, days, min_days, threshold)
-
-
-def lineages(history: DataFrame) -> DataFrame:
-    """Group the asset ids that ever shared a symbol and name, directly or through others, ignoring case.
-
-    Each id is linked only to the smallest id of each of its labels, so a popular label adds one link per id.
-    """
-    symbol, name = spelling_key(F.col("symbol")), spelling_key(F.col("asset_name"))
-    carried = checkpointed(
-        history.groupBy("asset_id", "symbol", "asset_name")
-        .agg(F.min("load_date").alias("first_date"))
-        .withColumns({"symbol": symbol, "asset_name": name})
-    )
-    labelled = carried.where((F.col("symbol") != "") & (F.col("asset_name") != ""))
-    same_label = SaltedGroups(history.sparkSession, ["symbol", "asset_name"], spread_by=["asset_id"])
-    links = same_label.with_values(labelled, F.min("asset_id").alias("anchor"))
-    roots = component_roots(links, "asset_id", "anchor").withColumnRenamed("node", "asset_id")
-    assets = (
-        carried.groupBy("asset_id")
-        .agg(F.min("first_date").alias("first_date"))
-        .join(roots, "asset_id", "left")
-        .withColumn("lineage_id", F.coalesce("root", "asset_id"))
-    )
-    size, first_date = F.count("*").alias("lineage_size"), F.min("first_date").alias("lineage_first_date")
-    same_lineage = SaltedGroups(history.sparkSession, ["lineage_id"], spread_by=["asset_id"])
-    described = same_lineage.with_values(assets, size, first_date)
-    return described.select("asset_id", "lineage_id", "lineage_size", "lineage_first_date")

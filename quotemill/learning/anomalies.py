@@ -60,34 +60,31 @@ def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
 
     Spikes and drift are in units of the asset's own daily volatility.
     """
-    supply, volume = (read_decimal(F.col(name), MONEY).alias(name) for name in ("supply", "volumeusd24hr"))
-    quotes = (
-        typed_quotes(raw)
-        .groupBy(*_QUOTE, "change_24h", supply, volume)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            *_QUOTE,
-            "copies",
-            is_valid().alias("is_valid"),
-            utc_date(F.col("api_timestamp")).alias("quote_date"),
-            F.log("price_usd").alias("log_price"),
-            F.log("market_cap").alias("log_cap"),
-            F.log("supply").alias("log_supply"),
-            F.log1p("volumeusd24hr").alias("log_volume"),
-            (F.col("change_24h").cast("double") / 100).alias("change"),
-        )
+    supply, volume = (read_decimal(F.col(name), MONEY) for name in ("supply", "volumeusd24hr"))
+    received = typed_quotes(raw).select(
+        *_QUOTE,
+        utc_date(F.col("api_timestamp")).alias("quote_date"),
+        F.log(supply).alias("log_supply"),
+        F.log1p(volume).alias("log_volume"),
+        (F.col("change_24h").cast("double") / 100).alias("change"),
     )
+    quotes = received.groupBy(*received.columns).agg(F.count("*").alias("copies"))
+    log_price, log_cap, log_supply = F.log("price_usd"), F.log("market_cap"), F.col("log_supply")
+
     days = SaltedGroups(raw.sparkSession, ["asset_id", "quote_date"], spread_by=_QUOTE)
-    typical = [F.percentile_approx(name, 0.5, 100).alias(f"typical_{name}") for name in ("log_price", "change")]
-    compared = days.join(quotes, days.agg(quotes, *typical).join(_asset_baselines(history), "asset_id", "left"), "left")
+    typical = days.agg(
+        received,
+        F.percentile_approx(log_price, 0.5, 100).alias("typical_log_price"),
+        F.percentile_approx("change", 0.5, 100).alias("typical_change"),
+    )
+    compared = days.join(quotes, typical.join(_asset_baselines(history), "asset_id", "left"), "left")
 
     volatility = F.greatest(F.coalesce("volatility", F.lit(_DEFAULT_VOLATILITY)), F.lit(_MIN_VOLATILITY))
     elapsed = F.sqrt(1 + F.abs(F.datediff("quote_date", "last_date")))
-    log_price, log_cap, log_supply = F.col("log_price"), F.col("log_cap"), F.col("log_supply")
     return compared.select(
         *_QUOTE,
         "copies",
-        "is_valid",
+        is_valid().alias("is_valid"),
         ((log_price - F.col("typical_log_price")) / volatility).alias("price_spike"),
         ((log_price - F.col("last_log_price")) / (volatility * elapsed)).alias("price_drift"),
         (log_cap - log_price - log_supply).alias("cap_mismatch"),
