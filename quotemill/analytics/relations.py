@@ -1,6 +1,7 @@
 """How assets relate to one another by their daily moves."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def betas(history: DataFrame, benchmark_symbol: str = "BTC", min_days: int = 20)
     )
 
 
+def _long_series(history: DataFrame, dates: list[date], min_days: int) -> DataFrame:
+    """The series of the assets that have enough days to be part of a pair; no other asset is ever compared."""
+    return checkpointed(change_series(history, dates).where(F.size("changes") >= min_days))
+
+
 def top_correlations(history: DataFrame, worst_rank: int = TOP_LIST_RANK, min_days: int = 20) -> DataFrame:
     """The correlation matrix of daily changes among the assets on the latest top list, one row per pair.
 
@@ -57,8 +63,9 @@ def top_correlations(history: DataFrame, worst_rank: int = TOP_LIST_RANK, min_da
     listed = checkpointed(latest.where(F.col("rank") <= worst_rank).select("asset_id"))
     if fits_broadcast(listed):
         history = history.join(F.broadcast(listed), "asset_id", "left_semi")
-    members = listed.withColumn("buckets", F.lit([0]))
-    return correlations_in_buckets(change_series(history, dates), members, len(dates), min_days)
+    series = _long_series(history, dates, min_days)
+    members = series.join(listed, "asset_id", "left_semi").select("asset_id", F.lit([0]).alias("buckets"))
+    return correlations_in_buckets(series, members, len(dates), min_days)
 
 
 def _spans(days: int, min_days: int) -> list[range]:
@@ -78,7 +85,7 @@ def comoving_pairs(history: DataFrame, threshold: float = 0.95, min_days: int =
     """
     dates = dates_in(history)
     days = len(dates)
-    series = checkpointed(change_series(history, dates).where(F.size("changes") >= min_days))
+    series = _long_series(history, dates, min_days)
     bits = math.ceil(math.log2(max(2.0, series.count() / _ASSETS_PER_BUCKET)))
     meets_in_band = (1 - math.acos(min(threshold, 0.999)) / math.pi) ** bits
     bands = math.ceil(math.log(_MISS_RATE_PER_SPAN) / math.log1p(-meets_in_band))
