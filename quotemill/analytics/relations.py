@@ -75,21 +75,31 @@ def _spans(days: int, min_days: int) -> list[range]:
     return [range(days), *[range(start, start + 2 * step) for start in sorted(starts) if start >= 0]]
 
 
+def _hash_shape(series: DataFrame, threshold: float) -> tuple[int, int]:
+    """Bands and bits per band. Buckets get finer as the market grows, and each span gets enough bands to find
+    nine in ten pairs at the threshold by itself.
+
+    Hashing counts a skipped day as zero, which makes two series look less alike by the part of days they skip.
+    """
+    life = F.array_max("positions") - F.array_min("positions") + 1
+    assets, density = series.agg(F.count("*"), F.avg(F.size("positions") / life)).first()
+    bits = math.ceil(math.log2(max(2.0, assets / _ASSETS_PER_BUCKET)))
+    likeness = min(threshold * (density or 1.0), 0.999)
+    meets_in_band = (1 - math.acos(likeness) / math.pi) ** bits
+    return math.ceil(math.log(_MISS_RATE_PER_SPAN) / math.log1p(-meets_in_band)), bits
+
+
 def comoving_pairs(history: DataFrame, threshold: float = 0.95, min_days: int = 60, seed: int = 0) -> DataFrame:
     """Pairs from the whole market whose daily changes correlate at ``threshold`` or more. Every pair returned
     is verified exactly; a few may be missed.
 
     Candidates come from random-hyperplane hashing (Charikar, 2002). Assets list and delist, so shorter spans are
-    hashed besides the whole calendar: two assets then meet in a span that both cover. Buckets get finer as the
-    market grows, and each span has enough bands to find nine in ten pairs at the threshold by itself.
+    hashed besides the whole calendar: two assets then meet in a span that both cover.
     """
     dates = dates_in(history)
     days = len(dates)
     series = _long_series(history, dates, min_days)
-    bits = math.ceil(math.log2(max(2.0, series.count() / _ASSETS_PER_BUCKET)))
-    meets_in_band = (1 - math.acos(min(threshold, 0.999)) / math.pi) ** bits
-    bands = math.ceil(math.log(_MISS_RATE_PER_SPAN) / math.log1p(-meets_in_band))
-
+    bands, bits = _hash_shape(series, threshold)
     buckets = hyperplane_buckets(days, _spans(days, min_days), bands, bits, min_known=min_days // 4, seed=seed)
     members = checkpointed(series.select("asset_id", buckets.alias("buckets")))
     return correlations_in_buckets(series, members, days, min_days, threshold)
