@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quotemill.session import shuffle_width
+from quotemill.session import checkpointed, shuffle_width
 
+BROADCAST_SETTING = "spark.quotemill.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 24
 
@@ -15,8 +16,10 @@ _BYTES_PER_VALUE = 24
 _SALTS_PER_TASK = 4
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame, limit_bytes: int | None = None) -> bool:
     """Measure a table of flat columns, and tell whether it is small enough to be sent to every executor."""
+    if limit_bytes is None:
+        limit_bytes = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(rows.columns)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
@@ -52,3 +55,22 @@ class SaltedGroups:
     def with_values(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Add to each row the aggregates of its group, as an unordered window would."""
         return self.join(rows, self.agg(rows, *aggregates))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join on unique keys, and mark it for broadcast if it is small enough."""
+    table = checkpointed(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a ``table`` with one row per key to ``rows``, of which any share may have the same key.
+
+    A small table is broadcast. A large one is copied to the salts that occur with each key.
+    """
+    table = checkpointed(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
