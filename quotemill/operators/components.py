@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.groups import SaltedGroups
-from quotemill.session import checkpointed
+from quotemill.session import cached, checkpointed
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -42,13 +42,20 @@ def _is_settled(edges: DataFrame) -> bool:
     return nodes.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()
 
 
+def _stored(edges: DataFrame) -> DataFrame:
+    """A checkpoint inherits its plan's estimated size, which each pass would square until planning stalls on the
+    number's length. Taken from a cache, it has its measured size instead."""
+    with cached(edges.distinct()) as measured:
+        return checkpointed(measured)
+
+
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is not itself a root."""
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    edges = checkpointed(edges.distinct())
+    edges = _stored(edges)
     while not _is_settled(edges):
         for step in (_large_star, _small_star):
-            edges = checkpointed(step(edges).distinct())
+            edges = _stored(step(edges))
     return edges
