@@ -63,6 +63,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def among(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in the stored or cached table ``chosen``; nulls are equal. If those keys measure
+    small enough they are broadcast, and ``rows`` are not shuffled."""
+    wanted = chosen.select(F.struct(*keys).alias("_wanted"))
+    if fits_broadcast(chosen.select(*keys)):
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join a ``table`` with one row per key to ``rows``, of which any share may have the same key.
 

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from quotemill.operators.groups import BROADCAST_SETTING
 from quotemill.session import SHARED_FOLDER_SETTING, build_session, with_setting
 from quotemill.sources.lake import Lake
 from tests.awkward import awkward_tables
@@ -37,6 +38,14 @@ def planned_tasks(spark):
         yield
 
 
+@pytest.fixture
+def nothing_fits_broadcast(spark):
+    """Take the joins that large tables take."""
+    spark.conf.set(BROADCAST_SETTING, "-1")
+    yield
+    spark.conf.unset(BROADCAST_SETTING)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
