@@ -76,7 +76,7 @@ WEAK_RULES = (
         weak=True,
     ),
     Rule("userinfo", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", hints=("://",), weak=True),
-    Rule("url", ENDPOINT, r"(?i)\b[a-z][a-z0-9+]{1,15}://([^\s/@]++@)?[\w.-]*\w(:\d+)?", hints=("://",), weak=True),
+    Rule("url", ENDPOINT, r"(?i)[a-z][a-z0-9+]{1,15}://([^\s/@]++@)?[\w.-]*\w(:\d+)?", hints=("://",), weak=True),
     Rule(
         "host",
         ENDPOINT,

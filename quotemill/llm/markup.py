@@ -41,6 +41,9 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(category|has|is|no|tag|with)[-_]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read thousands of digits as a number. Eight are already beyond Unicode, and decode alike.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass
 class Line:
@@ -181,12 +184,20 @@ def _mark_zones(lines: list[Line], named: list[_Element]) -> None:
         elif article:
             line.zone = BODY
 
-    # An <article> or <main> with the headline and more is the whole article, so whatever lies outside it is not.
+    # An <article> or <main> with the headline and more, or with most of the text, is all there is beside a headline.
+    content = list(accumulate((len(line.text) * (line.zone != FURNITURE) for line in lines), initial=0))
+
+    def is_whole(element: _Element) -> bool:
+        holds_most = 2 * (content[element.stop] - content[element.start]) > content[-1]
+        return (has_headline(element) and element.stop - element.start > 1) or holds_most
+
     for tag in ("article", "main"):
-        whole = [one for one in named if one.tag == tag and has_headline(one) and one.stop - one.start > 1]
-        if whole:
-            for line, is_inside in zip(lines, _inside(whole, lines), strict=True):
-                line.zone = line.zone if is_inside else FURNITURE
+        declared = [element for element in named if element.tag == tag]
+        if any(map(is_whole, declared)):
+            headed = list(filter(has_headline, declared))
+            for line, is_inside in zip(lines, _inside(headed or declared, lines), strict=True):
+                if not is_inside and (headed or line.tag != "h1"):
+                    line.zone = FURNITURE
             break
 
 
@@ -194,7 +205,7 @@ def read_page(html: str | None) -> tuple[str, list[Line]]:
     """A page's title and headlines as one string, and its lines in order, with character references decoded and white
     space reduced to single spaces. One ``<br>`` is white space; two in a row end a line."""
     reader = _Reader()
-    reader.feed((html or "").removeprefix("﻿"))
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", (html or "").removeprefix("\N{BYTE ORDER MARK}")))
     reader.finish()
     _mark_zones(reader.lines, reader.named)
     return " ".join([reader.title, *(line.text for line in reader.lines if line.tag == "h1")]).strip(), reader.lines

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.ordering import with_position, with_total_before
-from quotemill.session import checkpointed
 
 _INDEX_BITS = 63
 

@@ -70,8 +70,8 @@ def _frequent_lengths(docs: DataFrame, shared: SharedVocabulary, sample_size: in
         )
 
     sample = docs.select("text").sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
-    nominees = sample.repartition(_NOMINATING_TASKS).mapInArrow(nominate, "key long, length short, count long").toArrow()
-    votes = nominees.group_by(["key", "length"]).aggregate([("count", "sum")])
+    nominees = sample.repartition(_NOMINATING_TASKS).mapInArrow(nominate, "key long, length short, count long")
+    votes = nominees.toArrow().group_by(["key", "length"]).aggregate([("count", "sum")])
     chosen = votes.sort_by([("count_sum", "descending")])[:table_size]
     return length_table(chosen["key"].to_numpy().view(np.uint64), chosen["length"].to_numpy())
 
