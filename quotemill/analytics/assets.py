@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from quotemill.functions.exact import percent_change, price_fraction, ratio
+from quotemill.functions.exact import compare_change, percent_change, price_fraction, ratio
 from quotemill.functions.kernels import exponential_average
 from quotemill.functions.times import week_start
 from quotemill.models.quotes import is_valid
@@ -16,15 +15,11 @@ from quotemill.schemas import SNAPSHOT_KEY
 def daily_returns(history: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     """Each row's return since the asset's row before, and whether the API's 24-hour change disagrees with it.
 
-    The comparison is made in decimals, so a difference of exactly the tolerance agrees; only prices from ten
-    billion dollars up are compared as doubles.
+    The comparison is exact, so a difference of just the tolerance agrees at any price.
     """
     timeline = asset_timeline()
     price, previous, change = F.col("price_usd"), F.col("previous_price"), F.col("change_24h")
-    new, old = price.try_cast(DecimalType(18, 8)), previous.try_cast(DecimalType(18, 8))
-    exactly_off = F.abs(100 * (new - old) - change * old) > tolerance_pct * F.abs(old)
-    roughly_off = F.abs(F.col("return_pct") - change) > tolerance_pct
-    comparable = (F.col("gap_days") == 1) & F.col("return_pct").isNotNull()
+    above, below = (compare_change(price, previous, change + slack) for slack in (tolerance_pct, -tolerance_pct))
     return (
         current_rows(history, "price_usd", "change_24h")
         .withColumns(
@@ -34,7 +29,7 @@ def daily_returns(history: DataFrame, tolerance_pct: int = 1) -> DataFrame:
             }
         )
         .withColumn("return_pct", percent_change(price, previous))
-        .withColumn("disagrees", F.when(comparable, F.coalesce(exactly_off, roughly_off)))
+        .withColumn("disagrees", F.when(F.col("gap_days") == 1, (above > 0) | (below < 0)))
         .drop("change_24h")
     )
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import DecimalType
 
 from quotemill.schemas import MONEY, PERCENT
 
+_WHOLE = DecimalType(31, 0)
+
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """The quotient as a 64-bit integer, cut off towards zero."""
@@ -31,12 +33,11 @@ def percent_change(value: Column, base: Column) -> Column:
 def percent_of(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to two places; null if the whole is zero.
 
-    Cutting off after the third place never moves a value across a half. A part of 10^31 or more is too wide
-    for that and takes Spark's six-place quotient.
+    Spark rounds the quotient of two amounts once, to six places. With a hundredth of the part as the dividend, those
+    are just the places that the percentage keeps.
     """
-    thousandths = whole_quotient(F.try_multiply(part, F.lit(100_000)), whole)
-    percent = F.coalesce(thousandths * F.lit(Decimal("0.001")), part / whole * 100)
-    return F.when(whole != 0, percent.cast(PERCENT))
+    shifted = F.try_divide(part.cast(MONEY) * F.lit(Decimal("0.01")), whole.cast(MONEY))
+    return (shifted.cast(DecimalType(PERCENT.precision, 6)) * 10_000).cast(PERCENT)
 
 
 def exact_mean(value: Column, target: DecimalType) -> Column:
@@ -53,16 +54,31 @@ def exact_mean(value: Column, target: DecimalType) -> Column:
     return (F.floor(shifted) * shift).cast(target) + (F.pmod(shifted, F.lit(1)) * shift).cast(target)
 
 
-def dollar_change(price: Column, change_pct: Column) -> Column:
-    """``price * change_pct / 100`` in dollars and cents, for values with eight decimal places.
+def _partial_products(price: Column, factor: Column) -> tuple[Column, Column]:
+    """Two exact terms that add up to ``price * factor``, for values with eight decimal places.
 
-    The full product needs 47 digits, so the price is split at 10^8: the upper part gives whole cents, and only
-    the lower part, whose product fits, is rounded.
+    The full product needs 47 digits, so the price is split at 10^8. The upper part gives a whole number, and the
+    product of the lower part fits with all its places.
     """
     lower = (price % 100_000_000).cast(DecimalType(16, 8))
     upper = (price - lower).cast(DecimalType(20, 0))
-    cents = DecimalType(31, 0)
-    return (((upper * change_pct).cast(cents) + (lower * change_pct).cast(cents)) * F.lit(Decimal("0.01"))).cast(MONEY)
+    return (upper * factor).cast(_WHOLE), lower * factor
+
+
+def dollar_change(price: Column, change_pct: Column) -> Column:
+    """``price * change_pct / 100`` in dollars and cents."""
+    whole_cents, more_cents = _partial_products(price, change_pct)
+    return ((whole_cents + more_cents.cast(_WHOLE)) * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
+def compare_change(price: Column, base: Column, pct: Column) -> Column:
+    """-1, 0 or 1 as the change from ``base`` to ``price`` is below, at or above ``pct`` percent; null if the base is
+    zero. It is exact for all prices, and for percentages below 10^11 with up to eight places."""
+    actual = (price - base) * F.lit(Decimal(100))
+    whole, more = _partial_products(base, pct.cast(DecimalType(19, 8)))
+    whole_excess, fractional_excess = F.floor(actual) - whole - F.floor(more), F.pmod(actual, 1) - F.pmod(more, 1)
+    sign = F.when(whole_excess == 0, F.signum(fractional_excess)).otherwise(F.signum(whole_excess))
+    return F.when(base != 0, sign * F.signum(base)).cast("int")
 
 
 def price_fraction(price: Column, base: Column) -> Column:
