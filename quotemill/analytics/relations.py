@@ -1,22 +1,18 @@
 """How assets relate to one another by their daily moves."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.kernels import hyperplane_buckets
+from quotemill.functions.span_hashing import SpanHashing
 from quotemill.models.marts import TOP_LIST_RANK
 from quotemill.operators.dates import dates_in, join_by_date, on_dates
 from quotemill.operators.groups import fits_broadcast
-from quotemill.operators.series import change_series, correlations_in_buckets
+from quotemill.operators.series import all_correlations, change_series, high_correlations
 from quotemill.operators.versions import current_rows
 from quotemill.session import checkpointed
 
-_ASSETS_PER_BUCKET = 32
-_MISS_RATE_PER_SPAN = 0.1
-
 
 def betas(history: DataFrame, benchmark_symbol: str = "BTC", min_days: int = 20) -> DataFrame:
     """Slope and correlation of each asset's daily change against that of the largest asset with the benchmark's
@@ -64,42 +60,15 @@ def top_correlations(history: DataFrame, worst_rank: int = TOP_LIST_RANK, min_da
     if fits_broadcast(listed):
         history = history.join(F.broadcast(listed), "asset_id", "left_semi")
     series = _long_series(history, dates, min_days)
-    members = series.join(listed, "asset_id", "left_semi").select("asset_id", F.lit([0]).alias("buckets"))
-    return correlations_in_buckets(series, members, len(dates), min_days)
-
-
-def _spans(days: int, min_days: int) -> list[range]:
-    """The whole calendar, and half-overlapping spans of which any ``min_days`` dates in a row contain one."""
-    step = max(1, min_days // 3)
-    starts = {min(start, days - 2 * step) for start in range(0, days - step, step)}
-    return [range(days), *[range(start, start + 2 * step) for start in sorted(starts) if start >= 0]]
-
-
-def _hash_shape(series: DataFrame, threshold: float) -> tuple[int, int]:
-    """Bands and bits per band. Buckets get finer as the market grows, and each span gets enough bands to find
-    nine in ten pairs at the threshold by itself.
-
-    Hashing counts a skipped day as zero, which makes two series look less alike by the part of days they skip.
-    """
-    life = F.array_max("positions") - F.array_min("positions") + 1
-    assets, density = series.agg(F.count("*"), F.avg(F.size("positions") / life)).first()
-    bits = math.ceil(math.log2(max(2.0, assets / _ASSETS_PER_BUCKET)))
-    likeness = min(threshold * (density or 1.0), 0.999)
-    meets_in_band = (1 - math.acos(likeness) / math.pi) ** bits
-    return math.ceil(math.log(_MISS_RATE_PER_SPAN) / math.log1p(-meets_in_band)), bits
+    return all_correlations(series.join(listed, "asset_id", "left_semi"), len(dates), min_days)
 
 
 def comoving_pairs(history: DataFrame, threshold: float = 0.95, min_days: int = 60, seed: int = 0) -> DataFrame:
     """Pairs from the whole market whose daily changes correlate at ``threshold`` or more. Every pair returned
     is verified exactly; a few may be missed.
 
-    Candidates come from random-hyperplane hashing (Charikar, 2002). Assets list and delist, so shorter spans are
-    hashed besides the whole calendar: two assets then meet in a span that both cover.
+    The chance to find a pair depends on its own two series only; see ``functions.span_hashing``.
     """
     dates = dates_in(history)
-    days = len(dates)
     series = _long_series(history, dates, min_days)
-    bands, bits = _hash_shape(series, threshold)
-    buckets = hyperplane_buckets(days, _spans(days, min_days), bands, bits, min_known=min_days // 4, seed=seed)
-    members = checkpointed(series.select("asset_id", buckets.alias("buckets")))
-    return correlations_in_buckets(series, members, days, min_days, threshold)
+    return high_correlations(series, SpanHashing(series.count(), len(dates), min_days, threshold, seed))

@@ -5,7 +5,7 @@ This module travels with the tasks, so executors need NumPy and PyArrow but not
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAIRS_PER_STEP = 1024
+
 
 def _flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of all lists end to end, and the length of each list."""
@@ -23,11 +25,12 @@ def _flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
 
-def _as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """``values`` cut into lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def _dense(positions: pa.Array, changes: pa.Array, days: int, missing: float) -> np.ndarray:
+def dense(positions: pa.Array, changes: pa.Array, days: int, missing: float) -> np.ndarray:
     """Series as a matrix with one row per asset and one column per date."""
     columns, lengths = _flatten(positions)
     matrix = np.full((len(lengths), days), missing)
@@ -35,7 +38,7 @@ def _dense(positions: pa.Array, changes: pa.Array, days: int, missing: float) ->
     return matrix
 
 
-def _centred(matrix: np.ndarray, known: np.ndarray) -> np.ndarray:
+def centred(matrix: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Each row's known values less their mean, and zero elsewhere. A constant row becomes exactly zero."""
     lowest = np.where(known, matrix, np.inf).min(axis=1, keepdims=True)
     shifted = np.where(known, matrix - lowest, 0.0)
@@ -53,7 +56,7 @@ def exponential_average(values: Column, weight: float) -> Column:
         for step in range(1, lengths.max(initial=0)):
             at = starts[lengths > step] + step
             averages[at] = averages[at - 1] + weight * (flat[at] - averages[at - 1])
-        return _as_lists(averages, lengths)
+        return as_lists(averages, lengths)
 
     return smooth(values)
 
@@ -64,40 +67,18 @@ def gram_rows(days: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((days, days))
         for batch in batches:
-            matrix = _dense(batch["positions"], batch["changes"], days, missing=0.0)
+            matrix = dense(batch["positions"], batch["changes"], days, missing=0.0)
             gram += matrix.T @ matrix
-        products = _as_lists(gram.ravel(), np.full(days, days))
+        products = as_lists(gram.ravel(), np.full(days, days))
         yield pa.record_batch({"position": np.arange(days, dtype=np.int32), "products": products})
 
     return accumulate
 
 
-def hyperplane_buckets(days: int, spans: Sequence[range], bands: int, bits: int, min_known: int, seed: int) -> Column:
-    """A series' locality-sensitive buckets: per span of dates and band, its side of ``bits`` random hyperplanes.
-
-    A span in which the series is constant or has fewer than ``min_known`` values gives -1 for each band.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(positions: pa.Array, changes: pa.Array) -> pa.Array:
-        matrix, random = _dense(positions, changes, days, missing=np.nan), np.random.default_rng(seed)
-        keys = np.empty((len(matrix), len(spans), bands), dtype=np.int64)
-        for number, span in enumerate(spans):
-            part = matrix[:, span.start : span.stop]
-            known = ~np.isnan(part)
-            shape = _centred(part, known)
-            sides = (shape @ random.standard_normal((len(span), bands * bits)) > 0).reshape(-1, bands, bits)
-            keys[:, number] = ((number * bands + np.arange(bands)) << bits) + sides @ (1 << np.arange(bits))
-            keys[(known.sum(axis=1) < min_known) | ~shape.any(axis=1), number] = -1
-        return _as_lists(keys.ravel(), np.full(len(keys), len(spans) * bands))
-
-    return buckets("positions", "changes")
-
-
-def _pearson(left: np.ndarray, right: np.ndarray, wanted: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+def pearson(left: np.ndarray, right: np.ndarray, wanted: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Common days and correlation of each left row with each right row; NaN where a side is constant."""
     left_known, right_known = ~np.isnan(left), ~np.isnan(right)
-    x, y = _centred(left, left_known), _centred(right, right_known).T
+    x, y = centred(left, left_known), centred(right, right_known).T
     in_x, in_y = left_known.astype(float), right_known.astype(float).T
     with np.errstate(divide="ignore", invalid="ignore"):
         common, sum_x, sum_y, square_x, square_y = in_x @ in_y, x @ in_y, in_x @ y, (x * x) @ in_y, in_x @ (y * y)
@@ -108,36 +89,28 @@ def _pearson(left: np.ndarray, right: np.ndarray, wanted: np.ndarray, min_days:
         unsteady = wanted & (common >= min_days) & ((spread_x < 1e-4 * square_x) | (spread_y < 1e-4 * square_y))
         for row in np.flatnonzero(unsteady.any(axis=1)):
             both = left_known[row] & right_known[unsteady[row]]
-            a, b = _centred(left[row], both), _centred(right[unsteady[row]], both)
+            a, b = centred(left[row], both), centred(right[unsteady[row]], both)
             correlation[row, unsteady[row]] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     return common.astype(np.int64), np.clip(correlation, -1.0, 1.0)
 
 
-def tile_correlations(days: int, min_days: int, threshold: float | None) -> Callable[[pa.Table], pa.Table]:
-    """For ``applyInArrow`` over the series of one tile: the pairs of an ``is_left`` and an ``is_right`` series
-    that share ``min_days``, reach ``threshold`` and have none of their ``earlier_buckets`` in common."""
-
-    def correlate(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("asset_id")
-        matrix = _dense(tile["positions"], tile["changes"], days, missing=np.nan)
-        is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
-        left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
-        wanted = (left[:, None] < right) | ~is_left[right]
-        common, correlation = _pearson(matrix[left], matrix[right], wanted, min_days)
-        wanted &= common >= min_days
-        if threshold is not None:
-            wanted &= correlation >= threshold
-        rows, columns = np.nonzero(wanted)
-        for bucket in _flatten(tile["earlier_buckets"])[0].reshape(len(tile), -1).T:
-            apart = (bucket[left[rows]] != bucket[right[columns]]) | (bucket[left[rows]] < 0)
-            rows, columns = rows[apart], columns[apart]
-        return pa.table(
-            {
-                "asset_a": tile["asset_id"].take(np.minimum(left[rows], right[columns])),
-                "asset_b": tile["asset_id"].take(np.maximum(left[rows], right[columns])),
-                "day_count": common[rows, columns],
-                "correlation": pa.array(correlation[rows, columns], from_pandas=True),
-            }
-        )
-
-    return correlate
+def paired_correlations(one: Column, other: Column, days: int) -> Column:
+    """The ``day_count`` that two series, given as structs, have in common, and their ``correlation`` over those days;
+    it is null if either is constant there."""
+
+    def correlate(ones: pa.Array, others: pa.Array) -> pa.Array:
+        x, y = (dense(*side.flatten(), days, missing=np.nan) for side in (ones, others))
+        both = ~np.isnan(x + y)
+        a, b = centred(x, both), centred(y, both)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            correlation = np.clip((a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)), -1.0, 1.0)
+        measures = [pa.array(both.sum(axis=1)), pa.array(correlation, from_pandas=True)]
+        return pa.StructArray.from_arrays(measures, ["day_count", "correlation"])
+
+    @F.arrow_udf("day_count long, correlation double")
+    def in_steps(ones: pa.Array, others: pa.Array) -> pa.Array:
+        steps = [slice(start, start + _PAIRS_PER_STEP) for start in range(0, max(len(ones), 1), _PAIRS_PER_STEP)]
+        return pa.concat_arrays([correlate(ones[step], others[step]) for step in steps])
+
+    # Marked so that a later filter on the result does not get a second evaluation of its own.
+    return in_steps.asNondeterministic()(one, other)

@@ -3,16 +3,23 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.kernels import tile_correlations
+from quotemill.functions.kernels import dense, paired_correlations, pearson
+from quotemill.functions.span_hashing import SKETCHES, SpanHashing
 from quotemill.operators.dates import calendar_of, join_by_date
-from quotemill.operators.groups import SaltedGroups
+from quotemill.operators.tiles import facing, map_tiles
 from quotemill.operators.versions import current_rows
-from quotemill.session import shuffle_width
+from quotemill.session import checkpointed
 
-_PAIRS = "asset_a string, asset_b string, day_count bigint, correlation double"
+_PAIR = "one string, other string"
+
+
+def _in_order() -> list[Column]:
+    return [F.least("one", "other").alias("asset_a"), F.greatest("one", "other").alias("asset_b")]
 
 
 def change_series(history: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -26,44 +33,60 @@ def change_series(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def correlations_in_buckets(
-    series: DataFrame,
-    members: DataFrame,
-    days: int,
-    min_days: int,
-    threshold: float | None = None,
-    block_size: int = 500,
-) -> DataFrame:
-    """Pearson's correlation over common dates, once for each pair of assets that share a bucket.
-
-    ``members`` lists each asset's ``buckets``, one per band and negative for none; no two bands share a bucket.
-    A bucket is hashed into blocks of about ``block_size`` assets, and each pair of blocks is one tile that a task
-    turns into matrix products. So a crowded bucket becomes many equal tasks. A pair becomes a row only if it has
-    ``min_days`` in common and reaches ``threshold``, and only in the first band in which it meets.
+def all_correlations(series: DataFrame, days: int, min_days: int, block_size: int = 500) -> DataFrame:
+    """Pearson's correlation over common dates, once for each pair of series that have ``min_days`` in common.
+
+    The series are hashed into blocks of about ``block_size``, and each pair of blocks is one matrix product.
     """
-    members = (
-        members.select("*", F.posexplode("buckets").alias("band", "bucket"))
-        .where(F.col("bucket") >= 0)
-        .select("asset_id", "bucket", F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"))
-    )
-    size, block, partner = F.col("size"), F.col("block"), F.col("partner")
-    blocks = F.ceil(size / block_size)
-    buckets = SaltedGroups(series.sparkSession, ["bucket"], spread_by=["asset_id"])
-    placed = (
-        buckets.join(members, buckets.agg(members, F.count("*").alias("size")).where(size > 1))
-        .withColumn("block", F.pmod(F.xxhash64("asset_id"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            "asset_id",
-            "bucket",
-            "earlier_buckets",
-            F.least(block, partner).alias("left_block"),
-            F.greatest(block, partner).alias("right_block"),
-            (block <= partner).alias("is_left"),
-            (block >= partner).alias("is_right"),
+
+    def correlate(tile: pa.RecordBatch) -> pa.RecordBatch:
+        left, right, wanted = facing(tile)
+        matrix = dense(tile["positions"], tile["changes"], days, missing=np.nan)
+        common, correlation = pearson(matrix[left], matrix[right], wanted, min_days)
+        rows, columns = np.nonzero(wanted & (common >= min_days))
+        return pa.record_batch(
+            {
+                "one": tile["asset_id"].take(left[rows]),
+                "other": tile["asset_id"].take(right[columns]),
+                "day_count": common[rows, columns],
+                "correlation": pa.array(correlation[rows, columns], from_pandas=True),
+            }
         )
+
+    together, measured = series.withColumn("bucket", F.lit(0)), f"{_PAIR}, day_count long, correlation double"
+    pairs = map_tiles(together, ["bucket"], "asset_id", correlate, measured, block_size)
+    return pairs.select(*_in_order(), "day_count", "correlation")
+
+
+def _bucket_entries(series: DataFrame, hashing: SpanHashing) -> DataFrame:
+    """An id and a signature for each bucket in which an asset ``resides`` or ``asks``. Bands in which nobody asks stay
+    empty; what is broadcast to tell them has one row per span of the calendar."""
+    sketches = checkpointed(series.mapInArrow(lambda batches: hashing.sketches(batches), SKETCHES))
+    in_use = sketches.groupBy("span").agg(F.max("asked_bands").cast("int").alias("bands"))
+    home, asks = F.col("home"), F.col("band") < F.col("asked_bands")
+    width = F.when(asks, F.pow(2, "ignored_bits").cast("long")).otherwise(1)
+    bucket = (F.col("span") * hashing.bands + F.col("band")) * (1 << hashing.bits) + F.col("key")
+    return (
+        sketches.join(F.broadcast(in_use), "span")
+        .select("*", F.posexplode(F.slice("keys", 1, F.col("bands"))).alias("band", "home"))
+        .withColumn("key", F.explode(F.sequence(home - home % width, home - home % width + width - 1)))
+        .withColumns({"bucket": bucket, "asks": asks, "resides": F.col("key") == home})
+        .select("bucket", "asset_id", "signature", "asks", "resides")
+    )
+
+
+def high_correlations(series: DataFrame, hashing: SpanHashing, block_size: int = 500) -> DataFrame:
+    """Nearly all pairs of stored series that reach the hashing's threshold, each with its true correlation.
+
+    Only ids and short signatures pass through the buckets. Whole series are fetched once per surviving pair.
+    """
+    screened = map_tiles(_bucket_entries(series, hashing), ["bucket"], "asset_id", hashing.screen, _PAIR, block_size)
+    pairs = screened.where(F.col("one") != F.col("other")).select(*_in_order()).distinct()
+    for side in "ab":
+        whole = F.struct("positions", "changes").alias(f"series_{side}")
+        pairs = pairs.join(series.select(F.col("asset_id").alias(f"asset_{side}"), whole), f"asset_{side}")
+    return (
+        pairs.withColumn("measured", paired_correlations(F.col("series_a"), F.col("series_b"), hashing.days))
+        .select("asset_a", "asset_b", "measured.*")
+        .where((F.col("day_count") >= hashing.min_days) & (F.col("correlation") >= hashing.threshold))
     )
-    tile = ["bucket", "left_block", "right_block"]
-    # Tiles are small in bytes but heavy in arithmetic, so their number of tasks is fixed rather than coalesced.
-    tiles = placed.join(series, "asset_id").repartition(shuffle_width(series.sparkSession), *tile)
-    return tiles.groupBy(*tile).applyInArrow(tile_correlations(days, min_days, threshold), _PAIRS)

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,39 @@ def test_comoving_pairs_near_the_threshold_are_found_despite_gaps(spark, tmp_pat
     assert assert_finds_comoving_pairs(spark, write_dataset(tmp_path, asset_history=rows)) > 100
 
 
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize(
+    ("oddity", "days"), [("every fourth day", 365), ("spikes in the gaps", 89), ("a common spike", 89)]
+)
+def test_odd_pairs_are_found_in_a_market_of_gapless_assets(spark, oddity, days, seed):
+    random = np.random.default_rng(seed)
+    market = random.normal(0, 4, (1500, days))
+    originals, copies = market[:100], market[100:200]
+    copies[:] = originals + random.normal(0, 0.9, copies.shape)
+    for original, copy in zip(originals, copies, strict=True):
+        spikes = random.choice(days, 2, replace=False)
+        if oddity == "every fourth day":
+            copy[np.arange(days) % 4 != spikes[0] % 4] = np.nan
+        elif oddity == "spikes in the gaps":
+            original[spikes], copy[spikes] = 150, np.nan
+        else:
+            copy[:] = random.normal(0, 4, days)
+            original[spikes[0]] = copy[spikes[0]] = 300
+    numbers, offsets = np.nonzero(~np.isnan(market))
+    history = spark.createDataFrame(pa.table({"n": numbers, "offset": offsets, "x": market[numbers, offsets]})).select(
+        F.format_string("a%04d", "n").alias("asset_id"),
+        F.date_add(F.lit(day(0)), F.col("offset").cast("int")).alias("load_date"),
+        F.col("x").cast("decimal(18,8)").alias("change_24h"),
+        *[F.lit(1).alias(name) for name in ("load_datetime", "market_cap", "price_usd")],
+    )
+    pairs = relations.comoving_pairs(history, seed=seed).collect()
+    found = {(int(a[1:]), int(b[1:])): correlation for a, b, _, correlation in pairs}
+    assert sum((number, number + 100) in found for number in range(100)) >= 95
+    for pair, correlation in found.items():
+        both = market[list(pair)]
+        assert 0.95 <= correlation == pytest.approx(np.corrcoef(both[:, ~np.isnan(both.sum(axis=0))])[0, 1])
+
+
 def test_a_crowd_of_copies_larger_than_a_tile_yields_each_pair_once(spark):
     rows = [snapshot(f"copy-{number}", day(n), change=n * n % 17) for number in range(520) for n in range(60)]
     pairs = relations.comoving_pairs(frame(spark, "asset_history", rows))

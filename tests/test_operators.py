@@ -11,13 +11,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import component_roots
-from quotemill.operators.groups import SaltedGroups, fits_broadcast
+from quotemill.operators.groups import SaltedGroups, among, fits_broadcast, look_up
 from quotemill.operators.ranking import balanced_cuts, with_median, with_standing
 from quotemill.operators.sequences import with_previous
-from quotemill.operators.series import change_series, correlations_in_buckets
+from quotemill.operators.series import all_correlations, change_series
+from quotemill.operators.tiles import facing, map_tiles
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import SNAPSHOT_KEY, VERSION_ORDER
 from quotemill.session import with_setting
+from quotemill.session import with_setting
 from quotemill.sources import dataset
 from tests.support import day, frame, rows_of, snapshot
 
@@ -108,7 +110,9 @@ def test_components_join_long_chains_hubs_and_cycles(spark):
     ]
     ends = spark.createDataFrame(pa.table({"a": [a for a, _ in links], "b": [b for _, b in links]}))
     expected = [(node, min(part)) for part in (chain, hub, cycle) for node in part if node != min(part)]
-    assert rows_of(component_roots(ends, "a", "b")) == sorted(expected)
+    roots = component_roots(ends, "a", "b")
+    assert rows_of(roots) == sorted(expected)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
 
 
 @pytest.mark.parametrize("block_size", [4, 500])
@@ -122,11 +126,36 @@ def test_tiles_cover_every_pair_once(spark, block_size):
     rows = [snapshot(name, day(offset), change=round(value, 8)) for (offset, name), value in changes.stack().items()]
 
     series = change_series(frame(spark, "asset_history", rows), [day(offset) for offset in range(40)])
-    members = series.select("asset_id", F.lit([-1, 0, 1]).alias("buckets"))
-    pairs = rows_of(correlations_in_buckets(series, members, days=40, min_days=25, block_size=block_size))
+    pairs = rows_of(all_correlations(series, days=40, min_days=25, block_size=block_size))
 
     common = {(a, b): changes[[a, b]].dropna() for a in changes for b in changes if a < b}
     assert [pair[:3] for pair in pairs] == [(*names, len(both)) for names, both in common.items() if len(both) >= 25]
     for a, b, _, correlation in pairs:
         both = common[a, b]
         assert correlation == (pytest.approx(both[a].corr(both[b]), abs=1e-9) if both.nunique().min() > 1 else None)
+
+
+def test_tiles_are_bounded_and_pair_all_members_of_a_bucket_but_those_of_its_clique(spark):
+    def pairs_of(tile):
+        (left, right, wanted), ids = facing(tile), tile["id"].to_numpy()
+        a, b = (ids[side[found]] for side, found in zip((left, right), np.nonzero(wanted), strict=True))
+        return pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "rows": np.full(len(a), len(tile))})
+
+    bucket = F.when(F.col("id") < 300, 0).when(F.col("id") < 400, 1).otherwise(2)
+    entries = spark.range(403).withColumns({"bucket": bucket, "clique": F.when(F.col("id") >= 50, 7)})
+    with with_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "16"):
+        tiled = map_tiles(entries, ["bucket"], "id", pairs_of, "a long, b long, rows long", size=20, clique="clique")
+        pairs = rows_of(tiled)
+    crowded = [(a, b) for a in range(50) for b in range(a + 1, 300)]
+    assert [pair[:2] for pair in pairs] == [*crowded, (400, 401), (400, 402), (401, 402)]
+    assert max(rows for *_, rows in pairs) < 70
+
+
+def test_lookups_give_the_same_rows_whether_or_not_the_table_is_broadcast(spark, request):
+    rows = spark.range(100).withColumn("key", F.when(F.col("id") > 0, F.least(F.col("id"), F.lit(3))))
+    table = spark.createDataFrame([(None, "null"), (1, "rare"), (3, "hot"), (4, "unused")], "key long, label string")
+    for _ in ("broadcast", "shuffled"):
+        labels = rows_of(look_up(rows, table, ["key"], spread_by=["id"]), "id", "label")
+        assert labels == list(enumerate([None, "rare", None, *["hot"] * 97]))
+        assert [row[0] for row in rows_of(among(rows, table, ["key"]))] == [0, 1, *range(3, 100)]
+        request.getfixturevalue("nothing_fits_broadcast")
