@@ -88,24 +88,26 @@ def _literals(label: Mapping[str, object]) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in label.items()]
 
 
+def _count_in_one_pass(rows: DataFrame, checks: Sequence[tuple[Mapping[str, object], Check]]) -> DataFrame:
+    """Count per key of the one uniqueness check, if there is any, and then add the keys up."""
+    keys = next((check.columns for _, check in checks if isinstance(check, Unique)), [])
+    per_key, totals = [], []
+    for number, (label, check) in enumerate(checks):
+        failures = (F.count("*") > 1).cast("long") if isinstance(check, Unique) else F.count_if(check.is_violated())
+        per_key.append(failures.alias(f"_failures_{number}"))
+        totals.append(F.struct(*_literals(label), F.coalesce(F.sum(f"_failures_{number}"), F.lit(0)).alias("failures")))
+    return rows.groupBy(*keys).agg(*per_key).agg(F.array(*totals).alias("counts")).select(F.inline("counts"))
+
+
 def count_failures(rows: DataFrame, checks: Sequence[tuple[Mapping[str, object], Check]]) -> DataFrame:
     """One row per pair of a label and a check: the label's columns and the number of ``failures``.
 
-    All row checks share one aggregation; each uniqueness check needs its own.
+    All row checks and the first uniqueness check share one pass over the rows. Each further one needs its own.
     """
-    counts = [
-        check.violations(rows).agg(*_literals(label), F.count("*").alias("failures"))
-        for label, check in checks
-        if isinstance(check, Unique)
-    ]
-    per_row = [
-        F.struct(*_literals(label), F.count_if(check.is_violated()).alias("failures"))
-        for label, check in checks
-        if isinstance(check, RowCheck)
-    ]
-    if per_row:
-        counts.append(rows.agg(F.array(*per_row).alias("counts")).select(F.inline("counts")))
-    return reduce(DataFrame.unionByName, counts)
+    per_row = [(label, check) for label, check in checks if isinstance(check, RowCheck)]
+    unique = [(label, check) for label, check in checks if isinstance(check, Unique)]
+    passes = [[*per_row, *unique[:1]], *([further] for further in unique[1:])]
+    return reduce(DataFrame.unionByName, [_count_in_one_pass(rows, together) for together in passes])
 
 
 def _label(check: Check) -> dict[str, str]:
