@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from quotemill.functions.exact import ratio
 from quotemill.functions.labels import rank_category
 from quotemill.functions.numbers import read_decimal
-from quotemill.functions.times import DAY_MS, HOUR_MS, time_slot, utc_date
-from quotemill.models.quotes import asset_quotes, ticks, valid_quotes
-from quotemill.operators.groups import SaltedGroups
+from quotemill.functions.times import DATE_RANGE_MS, DAY_MS, HOUR_MS, elapsed_ms, time_slot, utc_date
+from quotemill.models.quotes import asset_quotes, is_within, ticks, valid_quotes
+from quotemill.operators.groups import look_up
 from quotemill.operators.ranking import with_median
 from quotemill.operators.versions import greatest_per_key
 from quotemill.schemas import MONEY, SNAPSHOT_KEY
+from quotemill.session import checkpointed
 
 
 def turnover_by_rank_category(raw: DataFrame) -> DataFrame:
@@ -38,11 +39,12 @@ def time_weighted_prices(raw: DataFrame) -> DataFrame:
     """The mean price per asset and UTC day, each tick weighted by how long it stood until the next or midnight.
 
     Ticks are sorted hour by hour. The last tick of an hour gets its time from the day's at most 24 hourly rows.
+    Quotes beyond ``DATE_RANGE_MS`` have no date to be reported under; ``untimely_quotes`` lists them.
     """
     time, price = F.col("api_timestamp"), F.col("price_usd").cast("double")
     in_hour = Window.partitionBy("asset_id", "hour").orderBy(time)
     hours = (
-        ticks(asset_quotes(raw))
+        ticks(asset_quotes(raw.where(is_within(DATE_RANGE_MS))))
         .withColumn("hour", time_slot(time, HOUR_MS))
         .withColumn("held_ms", F.coalesce(F.lead(time).over(in_hour) - time, F.lit(0)))
         .groupBy("asset_id", "hour")
@@ -79,7 +81,7 @@ def _with_last_benchmark(moments: DataFrame, max_age_ms: int) -> DataFrame:
         moments.withColumn("slot", F.explode(F.sequence(own_slot, own_slot + price.isNotNull().cast("int"))))
         .withColumn("last", F.last(quote, ignorenulls=True).over(Window.partitionBy("slot").orderBy(time)))
         .where((F.col("slot") == own_slot) & (time - F.col("last.btc_timestamp") <= max_age_ms))
-        .select(*moments.drop("btc_price_usd").columns, "last.*")
+        .select(time, "last.*")
     )
 
 
@@ -88,11 +90,16 @@ def prices_in_btc(raw: DataFrame, max_age_ms: int = HOUR_MS) -> DataFrame:
 
     The as-of match is made once per distinct moment and then joined to the ticks on equality.
     """
-    same_moment = SaltedGroups(raw.sparkSession, ["api_timestamp"], spread_by=["asset_id"])
-    btc_price = F.max(F.when(F.col("symbol") == "BTC", F.col("price_usd")))
-    moments = same_moment.agg(valid_quotes(raw), btc_price.alias("btc_price_usd"))
+    price = F.col("price_usd")
+    all_ticks = checkpointed(
+        valid_quotes(raw)
+        .groupBy("asset_id", "api_timestamp")
+        .agg(F.max(price).alias("price_usd"), F.max(F.when(F.col("symbol") == "BTC", price)).alias("as_btc"))
+    )
+    moments = all_ticks.groupBy("api_timestamp").agg(F.max("as_btc").alias("btc_price_usd"))
+    named = all_ticks.where(F.col("asset_id").isNotNull())
     return (
-        same_moment.join(ticks(asset_quotes(raw)), _with_last_benchmark(moments, max_age_ms), "left")
+        look_up(named, _with_last_benchmark(moments, max_age_ms), ["api_timestamp"], spread_by=["asset_id"])
         .select("asset_id", "api_timestamp", "price_usd", "btc_timestamp", "btc_price_usd")
         .withColumn("price_btc", ratio(F.col("price_usd"), F.col("btc_price_usd")))
     )
@@ -135,7 +142,7 @@ def frozen_runs(raw: DataFrame, min_ticks: int = 3, min_duration_ms: int = 12 *
         .withColumn("last_run", F.max("run").over(Window.partitionBy("asset_id", "slot")))
         .where(opens_slot | (F.col("run") == F.col("last_run")))
     )
-    duration = F.col("last_timestamp") - F.col("first_timestamp")
+    duration = elapsed_ms(F.col("first_timestamp"), F.col("last_timestamp"))
     return (
         _merge_runs(edges, ["asset_id"], continues=opens_slot)
         .where((F.col("tick_count") >= min_ticks) & (duration >= min_duration_ms))
@@ -152,13 +159,11 @@ def price_outliers(
     A day whose whole range is within ``min_move`` of its lowest price cannot hold one, and is ruled out by a
     cheap aggregate before any exact median is taken.
     """
-    day, price = ["asset_id", "quote_date"], F.col("price_usd")
+    day, price = ["asset_id", "day"], F.col("price_usd")
     could_hold_one = (F.count("*") >= min_ticks) & (F.max(price) - F.min(price) > F.lit(min_move) * F.min(price))
-    quote_date = {"quote_date": utc_date(F.col("api_timestamp"))}
-    quotes = asset_quotes(raw).withColumns(quote_date)
-    days = SaltedGroups(raw.sparkSession, day, spread_by=["api_timestamp"])
-    suspect_days = days.agg(quotes, could_hold_one.alias("is_suspect")).where("is_suspect").drop("is_suspect")
-    suspects = days.join(ticks(quotes).withColumns(quote_date), suspect_days)
+    all_ticks = checkpointed(ticks(asset_quotes(raw)).withColumn("day", time_slot(F.col("api_timestamp"), DAY_MS)))
+    suspect_days = all_ticks.groupBy(*day).agg(could_hold_one.alias("is_suspect")).where("is_suspect")
+    suspects = look_up(all_ticks, suspect_days, day, spread_by=["api_timestamp"]).where("is_suspect")
 
     median, distance, deviation = F.col("median_price"), F.col("distance"), F.col("median_deviation")
     centred = with_median(suspects, day, "price_usd", "median_price", ["api_timestamp"])

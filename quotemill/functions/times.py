@@ -12,14 +12,23 @@ HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 _LAST_FILED_MS = (date(2200, 1, 1) - date(1970, 1, 1)).days * DAY_MS
 
+# How far from the epoch Spark's dates and times reach, less a day for the arithmetic around a moment.
+DATE_RANGE_MS = (2**31 - 2) * DAY_MS
+TIME_RANGE_MS = 2**63 // 1000 - DAY_MS
+
 
 def time_slot(epoch_ms: Column, width_ms: int) -> Column:
     """The number of the slot that holds a moment, counting slots of ``width_ms`` from the epoch."""
-    return whole_quotient(epoch_ms - F.pmod(epoch_ms, F.lit(width_ms)), F.lit(width_ms))
+    return whole_quotient(epoch_ms, F.lit(width_ms)) - (epoch_ms % width_ms < 0).cast("long")
+
+
+def elapsed_ms(start_ms: Column, end_ms: Column) -> Column:
+    """The time between any two 64-bit moments, which may itself need a bit more."""
+    return end_ms.cast("decimal(20,0)") - start_ms
 
 
 def utc_date(epoch_ms: Column) -> Column:
-    """The UTC calendar date of a moment."""
+    """The UTC calendar date of a moment within ``DATE_RANGE_MS``."""
     return F.date_from_unix_date(time_slot(epoch_ms, DAY_MS).cast("int"))
 
 
@@ -30,7 +39,7 @@ def filing_date(epoch_ms: Column) -> Column:
 
 
 def utc_time(epoch_ms: Column) -> Column:
-    """The UTC wall-clock time of a moment, without a zone."""
+    """The UTC wall-clock time of a moment within ``TIME_RANGE_MS``, without a zone."""
     return F.lit("1970-01-01").cast(TIME) + epoch_ms * F.expr("INTERVAL '0.001' SECOND")
 
 

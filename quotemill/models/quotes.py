@@ -100,3 +100,13 @@ def invalid_quotes(raw: DataFrame) -> DataFrame:
     reason = F.coalesce(_fault("price", "priceusd", "price_usd"), _fault("cap", "marketcapusd", "market_cap"))
     quotes = typed_quotes(raw.withColumn("received", F.struct("*")))
     return quotes.where(~is_valid()).select("received.*", reason.alias("reason"))
+
+
+def is_within(range_ms: int) -> Column:
+    """Whether a quote's time is at most ``range_ms`` from the epoch. One sent in nanoseconds fits no date or time."""
+    return F.col("api_timestamp").between(-range_ms, range_ms)
+
+
+def untimely_quotes(raw: DataFrame, range_ms: int) -> DataFrame:
+    """The raw rows whose time is beyond ``range_ms``, unchanged, with their ``reason``."""
+    return raw.where(~is_within(range_ms)).withColumn("reason", F.lit("time_out_of_range"))
