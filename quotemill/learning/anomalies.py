@@ -7,18 +7,19 @@ signals that have no unit. The model is their robust centre, spread and correlat
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.analytics.intraday import frozen_runs
 from quotemill.functions.numbers import read_decimal
-from quotemill.functions.times import utc_date
+from quotemill.functions.times import DAY_MS, HOUR_MS, elapsed_ms, time_slot
 from quotemill.learning.storage import Storable
 from quotemill.models.quotes import is_valid, typed_quotes
 from quotemill.operators.groups import SaltedGroups
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import MONEY
 
-SIGNALS = ("price_spike", "price_drift", "cap_mismatch", "supply_shift", "turnover", "change_spike")
+SIGNALS = ("price_spike", "price_drift", "cap_mismatch", "supply_shift", "turnover", "change_spike", "frozen_price")
 _QUOTE = ("asset_id", "api_timestamp", "load_date", "price_usd", "market_cap")
 
 # The least daily volatility credited to an asset, so that a pegged one is not flagged for moving a hair.
@@ -31,22 +32,52 @@ _MIN_SPREAD = 0.01
 _NORMAL_SPAN = 3.29
 # Quotes with a signal further out than this take no part in learning correlations.
 _INLIER_LIMIT = 4.0
+# A price counts as frozen once it has stood this long while its usual move would have been several of its last digits.
+_SHORTEST_FREEZE_MS = 2 * HOUR_MS
+_VISIBLE_MOVE_USD = 3e-8
 
 
-def _asset_baselines(history: DataFrame) -> DataFrame:
-    """Per asset, from the warehouse: its last date, log price and implied log supply, and its daily volatility."""
+def _with_baselines(asset_days: DataFrame, history: DataFrame) -> DataFrame:
+    """Add what the warehouse held for the asset before that ``day``: its last day, log price and implied log supply,
+    and its daily volatility. An asset has at most two rows per date here, so they fit in one window."""
     price, cap = F.col("price_usd").cast("double"), F.col("market_cap").cast("double")
-    return (
+    day = F.unix_date("load_date").cast("long")
+    last = F.struct(
+        day.alias("last_day"), F.log(price).alias("last_log_price"), F.log(cap / price).alias("last_log_supply")
+    )
+    snapshots = (
         current_rows(history, "market_cap", "price_usd", "change_24h")
         .where(is_valid())
-        .groupBy("asset_id")
-        .agg(
-            F.max("load_date").alias("last_date"),
-            F.max_by(F.log(price), "load_date").alias("last_log_price"),
-            F.max_by(F.log(cap / price), "load_date").alias("last_log_supply"),
-            (F.stddev_samp("change_24h") / 100).alias("volatility"),
-        )
+        .select("asset_id", day.alias("day"), last.alias("last"), (F.col("change_24h") / 100).alias("move"))
     )
+    before = Window.partitionBy("asset_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        asset_days.unionByName(snapshots, allowMissingColumns=True)
+        .withColumns({"known": F.last("last", True).over(before), "volatility": F.stddev_samp("move").over(before)})
+        .where(F.col("last").isNull())
+        .select(*asset_days.columns, "known.*", "volatility")
+    )
+
+
+def _with_freezes(asset_days: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the runs at one price that reach into the ``day``. They last hours, so the calendar bounds their number."""
+
+    def reaches_day(run: Column) -> Column:
+        return F.col("day").between(*[time_slot(run[end], DAY_MS) for end in ("first_timestamp", "last_timestamp")])
+
+    runs = frozen_runs(raw, min_duration_ms=_SHORTEST_FREEZE_MS)
+    listed = runs.groupBy("asset_id").agg(F.collect_list(F.struct("first_timestamp", "last_timestamp")).alias("runs"))
+    return asset_days.join(listed, "asset_id", "left").withColumn("runs", F.filter("runs", reaches_day))
+
+
+def _days_frozen() -> Column:
+    """The length of the run at one price in which a quote lies; 0 outside of any, and where no move is expected."""
+    time = F.col("api_timestamp")
+    run = F.get(F.filter("runs", lambda one: time.between(one["first_timestamp"], one["last_timestamp"])), 0)
+    days = elapsed_ms(run["first_timestamp"], run["last_timestamp"]).cast("double") / DAY_MS
+    usual_move = F.coalesce("volatility", F.abs("typical_change"), F.lit(_DEFAULT_VOLATILITY))
+    should_move = (usual_move > _MIN_VOLATILITY) & (F.col("price_usd") * usual_move * F.sqrt(days) > _VISIBLE_MOVE_USD)
+    return F.when(should_move, days).otherwise(0.0)
 
 
 def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
@@ -57,13 +88,15 @@ def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
     - ``cap_mismatch``: market cap against price times supply.
     - ``supply_shift``: supply against that implied by the warehouse, allowing for the days in between.
     - ``turnover``: volume against market cap, where wash trading and dead markets show.
+    - ``frozen_price``: for how many days the price stood still, unless the asset is pegged.
 
-    Spikes and drift are in units of the asset's own daily volatility.
+    Spikes and drift are in units of the asset's own daily volatility. Only dates before the quote's own are taken
+    from the warehouse, so later loads do not change its signals.
     """
     supply, volume = (read_decimal(F.col(name), MONEY) for name in ("supply", "volumeusd24hr"))
     received = typed_quotes(raw).select(
         *_QUOTE,
-        utc_date(F.col("api_timestamp")).alias("quote_date"),
+        time_slot(F.col("api_timestamp"), DAY_MS).alias("day"),
         F.log(supply).alias("log_supply"),
         F.log1p(volume).alias("log_volume"),
         (F.col("change_24h").cast("double") / 100).alias("change"),
@@ -71,16 +104,16 @@ def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
     quotes = received.groupBy(*received.columns).agg(F.count("*").alias("copies"))
     log_price, log_cap, log_supply = F.log("price_usd"), F.log("market_cap"), F.col("log_supply")
 
-    days = SaltedGroups(raw.sparkSession, ["asset_id", "quote_date"], spread_by=_QUOTE)
+    days = SaltedGroups(raw.sparkSession, ["asset_id", "day"], spread_by=_QUOTE)
     typical = days.agg(
         received,
         F.percentile_approx(log_price, 0.5, 100).alias("typical_log_price"),
         F.percentile_approx("change", 0.5, 100).alias("typical_change"),
     )
-    compared = days.join(quotes, typical.join(_asset_baselines(history), "asset_id", "left"), "left")
+    compared = days.join(quotes, _with_freezes(_with_baselines(typical, history), raw), "left")
 
     volatility = F.greatest(F.coalesce("volatility", F.lit(_DEFAULT_VOLATILITY)), F.lit(_MIN_VOLATILITY))
-    elapsed = F.sqrt(1 + F.abs(F.datediff("quote_date", "last_date")))
+    elapsed = F.sqrt(1 + F.col("day") - F.col("last_day"))
     return compared.select(
         *_QUOTE,
         "copies",
@@ -91,6 +124,7 @@ def quote_signals(raw: DataFrame, history: DataFrame) -> DataFrame:
         ((log_supply - F.col("last_log_supply")) / elapsed).alias("supply_shift"),
         (F.col("log_volume") - log_cap).alias("turnover"),
         ((F.col("change") - F.col("typical_change")) / volatility).alias("change_spike"),
+        _days_frozen().alias("frozen_price"),
     )
 
 
@@ -107,6 +141,8 @@ class NormalQuotes(Storable):
         """Learn from the valid quotes in two aggregations. Percentiles keep the faults from shaping the model."""
         valid = signals.where("is_valid")
         marks = [mark or [0.0, 0.0, 0.0] for mark in valid.approxQuantile(list(SIGNALS), [0.05, 0.5, 0.95], 0.002)]
+        # A freeze is never normal, however much of the feed it affects.
+        marks[SIGNALS.index("frozen_price")] = [0.0, 0.0, 0.0]
         identity = np.eye(len(SIGNALS))
         scaled = cls(
             centres=[median for _, median, _ in marks],

@@ -206,3 +206,20 @@ def test_planted_faults_are_found_and_named_by_a_model_fitted_to_earlier_quotes(
     assert found.pop("a1") in ("price_spike", "price_drift")
     assert found == dict(list(faults)[1:]) | {"a6": "unusable_values"}
     assert scored.where("is_anomaly").count() == 6
+
+
+def test_a_frozen_price_is_flagged_unless_it_is_pegged_and_later_history_changes_no_signal(spark):
+    random, moves = np.random.default_rng(3), {"frozen": 3, "pegged": 0.02, **{f"a{number}": 3 for number in range(5)}}
+    changes = {name: random.normal(0, size, 29).round(4) for name, size in moves.items()}
+    past = [snapshot(name, day(-n), change=change) for name in moves for n, change in enumerate(changes[name], 1)]
+    future = [snapshot(name, day(n), price=50, change=90) for name in moves for n in (1, 9)]
+
+    def price(name, hour):
+        return "1" if name == "pegged" or (name == "frozen" and 18 <= hour <= 30) else f"{random.normal(1, 0.01):.8f}"
+
+    quotes = [quote(name, price(name, hour), ms=hour * 3_600_000) for name in moves for hour in range(0, 48, 2)]
+    raw = frame(spark, "raw_assets", quotes)
+    signals = anomalies.quote_signals(raw, frame(spark, "asset_history", past))
+    flagged = anomalies.NormalQuotes.fit(signals).score(signals).where("is_anomaly")
+    assert rows_of(flagged, "asset_id", "main_signal") == [("frozen", "frozen_price")] * 7
+    assert rows_of(anomalies.quote_signals(raw, frame(spark, "asset_history", past + future))) == rows_of(signals)
