@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)([0-9-][0-9.eE+-]*+)'
+_NUMBER = r"[0-9-][0-9.eE+-]*+"
 
 
 def read_json(text: Column, schema: DataType | str) -> Column:
@@ -30,14 +30,10 @@ def is_json_object(text: Column) -> Column:
     return seals.eqNullSafe(F.array(F.lit(False), F.lit(True)))
 
 
-def quote_numbers(text: Column) -> Column:
-    """Well-formed JSON with every number put in quotes, so that it is read as text with all its digits."""
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-
-
-def mark_strings(text: Column) -> Column:
-    """Well-formed JSON with an ``s`` in front of every string and key; see :func:`marked_type`."""
-    return F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
+def mark_values(text: Column) -> Column:
+    """Well-formed JSON with an ``s`` in front of every string and key, and every number as a string with an ``s``
+    behind it. Read as text, a value then keeps all its digits, and its first character tells its type."""
+    return F.regexp_replace(text, f'"({_STRING_CONTENT})"|({_NUMBER})', '"$2s$1"')
 
 
 def marked(key: str) -> str:
@@ -45,9 +41,19 @@ def marked(key: str) -> str:
     return f"s{key}"
 
 
-def unmarked(text: Column) -> Column:
-    """The original of a string or key that was read from marked JSON."""
-    return F.substr(text, F.lit(2))
+def is_nested(value: Column) -> Column:
+    """Whether a value that was read as text from marked JSON is an object or a list."""
+    return value.startswith("{") | value.startswith("[")
+
+
+def unmarked(value: Column) -> Column:
+    """The original of a key or value that was read as text from marked JSON: a string's content, a number's or
+    boolean's spelling, or the JSON of an object or list, whose numbers are spelled as they were."""
+    return (
+        F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+        .when(is_nested(value), F.regexp_replace(value, f'(")s({_STRING_CONTENT}")|"({_NUMBER})s"', "$1$2$3"))
+        .otherwise(F.rtrim(value, F.lit("s")))
+    )
 
 
 def marked_type(value: Column) -> Column:

@@ -1,12 +1,13 @@
 """From landed API responses to raw rows."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
-from quotemill.functions.json_text import is_json_object, quote_numbers, read_json
+from quotemill.functions.json_text import is_json_object, is_nested, mark_values, marked, read_json, unmarked
 from quotemill.functions.times import clock_text
 from quotemill.operators.dates import join_by_date
 from quotemill.schemas import ASSET_FIELDS, LONG, TEXT, raw_schema, schema
@@ -19,16 +20,18 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def with_verdicts(responses: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def with_verdicts(responses: DataFrame, extra_fields: Sequence[str] = (), all_fields: bool = False) -> DataFrame:
     """Add a ``verdict`` to every response and, if it is accepted, its ``api_timestamp`` and list of ``assets``.
 
     The verdict is the first that applies: 'malformed' unless the body is one JSON object, 'no_data' unless its
     ``data`` is a list of objects, 'no_timestamp' unless its ``timestamp`` is an unquoted 64-bit integer,
     'empty_data' if the list is empty, else 'accepted'.
 
-    Asset fields are read as text, unquoted numbers with every digit. A nested value stays JSON, its numbers quoted.
+    An asset is in marked text, for :func:`raw_rows`: a struct of the usual and the ``extra_fields``, or a map of
+    ``all_fields``.
     """
-    asset = schema(**dict.fromkeys((*ASSET_FIELDS, *extra_fields), TEXT))
+    named = schema(**dict.fromkeys(map(marked, (*ASSET_FIELDS, *extra_fields)), TEXT))
+    data = {marked("data"): ArrayType(MapType(TEXT, TEXT) if all_fields else named)}
     body, assets, timestamp = F.col("body"), F.col("assets"), F.col("api_timestamp")
     verdict = (
         F.when(~is_json_object(body), "malformed")
@@ -39,7 +42,7 @@ def with_verdicts(responses: DataFrame, extra_fields: Sequence[str] = ()) -> Dat
     )
     parts = {
         "api_timestamp": read_json(body, schema(timestamp=LONG))["timestamp"],
-        "assets": read_json(quote_numbers(body), schema(data=ArrayType(asset)))["data"],
+        "assets": read_json(mark_values(body), schema(**data))[marked("data")],
     }
     return (
         responses.withColumns(parts)
@@ -54,8 +57,60 @@ def newest_runs(validated: DataFrame) -> DataFrame:
     return join_by_date(validated, newest).where(F.col("load_datetime") == F.col("newest_run")).drop("newest_run")
 
 
-def raw_rows(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One raw row per asset of every accepted response, followed by the response's columns named in ``keep``."""
-    extra_fields = validated.schema["assets"].dataType.elementType.names[len(ASSET_FIELDS) :]
-    rows = validated.select(F.inline("assets"), "api_timestamp", "load_date", clock_text(F.col("load_datetime")), *keep)
-    return rows.toDF(*raw_schema(extra_fields).names, *keep)
+def _last_of_each_key(asset: Column) -> Column:
+    """A parsed object without the earlier values of a repeated key."""
+    last_first = F.reverse(F.map_keys(asset))
+    entries = F.filter(F.reverse(F.map_entries(asset)), lambda e, i: F.array_position(last_first, e["key"]) == i + 1)
+    return F.when(F.size(F.array_distinct(last_first)) < F.size(asset), F.map_from_entries(entries)).otherwise(asset)
+
+
+def _other_fields(asset: Column, named: Sequence[str]) -> Column:
+    """The non-null fields without a column, and the nested ones, which a column cannot tell from text."""
+
+    def stored(_: Column, value: Column) -> Column:
+        text, nested = unmarked(value), is_nested(value)
+        return F.struct(F.when(~nested, text).alias("text"), F.when(nested, text).alias("json"))
+
+    others = F.map_filter(asset, lambda key, value: value.isNotNull() & (~key.isin(named) | is_nested(value)))
+    return F.transform_keys(F.transform_values(others, stored), lambda key, _: unmarked(key))
+
+
+def raw_rows(
+    validated: DataFrame, extra_fields: Sequence[str] = (), all_fields: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One raw row per asset of every accepted response, followed by the response's columns named in ``keep``.
+
+    The fields are chosen as they were for :func:`with_verdicts`.
+    """
+    named, asset = [marked(name) for name in (*ASSET_FIELDS, *extra_fields)], F.col("asset")
+    elements = validated.select("*", F.posexplode("assets").alias("place", "asset"))
+    columns = [unmarked(asset[name]) for name in named]
+    columns += ["api_timestamp", "load_date", clock_text(F.col("load_datetime"))]
+    if all_fields:
+        elements = elements.withColumn("asset", _last_of_each_key(asset))
+        columns += ["response_id", F.col("place") + 1, _other_fields(asset, named)]
+    return elements.select(*columns, *keep).toDF(*raw_schema(extra_fields, all_fields).names, *keep)
+
+
+def field_values(raw: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """A raw that keeps all fields, as one row per asset and non-null field under the name that the API gave it.
+
+    Objects and lists have a ``json_value``, and everything else has a ``text_value``.
+    """
+    others = F.col("other_fields")
+    columns = [
+        (F.lit(name), F.struct(F.col(f"`{name.lower()}`").alias("text"), F.lit(None).cast(TEXT).alias("json")))
+        for name in (*ASSET_FIELDS, *extra_fields)
+    ]
+    plain = F.map_filter(
+        F.create_map(*chain.from_iterable(columns)),
+        lambda name, value: value["text"].isNotNull() & ~F.map_contains_key(others, name),
+    )
+    return raw.select("*", F.explode(F.map_concat(plain, others)).alias("field_name", "field_value")).select(
+        "response_id",
+        "position",
+        "field_name",
+        "load_date",
+        F.col("field_value.text").alias("text_value"),
+        F.col("field_value.json").alias("json_value"),
+    )

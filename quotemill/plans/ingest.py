@@ -30,7 +30,8 @@ class IngestReport:
 
 def validate_for_storage(responses: DataFrame, lake: Lake) -> DataFrame:
     """Validated responses that keep a body only where the quarantine needs it."""
-    return with_verdicts(responses, lake.extra_fields).withColumn("body", F.when(~is_accepted(), F.col("body")))
+    validated = with_verdicts(responses, lake.extra_fields, lake.all_fields)
+    return validated.withColumn("body", F.when(~is_accepted(), F.col("body")))
 
 
 def quarantine_responses(validated: DataFrame, lake: Lake) -> None:
@@ -55,7 +56,7 @@ def ingest(responses: DataFrame, lake: Lake, dates: Dates = None, strict: bool =
         quarantine_responses(validated, lake)
         if strict:
             _demand_clean_fetch(report, dates)
-        lake.raw.replace_partitions(raw_rows(newest_runs(validated)))
+        lake.raw.replace_partitions(raw_rows(newest_runs(validated), lake.extra_fields, lake.all_fields))
     log.info("accepted %d responses and rejected %d", report.accepted, report.rejected)
     return report
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.json_text import mark_strings, marked, marked_type, read_json, unmarked
+from quotemill.functions.json_text import mark_values, marked, marked_type, read_json, unmarked
 from quotemill.models.quotes import typed_quotes
 from quotemill.models.responses import is_accepted, with_verdicts
 from quotemill.operators.dates import join_by_date
@@ -26,7 +26,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     which counts the assets of a date in the same pass over the bodies.
     """
     data = marked("data")
-    assets = read_json(mark_strings(F.col("body")), f"{data} array<map<string,string>>")[data]
+    assets = read_json(mark_values(F.col("body")), f"{data} array<map<string,string>>")[data]
     typed = F.transform(F.map_entries("asset"), _key_and_type)
     counts = checkpointed(
         with_verdicts(responses)

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -47,14 +48,17 @@ RESPONSES = schema(response_id=LONG, load_date=DATE, load_datetime=TIME, body=TE
 
 REJECTED_RESPONSES = schema(response_id=LONG, load_date=DATE, load_datetime=TIME, body=TEXT, verdict=TEXT)
 
+# A raw that keeps all fields has these as well: where the asset stood, and whatever has no column or is nested.
+ALL_FIELDS = {"response_id": LONG, "position": INT, "other_fields": MapType(TEXT, schema(text=TEXT, json=TEXT))}
 
-def raw_schema(extra_fields: Sequence[str] = ()) -> StructType:
+
+def raw_schema(extra_fields: Sequence[str] = (), all_fields: bool = False) -> StructType:
     """Raw holds asset fields as text under their lower-cased names, then the times of the quote and the load."""
     fields = {name.lower(): TEXT for name in (*ASSET_FIELDS, *extra_fields)}
-    times = {"api_timestamp": LONG, "load_date": DATE, "load_datetime": TEXT}
-    if len(fields | times) != len(ASSET_FIELDS) + len(extra_fields) + len(times):
+    others = {"api_timestamp": LONG, "load_date": DATE, "load_datetime": TEXT} | (ALL_FIELDS if all_fields else {})
+    if len(fields | others) != len(ASSET_FIELDS) + len(extra_fields) + len(others):
         raise ValueError(f"extra fields {list(extra_fields)} repeat a column of raw")
-    return schema(**fields, **times)
+    return schema(**fields, **others)
 
 
 REJECTED_QUOTES = schema(
@@ -93,6 +97,9 @@ DAILY_SUMMARY = schema(
     load_datetime=TIME,
 )
 
+# A summary that keeps every refresh of a date; the greatest by load time and id is current.
+SUMMARY_REFRESHES = StructType([StructField("refresh_id", LONG), *DAILY_SUMMARY])
+
 TOP_ASSETS = schema(
     load_date=DATE,
     asset_id=TEXT,
@@ -128,6 +135,8 @@ CHECK_REPORT = schema(model=TEXT, check_kind=TEXT, column_name=TEXT, failures=LO
 
 RUN_LOG = schema(run_id=TEXT, load_dates=ArrayType(DATE), stages_done=INT, logged_at=TIME)
 
+WITHDRAWN_KEYS = schema(asset_id=TEXT, load_date=DATE, withdrawn_rows=LONG)
+
 QUALITY_RULES = schema(
     rule_id=LONG,
     target_table=TEXT,

@@ -17,15 +17,20 @@ def table_path(root: str, name: str) -> str:
 
 
 class Lake:
-    """The tables under one root folder. ``extra_fields`` names further asset fields that raw keeps."""
+    """The tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, extra_fields: Sequence[str] = ()):
+    ``extra_fields`` names further asset fields that get a column in raw. With ``all_fields`` raw keeps the rest too, in
+    a map, so a field that appears one day changes neither the schema nor the stored dates.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, extra_fields: Sequence[str] = (), all_fields: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.extra_fields = tuple(extra_fields)
+        self.all_fields = all_fields
 
         daily, monthly = by_date("load_date"), by_month("load_month", "load_date")
-        self.raw = self.partitioned("raw_assets", schemas.raw_schema(extra_fields), daily)
+        self.raw = self.partitioned("raw_assets", schemas.raw_schema(extra_fields, all_fields), daily)
         self.core = self.partitioned("core_assets", schemas.SNAPSHOTS, daily, _SNAPSHOT_ORDER)
         self.history = self.partitioned("asset_history", schemas.SNAPSHOTS, monthly, _SNAPSHOT_ORDER)
         self.daily_summary = self.partitioned("daily_summary", schemas.DAILY_SUMMARY, monthly, ["load_date"])
@@ -38,9 +43,13 @@ class Lake:
         self.run_log = self.table("run_log", schemas.RUN_LOG)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, extra_fields: Sequence[str] = (), all_fields: bool = False) -> "Lake":
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "lake"))
+        return cls(spark, scratch_path(spark, "lake"), extra_fields, all_fields)
+
+    def untimely_quotes(self, job: str) -> PartitionedTable:
+        """The quarantine for quotes whose time the result of ``job`` has no way to hold."""
+        return self.partitioned(f"untimely_quotes/{job}", schemas.REJECTED_QUOTES, by_date("load_date"))
 
     def table(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, table_path(self.root, name), schema)

@@ -65,9 +65,13 @@ def test_a_whole_number_has_no_point_or_exponent(spark):
     assert evaluate(spark, numbers.read_int(F.col("text")), text=texts) == [7, 3, -1, 2147483647] + [None] * 5
 
 
+NEAR_HALF = (12344999, 12345000, -12344999, -12345000)
+
+
 @few_batches
-@given(pairs=st.lists(st.tuples(units(30, 2), units(30, 2)), min_size=40, max_size=60))
+@given(pairs=st.lists(st.tuples(units(38, 2), units(38, 2)), min_size=40, max_size=60))
 @example(pairs=[(Decimal(part), Decimal("1e12")) for part in ("49999999.99", "50000000", "-50000000", "0")])
+@example(pairs=[(Decimal(f"{part}e{size}"), Decimal(f"1e{size + 8}")) for part in NEAR_HALF for size in (-2, 24, 27)])
 def test_percentages_are_rounded_once(spark, pairs):
     parts, wholes = zip(*(sorted(pair, key=abs) for pair in pairs), strict=True)
     percent = exact.percent_of(F.col("part"), F.col("whole"))
@@ -93,6 +97,20 @@ def test_dollar_changes_are_rounded_once(spark, pairs):
     ]
 
 
+@few_batches
+@given(steps=st.lists(st.tuples(units(28, 8), units(28, 8), units(18, 8)), min_size=40, max_size=60))
+def test_changes_are_compared_exactly_at_any_price(spark, steps):
+    reached = [(Fraction(base) * (1 + Fraction(pct) / 100), base, pct) for _, base, pct in steps]
+    reached += [(Fraction(107 * 10**size), Decimal(100 * 10**size), Decimal(7)) for size in range(18)]
+    close = [(half_away(price + Fraction(off, 10**8), 8), *rest) for price, *rest in reached for off in (-1, 0, 1)]
+    steps = [step for step in steps + close if abs(step[0]) < 10**20]
+    prices, bases, changes = zip(*steps, strict=True)
+    comparison = exact.compare_change(F.col("price"), F.col("base"), F.col("pct"))
+    columns = {"price": decimals(prices, PRICE), "base": decimals(bases, PRICE), "pct": decimals(changes, CHANGE)}
+    excess = [100 * (Fraction(new) / Fraction(old) - 1) - Fraction(pct) if old else None for new, old, pct in steps]
+    assert evaluate(spark, comparison, **columns) == [over and math.copysign(1, over) for over in excess]
+
+
 @few_batches
 @given(values=st.lists(units(28, 8), min_size=1, max_size=30))
 @example(values=[Decimal("-0.00000001"), Decimal(0)])
@@ -162,10 +180,12 @@ json_values = st.recursive(
 @few_batches
 @given(documents=st.lists(json_values, min_size=20, max_size=30))
 @example(documents=[['\\"' * 50_000, *["text"] * 50_000, 1.5e300]])
-def test_quoting_numbers_changes_nothing_else(spark, documents):
-    texts = [json.dumps(document, indent=1) for document in documents]
-    quoted = evaluate(spark, json_text.quote_numbers(F.col("text")), text=texts)
-    assert list(map(json.loads, quoted)) == [json.loads(text, parse_int=str, parse_float=str) for text in texts]
+def test_a_value_read_from_marked_json_is_the_value_that_was_sent(spark, documents):
+    texts = [json.dumps([[document]], indent=1) for document in documents]
+    value = json_text.read_json(json_text.mark_values(F.col("text")), "array<string>")[0]
+    assert evaluate(spark, json_text.unmarked(value), text=texts) == [
+        json.dumps([document], separators=(",", ":"), ensure_ascii=False) for document in documents
+    ]
 
 
 response_parts = st.recursive(
@@ -204,3 +224,8 @@ def test_quote_times_are_utc_even_in_a_daylight_saving_gap_or_before_the_epoch(s
         "2024-03-10 02:30:00",
         "1969-12-31 23:59:59",
     ]
+
+
+def test_every_64_bit_moment_has_a_slot(spark):
+    moments = [-(2**63), -1001, -1000, -1, 0, 999, 2**63 - 1]
+    assert evaluate(spark, times.time_slot(F.col("ms"), 1000), ms=moments) == [ms // 1000 for ms in moments]
