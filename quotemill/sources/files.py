@@ -2,23 +2,32 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def is_data(name: str) -> bool:
+    """Whether Spark's readers see a file or folder of this name."""
+    return not name.startswith(("_", "."))
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def url(self) -> str:
+        """The path with its storage, so that it means the same to any session."""
+        return self._storage.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
@@ -31,18 +40,55 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._storage.listStatus(self._path))
 
-    def touch(self) -> None:
-        """Create an empty file, and any folders above it."""
-        self._storage.createNewFile(self._path)
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each data file in the folder."""
+        listed = {status.getPath().getName(): status.getLen() for status in self._storage.listStatus(self._path)}
+        return {name: size for name, size in listed.items() if is_data(name)}
+
+    def file_count(self) -> int:
+        """How many files, hidden ones included, lie at or under this path or pattern."""
+        return sum(self._storage.getContentSummary(match.getPath()).getFileCount() for match in self._matches())
+
+    def empty_files(self) -> Iterator[str]:
+        """The URLs of the data files of zero bytes at or under this path or pattern. The listing is streamed."""
+        pending = [match.getPath() for match in self._matches()]
+        while pending:
+            listing = self._storage.listStatusIterator(pending.pop())
+            while listing.hasNext():
+                status = listing.next()
+                if status.isDirectory() and is_data(status.getPath().getName()):
+                    pending.append(status.getPath())
+                elif not status.getLen() and is_data(status.getPath().getName()):
+                    yield status.getPath().toUri().toString()
+
+    def read_text(self) -> str:
+        with closing(self._storage.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a new file, and any folders above it. It appears only once it is complete."""
+        draft = Location(self._spark, f"{self.path}-{uuid.uuid4().hex}")
+        with closing(self._storage.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        draft.rename(self)
+
+    def make_folder(self) -> None:
+        self._storage.mkdirs(self._path)
 
     def rename(self, target: "Location") -> None:
-        if not self._storage.rename(self._path, target._path):
+        """Move to a path that is still free, creating any folders above it."""
+        if not self._storage.exists(parent := target._path.getParent()):
+            self._storage.mkdirs(parent)
+        if target.exists() or not self._storage.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     @contextmanager
     def work_folder(self) -> Iterator["Location"]:
         """Make a new, uniquely named folder in this one and remove it again once the block has succeeded."""
         folder = self / uuid.uuid4().hex
-        self._storage.mkdirs(folder._path)
+        folder.make_folder()
         yield folder
         self._storage.delete(folder._path, True)
+
+    def _matches(self) -> list:
+        return list(self._storage.globStatus(self._path) or [])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import wall_clock
 from quotemill.schemas import RESPONSES
+from quotemill.sources.files import Location
 
 
 def session_now(spark: SparkSession) -> datetime:
@@ -34,12 +35,12 @@ def read_landed_files(
 ) -> DataFrame:
     """The files under ``path`` as the responses of one run.
 
-    Spark's readers skip files of zero bytes. Those are failed downloads, so they are added from the listing.
+    Spark's readers skip files of zero bytes, which are failed downloads. If the storage counts more files than Spark
+    reads, those are looked up and added.
     """
-    file_path = F.col("_metadata.file_path")
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    listing = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
-    with_content = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(_response_id(file_path))
-    empty = listing.select(_response_id(F.col("path"))).subtract(with_content).withColumn("body", F.lit(""))
-    responses = texts.select(_response_id(file_path), F.col("value").alias("body")).unionByName(empty)
+    folder, texts = Location(spark, path), spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    responses = texts.select(_response_id(F.col("_metadata.file_path")), F.col("value").alias("body"))
+    if folder.file_count() > spark.read.format("binaryFile").load(path, recursiveFileLookup=True).count():
+        empty = spark.createDataFrame(pa.table({"url": pa.array(folder.empty_files(), pa.string())}))
+        responses = responses.union(empty.select(_response_id(F.col("url")), F.lit("")))
     return stamp_load(responses, load_date, at).select(*RESPONSES.names)

@@ -1,10 +1,13 @@
 """A Parquet table with a fixed schema, and the ways in which jobs may change it.
 
-Plain Parquet has no transactions, so a table takes one writer at a time. A write that replaces partitions with
-rows made from those same partitions goes through a staged copy, so that a stop at any point loses nothing.
+Plain Parquet has no transactions, so a table takes one writer at a time. A write that replaces rows is staged beside
+them and swapped in, so it may read the table itself, and a failure leaves the old rows or the new ones.
 """
 
+import re
 import secrets
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,16 +18,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from quotemill.functions.times import filing_date, month_number
 from quotemill.operators.dates import Dates
+from quotemill.operators.groups import among
 from quotemill.schemas import DATE, INT
-from quotemill.session import cached
-from quotemill.sources.files import Location
+from quotemill.session import checkpointed
+from quotemill.sources.files import Location, is_data
+from quotemill.sources.swaps import STAGING, Swap, move_into
 
-# A rewrite is staged in a folder of its own under _STAGING. Its marker is _READY once all rows are there, and is
-# renamed to _APPLIED once they are in the table. _EMPTIED lists the folders that are left without rows.
-_STAGING = "_staged"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
-_EMPTIED = "_EMPTIED"
+# The column in which located rows name their file, by its path within the table.
+STORED_IN = "stored_in"
 
 
 @dataclass(frozen=True)
@@ -83,23 +84,41 @@ class Table:
     def create(self) -> None:
         """Create the table empty; an existing one is left alone."""
         if not self.exists():
-            self._writer(self._no_rows()).mode("ignore").parquet(self.path)
+            self.location.make_folder()
+
+    def recover(self) -> None:
+        """Finish any swap that was stopped. Every write does this first. As it moves files, a job that writes rows
+        made from this same table calls it before it reads them."""
+        for swap in Swap.unfinished(self.location):
+            swap.finish()
 
     def read(self) -> DataFrame:
         """All rows. Reading a table that was never created is an error."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._visible().to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. With an attempt number of its own, the write cannot commit what a killed job left behind."""
+        self.recover()
         attempt = secrets.randbelow(2**31)
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the table in full. ``rows`` must not be read from it."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+    def append_once(self, rows: DataFrame, receipt: Location) -> None:
+        """Add rows unless a call with the same ``receipt``, a folder on the table's storage, has added its own.
+
+        The files pass through that folder, so a call that follows a stop moves just those that are left.
+        """
+        self.recover()
+        if not (written := receipt / "written").exists():
+            self._writer(rows).parquet((attempt := receipt / uuid.uuid4().hex).path)
+            attempt.rename(written)
+        self.create()
+        move_into(written, self.location)
+        self.spark.catalog.refreshByPath(self.path)
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the table in full."""
+        self.recover()
+        self._exchange(rows, lambda incoming: list(filter(is_data, self.location.names())))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         missing = [name for name in self.schema.names if name not in rows.columns]
@@ -110,6 +129,30 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conform(rows).write
 
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def _file(self) -> Column:
+        return F.col("_metadata.file_name")
+
+    def _visible(self) -> DataFrame:
+        """The stored rows as they will be once any stopped swap is finished."""
+        rows = self._scan(self.path)
+        for swap in Swap.unfinished(self.location):
+            outgoing, file = swap.outgoing(), self._file()
+            is_replaced = file.isin(outgoing) | F.substring_index(file, "/", 1).isin(outgoing)
+            rows = rows.where(~is_replaced).unionByName(self._scan(swap.incoming.path))
+        return rows
+
+    def _exchange(self, rows: DataFrame, outgoing: Callable[[list[str]], Sequence[str]]) -> None:
+        """Stage ``rows`` and swap them for the entries that ``outgoing`` names, given the names of the staged ones."""
+        with (self.location / STAGING).work_folder() as stage:
+            swap = Swap(self.location, stage)
+            self._writer(rows).parquet(swap.incoming.path)
+            swap.bind(outgoing(swap.incoming.names()))
+            swap.finish()
+        self.spark.catalog.refreshByPath(self.path)
+
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
@@ -122,9 +165,11 @@ class PartitionedTable(Table):
     order: Sequence[str] = ()
 
     def partitions(self) -> list[str]:
-        """The values of the folders that exist."""
-        parents = [self.location, *self._unfinished_rewrites()]
-        return sorted({value for parent in parents for value in self._folder_values(parent)})
+        """The values of the folders that exist, from the least."""
+        parents = [self.location, *(swap.incoming for swap in Swap.unfinished(self.location))]
+        prefix = self._folder_name("")
+        values = {name.removeprefix(prefix) for parent in parents for name in parent.names() if name.startswith(prefix)}
+        return sorted(values, key=lambda value: (len(value), value))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The values of the folders in which ``rows`` belong."""
@@ -133,7 +178,7 @@ class PartitionedTable(Table):
     def read(self, dates: Dates = None) -> DataFrame:
         """All rows, or those of some dates of the column that the folders follow; other folders stay closed."""
         if dates is None:
-            return self._read_where(F.lit(True))
+            return super().read()
         folders = [self.partitioning.derive(F.lit(day)) for day in dates]
         return self._read_where(self._folder().isin(folders)).where(F.col(self.partitioning.source).isin(list(dates)))
 
@@ -141,77 +186,107 @@ class PartitionedTable(Table):
         """The rows of the given folders."""
         return self._read_where(self._in_folders(values))
 
-    def read_since(self, first: date) -> DataFrame:
-        """The rows of the date folders from ``first`` on."""
-        return self._read_where(self._folder() >= first)
+    def read_newest(self) -> DataFrame:
+        """The rows of the greatest folder that has any. Without such a folder, as in a flat file, all rows."""
+        for value in reversed(self.partitions()):
+            if not (rows := self.read_partitions([value])).isEmpty():
+                return rows
+        return self.read()
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose keys their folders lack. Appending only these makes a retry harmless."""
+        """Those of ``rows`` whose keys their folders lack. Appending only these makes a retry harmless.
+
+        The keys include the column that the folders follow, so files outside its range in ``rows`` are skipped.
+        """
         if not self.partitions():
             return rows
-        stored = self.read_partitions(self.partitions_of(rows))
+        source, folder = F.col(self.partitioning.source), self.partitioning.value().cast("string")
+        folders, least, greatest = rows.agg(F.collect_set(folder), F.min(source), F.max(source)).first()
+        stored = self.read_partitions(folders).where(source.between(least, greatest))
         return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        self._finish_rewrites()
-        super().append(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        self._finish_rewrites()
-        super().replace(rows)
-
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` has rows for and keep all others. ``rows`` must come from elsewhere."""
-        self._finish_rewrites()
-        self._overwrite_folders(self._writer(rows))
+        """Replace the folders that ``rows`` has rows for and keep all others."""
+        self.rewrite(rows, [])
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[object]) -> None:
-        """Put ``rows``, which may be read from this table, in the place of the given folders.
+        """Replace the folders that ``rows`` has rows for, and empty those of the given ones that get none."""
+        self.recover()
+        named = set(map(self._folder_name, partitions))
+        self._exchange(rows, lambda incoming: sorted(filter(is_data, {*named, *incoming} & {*self.location.names()})))
 
-        A given folder that gets no rows is emptied. The rows are staged in full before any folder is touched.
-        If the job stops after that, readers are served from the staged copy and the next write completes the swap.
-        """
-        self._finish_rewrites()
-        at_stake = set(map(str, partitions)) & set(self.partitions())
-        if not at_stake:
-            self._overwrite_folders(self._writer(rows))
-            return
-        with (self.location / _STAGING).work_folder() as stage:
-            self._writer(rows).mode("append").parquet(stage.path)
-            for value in at_stake.difference(self._folder_values(stage)):
-                (stage / _EMPTIED / value).touch()
-            (stage / _READY).touch()
-            self._swap_in(stage)
+    def located(self, partitions: Iterable[object]) -> DataFrame:
+        """The rows of the given folders with the file that each is ``stored_in``, for :meth:`amend`."""
+        self.recover()
+        rows = self._scan(self.path).where(self._in_folders(partitions))
+        return rows.select(*self.schema.names, self._file().alias(STORED_IN))
 
-    def rewrite_since(self, rows: DataFrame, first: date) -> None:
-        """Put ``rows`` in the place of the date folders from ``first`` on."""
-        self.rewrite(rows, [value for value in self.partitions() if value >= str(first)])
+    def located_since(self, first: date) -> DataFrame:
+        """The located rows of the date folders from ``first`` on."""
+        return self.located(value for value in self.partitions() if value >= str(first))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the folders in which ``changes`` belong as ``combine(stored rows, changes)``.
+    def amend(self, old: DataFrame, new: DataFrame) -> None:
+        """Put the rows ``new`` in the place of the located rows ``old``. Neither may hold a row twice.
+
+        Rows on both sides stay where they are, so only the files that really lose a row are written again.
+        """
+        row, file = F.struct(*self.schema.names).alias("row"), F.col(STORED_IN)
+        both = old.select(row, file).join(self._conform(new).select(row, F.lit(True).alias("is_new")), "row", "full")
+        changes = checkpointed(both.where(file.isNull() | F.col("is_new").isNull()))
+        changed, files = changes.agg(F.count("*"), F.collect_set(file)).first()
+        rows = changes.where(file.isNull()).select("row")
+        if files:
+            folders, names = zip(*(path.removeprefix(self._folder_name("")).split("/") for path in files), strict=True)
+            held = self._scan(self.path).where(self._in_folders(folders)).where(super()._file().isin(*names))
+            gone = changes.where(file.isNotNull())
+            rows = rows.union(held.where(self._file().isin(files)).select(row).join(gone, "row", "left_anti"))
+        if changed:
+            self._exchange(rows.select("row.*"), lambda incoming: files)
+
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the stored rows that have the keys of ``changes`` with ``combine(those rows, changes)``.
 
         Where nothing is stored yet, ``changes`` are written as they are.
         """
         if not self.partitions():
             self.append(changes)
             return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.rewrite(combine(self.read_partitions(touched), changes), touched)
+        changes = checkpointed(changes)
+        stored = among(self.located(self.partitions_of(changes)), changes, keys)
+        self.amend(stored, combine(stored.drop(STORED_IN), changes))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows``, which are unique by ``keys``, in the place of any rows with the same keys."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+        self.merge(rows, keys, lambda stored, new: new)
+
+    def outgrown(self, most_writes: int = 64) -> list[str]:
+        """The folders that appends have doubled since their largest write, or cut into over ``most_writes`` pieces.
+
+        Compacting only these keeps the bytes written again in proportion to the bytes appended.
+        """
+        self.recover()
+        due = []
+        for value in self.partitions():
+            writes = Counter()
+            for name, size in (self.location / self._folder_name(value)).sizes().items():
+                writes[re.sub(r"^part-\d+-|[.-]c\d+\..*", "", name)] += size
+            if len(writes) > most_writes or writes.total() > 2 * max(writes.values(), default=0):
+                due.append(value)
+        return due
 
     def _folder(self) -> Column:
         return F.col(self.partitioning.name)
 
+    def _folder_name(self, value: object) -> str:
+        return f"{self.partitioning.name}={value}"
+
     def _in_folders(self, values: Iterable[object]) -> Column:
         return self._folder().cast("string").isin([str(value) for value in values])
 
-    def _folder_values(self, parent: Location) -> list[str]:
-        prefix = f"{self.partitioning.name}="
-        return [name.removeprefix(prefix) for name in parent.names() if name.startswith(prefix)]
+    def _file(self) -> Column:
+        return F.concat(F.lit(self._folder_name("")), self._folder().cast("string"), F.lit("/"), super()._file())
 
     def _scan(self, path: str) -> DataFrame:
         in_files = [field for field in self.schema if field.name != self.partitioning.name]
@@ -219,36 +294,13 @@ class PartitionedTable(Table):
         return self.spark.read.schema(StructType([*in_files, folder])).parquet(path)
 
     def _read_where(self, folders: Column) -> DataFrame:
-        rows = self._scan(self.path)
-        for stage in self._unfinished_rewrites():
-            superseded = self._folder_values(stage) + (stage / _EMPTIED).names()
-            rows = rows.where(~self._in_folders(superseded)).unionByName(self._scan(stage.path))
-        return rows.where(folders).to(self.schema)
+        return self._visible().where(folders).to(self.schema)
 
-    def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folder = self.partitioning.name
         rows = self._conform(rows).withColumn(folder, self.partitioning.value())
         if self.order:
             # Ranges split a large date, and the source task as the last key splits even a flood of equal rows.
-            gathered = rows.repartitionByRange(*self.order, F.spark_partition_id()) if gather else rows
-            rows = gathered.sortWithinPartitions(folder, *self.order)
+            ranged = rows.repartitionByRange(*self.order, F.spark_partition_id())
+            rows = ranged.sortWithinPartitions(folder, *self.order)
         return rows.write.partitionBy(folder)
-
-    def _overwrite_folders(self, writer: DataFrameWriter) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _swap_in(self, stage: Location) -> None:
-        folder = self.partitioning.name
-        self._overwrite_folders(self._writer(self._scan(stage.path), gather=False))
-        for value in (stage / _EMPTIED).names():
-            self._no_rows().drop(folder).write.mode("overwrite").parquet(f"{self.path}/{folder}={value}")
-        (stage / _READY).rename(stage / _APPLIED)
-
-    def _unfinished_rewrites(self) -> list[Location]:
-        staging = self.location / _STAGING
-        stages = [staging / name for name in staging.names()]
-        return [stage for stage in stages if (stage / _READY).exists()]
-
-    def _finish_rewrites(self) -> None:
-        for stage in self._unfinished_rewrites():
-            self._swap_in(stage)

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables of the lake current.
 
 Quotes arrive days late and still count, so no job drops rows behind a watermark. State that would grow with the
-feed is therefore kept in date-partitioned tables rather than in the state store, and a batch opens only the dates
-that it affects. Applying a batch twice changes nothing, so after a stop the replayed batch loses and repeats no row.
+feed is therefore kept in date-partitioned tables rather than in the state store. A batch recomputes only the keys that
+it brings, and writes again only the files that lose a row. Applying a batch twice changes nothing, so after a stop the
+replayed batch loses and repeats no row.
 """

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a file source with a declared schema, and a checkpointed loop over batches."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from quotemill.sources.files import Location
 from quotemill.sources.lake import Lake
 from quotemill.sources.table import PartitionedTable, by_utc_date
 
+log = logging.getLogger(__name__)
+
 BY_QUOTE_DATE = by_utc_date("quote_date", "api_timestamp")
 
 
@@ -33,11 +36,23 @@ class StreamJob(ABC):
 
     def __init__(self, lake: Lake):
         self.lake = lake
+        self.progress = Location(lake.spark, f"{lake.root}/checkpoints/{self.name}")
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch. Must be safe to repeat, also after stopping halfway."""
 
+    def receipt(self, purpose: str, batch_id: int) -> Location:
+        """Where a batch records an append that it must not repeat. Batch numbers and receipts last equally long."""
+        return self.progress / f"receipts/{batch_id}/{purpose}"
+
+    def quarantine(self, untimely: DataFrame, batch_id: int) -> None:
+        """Keep the batch's quotes whose time the output cannot hold, if it has any."""
+        if not untimely.isEmpty():
+            table = self.lake.untimely_quotes(self.name)
+            table.append_once(untimely, self.receipt("untimely", batch_id))
+            log.warning("batch %d has quotes with a time out of range; they are kept in %s", batch_id, table.path)
+
     def result(self) -> DataFrame:
         """What the job has stored so far."""
         return self.output.read()
@@ -54,7 +69,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
+            .option("checkpointLocation", self.progress.path)
             .trigger(**trigger)
             .start()
         )

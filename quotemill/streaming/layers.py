@@ -12,7 +12,7 @@ from quotemill.operators.dates import dates_in
 from quotemill.operators.versions import current_rows
 from quotemill.plans.ingest import quarantine_responses, validate_for_storage
 from quotemill.plans.warehouse import refresh_summary
-from quotemill.schemas import TEXT
+from quotemill.schemas import SNAPSHOT_KEY, TEXT
 from quotemill.session import cached
 from quotemill.sources.lake import Lake
 from quotemill.streaming.job import StreamJob
@@ -38,7 +38,7 @@ class ResponseIngest(StreamJob):
         with cached(validate_for_storage(batch.withColumn("response_digest", digest), self.lake)) as validated:
             quarantine_responses(validated, self.lake)
             fresh = self.output.unseen(validated.dropDuplicates(key), key)
-            self.output.append(raw_rows(fresh, keep=["response_digest"]))
+            self.output.append(raw_rows(fresh, self.lake.extra_fields, self.lake.all_fields, keep=["response_digest"]))
 
     def result(self) -> DataFrame:
         return self.lake.raw.read()
@@ -54,14 +54,15 @@ class CoreUpsert(StreamJob):
         self.output = lake.core
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.merge(core_rows(tally_quotes(batch)), lambda stored, new: current_rows(stored.unionByName(new)))
+        newest = core_rows(tally_quotes(batch))
+        self.output.merge(newest, SNAPSHOT_KEY, lambda stored, new: current_rows(stored.unionByName(new)))
 
 
 class SummaryMaintenance(StreamJob):
     """Appends a stream of snapshots to the history and refreshes the summary of the dates that each batch touches.
 
     A reload has to take back what the earlier version added, which running totals cannot do, so a touched date
-    is recomputed from its current rows. For the same reason a replayed batch, stored twice, is counted once.
+    is recomputed from its current rows. A replayed batch is not appended again.
     """
 
     name = "summary_maintenance"
@@ -71,7 +72,7 @@ class SummaryMaintenance(StreamJob):
         self.output = lake.daily_summary
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.history.append(batch.where(F.col("asset_id").isNotNull()))
+        self.lake.history.append_once(batch.where(F.col("asset_id").isNotNull()), self.receipt("history", batch_id))
         refresh_summary(self.lake, dates_in(batch))
 
     def result(self) -> DataFrame:

@@ -1,18 +1,21 @@
 """Watching the feed: its share of bad quotes, its outages, and strong moves in it."""
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.labels import STRONG_MOVEMENTS, movement_category
-from quotemill.functions.times import HOUR_MS, filing_date, time_slot, utc_time
-from quotemill.models.quotes import asset_quotes, is_valid, ticks, typed_quotes
+from quotemill.functions.times import DAY_MS, HOUR_MS, TIME_RANGE_MS, elapsed_ms, filing_date, time_slot, utc_time
+from quotemill.models.quotes import asset_quotes, is_valid, is_within, ticks, typed_quotes, untimely_quotes
+from quotemill.operators.dates import dates_in
+from quotemill.operators.groups import among, broadcast_if_small
 from quotemill.operators.sequences import with_previous
 from quotemill.operators.versions import greatest_per_key
 from quotemill.schemas import CHANGE, DATE, FLAG, LONG, TEXT, TIME, schema
-from quotemill.session import cached, with_setting
+from quotemill.session import cached, checkpointed, with_setting
 from quotemill.sources.lake import Lake
 from quotemill.sources.table import by_date, by_month, by_utc_date
 from quotemill.streaming.job import BY_QUOTE_DATE, StreamJob
@@ -28,16 +31,19 @@ ALERTS = schema(
     asset_id=TEXT, api_timestamp=LONG, change_24h=CHANGE, price_movement_category=TEXT, previous_category=TEXT
 )
 
+_ASSET_DAY = ("asset_id", "quote_date")
 
-def _first_date(rows: DataFrame, time: Column) -> date | None:
-    return rows.agg(filing_date(F.min(time))).first()[0]
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("quote_date", BY_QUOTE_DATE.value())
 
 
 class QualityMonitor(StreamJob):
     """Counts invalid and late quotes in one-hour windows that start every quarter hour, and flags bad windows.
 
     This state grows by 96 rows a day whatever the size of the feed, so it lives in Spark's state store,
-    in a few partitions. The feed itself is counted down to windows before the shuffle.
+    in a few partitions. The feed itself is counted down to windows before the shuffle. A quote whose time is beyond
+    any timestamp has no window; it passes by the state and goes to the quarantine.
     """
 
     name = "quality_windows"
@@ -50,8 +56,8 @@ class QualityMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         quoted_at = utc_time(F.col("api_timestamp"))
-        return (
-            typed_quotes(stream)
+        windows = (
+            typed_quotes(stream.where(is_within(TIME_RANGE_MS)))
             .select(
                 quoted_at.alias("quoted_at"),
                 is_valid().alias("is_valid"),
@@ -66,6 +72,7 @@ class QualityMonitor(StreamJob):
             .withColumn("window_start", F.col("window.start"))
             .withColumn("is_alert", 100 * F.col("invalid_rows") > self.alert_pct * F.col("row_count"))
         )
+        return windows.unionByName(untimely_quotes(stream, TIME_RANGE_MS), allowMissingColumns=True)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         with with_setting(stream.sparkSession, "spark.sql.shuffle.partitions", "4"):
@@ -73,14 +80,17 @@ class QualityMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.output.upsert(batch.select(*QUALITY_WINDOWS.names), ["window_start"])
+            is_window = F.col("reason").isNull()
+            self.output.upsert(batch.where(is_window).select(*QUALITY_WINDOWS.names), ["window_start"])
+            self.quarantine(batch.where(~is_window), batch_id)
 
 
 class FeedSessions(StreamJob):
     """Keeps the spans in which an asset was quoted without a pause longer than ``max_gap_ms``.
 
     Sessions are filed under the date on which they end, so a batch opens only those that its earliest quote can
-    reach. A log of the moments seen keeps redeliveries from being counted.
+    reach, and recomputes only those near its quotes of the same asset. A log of the moments seen keeps redeliveries
+    from being counted.
     """
 
     name = "feed_sessions"
@@ -94,19 +104,25 @@ class FeedSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("api_timestamp")
         moments = batch.where(F.col("id").isNotNull()).select(F.col("id").alias("asset_id"), time).distinct()
-        with cached(self.sightings.unseen(moments, moments.columns)) as fresh:
-            since = _first_date(fresh, time - self.max_gap_ms)
-            if since is None:
-                return
-            # Within a slot no longer than the gap nothing can break a session, so one row stands for all of it.
-            pieces = fresh.groupBy("asset_id", time_slot(time, self.max_gap_ms).alias("slot")).agg(
-                F.min(time).alias("first_timestamp"),
-                F.max(time).alias("last_timestamp"),
-                F.count("*").alias("quote_count"),
-            )
-            spans = self.output.read_since(since).unionByName(pieces.drop("slot"), allowMissingColumns=True)
-            self.output.rewrite_since(self._join_spans(spans, batch_id), since)
-            self.sightings.append(fresh)
+        fresh = checkpointed(self.sightings.unseen(moments, moments.columns))
+        first_date = fresh.agg(filing_date(F.min(time))).first()[0]
+        if first_date is None:
+            return
+        # Within a slot no longer than the gap nothing can break a session, so one row stands for all of it.
+        pieces = fresh.groupBy("asset_id", time_slot(time, self.max_gap_ms).alias("slot")).agg(
+            F.min(time).alias("first_timestamp"), F.max(time).alias("last_timestamp"), F.count("*").alias("quote_count")
+        )
+        reach = fresh.groupBy("asset_id").agg(F.min(time).alias("since"), F.max(time).alias("until"))
+        distance = F.greatest(
+            elapsed_ms(F.col("last_timestamp"), F.col("since")), elapsed_ms(F.col("until"), F.col("first_timestamp"))
+        )
+        nearby = (
+            self.output.located_since(first_date - timedelta(days=math.ceil(self.max_gap_ms / DAY_MS)))
+            .join(broadcast_if_small(reach), "asset_id")
+            .where(distance <= self.max_gap_ms)
+        )
+        self.output.amend(nearby, self._join_spans(nearby.unionByName(pieces, allowMissingColumns=True), batch_id))
+        self.sightings.append(fresh)
 
     def _join_spans(self, spans: DataFrame, batch_id: int) -> DataFrame:
         """Join spans into sessions. One that this very batch stored before a stop already counts its pieces."""
@@ -114,15 +130,15 @@ class FeedSessions(StreamJob):
         reached = F.max("last_timestamp").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("quote_count")))
         return (
-            spans.withColumn("after_pause", F.col("first_timestamp") - reached > self.max_gap_ms)
+            spans.withColumn("after_pause", elapsed_ms(reached, F.col("first_timestamp")) > self.max_gap_ms)
             .withColumn("session", F.count_if("after_pause").over(in_time))
             .groupBy("asset_id", "session")
             .agg(
                 F.min("first_timestamp").alias("first_timestamp"),
                 F.max("last_timestamp").alias("last_timestamp"),
                 F.coalesce(already_counted, F.sum("quote_count")).alias("quote_count"),
+                F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
             )
-            .withColumn("batch_id", F.lit(batch_id))
         )
 
     def result(self) -> DataFrame:
@@ -132,9 +148,10 @@ class FeedSessions(StreamJob):
 class MoveAlerts(StreamJob):
     """Keeps one alert for each quote at which an asset's 24-hour change enters a strong category.
 
-    A late quote can add an alert and withdraw the next, so alerts are recomputed from a log of changes, from the
-    batch's earliest date on. All that is needed from before is each asset's last quote. Every day's last quote is
-    filed under the next date on which its asset was quoted, which finds it without opening older dates.
+    A late quote can add an alert and withdraw the next, so alerts are recomputed from a log of changes: for each asset
+    of a batch, on the dates that the batch spans for it and on the next one with a quote. All that is needed from
+    before is the asset's last quote. Every day's last quote is filed under the next date on which its asset was quoted,
+    which finds it, and the dates that follow, without opening older ones.
     """
 
     name = "move_alerts"
@@ -146,17 +163,32 @@ class MoveAlerts(StreamJob):
         self.day_closes = lake.partitioned(f"state/{self.name}/closes", DAY_CLOSES, by_date("next_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        time = F.col("api_timestamp")
-        since = _first_date(batch, time)
-        if since is None:
+        fresh = checkpointed(asset_quotes(batch).where(F.col("change_24h").isNotNull()).select(*CHANGES.names))
+        first_date = _dated(fresh).agg(F.min("quote_date")).first()[0]
+        if first_date is None:
             return
-        self.change_log.append(asset_quotes(batch).where(F.col("change_24h").isNotNull()))
-
+        self.change_log.append(fresh)
         self.day_closes.create()
-        carried = self.day_closes.read_since(since).where(filing_date(time) < since).select(*CHANGES.names)
-        quotes = self.change_log.read_since(since).unionByName(carried)
-        self.output.rewrite_since(self._alerts(quotes).where(filing_date(time) >= since), since)
-        self.day_closes.rewrite_since(self._closes(quotes), since)
+
+        day, since, until = F.col("quote_date"), F.col("since"), F.col("until")
+        reach = _dated(fresh).groupBy("asset_id").agg(F.min(day).alias("since"), F.max(day).alias("until"))
+        reach = broadcast_if_small(reach)
+        closes = checkpointed(_dated(self.day_closes.located_since(first_date)).join(reach, "asset_id"))
+        reopened = checkpointed(
+            _dated(fresh)
+            .select(*_ASSET_DAY)
+            .union(closes.where(day.between(since, until)).select(*_ASSET_DAY))
+            .union(closes.where(day > until).groupBy("asset_id").agg(F.min(day)))
+            .distinct()
+        )
+        dates = dates_in(reopened, "quote_date")
+        logged = among(_dated(self.change_log.read_partitions(dates)), reopened, _ASSET_DAY)
+        quotes = logged.unionByName(closes.where(day < since).select(*logged.columns))
+
+        alerts = self._alerts(quotes).join(reach, "asset_id").where(filing_date(F.col("api_timestamp")) >= since)
+        self.output.amend(among(_dated(self.output.located(dates)), reopened, _ASSET_DAY), alerts)
+        new_closes = self._closes(quotes).join(reach, "asset_id")
+        self.day_closes.amend(closes.where(day <= until), new_closes.where(day <= until))
 
     @staticmethod
     def _alerts(quotes: DataFrame) -> DataFrame:
@@ -172,7 +204,6 @@ class MoveAlerts(StreamJob):
 
     @staticmethod
     def _closes(quotes: DataFrame) -> DataFrame:
-        dated = quotes.withColumn("quote_date", filing_date(F.col("api_timestamp")))
-        closes = greatest_per_key(dated, ["asset_id", "quote_date"], ["api_timestamp", "change_24h"])
+        closes = greatest_per_key(quotes, _ASSET_DAY, ["api_timestamp", "change_24h"])
         next_date = F.lead("quote_date").over(Window.partitionBy("asset_id").orderBy("quote_date"))
         return closes.withColumn("next_date", F.coalesce(next_date, F.lit(date.max)))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.exact import percent_change
-from quotemill.functions.times import HOUR_MS, filing_date, time_slot, utc_time
-from quotemill.models.quotes import asset_quotes, ticks
-from quotemill.operators.groups import BROADCAST_BYTES, SaltedGroups, fits_broadcast
+from quotemill.functions.times import HOUR_MS, TIME_RANGE_MS, filing_date, time_slot, utc_time
+from quotemill.models.quotes import asset_quotes, is_within, ticks, untimely_quotes
+from quotemill.operators.groups import BROADCAST_BYTES, SaltedGroups, among, fits_broadcast
 from quotemill.operators.versions import greatest_per_key
 from quotemill.schemas import CHANGE, DATE, DOUBLE, FLAG, LONG, MONEY, PRICE, TEXT, TIME, schema
 from quotemill.session import checkpointed
@@ -15,6 +15,7 @@ from quotemill.sources.table import by_day_of, by_hash
 from quotemill.streaming.job import BY_QUOTE_DATE, StreamJob
 
 PRICES = schema(asset_id=TEXT, api_timestamp=LONG, price_usd=PRICE)
+HOURLY_PRICES = schema(asset_id=TEXT, api_timestamp=LONG, price_usd=PRICE, hour=LONG)
 
 BOARD = schema(
     asset_id=TEXT,
@@ -48,7 +49,12 @@ COMPARED_QUOTES = schema(
 
 
 class PriceBoard(StreamJob):
-    """Keeps one row per asset: its most recent valid quote and the time of its first."""
+    """Keeps for each asset its most recent valid quote and the time of its first.
+
+    Any real batch touches every shard, so it only appends its own latest quotes, and the board is their reduction to
+    one row per asset. A shard is stored in that form again once appends have doubled it. A replay adds rows that the
+    reduction absorbs.
+    """
 
     name = "price_board"
 
@@ -58,7 +64,12 @@ class PriceBoard(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         quotes = asset_quotes(batch).withColumn("first_timestamp", F.col("api_timestamp"))
-        self.output.merge(self._latest(quotes), lambda stored, new: self._latest(stored.unionByName(new)))
+        self.output.append(self._latest(quotes))
+        if outgrown := self.output.outgrown():
+            self.output.rewrite(self._latest(self.output.read_partitions(outgrown)), outgrown)
+
+    def result(self) -> DataFrame:
+        return self._latest(self.output.read()).select(*BOARD.names)
 
     @staticmethod
     def _latest(quotes: DataFrame) -> DataFrame:
@@ -74,7 +85,8 @@ class HourlyCandles(StreamJob):
     """Keeps open, high, low and close per asset and UTC hour.
 
     A redelivery can raise a tick's price and with it the hour's low, so candles cannot be merged. Quotes are
-    logged instead, and the hours that a batch touches are recomputed from the log.
+    logged instead, sorted by their hour so that a scan can skip the others, and the candles that a batch touches are
+    recomputed from the log. A quote whose hour is beyond any timestamp goes to the quarantine.
     """
 
     name = "hourly_candles"
@@ -82,17 +94,21 @@ class HourlyCandles(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.output = lake.partitioned(self.name, CANDLES, by_day_of("quote_date", "hour_start"))
-        self.quote_log = lake.partitioned(f"state/{self.name}/quotes", PRICES, BY_QUOTE_DATE)
+        self.quote_log = lake.partitioned(f"state/{self.name}/quotes", HOURLY_PRICES, BY_QUOTE_DATE, ["hour"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        time, price = F.col("api_timestamp"), F.col("price_usd")
-        hour = time_slot(time, HOUR_MS)
-        self.quote_log.append(asset_quotes(batch))
-        date_of_hour = dict(batch.select(hour, filing_date(time)).distinct().collect())
+        time, price, hour = F.col("api_timestamp"), F.col("price_usd"), F.col("hour")
+        self.quarantine(untimely_quotes(batch, TIME_RANGE_MS), batch_id)
+        fresh = ticks(asset_quotes(batch.where(is_within(TIME_RANGE_MS))))
+        fresh = checkpointed(fresh.withColumn("hour", time_slot(time, HOUR_MS)))
+        date_of_hour = dict(fresh.select(hour, filing_date(time)).distinct().collect())
+        if not date_of_hour:
+            return
+        self.quote_log.append(fresh)
         logged = self.quote_log.read_partitions(set(date_of_hour.values())).where(hour.isin(list(date_of_hour)))
         candles = (
-            ticks(logged)
-            .groupBy("asset_id", utc_time(hour * HOUR_MS).alias("hour_start"))
+            ticks(among(logged, fresh, ["asset_id", "hour"]))
+            .groupBy("asset_id", utc_time(time_slot(time, HOUR_MS) * HOUR_MS).alias("hour_start"))
             .agg(
                 F.min_by(price, time).alias("open_price"),
                 F.max(price).alias("high_price"),

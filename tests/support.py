@@ -59,6 +59,10 @@ def quote(asset_id, price="1", cap="100", change="0", rank="1", symbol="SYM", ms
     }
 
 
+# Made-up corrupted times: the least 64-bit number, a time in nanoseconds, and the greatest.
+WILD_QUOTES = [quote("a", change="12", ms=ms - MIDNIGHT_MS) for ms in (-(2**63), MIDNIGHT_MS * 10**6, 2**63 - 1)]
+
+
 def asset(asset_id, price="1", cap="100", **more):
     """An asset as the API sends it."""
     return {"id": asset_id, "symbol": asset_id.upper(), "name": "Name", "rank": "1"} | {

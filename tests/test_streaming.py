@@ -14,7 +14,20 @@ from quotemill.streaming.job import read_stream
 from quotemill.streaming.layers import CoreUpsert, ResponseIngest, SummaryMaintenance
 from quotemill.streaming.monitors import FeedSessions, MoveAlerts, QualityMonitor
 from quotemill.streaming.prices import HourlyCandles, PriceBoard, QuotesAgainstHistory
-from tests.support import DAY, MIDNIGHT_MS, arrow_table, assert_matches_sql, data_files, day, quote, rows_of, run_sql
+from tests.support import (
+    DAY,
+    MIDNIGHT_MS,
+    WILD_QUOTES,
+    arrow_table,
+    assert_matches_sql,
+    data_files,
+    day,
+    frame,
+    quote,
+    rows_of,
+    run_sql,
+    write_dataset,
+)
 
 HOUR = 3_600_000
 
@@ -62,12 +75,12 @@ class StopAfterWrite:
 
     def __init__(self, monkeypatch):
         self.allowed = self.done = 0
-        for name in ("append", "_overwrite_folders"):
+        for name in ("append", "append_once", "_exchange"):
             monkeypatch.setattr(PartitionedTable, name, self._counting(getattr(PartitionedTable, name)))
 
     def _counting(self, write):
-        def counted(table, rows):
-            write(table, rows)
+        def counted(table, *arguments):
+            write(table, *arguments)
             self.done += 1
             if self.done == self.allowed:
                 raise OSError("stopped on purpose")
@@ -108,6 +121,8 @@ def test_late_rows_and_a_stop_after_any_write_change_nothing(spark, lake, awkwar
     if job_type is ResponseIngest:
         rejected = run_sql(f"FROM ({models_sql.VALIDATED_RESPONSES}) WHERE verdict <> 'accepted'", awkward)
         assert lake.rejected_responses.read().count() == rejected.num_rows
+    if job_type is SummaryMaintenance:
+        assert rows_of(lake.history.read()) == rows_of(dataset.history(spark, awkward))
 
 
 def test_a_history_too_large_to_broadcast_gives_the_same_rows(spark, lake, awkward):
@@ -159,3 +174,55 @@ def test_a_time_sent_in_microseconds_does_not_stop_the_stream(spark, lake, tmp_p
     inbox, job = Inbox(spark, tmp_path), job_type(lake)
     assert inbox.feed(job, quote("a", change="12", ms=999 * MIDNIGHT_MS)).count() == 1
     assert inbox.feed(job, quote("a", change="11")).count() == (1 if job_type is MoveAlerts else 2)
+
+
+@pytest.mark.parametrize("job_type", [HourlyCandles, QualityMonitor])
+def test_quotes_beyond_any_timestamp_are_quarantined_once_and_change_nothing(spark, lake, tmp_path, job_type):
+    inbox, job, good = Inbox(spark, tmp_path), job_type(lake), [quote("a", "2"), quote("a", "n/a", ms=5)]
+    inbox.feed(job, WILD_QUOTES[0])
+    result = inbox.feed(job, *good, *WILD_QUOTES[1:])
+    assert_matches_sql(result, JOBS[job_type][1], write_dataset(tmp_path / "good", raw_assets=good))
+    quarantined = rows_of(lake.untimely_quotes(job.name).read(), "api_timestamp", "reason")
+    assert quarantined == [(row["api_timestamp"], "time_out_of_range") for row in WILD_QUOTES]
+
+
+@pytest.mark.parametrize(("job_type", "rows"), [(FeedSessions, 4), (MoveAlerts, 1), (PriceBoard, 1)])
+def test_jobs_that_keep_times_as_numbers_take_any_of_them(spark, lake, tmp_path, job_type, rows):
+    inbox, job = Inbox(spark, tmp_path), job_type(lake)
+    inbox.feed(job, WILD_QUOTES[0], WILD_QUOTES[2])
+    assert inbox.feed(job, quote("a", change="11"), *WILD_QUOTES).count() == rows
+
+
+def test_an_invalid_row_rewrites_no_alert_file(spark, lake, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), MoveAlerts(lake)
+    inbox.feed(job, quote("a", change="11"), quote("a", change="-11", ms=30 * HOUR))
+    before = [data_files(table) for table in (job.output, job.change_log, job.day_closes)]
+    inbox.feed(job, quote(None, "n/a", ms=-MIDNIGHT_MS))
+    assert [data_files(table) for table in (job.output, job.change_log, job.day_closes)] == before
+
+
+@pytest.mark.parametrize("job_type", [CoreUpsert, HourlyCandles, FeedSessions, MoveAlerts])
+def test_a_late_quote_recomputes_only_its_asset(spark, lake, tmp_path, monkeypatch, job_type):
+    inbox, job = Inbox(spark, tmp_path), job_type(lake)
+    inbox.feed(job, quote("other", change="11", ms=9), quote("other", change="-11", ms=50 * HOUR, on=day(2)))
+    of_other = data_files(job.output)
+    inbox.feed(job, quote("late", change="11", ms=9))
+    recomputed, amend = set(), PartitionedTable.amend
+
+    def recording(table, old, new):
+        recomputed.update(rows_of(new, "asset_id"))
+        amend(table, old, new)
+
+    monkeypatch.setattr(PartitionedTable, "amend", recording)
+    inbox.feed(job, quote("late", cap="200", change="12"))
+    assert recomputed == {("late",)} and of_other < data_files(job.output)
+
+
+def test_the_board_appends_a_small_batch_and_compacts_once_it_has_doubled(spark, lake):
+    job, quotes = PriceBoard(lake, shards=1), [quote(f"a{number}", f"{number + 1}") for number in range(500)]
+    job.apply(frame(spark, "raw_assets", quotes), 0)
+    first = data_files(job.output)
+    job.apply(frame(spark, "raw_assets", [quote("a0", "7", ms=1)]), 1)
+    assert first < data_files(job.output) and job.output.read().count() == job.result().count() + 1
+    job.apply(frame(spark, "raw_assets", quotes), 2)
+    assert rows_of(job.output.read()) == rows_of(job.result()) and rows_of(job.result())[0][3] == 7

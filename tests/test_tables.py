@@ -1,8 +1,9 @@
 """What each kind of write changes, what it leaves alone, and what survives a stop in the middle of it."""
 
-import shutil
+import itertools
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quotemill.schemas import SNAPSHOTS
 from quotemill.session import scratch_path, shared_folder
-from quotemill.sources.table import PartitionedTable
+from quotemill.sources.files import Location
+from quotemill.sources.swaps import Swap
+from quotemill.sources.table import PartitionedTable, Table
 from tests.support import DAY, arrow_table, data_files, day, frame, rows_of, snapshot
 
 
@@ -65,7 +68,7 @@ def test_history_files_are_monthly_and_sorted(spark, lake):
 
 def test_a_rewrite_may_read_its_own_table_and_empties_folders_without_rows(spark, lake):
     lake.core.append(snapshots(spark, ("a", 0), ("a", 1), ("b", 1), ("b", 2)))
-    lake.core.rewrite_since(lake.core.read_since(day(1)).where("asset_id = 'a'"), day(1))
+    lake.core.rewrite(lake.core.read([day(1), day(2)]).where("asset_id = 'a'"), [day(1), day(2)])
     assert keys_of(lake.core) == [("a", 0), ("a", 1)]
     assert not list(Path(lake.core.path).glob("_staged/*"))
 
@@ -78,35 +81,93 @@ def test_a_rewrite_that_fails_while_staging_changes_nothing(spark, lake):
     assert keys_of(lake.core) == [("a", 0), ("b", 0)]
 
 
-def test_a_rewrite_that_stops_between_dropping_and_renaming_a_folder_loses_nothing(spark, lake, monkeypatch):
-    def drop_and_stop(table, writer):
-        shutil.rmtree(Path(table.path, f"load_date={day(1)}"))
-        raise OSError("stopped")
+def stops_before_rename(monkeypatch, number, write):
+    """Run a write that fails at its rename with the given number, and tell whether it got that far."""
+    rename, count = Location.rename, itertools.count()
+
+    def failing(source, target):
+        if next(count) == number:
+            raise InterruptedError
+        rename(source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "rename", failing)
+        try:
+            write()
+        except InterruptedError:
+            return True
+    return False
 
+
+@pytest.mark.parametrize("renames_done", range(5))
+def test_a_rewrite_that_stops_between_any_two_renames_loses_nothing(spark, lake, monkeypatch, renames_done):
     lake.core.append(snapshots(spark, ("a", 0), ("a", 1), ("b", 1), ("b", 2)))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_overwrite_folders", drop_and_stop)
-        lake.core.rewrite_since(lake.core.read_since(day(1)).where("asset_id = 'a'"), day(1))
-    assert keys_of(lake.core) == [("a", 0), ("a", 1)]
-    assert str(day(1)) in lake.core.partitions() and not Path(lake.core.path, f"load_date={day(1)}").exists()
+    rows = lake.core.read([day(1), day(2)]).where("asset_id = 'a'")
+    assert stops_before_rename(monkeypatch, renames_done, lambda: lake.core.rewrite(rows, [day(1), day(2)]))
+    expected = [("a", 0), ("a", 1)] + ([] if renames_done else [("b", 1), ("b", 2)])
+    assert keys_of(lake.core) == expected and str(day(1)) in lake.core.partitions()
 
     lake.core.append(snapshots(spark, ("c", 1)))
     lake.core.append(snapshots(spark, ("d", 2)))
-    assert keys_of(lake.core) == [("a", 0), ("a", 1), ("c", 1), ("d", 2)]
+    assert keys_of(lake.core) == [*expected, ("c", 1), ("d", 2)]
+
+
+def test_a_failed_replacement_leaves_the_old_rows_and_a_stopped_swap_the_new_ones(spark, lake, monkeypatch):
+    report = lake.table("report", SNAPSHOTS)
+    report.replace(snapshots(spark, ("old", 0)))
+    with pytest.raises(Exception, match="stopped"):
+        report.replace(snapshots(spark, ("new", 0)).repartition(2).withColumn("symbol", F.raise_error("stopped")))
+    assert keys_of(report) == [("old", 0)] and spark.read.parquet(report.path).count() == 1
+
+    for renames_done in (1, 2, 3):
+        rows = snapshots(spark, ("new", renames_done))
+        assert stops_before_rename(monkeypatch, renames_done, partial(report.replace, rows))
+        assert keys_of(report) == [("new", renames_done)]
+        report.recover()
+
+
+def test_a_swap_writes_rows_once_and_sets_the_replaced_files_aside(spark, lake, monkeypatch):
+    lake.core.append(snapshots(spark, ("a", 0)))
+    replaced, writes, writer = data_files(lake.core), [], PartitionedTable._writer
+    monkeypatch.setattr(PartitionedTable, "_writer", lambda table, rows: writes.append(rows) or writer(table, rows))
+    lake.core.rewrite(lake.core.read(), [DAY])
+    (retired,) = Path(lake.core.path).glob("_retired/*")
+    assert len(writes) == 1 and data_files(Table(spark, str(retired), SNAPSHOTS)) == replaced
+
+
+@pytest.mark.parametrize("renames_done", range(4))
+def test_an_append_with_a_receipt_happens_once_wherever_it_stops(spark, lake, monkeypatch, renames_done):
+    lake.core.append(snapshots(spark, ("a", 0)))
+    receipt = Location(spark, f"{lake.root}/receipt")
+    append = partial(lake.core.append_once, snapshots(spark, ("a", 0), ("b", 1)), receipt)
+    assert stops_before_rename(monkeypatch, renames_done, append) == (renames_done < 3)
+    append()
+    assert keys_of(lake.core) == [("a", 0), ("a", 0), ("b", 1)]
+
+
+def test_an_upsert_writes_again_only_the_files_that_lose_a_row(spark, lake):
+    lake.core.append(snapshots(spark, ("a", 0), (None, 0)))
+    untouched = data_files(lake.core)
+    lake.core.append(snapshots(spark, ("b", 0), ("c", 0)))
+    rows = frame(spark, "core_assets", [snapshot(None), snapshot("b", cap=5)])
+    lake.core.upsert(rows, ["asset_id"])
+    assert rows_of(lake.core.read(), "asset_id", "market_cap") == [(None, 100), ("a", 100), ("b", 5), ("c", 100)]
+    after = data_files(lake.core)
+    lake.core.upsert(rows, ["asset_id"])
+    assert untouched < after == data_files(lake.core)
 
 
 def test_a_half_removed_staging_folder_is_never_swapped_in_again(spark, lake, monkeypatch):
-    swap_in = PartitionedTable._swap_in
+    finish = Swap.finish
 
-    def stop_while_tidying(table, stage):
-        swap_in(table, stage)
-        for path in [*Path(stage.path).rglob("part-*.parquet"), Path(stage.path, "_APPLIED")]:
-            path.unlink()
+    def stop_while_tidying(swap):
+        finish(swap)
+        Path(swap.incoming.path).with_name("_APPLIED").unlink()
         raise OSError("stopped")
 
     lake.core.append(snapshots(spark, ("a", 0)))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(PartitionedTable, "_swap_in", stop_while_tidying)
+        patch.setattr(Swap, "finish", stop_while_tidying)
         lake.core.upsert(snapshots(spark, ("b", 0)), ["asset_id"])
     assert keys_of(lake.core) == [("a", 0), ("b", 0)]
 
