@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import assets, indices, intraday, lineage, market, relations, sketches
+from quotemill.functions.times import DATE_RANGE_MS
 from quotemill.models import marts
+from quotemill.plans.clean import quarantine_untimely
 from quotemill.sources import dataset
 from quotemill.sources.lake import Lake
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset of the most recent date."""
-    return market.latest_snapshot(dataset.history(spark, data_dir))
+    return market.latest_snapshot(dataset.recent_history(spark, data_dir))
 
 
 def daily_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +143,10 @@ def turnover_by_rank_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily time-weighted average price of each asset."""
-    return intraday.time_weighted_prices(dataset.raw(spark, data_dir))
+    """The daily time-weighted average price of each asset. Quotes whose time fits no date are quarantined."""
+    raw = dataset.raw(spark, data_dir)
+    quarantine_untimely(raw, Lake.scratch(spark).untimely_quotes("time_weighted_prices"), DATE_RANGE_MS)
+    return intraday.time_weighted_prices(raw)
 
 
 def prices_in_btc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,11 @@ from quotemill.analytics import queries as analytics_queries
 from quotemill.analytics import sketches
 from quotemill.learning import outlook
 from quotemill.learning import queries as learning_queries
-from quotemill.plans import clean, daily, ingest, publish, repair, warehouse
+from quotemill.plans import clean, daily, ingest, publish, repair, serving, warehouse
 from quotemill.plans import queries as job_queries
 from quotemill.quality import queries as quality_queries
 from quotemill.quality.declared import run_declared_rules
+from quotemill.quality.summary import summary_faults
 from quotemill.session import build_session
 from quotemill.sources import dataset
 from quotemill.sources.external import ExternalTable
@@ -118,13 +119,25 @@ def _quarantine(lake: Lake, args: Namespace) -> None:
 
 def _load(lake: Lake, args: Namespace) -> None:
     """Append core snapshots to the history and refresh the summary of their dates."""
-    warehouse.load(_holding(lake.core, args.dates), lake, args.dates)
-    warehouse.refresh_summary(lake, args.dates)
+    warehouse.load_and_summarise(_holding(lake.core, args.dates), lake, args.dates)
 
 
 def _publish(lake: Lake, args: Namespace) -> None:
-    """Build all reporting models from the history."""
+    """Build all reporting models from the history, and name those of the lake's own history in the catalog."""
     publish.describe_models(publish.publish_models(_history(lake, args), lake)).show(truncate=False)
+    if not args.history:
+        _register(lake, args)
+
+
+def _register(lake: Lake, args: Namespace) -> None:
+    """Name the published models in the catalog, under the namespace in spark.quotemill.catalog.namespace."""
+    settings = {**lake.spark.conf.getAll, serving.LOCATION_SETTING: lake.root}
+    serving.ModelCatalog.from_settings(lake.spark, settings).register()
+
+
+def _audit(lake: Lake, args: Namespace) -> int:
+    """Compare the stored daily summary with the history."""
+    return _status_of(summary_faults(lake.daily_summary.read(), lake.history.read()))
 
 
 def _check(lake: Lake, args: Namespace) -> int:
@@ -145,12 +158,18 @@ def _daily(lake: Lake, args: Namespace) -> int:
     """Take a date through every stage, from landed responses to checked reports."""
     responses, dates = _fetched(lake, args)
     daily.run_daily(responses, lake, dates, args.strict, args.stop_after)
-    return _status_of_last_checks(lake) if args.stop_after == daily.STAGES[-1] else 0
+    if args.stop_after != daily.STAGES[-1]:
+        return 0
+    _register(lake, args)
+    return _status_of_last_checks(lake)
 
 
 def _resume(lake: Lake, args: Namespace) -> int:
     """Finish the daily runs that stopped halfway."""
-    return _status_of_last_checks(lake) if daily.resume_daily(lake) else 0
+    if not daily.resume_daily(lake):
+        return 0
+    _register(lake, args)
+    return _status_of_last_checks(lake)
 
 
 def _refetch(lake: Lake, args: Namespace) -> None:
@@ -165,6 +184,11 @@ def _backfill(lake: Lake, args: Namespace) -> None:
     report.orderBy("load_date").show((args.last - args.first).days + 1, truncate=False)
 
 
+def _rollback(lake: Lake, args: Namespace) -> None:
+    """Withdraw a faulty load from the history, and correct the summary and the reports."""
+    _deliver(repair.roll_back(lake, args.loaded_at), args)
+
+
 def _adopt(lake: Lake, args: Namespace) -> None:
     """Bring an existing history into the lake."""
     warehouse.adopt_history(_history(lake, args), lake)
@@ -231,6 +255,10 @@ def build_parser() -> argparse.ArgumentParser:
         hint = "load date as yyyy-mm-dd; may be repeated" + ("" if required else " (default: today)")
         sub.add_argument("--date", dest="dates", type=date.fromisoformat, action="append", required=required, help=hint)
 
+    def take_fields(sub: argparse.ArgumentParser) -> None:
+        hint = "a further asset field to get its own column in raw; all the rest go to the map 'other_fields'"
+        sub.add_argument("--keep-field", dest="extra_fields", action="append", help=hint)
+
     def take_output(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("--output", help="new folder for the result as Parquet (default: print its first rows)")
 
@@ -241,10 +269,15 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--landing", help="folder with one JSON response per file")
         take_dates(sub, required=False)
         sub.add_argument("--strict", action="store_true", help="fail on a rejected response or if none is accepted")
-        sub.add_argument("--keep-field", dest="extra_fields", action="append", help="a further asset field for raw")
+        take_fields(sub)
         if handler is _daily:
             sub.add_argument("--stop-after", choices=daily.STAGES, default=daily.STAGES[-1])
-    command(_resume)
+    for handler in (_resume, _register, _audit):
+        command(handler)
+
+    sub = command(_rollback)
+    sub.add_argument("--loaded-at", type=datetime.fromisoformat, required=True, help="the load_datetime of the load")
+    take_output(sub)
 
     for handler in (_clean, _quarantine, _load, _export):
         take_dates(command(handler), required=True)
@@ -271,6 +304,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--source", required=True, help="folder to watch")
     sub.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     sub.add_argument("--files-per-batch", type=int, help="the most files that one batch takes in")
+    take_fields(sub)
 
     listing = "\n".join(f"  {name:31}{query.__doc__}" for name, query in named_queries().items())
     sub = command(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -281,7 +315,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command in an existing session and return its exit status."""
-    return args.handler(Lake(spark, args.lake, args.extra_fields), args) or 0
+    columns = dict.fromkeys([*dataset.REPORTED_FIELDS, *args.extra_fields])
+    return args.handler(Lake(spark, args.lake, list(columns), all_fields=True), args) or 0
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -11,6 +11,8 @@ from quotemill.operators.dates import join_by_date, on_latest_date
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import CHANGE, MARKET_OVERVIEW, TOP_ASSETS
 
+ShareScope = Literal["history", "day"]
+
 TOP_LIST_RANK = 100
 
 # History columns that go by another name in reports.
@@ -25,28 +27,37 @@ def staged_assets(history: DataFrame) -> DataFrame:
     return current_rows(history).withColumnsRenamed(REPORTING_NAMES)
 
 
-def with_market_share(rows: DataFrame, scope: Literal["history", "day"] = "history") -> DataFrame:
-    """Add ``market_share_pct``: the row's part of the market cap summed over all dates, or over its own date."""
+def with_market_share(rows: DataFrame, scope: ShareScope = "history", summary: DataFrame | None = None) -> DataFrame:
+    """Add ``market_share_pct``: the row's part of the market cap summed over all dates, or over its own date.
+
+    An up-to-date daily ``summary`` of the rows spares the pass that sums them.
+    """
     cap = F.col("market_cap")
+    amounts = rows if summary is None else summary.withColumnRenamed("total_market_cap", "market_cap")
     if scope == "history":
-        with_total = rows.withColumn("total", rows.agg(F.sum(cap)).scalar())
+        with_total = rows.withColumn("total", amounts.agg(F.sum(cap)).scalar())
     elif scope == "day":
-        with_total = join_by_date(rows, rows.groupBy("load_date").agg(F.sum(cap).alias("total")))
+        with_total = join_by_date(rows, amounts.groupBy("load_date").agg(F.sum(cap).alias("total")))
     else:
         raise ValueError(f"scope must be 'history' or 'day', not {scope!r}")
     return with_total.select(*rows.columns, percent_of(cap, F.col("total")).alias("market_share_pct"))
 
 
-def enriched_assets(staged: DataFrame, share_scope: Literal["history", "day"] = "history") -> DataFrame:
-    """Staged rows with market share, both categories, and the 24-hour percentage applied to the current price."""
+def row_measures() -> dict[str, Column]:
+    """What follows from a staged row alone: both categories, and the 24-hour percentage applied to its price."""
     change = F.col("price_change_24h_pct")
-    return with_market_share(staged, share_scope).withColumns(
-        {
-            "rank_category": rank_category(F.col("market_rank")),
-            "price_movement_category": movement_category(change),
-            "price_change_usd": dollar_change(F.col("price_usd"), change),
-        }
-    )
+    return {
+        "rank_category": rank_category(F.col("market_rank")),
+        "price_movement_category": movement_category(change),
+        "price_change_usd": dollar_change(F.col("price_usd"), change),
+    }
+
+
+def enriched_assets(
+    staged: DataFrame, share_scope: ShareScope = "history", summary: DataFrame | None = None
+) -> DataFrame:
+    """Staged rows with their market share and their :func:`row_measures`."""
+    return with_market_share(staged, share_scope, summary).withColumns(row_measures())
 
 
 def in_report_order(top: DataFrame) -> DataFrame:

@@ -105,9 +105,9 @@ def top_assets_of(current: str) -> str:
     return f"SELECT {', '.join(TOP_ASSETS.names)} FROM ({enriched_of(current)}) WHERE market_rank <= 100"
 
 
-def _overview_from(dominant_caps: str) -> str:
+def _overview_from(current: str, dominant_caps: str) -> str:
     return f"""
-    WITH assets AS ({CURRENT_ROWS}),
+    WITH assets AS ({current}),
     days AS (
         SELECT load_date, sum(market_cap) AS total, {mean("change_24h", 18, 8)} AS avg_change_24h,
             first(symbol ORDER BY price_usd DESC, symbol) AS highest_price_symbol,
@@ -121,6 +121,14 @@ def _overview_from(dominant_caps: str) -> str:
     FROM days JOIN ({dominant_caps}) USING (load_date)"""
 
 
+def overview_of(current: str) -> str:
+    latest_leads = """
+    SELECT load_date, one.market_cap AS btc, other.market_cap AS eth
+    FROM assets one JOIN assets other USING (load_date)
+    WHERE one.symbol = 'BTC' AND other.symbol = 'ETH' AND load_date = (SELECT max(load_date) FROM assets)"""
+    return _overview_from(current, latest_leads)
+
+
 def raw_rows_of(accepted: str) -> str:
     fields = ", ".join(f"asset ->> '$.{name}' AS {name.lower()}" for name in ASSET_FIELDS)
     return rf"""
@@ -168,11 +176,10 @@ ENRICHED_ASSETS_BY_DAY = enriched_of(CURRENT_ROWS, "PARTITION BY load_date")
 
 TOP_RANKED_ASSETS = top_assets_of(CURRENT_ROWS)
 
-MARKET_OVERVIEW = _overview_from("""
-    SELECT load_date, one.market_cap AS btc, other.market_cap AS eth
-    FROM assets one JOIN assets other USING (load_date)
-    WHERE one.symbol = 'BTC' AND other.symbol = 'ETH' AND load_date = (SELECT max(load_date) FROM assets)""")
+MARKET_OVERVIEW = overview_of(CURRENT_ROWS)
 
-MARKET_OVERVIEW_BY_DAY = _overview_from("""
+_LARGEST_LEADS = """
     SELECT load_date, max(market_cap) FILTER (symbol = 'BTC') AS btc, max(market_cap) FILTER (symbol = 'ETH') AS eth
-    FROM assets GROUP BY load_date""")
+    FROM assets GROUP BY load_date"""
+
+MARKET_OVERVIEW_BY_DAY = _overview_from(CURRENT_ROWS, _LARGEST_LEADS)

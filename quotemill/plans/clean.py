@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from quotemill.models.quotes import core_rows, invalid_quotes, row_counts, tally_quotes
+from quotemill.models.quotes import core_rows, invalid_quotes, row_counts, tally_quotes, untimely_quotes
 from quotemill.operators.dates import Dates, dates_in, on_dates
 from quotemill.session import cached
 from quotemill.sources.lake import Lake
+from quotemill.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -50,3 +51,10 @@ def quarantine_quotes(raw: DataFrame, lake: Lake, dates: Dates = None) -> None:
     """Store the quotes that cleaning drops. A date that no longer has any is cleared."""
     raw = on_dates(raw, dates)
     lake.rejected_quotes.rewrite(invalid_quotes(raw), dates_in(raw))
+
+
+def quarantine_untimely(raw: DataFrame, quarantine: PartitionedTable, range_ms: int) -> None:
+    """Store the quotes that a report leaves out because their time is beyond ``range_ms``, and say where."""
+    if not (untimely := untimely_quotes(raw, range_ms)).isEmpty():
+        quarantine.replace(untimely)
+        log.warning("some quotes have a time out of range; they are kept in %s", quarantine.path)

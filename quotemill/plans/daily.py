@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.models.marts import staged_assets
 from quotemill.plans.clean import clean
 from quotemill.plans.ingest import ingest
-from quotemill.plans.publish import check_models, publish_models
+from quotemill.plans.publish import check_models, publish_lake
 from quotemill.plans.warehouse import load, refresh_summary
+from quotemill.session import cached
 from quotemill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -22,7 +24,10 @@ STAGES = ("ingest", "clean", "load", "summarise", "publish", "check")
 
 @dataclass(frozen=True)
 class Run:
-    """A daily run and how far it got. The run log holds one such row per finished stage."""
+    """A daily run and how far it got. The run log holds one such row per finished stage.
+
+    ``load_dates`` are those that go on to the next stage: first the fetched ones, then those with a valid quote.
+    """
 
     run_id: str
     load_dates: list[date]
@@ -61,8 +66,12 @@ def unfinished_runs(lake: Lake) -> list[Run]:
         return []
     runs = (
         lake.run_log.read()
-        .groupBy("run_id", "load_dates")
-        .agg(F.max("stages_done").alias("stages_done"), F.min("logged_at").alias("started_at"))
+        .groupBy("run_id")
+        .agg(
+            F.max_by("load_dates", "stages_done").alias("load_dates"),
+            F.max("stages_done").alias("stages_done"),
+            F.min("logged_at").alias("started_at"),
+        )
         .where(F.col("stages_done") < len(STAGES))
         .collect()
     )
@@ -70,16 +79,28 @@ def unfinished_runs(lake: Lake) -> list[Run]:
 
 
 def _advance(run: Run, lake: Lake, last_stage: int) -> None:
-    work = {
-        "clean": lambda: clean(lake.raw.read(), lake, run.load_dates),
-        "load": lambda: load(lake.core.read(), lake, run.load_dates),
-        "summarise": lambda: refresh_summary(lake, run.load_dates),
-        "publish": lambda: publish_models(lake.history.read(), lake, summary_is_current=True),
-        "check": lambda: check_models(lake.history.read(), lake),
-    }
-    for position in range(run.stages_done, last_stage + 1):
-        work[STAGES[position]]()
-        _record(replace(run, stages_done=position + 1), lake)
+    def finished(stage: str) -> None:
+        _record(replace(run, load_dates=dates, stages_done=STAGES.index(stage) + 1), lake)
+
+    dates, due = run.load_dates, STAGES[run.stages_done : last_stage + 1]
+    if "clean" in due:
+        dates = clean(lake.raw.read(), lake, dates).cleaned_dates
+        finished("clean")
+    if "load" in due:
+        load(lake.core.read(), lake, dates)
+        finished("load")
+    if "summarise" in due:
+        refresh_summary(lake, dates)
+        finished("summarise")
+    if "publish" in due or "check" in due:
+        # Both stages build on the staged rows, and Spark serves them from here, so the history is shuffled once.
+        with cached(staged_assets(lake.history.read())):
+            if "publish" in due:
+                publish_lake(lake)
+                finished("publish")
+            if "check" in due:
+                check_models(lake.history.read(), lake, lake.daily_summary.read())
+                finished("check")
 
 
 def _record(run: Run, lake: Lake) -> None:

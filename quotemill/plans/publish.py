@@ -52,24 +52,29 @@ def publish_overview(history: DataFrame, lake: Lake) -> DataFrame:
     return _publish("market_overview", lake.market_overview.read())
 
 
-def publish_models(history: DataFrame, lake: Lake, summary_is_current: bool = False) -> dict[str, DataFrame]:
-    """Publish all five models in dependency order; SQL in this session can then name them.
-
-    A caller that has just refreshed the stored summary can spare its rebuild with ``summary_is_current``.
-    """
-    if not summary_is_current:
-        rebuild_summary(history, lake)
-    staged = publish_staged(history)
-    enriched = publish_enriched(staged)
+def _publish_all(history: DataFrame, lake: Lake, recent: DataFrame) -> dict[str, DataFrame]:
+    """The stored summary must be up to date, and ``recent`` a part of ``history`` that holds its latest date."""
+    staged, summary = publish_staged(history), publish_summary(lake)
     return {
         "staged": staged,
-        "enriched": enriched,
-        "daily_summary": publish_summary(lake),
-        "top_assets": publish_top_assets(enriched, lake),
-        "market_overview": publish_overview(history, lake),
+        "enriched": publish_enriched(staged),
+        "daily_summary": summary,
+        "top_assets": publish_top_assets(enriched_assets(staged_assets(history), summary=summary), lake),
+        "market_overview": publish_overview(recent, lake),
     }
 
 
+def publish_models(history: DataFrame, lake: Lake) -> dict[str, DataFrame]:
+    """Build all five models of any history in dependency order; SQL in this session can then name them."""
+    rebuild_summary(history, lake)
+    return _publish_all(history, lake, recent=history)
+
+
+def publish_lake(lake: Lake) -> dict[str, DataFrame]:
+    """Publish the models of the lake's own history, whose summary every load has kept up to date."""
+    return _publish_all(lake.history.read(), lake, lake.history.read_newest())
+
+
 def describe_models(models: dict[str, DataFrame]) -> DataFrame:
     """One row per published model with its row count, latest date and summed market cap."""
     descriptions = [
@@ -85,12 +90,15 @@ def describe_models(models: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, descriptions)
 
 
-def check_models(history: DataFrame, lake: Lake) -> DataFrame:
-    """Run every assertion on the views over ``history`` and on the stored reports; keep and return the report."""
+def check_models(history: DataFrame, lake: Lake, summary: DataFrame | None = None) -> DataFrame:
+    """Run every assertion on the views over ``history`` and on the stored reports; keep and return the report.
+
+    A ``summary`` that is known to be up to date supplies the total of the market shares.
+    """
     staged = staged_assets(history)
     models = {
         "staged": staged,
-        "enriched": enriched_assets(staged),
+        "enriched": enriched_assets(staged, summary=summary),
         "top_assets": lake.top_assets.read(),
         "market_overview": lake.market_overview.read(),
     }

@@ -4,14 +4,17 @@ Each function works in a new lake in the cluster's shared folder, leaves the dat
 job stored or published.
 """
 
-from datetime import date
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.models.marts import enriched_assets, in_report_order, staged_assets
+from quotemill.models.responses import field_values
 from quotemill.operators.dates import dates_in
-from quotemill.plans import clean, daily, ingest, publish, repair, warehouse
-from quotemill.session import scratch_path
+from quotemill.plans import clean, daily, ingest, publish, repair, serving, warehouse
+from quotemill.session import checkpointed, scratch_path
 from quotemill.sources import dataset
 from quotemill.sources.external import FORMAT_SETTING, OPTION_PREFIX, ExternalTable
 from quotemill.sources.lake import Lake
@@ -24,6 +27,13 @@ def ingest_raw_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.raw.read()
 
 
+def retain_all_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every field that the API sent, known or not, and return raw as one row per asset and field."""
+    lake = Lake.scratch(spark, dataset.REPORTED_FIELDS, all_fields=True)
+    ingest.ingest(dataset.responses(spark, data_dir), lake)
+    return field_values(lake.raw.read(), lake.extra_fields)
+
+
 def clean_core_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every raw date and return the core layer."""
     lake = Lake.scratch(spark)
@@ -50,8 +60,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load core into a summarised history, refresh only the loaded dates and return the whole summary."""
     lake, core = Lake.scratch(spark), dataset.core(spark, data_dir)
     warehouse.adopt_history(dataset.history(spark, data_dir), lake)
-    warehouse.load(core, lake)
-    warehouse.refresh_summary(lake, dates_in(core))
+    warehouse.load_and_summarise(core, lake, dates_in(core))
     return lake.daily_summary.read()
 
 
@@ -78,7 +87,7 @@ def build_top_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the overview of the latest date."""
-    return publish.publish_overview(dataset.history(spark, data_dir), Lake.scratch(spark))
+    return publish.publish_overview(dataset.recent_history(spark, data_dir), Lake.scratch(spark))
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +95,26 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.describe_models(publish.publish_models(dataset.history(spark, data_dir), Lake.scratch(spark)))
 
 
+def serve_catalog_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the five models in a catalog, and describe what another session reads across a load and a rebuild."""
+    namespace, location = f"{serving.DEFAULT_NAMESPACE}_{uuid.uuid4().hex}", scratch_path(spark, "lake")
+    settings = {serving.NAMESPACE_SETTING: namespace, serving.LOCATION_SETTING: location}
+    catalog, reader = serving.ModelCatalog.from_settings(spark, settings), spark.newSession()
+
+    def seen(phase: str) -> DataFrame:
+        models = {model: serving.read_model(reader, f"{namespace}.{model}") for model in publish.MODEL_KINDS}
+        return checkpointed(publish.describe_models(models).select(F.lit(phase).alias("phase"), "*").drop("kind"))
+
+    warehouse.adopt_history(dataset.history(spark, data_dir), catalog.lake)
+    catalog.publish()
+    published = seen("published")
+    core = dataset.core(spark, data_dir)
+    warehouse.load_and_summarise(core, catalog.lake, dates_in(core))
+    loaded = seen("loaded")
+    catalog.publish()
+    return published.union(loaded).union(seen("rebuilt"))
+
+
 def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every landed date through all stages on top of the existing history; return the top-assets report."""
     lake, responses = Lake.scratch(spark), dataset.responses(spark, data_dir)
@@ -123,6 +152,13 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.backfill(raw, lake, first=dates[0], last=dates[-1])
 
 
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the latest load from the history, and report on each key that lost a row."""
+    lake, history = Lake.scratch(spark), dataset.history(spark, data_dir)
+    warehouse.adopt_history(history, lake)
+    return repair.roll_back(lake, loaded_at=history.agg(F.max("load_datetime")).first()[0] or datetime.max)
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every month of the history and report its size before and after."""
     lake = Lake.scratch(spark)

@@ -1,15 +1,19 @@
 """Jobs that correct or catch up on past dates."""
 
-from datetime import date
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.dates import Dates, calendar_of, join_by_date
+from quotemill.functions.times import wall_clock
+from quotemill.operators.dates import Dates, calendar_of, dates_in, join_by_date
+from quotemill.operators.versions import current_rows
 from quotemill.plans.clean import CleanReport, clean
 from quotemill.plans.ingest import ingest
+from quotemill.plans.publish import publish_lake
 from quotemill.plans.warehouse import load, refresh_summary
-from quotemill.schemas import SNAPSHOT_KEY
+from quotemill.schemas import SNAPSHOT_KEY, SNAPSHOTS, WITHDRAWN_KEYS
 from quotemill.session import checkpointed
 from quotemill.sources.lake import Lake
 
@@ -61,3 +65,40 @@ def _effect_of_loading(core: DataFrame, history: DataFrame) -> DataFrame:
             F.count_if(version <= held_version).alias("not_newer"),
         )
     )
+
+
+def roll_back(lake: Lake, loaded_at: datetime) -> DataFrame:
+    """Withdraw every stored row of the load made at ``loaded_at``, and correct the summary and the reports.
+
+    Earlier versions count again, unless a compaction has dropped them. Months without a row of the load stay
+    untouched. The load's keys are journalled before anything changes, so after a stop the same call finishes the job,
+    and once it is finished the same call changes nothing.
+
+    Returns one row per key that lost a row: whether it was 'restored' or 'removed', its current values, and the
+    totals of its date.
+    """
+    history, journal = lake.history, lake.table(f"withdrawals/{loaded_at:%Y%m%dT%H%M%S.%f}", WITHDRAWN_KEYS)
+    history.recover()
+    journal.create()
+    is_faulty, unfinished = F.col("load_datetime").eqNullSafe(wall_clock(loaded_at)), journal.location / "_UNFINISHED"
+    if months := history.partitions_of(history.read().where(is_faulty)):
+        stored = history.read_partitions(months)
+        if not unfinished.exists():
+            journal.replace(stored.where(is_faulty).groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("withdrawn_rows")))
+            unfinished.write_text("")
+        history.rewrite(stored.where(~is_faulty), months)
+    dates = dates_in(journal.read())
+    if unfinished.exists():
+        refresh_summary(lake, dates)
+        publish_lake(lake)
+        unfinished.rename(journal.location / f"_FINISHED-{uuid.uuid4().hex}")
+
+    remaining = journal.read().join(current_rows(history.read(dates)), list(SNAPSHOT_KEY), "left")
+    totals = lake.daily_summary.read(dates).select("load_date", "total_assets", "total_market_cap")
+    return join_by_date(remaining, totals, "left").select(
+        *WITHDRAWN_KEYS.names,
+        F.when(F.col("load_datetime").isNull(), "removed").otherwise("restored").alias("outcome"),
+        *[name for name in SNAPSHOTS.names if name not in SNAPSHOT_KEY],
+        "total_assets",
+        "total_market_cap",
+    )

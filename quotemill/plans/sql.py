@@ -14,6 +14,19 @@ def _described(model: str, kind: str, rows: str, cap: str) -> str:
     FROM ({rows})"""
 
 
+def _models_of(current: str, when_built: str) -> str:
+    """The views describe the current rows, and the tables those of the time when they were built."""
+    return " UNION ALL ".join(
+        [
+            _described("staged", "view", models.staged_of(current), "market_cap"),
+            _described("enriched", "view", models.enriched_of(current), "market_cap"),
+            _described("daily_summary", "view", models.summary_of(current), "total_market_cap"),
+            _described("top_assets", "table", models.top_assets_of(when_built), "market_cap"),
+            _described("market_overview", "table", models.overview_of(when_built), "total_market_cap"),
+        ]
+    )
+
+
 _FETCHED_CORE = models.core_of(models.INGESTED_ROWS)
 
 LOADED_HISTORY = _history_with("FROM core_assets")
@@ -24,16 +37,27 @@ TOP_ASSETS_AFTER_DAILY_RUN = models.top_assets_of(_history_with(_FETCHED_CORE))
 
 SUMMARY_AFTER_DAILY_RUN = models.summary_of(_history_with(_FETCHED_CORE))
 
-PUBLISHED_MODELS = " UNION ALL ".join(
-    [
-        _described("staged", "view", models.STAGED_ASSETS, "market_cap"),
-        _described("enriched", "view", models.ENRICHED_ASSETS, "market_cap"),
-        _described("daily_summary", "view", models.DAILY_SUMMARY, "total_market_cap"),
-        _described("top_assets", "table", models.TOP_RANKED_ASSETS, "market_cap"),
-        _described("market_overview", "table", models.MARKET_OVERVIEW, "total_market_cap"),
-    ]
+PUBLISHED_MODELS = _models_of(models.CURRENT_ROWS, models.CURRENT_ROWS)
+
+SERVED_MODELS = " UNION ALL ".join(
+    f"SELECT '{phase}' AS phase, * EXCLUDE (kind) FROM ({descriptions})"
+    for phase, descriptions in {
+        "published": PUBLISHED_MODELS,
+        "loaded": _models_of(LOADED_HISTORY, models.CURRENT_ROWS),
+        "rebuilt": _models_of(LOADED_HISTORY, LOADED_HISTORY),
+    }.items()
 )
 
+WITHDRAWN_LOAD = f"""
+    WITH marked AS (SELECT *, load_datetime = max(load_datetime) OVER () AS is_withdrawn FROM asset_history),
+    lost AS (SELECT asset_id, load_date, count(*) AS withdrawn_rows FROM marked WHERE is_withdrawn GROUP BY ALL),
+    remaining AS ({models.current_of("FROM marked WHERE NOT is_withdrawn")})
+    SELECT asset_id, load_date, withdrawn_rows,
+        CASE WHEN load_datetime IS NULL THEN 'removed' ELSE 'restored' END AS outcome,
+        symbol, asset_name, rank, price_usd, change_24h, market_cap, load_datetime, total_assets, total_market_cap
+    FROM lost LEFT JOIN remaining USING (asset_id, load_date)
+    LEFT JOIN ({models.summary_of("FROM remaining")}) USING (load_date)"""
+
 CORE_AFTER_REFETCH = f"""
     WITH fetched AS ({_FETCHED_CORE})
     FROM fetched UNION ALL FROM ({models.CORE_ROWS}) WHERE load_date NOT IN (SELECT load_date FROM fetched)"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import month_number
 from quotemill.models.summary import daily_summary
-from quotemill.operators.dates import Dates, on_dates
+from quotemill.operators.dates import Dates, dates_in, on_dates
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import SNAPSHOTS
 from quotemill.session import checkpointed
@@ -25,26 +25,40 @@ def load(core: DataFrame, lake: Lake, dates: Dates = None) -> None:
     """Append the snapshots of the given dates to the history and offer its current rows as a view.
 
     Appending is the whole upsert, because readers take the newest version of a key. So an asset missing from a
-    reload stays, and loading twice or out of order changes nothing. Rows without an asset id have no key.
+    reload stays, and loading out of order changes nothing. Rows without an asset id have no key. Rows that their
+    date already holds are not stored again, so a load may be repeated.
     """
     lake.history.create()
-    lake.history.append(on_dates(core, dates).where(F.col("asset_id").isNotNull()))
+    lake.history.recover()
+    row = F.struct(*SNAPSHOTS.names).alias("row")
+    offered = on_dates(core, dates).where(F.col("asset_id").isNotNull())
+    held = lake.history.read(dates_in(offered) if dates is None else dates)
+    lake.history.append(offered.select(row).join(held.select(row).distinct(), "row", "left_anti").select("row.*"))
     current_rows(lake.history.read()).createOrReplaceTempView(CURRENT_VIEW)
 
 
 def rebuild_summary(history: DataFrame, lake: Lake, at: datetime | None = None) -> None:
     """Write the summary of every date afresh."""
-    lake.daily_summary.create()
     lake.daily_summary.replace(daily_summary(history, at))
 
 
 def refresh_summary(lake: Lake, dates: Sequence[date], at: datetime | None = None) -> None:
     """Recompute the summary rows of ``dates`` from all that the history holds for them, and keep the others.
 
-    Recomputing whole dates is what gives a date loaded in pieces, or twice, one complete row.
+    Recomputing whole dates is what gives a date loaded in pieces, or twice, one complete row. A date for which the
+    history holds nothing is left without one.
     """
-    lake.daily_summary.create()
-    lake.daily_summary.upsert(daily_summary(lake.history.read(dates), at), ["load_date"])
+    summary, months = lake.daily_summary, {day.year * 100 + day.month for day in dates}
+    summary.create()
+    summary.recover()
+    others = summary.read_partitions(months).where(~F.col("load_date").isin(list(dates)))
+    summary.rewrite(others.unionByName(daily_summary(lake.history.read(dates), at)), months)
+
+
+def load_and_summarise(core: DataFrame, lake: Lake, dates: Sequence[date]) -> None:
+    """Load the given dates and bring their summary up to date."""
+    load(core, lake, dates)
+    refresh_summary(lake, dates)
 
 
 def adopt_history(history: DataFrame, lake: Lake) -> None:
@@ -60,6 +74,7 @@ def compact(lake: Lake, months: Sequence[int] | None = None) -> DataFrame:
     that of one month and finished months stay finished.
     """
     history = lake.history
+    history.recover()
     chosen = [month for month in history.partitions() if months is None or int(month) in months]
     load_month = month_number(F.col("load_date")).alias("load_month")
     before = checkpointed(history.read_partitions(chosen).groupBy(load_month).agg(F.count("*").alias("rows_before")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.models import marts, quotes
 from quotemill.plans.clean import quarantine_quotes
 from quotemill.plans.ingest import quarantine_responses, validate_for_storage
-from quotemill.quality import feed, history
+from quotemill.quality import feed, history, summary
 from quotemill.quality.assertions import MODEL_ASSERTIONS
 from quotemill.quality.checks import list_violations, run_checks
 from quotemill.quality.declared import run_declared_rules
@@ -18,14 +18,13 @@ from quotemill.sources.lake import Lake
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of all 34 assertions on the models of a history, before anything is published."""
-    stored = dataset.history(spark, data_dir)
-    staged = marts.staged_assets(stored)
+    staged = marts.staged_assets(dataset.history(spark, data_dir))
     enriched = marts.enriched_assets(staged)
     models = {
         "staged": staged,
         "enriched": enriched,
         "top_assets": marts.top_assets(enriched),
-        "market_overview": marts.market_overview(stored),
+        "market_overview": marts.market_overview(dataset.recent_history(spark, data_dir)),
     }
     return run_checks(models, MODEL_ASSERTIONS)
 
@@ -110,3 +109,8 @@ def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's ranks against ranks computed from market caps."""
     return history.rank_audit(dataset.history(spark, data_dir))
+
+
+def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which an archived daily summary is stale, missing or orphaned."""
+    return summary.summary_faults(*dataset.archive(spark, data_dir))

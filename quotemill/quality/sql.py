@@ -4,6 +4,7 @@ import string
 
 from quotemill.models import sql as models
 from quotemill.models.sql import CURRENT_ROWS
+from quotemill.quality.summary import MEASURES
 
 _STAGED_FAULTS = {
     **{
@@ -22,7 +23,9 @@ def _required(kind: str, column: str, condition: str) -> dict[tuple[str, str], s
 
 _ENRICHED_FAULTS = (
     _required("accepted_values", "rank_category", "IN ('Top_10', 'Top_50', 'Top_100', 'Other')")
-    | _required("accepted_values", "price_movement_category", "SIMILAR TO '(Strong_)?(Growth|Decline)'")
+    | _required(
+        "accepted_values", "price_movement_category", "IN ('Strong_Growth', 'Growth', 'Decline', 'Strong_Decline')"
+    )
     | _required("accepted_range", "market_share_pct", "BETWEEN 0 AND 100")
 )
 
@@ -33,7 +36,7 @@ _FAULTS = {
     "market_overview": _required("accepted_range", "total_market_cap", "> 0")
     | _required("accepted_range", "btc_dominance_pct", "BETWEEN 0 AND 100")
     | _required("accepted_range", "eth_dominance_pct", "BETWEEN 0 AND 100")
-    | _required("accepted_values", "market_sentiment", "SIMILAR TO '(Very )?(Bullish|Bearish)'"),
+    | _required("accepted_values", "market_sentiment", "IN ('Very Bullish', 'Bullish', 'Bearish', 'Very Bearish')"),
 }
 
 _FAILURE_COUNTS = " UNION ALL ".join(
@@ -196,3 +199,24 @@ RANK_AUDIT = f"""
         rank() OVER (PARTITION BY load_date ORDER BY market_cap DESC) AS cap_rank, rank - cap_rank AS rank_gap,
         nullif(count(rank) OVER (PARTITION BY load_date, rank), 0) AS rank_holders
     FROM ({CURRENT_ROWS})"""
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN stored.{name} IS DISTINCT FROM expected.{name} THEN '{name}' END" for name in sorted(MEASURES)
+)
+
+SUMMARY_FAULTS = f"""
+    WITH expected AS ({models.summary_of(models.current_of("FROM archive_history"))}),
+    loads AS (SELECT load_date, max(load_datetime) AS last_loaded_at FROM archive_history GROUP BY ALL),
+    stored AS (
+        FROM archive_summary
+        QUALIFY row_number() OVER (PARTITION BY load_date ORDER BY load_datetime DESC, refresh_id DESC) = 1)
+    FROM (
+        SELECT load_date,
+            CASE WHEN refresh_id IS NULL THEN 'missing' WHEN last_loaded_at IS NULL THEN 'orphaned' ELSE 'stale' END
+                AS status,
+            [name FOR name IN [{_DIFFERING}] IF name IS NOT NULL AND status = 'stale'] AS differing_measures,
+            stored.total_assets AS stored_assets, expected.total_assets AS expected_assets,
+            stored.total_market_cap AS stored_market_cap, expected.total_market_cap AS expected_market_cap,
+            stored.load_datetime AS refreshed_at, last_loaded_at
+        FROM expected JOIN loads USING (load_date) FULL JOIN stored USING (load_date))
+    WHERE status <> 'stale' OR len(differing_measures) > 0"""

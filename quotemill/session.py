@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # A daily run compiles several hundred stages, and a stream the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Report tables are rebuilt by other sessions, so their files are listed anew for each query.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

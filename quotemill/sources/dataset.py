@@ -17,6 +17,8 @@ INPUT_SCHEMAS = {
     "core_assets": schemas.SNAPSHOTS,
     "asset_history": schemas.SNAPSHOTS,
     "quality_rules": schemas.QUALITY_RULES,
+    "archive_history": schemas.SNAPSHOTS,
+    "archive_summary": schemas.SUMMARY_REFRESHES,
 }
 
 
@@ -40,6 +42,17 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake(spark, data_dir).history.read()
 
 
+def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A part of the history that holds its latest date: in a lake, just the newest month."""
+    return Lake(spark, data_dir).history.read_newest()
+
+
+def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored daily summary of an older warehouse, with all its refreshes, and the history that it was kept for."""
+    lake = Lake(spark, data_dir)
+    return tuple(lake.table(name, INPUT_SCHEMAS[name]).read() for name in ("archive_summary", "archive_history"))
+
+
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rules declared by users."""
     return Lake(spark, data_dir).table("quality_rules", schemas.QUALITY_RULES).read()

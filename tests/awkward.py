@@ -137,6 +137,14 @@ def _rules():
     return [rule | {"rule_id": number << 28} for number, rule in enumerate(rules)]
 
 
+def _refreshes():
+    stored = [(day(0), 2, 5), (day(0), 2, None), (day(0), 1, 7), (day(1), 1, 3), (day(-9), 1, 0)]
+    return [
+        {"refresh_id": number, "load_date": on, "load_datetime": datetime(2024, 3, 10, hour), "total_assets": assets}
+        for number, (on, hour, assets) in enumerate(stored)
+    ]
+
+
 def awkward_tables(seed=7):
     draw = random.Random(seed)
     history = _history(draw)
@@ -146,4 +154,6 @@ def awkward_tables(seed=7):
         "raw_assets": _raw(draw),
         "api_responses": _responses(),
         "quality_rules": _rules(),
+        "archive_history": history,
+        "archive_summary": _refreshes(),
     }

@@ -10,9 +10,10 @@ import pytest
 import quotemill
 from quotemill import cli
 from quotemill.plans.ingest import IngestError
+from quotemill.plans.publish import MODEL_KINDS
 from quotemill.sources.lake import table_path
 from quotemill.sources.landing import session_now
-from tests.support import DAY, asset, day, page, rows_of
+from tests.support import DAY, asset, day, page, responses, rows_of, write_dataset
 
 
 @pytest.fixture
@@ -45,6 +46,24 @@ def test_the_stages_run_one_by_one(spark, lake, call, landing, tmp_path):
     assert spark.read.parquet(table_path(lake.root, "price_board")).count() == 2
 
 
+def test_a_default_run_keeps_all_fields_names_the_models_and_can_be_withdrawn(spark, lake, call, landing, tmp_path):
+    (landing / "page-2.json").write_text(page(asset("new", rank="200", neverSeen=1.5)))
+    assert call("daily", "--landing", landing, "--date", DAY) == call("audit") == 0
+    assert call("query", "turnover_by_rank_category", "--output", tmp_path / "turnover") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "turnover")), "turnover") == [(None,), (0.1,)]
+    assert rows_of(spark.read.parquet(lake.raw.path), "other_fields.neverSeen.text") == [(None,), (None,), ("1.5",)]
+
+    reader = spark.newSession()
+    assert call("rollback", "--loaded-at", reader.table("quotemill.staged").first().loaded_at) == call("audit") == 0
+    assert all(reader.table(f"quotemill.{model}").isEmpty() for model in MODEL_KINDS)
+
+
+def test_the_streamed_ingest_keeps_volume_and_named_fields(spark, lake, call, tmp_path):
+    landed = write_dataset(tmp_path / "in", api_responses=responses(page(asset("a", volumeUsd24Hr="6", chain="x"))))
+    assert call("stream", "ingest", "--source", table_path(landed, "api_responses"), "--keep-field", "chain") == 0
+    assert rows_of(spark.read.parquet(lake.raw.path), "volumeusd24hr", "chain") == [("6", "x")]
+
+
 def test_the_load_date_is_today_by_default(spark, lake, call, landing):
     before = session_now(spark).date()
     call("refetch", "--landing", landing)

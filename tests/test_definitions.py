@@ -29,6 +29,8 @@ DEFINITIONS = {
     jobs.backfill_history: jobs_sql.BACKFILL_REPORT,
     jobs.compact_history: jobs_sql.COMPACTION_REPORT,
     jobs.export_snapshot: jobs_sql.EXPORTED_SNAPSHOT,
+    jobs.serve_catalog_models: jobs_sql.SERVED_MODELS,
+    jobs.roll_back_load: jobs_sql.WITHDRAWN_LOAD,
     quality.run_quality_checks: quality_sql.CHECK_REPORT,
     quality.quality_violations: quality_sql.STAGING_VIOLATIONS,
     quality.declared_rule_checks: quality_sql.DECLARED_RULE_OUTCOMES,
@@ -45,6 +47,7 @@ DEFINITIONS = {
     quality.load_calendar: quality_sql.LOAD_CALENDAR,
     quality.symbol_collisions: quality_sql.SYMBOL_COLLISIONS,
     quality.rank_audit: quality_sql.RANK_AUDIT,
+    quality.audit_daily_summary: quality_sql.SUMMARY_FAULTS,
     analytics.latest_snapshot: analytics_sql.LATEST_SNAPSHOT,
     analytics.daily_market_share: analytics_sql.DAILY_SHARES,
     analytics.market_overview_by_day: models_sql.MARKET_OVERVIEW_BY_DAY,

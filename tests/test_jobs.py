@@ -5,15 +5,35 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.models import marts
+from quotemill.models.sql import VALIDATED_RESPONSES
 from quotemill.operators.versions import current_rows
-from quotemill.plans import daily, publish, repair, warehouse
+from quotemill.plans import daily, publish, queries, repair, serving, warehouse
 from quotemill.plans.clean import CleanReport, clean, quarantine_quotes
 from quotemill.plans.ingest import IngestError, IngestReport, ingest
+from quotemill.quality.summary import summary_faults
+from quotemill.sources import dataset
 from quotemill.sources.external import ExternalTable
 from quotemill.sources.lake import Lake
 from quotemill.sources.landing import read_landed_files
-from tests.support import DAY, MORNING, asset, data_files, day, frame, page, quote, responses, rows_of, snapshot
+from quotemill.sources.table import Table
+from tests.support import (
+    DAY,
+    MORNING,
+    asset,
+    data_files,
+    day,
+    frame,
+    page,
+    quote,
+    responses,
+    rows_of,
+    run_sql,
+    snapshot,
+    write_dataset,
+)
 
 LATER = MORNING + timedelta(hours=1)
 
@@ -56,6 +76,46 @@ def test_raw_keeps_the_further_fields_that_are_named(spark, tmp_path, fetch):
         Lake(spark, str(tmp_path), extra_fields=["PriceUSD"])
 
 
+def test_a_nested_value_keeps_its_numbers_as_they_were_sent(spark, tmp_path, fetch):
+    lake, nested = Lake(spark, str(tmp_path), ["tokens"]), '{"x":1.50,"s":["1.50s",-0,1E+400,true,null]}'
+    ingest(fetch(page(asset("a", name="?", tokens="?", rank=False)).replace('"?"', nested)), lake)
+    assert rows_of(lake.raw.read(), "name", "tokens", "rank") == [(nested, nested, "false")]
+
+
+def assert_retains_all_fields(spark, data_dir):
+    def parsed(text):
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode)
+
+    def as_stored(value):
+        if isinstance(value, list | dict):
+            return None, value
+        return {bytes: bytes.decode, bool: json.dumps, str: str}[type(value)](value), None
+
+    kept = f"""FROM ({VALIDATED_RESPONSES}) WHERE verdict = 'accepted'
+        QUALIFY load_datetime = max(load_datetime) OVER (PARTITION BY load_date) ORDER BY response_id"""
+    stored = rows_of(queries.retain_all_raw_fields(spark, data_dir))
+    assert [(*row[:5], row[5] and parsed(row[5])) for row in stored] == [
+        (response["response_id"], position, name, response["load_date"], *as_stored(value))
+        for response in run_sql(kept, data_dir).to_pylist()
+        for position, element in enumerate(parsed(response["body"])["data"], 1)
+        for name, value in sorted(element.items())
+        if value is not None
+    ]
+
+
+def test_raw_retains_every_field(spark, any_dataset):
+    assert_retains_all_fields(spark, any_dataset)
+
+
+def test_raw_retains_repeated_unusual_and_changing_fields(spark, tmp_path):
+    # Made-up odd assets.
+    first = r'{"id":"a","ID":"b","id":7,"x":1,"x":null,"":"s","a.b`":"{\"x\":1}","supply":[1.10],"\u00e9":-0.0}'
+    second = '{},{"x":{"y":[12345678901234567890.123456789e-400,"s"]},"supply":true,"name":null}'
+    bodies = [f'{{"timestamp":1,"data":[{assets}]}}' for assets in (first, second)]
+    landed = responses(bodies[0], bodies[0]) + responses(bodies[1], on=day(1), first_id=2)
+    assert_retains_all_fields(spark, write_dataset(tmp_path, api_responses=landed))
+
+
 def test_every_digit_of_an_unquoted_price_in_a_landed_file_reaches_core(spark, lake, tmp_path):
     price = "12345678901234567.12345678"
     (tmp_path / "in").mkdir()
@@ -176,7 +236,7 @@ DATES = [day(offset) for offset in range(4)]
 
 def contents(lake):
     stored = [lake.raw, lake.core, lake.rejected_responses, lake.top_assets, lake.market_overview, lake.check_report]
-    derived = [current_rows(lake.history.read()), lake.daily_summary.read().drop("load_datetime")]
+    derived = [lake.history.read(), lake.daily_summary.read().drop("load_datetime")]
     return [rows_of(rows) for rows in [table.read() for table in stored] + derived]
 
 
@@ -205,7 +265,7 @@ def test_a_run_that_fails_after_the_work_of_every_stage_in_turn_still_ends_undis
 
         return work_then_fail
 
-    steps = ["clean", "load", "refresh_summary", "publish_models", "check_models"]
+    steps = ["clean", "load", "refresh_summary", "publish_lake", "check_models"]
     written_next = [lake.history, lake.daily_summary, lake.top_assets, lake.check_report]
     for position, step in enumerate(steps):
         with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -217,3 +277,77 @@ def test_a_run_that_fails_after_the_work_of_every_stage_in_turn_still_ends_undis
     assert len(daily.resume_daily(Lake(spark, lake.root))) == 1
     assert contents(lake) == undisturbed
     assert daily.resume_daily(lake) == []
+
+
+def test_a_refetch_without_valid_quotes_loads_nothing_and_the_history_is_shuffled_once(lake, fetch, monkeypatch):
+    repair.refetch(fetch(page(asset("btc"), asset("eth"))), lake)
+    plans, replace = {}, Table.replace
+
+    def recording(table, rows):
+        plans[table.path] = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    daily.run_daily(fetch(page(asset("btc", "n/a")), at=LATER), lake, [DAY], stop_after="clean")
+    daily.resume_daily(lake)
+    assert lake.core.read().count() == 2 and lake.history.read().isEmpty()
+    for table, stored_inputs in ((lake.top_assets, 0), (lake.check_report, 2)):
+        leaves = [plans[table.path].apply(number).nodeName() for number in range(plans[table.path].size())]
+        assert len(leaves) - leaves.count("InMemoryRelation") == stored_inputs
+
+
+@pytest.mark.parametrize("stops_before", ["refresh_summary", "publish_lake"])
+def test_a_withdrawn_load_leaves_the_lake_as_if_it_had_never_happened(spark, lake, tmp_path, monkeypatch, stops_before):
+    def lake_of(target, rows):
+        warehouse.adopt_history(frame(spark, "asset_history", rows), target)
+        publish.publish_lake(target)
+        return [target.history, target.daily_summary, target.top_assets, target.market_overview]
+
+    good = [snapshot(symbol, on, symbol=symbol) for symbol in ("BTC", "ETH") for on in (day(-40), DAY)]
+    faulty = [snapshot("BTC", cap=9, at=LATER)] * 2 + [snapshot("new", day(40), at=LATER)]
+    tables, expected = lake_of(lake, good + faulty), lake_of(Lake(spark, str(tmp_path / "never")), good)
+    december = {path for path in data_files(lake.history) if "=202312" in path}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(repair, stops_before, lambda *arguments: 1 / 0)
+        repair.roll_back(lake, LATER)
+
+    report = repair.roll_back(lake, LATER).select("asset_id", "withdrawn_rows", "outcome", "market_cap", "total_assets")
+    assert rows_of(report) == [("BTC", 2, "restored", 100, 2), ("new", 1, "removed", None, None)]
+    for table, twin in zip(tables, expected, strict=True):
+        assert rows_of(table.read().drop("load_datetime")) == rows_of(twin.read().drop("load_datetime"))
+    files = list(map(data_files, tables))
+    assert repair.roll_back(lake, LATER).count() == 2 and list(map(data_files, tables)) == files and december < files[0]
+
+
+def test_another_session_reads_the_models_by_name_across_a_load_and_a_failed_rebuild(spark, lake, awkward, monkeypatch):
+    settings = {serving.NAMESPACE_SETTING: "served", serving.LOCATION_SETTING: lake.root}
+    catalog, reader = serving.ModelCatalog.from_settings(spark, settings), spark.newSession()
+    warehouse.adopt_history(dataset.history(spark, awkward), lake)
+    catalog.publish()
+    published = {model: rows_of(reader.table(f"served.{model}")) for model in publish.MODEL_KINDS}
+    kinds = {table.name: table.tableType for table in reader.catalog.listTables("served")}
+    assert kinds == {model: "VIEW" if kind == "view" else "EXTERNAL" for model, kind in publish.MODEL_KINDS.items()}
+
+    warehouse.load_and_summarise(frame(spark, "core_assets", [snapshot("new", day(400))]), lake, [day(400)])
+    enriched = marts.enriched_assets(marts.staged_assets(lake.history.read()))
+    assert rows_of(reader.table("served.enriched")) == rows_of(enriched) != published["enriched"]
+    assert reader.table("served.enriched").dtypes == enriched.dtypes
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(publish, "top_assets", lambda rows: rows.withColumn("symbol", F.raise_error("stopped")))
+        catalog.publish()
+    assert rows_of(reader.table("served.top_assets")) == published["top_assets"]
+    catalog.publish()
+    assert reader.table("served.top_assets").count() == len(published["top_assets"]) + 1
+
+
+def test_the_audit_passes_a_maintained_summary_and_names_what_a_skipped_refresh_leaves_wrong(spark, lake):
+    warehouse.adopt_history(frame(spark, "asset_history", [snapshot("a", day(n), change=None) for n in range(3)]), lake)
+    assert summary_faults(lake.daily_summary.read(), lake.history.read()).isEmpty()
+    reloaded = [snapshot("a", rank=11, change=None, at=LATER), snapshot("a", day(3))]
+    warehouse.load(frame(spark, "core_assets", reloaded), lake)
+    faults = summary_faults(lake.daily_summary.read(), lake.history.read([DAY, day(1), day(3)]))
+    assert rows_of(faults, "load_date", "status", "differing_measures") == [
+        (DAY, "stale", ["top_10_count"]),
+        (day(2), "orphaned", []),
+        (day(3), "missing", []),
+    ]

@@ -9,6 +9,8 @@ from quotemill.models.quotes import valid_quotes
 from quotemill.plans import queries as jobs
 from quotemill.quality import queries as quality
 from quotemill.sources import dataset
+from quotemill.sources.table import Table
+from tests.support import day, frame, rows_of, snapshot
 
 
 @pytest.fixture
@@ -61,3 +63,15 @@ def test_the_latest_date_is_pushed_into_the_scan(spark, generated, plan_of):
 def test_a_price_is_parsed_in_one_step_of_the_plan(spark, generated, plan_of):
     plan = plan_of(valid_quotes(dataset.raw(spark, generated)))
     assert sum("RLIKE(priceusd" in line for line in plan.splitlines()) == 1
+
+
+def test_the_latest_date_of_a_lake_is_read_from_its_newest_month_with_rows(spark, lake, plan_of, monkeypatch):
+    leads = [snapshot(symbol, day(offset), symbol=symbol) for symbol in ("BTC", "ETH") for offset in (-40, 0, 39, 40)]
+    lake.history.append(frame(spark, "asset_history", leads))
+    (lake.history.location / "load_month=202403").make_folder()
+    latest, overviews = analytics.latest_snapshot(spark, lake.root), []
+    monkeypatch.setattr(Table, "replace", lambda table, rows: table.create() or overviews.append(rows))
+    jobs.build_market_overview(spark, lake.root)
+    for result in (latest, *overviews):
+        filters = re.findall(r"PartitionFilters: .*load_month.*202402", plan := plan_of(result))
+        assert len(filters) == plan.count("ReadSchema") and set(rows_of(result, "load_date")) == {(day(40),)}

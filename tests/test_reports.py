@@ -1,13 +1,16 @@
-"""Reports at the very limits of their rules, on rows that are made up for each case."""
+"""Reports worked out by hand, many at the very limits of their rules, on rows that are made up for each case."""
 
 import random
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from quotemill.analytics import assets, indices, intraday, lineage, market
+from quotemill.analytics import assets, indices, intraday, lineage, market, queries, relations
 from quotemill.functions.times import HOUR_MS
-from tests.support import DAY, MIDNIGHT_MS, day, frame, quote, rows_of, snapshot
+from quotemill.learning.queries import learned_quote_anomalies
+from quotemill.sources.lake import Lake
+from tests.support import DAY, MIDNIGHT_MS, WILD_QUOTES, day, frame, quote, rows_of, snapshot, write_dataset
 
 
 def history(spark, rows):
@@ -73,3 +76,110 @@ def test_an_outlier_lies_strictly_beyond_both_limits(spark):
     rows = [quote(name, price, ms=n) for name, prices in days.items() for n, price in enumerate(prices)]
     found = rows_of(intraday.price_outliers(raw(spark, rows * 2)))
     assert found == [("beyond", MIDNIGHT_MS + 2, Decimal("12.00000001"), 10, 0)]
+
+
+def test_the_tolerance_of_a_return_is_the_same_at_any_price(spark):
+    steps = [(size, n, price * 10**size) for size in range(18) for n, price in enumerate([100, 107])]
+    rows = [snapshot(f"a{size:02}", day(n), price, change=6) for size, n, price in steps]
+    assert [row[-1] for row in rows_of(assets.daily_returns(history(spark, rows)))] == [None, False] * 18
+
+
+def test_quotes_at_any_64_bit_time_stop_no_report(spark, lake, tmp_path, monkeypatch):
+    good = [quote("a", price, ms=hour * HOUR_MS) for hour, price in ((0, "1"), (6, "1"), (18, "5"))]
+    data_dir = write_dataset(tmp_path, raw_assets=good + WILD_QUOTES, asset_history=[snapshot("a", day(-1))])
+    monkeypatch.setattr(Lake, "scratch", lambda session: lake)
+    assert rows_of(queries.time_weighted_prices(spark, data_dir)) == [("a", DAY, 3, 24 * HOUR_MS, 2)]
+    quarantined = rows_of(lake.untimely_quotes("time_weighted_prices").read(), "api_timestamp", "reason")
+    assert quarantined == [(row["api_timestamp"], "time_out_of_range") for row in WILD_QUOTES]
+    assert rows_of(queries.price_outliers(spark, data_dir), "price_usd") == [(5,)]
+    assert rows_of(queries.frozen_price_runs(spark, data_dir), "first_timestamp", "tick_count") == [(-(2**63), 3)]
+    assert len(rows_of(queries.prices_in_btc(spark, data_dir))) == 6
+    assert len(rows_of(learned_quote_anomalies(spark, data_dir))) == 6
+
+
+def test_a_trailing_return_takes_the_last_price_at_least_that_old_and_a_record_its_first_date(spark):
+    prices = {-40: 200, -31: 50, -20: 200, -7: 80, -6: 90, 0: 100}
+    rows = [snapshot("a", day(offset), price) for offset, price in prices.items()] + [snapshot("delisted", day(-1))]
+    assert rows_of(assets.trailing_performance(history(spark, rows))) == [("a", 100, 25, 100, None, 200, day(-40), 50)]
+
+
+def test_rolling_windows_count_calendar_days_and_not_rows(spark):
+    days = {-30: (1000, 50), -29: (1, 1), -7: (2, None), -6: (3, 3), 0: (6, 5)}
+    rows = [snapshot("a", day(offset), price, change=change) for offset, (price, change) in days.items()]
+    stats = rows_of(assets.rolling_stats(history(spark, rows)))
+    assert stats[0][2:] == (1000, 1000, 1, 1000, 1000, None) and stats[-1][2:] == (4.5, 3, 4, 1, 6, 2)
+
+
+def test_a_weekly_candle_starts_on_monday_and_may_span_two_months(spark):
+    sunday, monday, first = date(2024, 1, 28), date(2024, 1, 29), date(2024, 2, 1)
+    days = {sunday: (5, 1), monday: (3, None), date(2024, 1, 31): (9, 4), first: (2, 7)}
+    rows = [snapshot("a", on, price, cap=10 * price, rank=rank) for on, (price, rank) in days.items()]
+    assert [row[1:] for row in rows_of(assets.period_candles(history(spark, rows)))] == [
+        ("month", date(2024, 1, 1), 5, 9, 3, 9, 90, 1, 3),
+        ("month", first, 2, 2, 2, 2, 20, 7, 1),
+        ("week", date(2024, 1, 22), 5, 5, 5, 5, 50, 1, 1),
+        ("week", monday, 3, 9, 2, 2, 20, 4, 3),
+    ]
+
+
+def test_a_gap_a_zero_and_an_unknown_change_each_end_a_streak(spark):
+    changes = {0: 1, 1: 2, 2: 3, 4: 1, 5: 1, 6: 0, 7: -1, 8: -1, 9: None, 10: -1, 11: -2, 12: -4}
+    rows = [snapshot("a", day(offset), change=change) for offset, change in changes.items()]
+    assert rows_of(assets.movement_streaks(history(spark, rows))) == [
+        ("a", DAY, day(2), "up", 3, 6, False),
+        ("a", day(10), day(12), "down", 3, -7, True),
+    ]
+
+
+def test_averages_start_at_the_first_price_and_move_by_their_weight(spark):
+    rows = [snapshot("a", day(3 * n), price) for n, price in enumerate([100, 451, 438])]
+    first, second, third = (row[2:] for row in rows_of(assets.smoothed_trend(history(spark, rows))))
+    assert first == (100, 100, None) and second == pytest.approx((154, 126, 100))
+    assert third == pytest.approx((154 + 568 / 13, 126 + 624 / 27, 100 * 351 / 365))
+
+
+def test_a_beta_follows_the_largest_asset_with_the_benchmarks_symbol(spark):
+    series = {"btc": [1, 2, 3], "copycat": [9, 0, 9], "flat": [4, 4, 4], "inverse": [5, 3, 1], "loose": [1, 3, 2]}
+    rows = [
+        snapshot(name, day(n), cap=9 if name == "btc" else 1, change=change, symbol="BTC" if name < "d" else "X")
+        for name, changes in series.items()
+        for n, change in enumerate(changes)
+    ]
+    betas = [row[2:] for row in rows_of(relations.betas(history(spark, rows), min_days=3))]
+    assert betas == [pytest.approx(pair) for pair in [(1, 1), (0, 0), (0, None), (-2, -1), (0.5, 0.5)]]
+
+
+def test_a_cohort_counts_those_that_return_after_a_week_without_any(spark):
+    rows = [snapshot(name, day(offset)) for name, offset in [("a", 0), ("b", 4), ("a", 14), ("c", 5), ("c", 5)]]
+    assert rows_of(market.listing_cohorts(history(spark, rows))) == [
+        (day(-2), 0, 2, 2, 1),
+        (day(-2), 1, 2, 0, 0),
+        (day(-2), 2, 2, 1, 0.5),
+        (day(5), 0, 1, 1, 1),
+        (day(5), 1, 1, 0, 0),
+    ]
+
+
+def test_rank_changes_are_between_snapshots_and_include_entries_and_exits(spark):
+    ranks = {"drops": (10, 11), "stays": (11, 50), "leaves": (101, None), "enters": (None, 51)}
+    rows = [snapshot(name, day(5 * n), rank=rank) for name in ranks for n, rank in enumerate(ranks[name]) if rank]
+    assert rows_of(market.rank_category_changes(history(spark, rows))) == [
+        ("drops", day(5), DAY, "Top_10", "Top_50", 10, 11),
+        ("enters", day(5), DAY, "Absent", "Top_100", None, 51),
+        ("leaves", day(5), DAY, "Other", "Absent", 101, None),
+    ]
+
+
+def test_a_price_holds_until_the_next_tick_or_midnight_and_never_into_the_next_day(spark):
+    rows = [quote("a", price, ms=hour * HOUR_MS) for hour, price in [(12, "1"), (12, "2"), (21, "10"), (47, "7")]]
+    assert rows_of(intraday.time_weighted_prices(raw(spark, rows))) == [
+        ("a", DAY, 2, 12 * HOUR_MS, (9 * 2 + 3 * 10) / 12),
+        ("a", day(1), 1, HOUR_MS, 7),
+    ]
+
+
+def test_a_change_of_the_total_cap_splits_into_prices_supply_listings_and_delistings(spark):
+    rows = [snapshot("a", DAY, 2, 800), snapshot("gone", DAY, 1, 200)]
+    rows += [snapshot("a", day(1), 3, 1250), snapshot("new", day(1), 1, 100)]
+    ((on, total, *parts),) = rows_of(indices.cap_attribution(history(spark, rows)))
+    assert (on, total) == (day(1), 1350) and parts == pytest.approx([35, 40, 5, 10, -20])
