@@ -45,7 +45,7 @@ def betas(history: DataFrame, benchmark_symbol: str = "BTC", min_days: int = 20)
 
 def _long_series(history: DataFrame, dates: list[date], min_days: int) -> DataFrame:
     """The series of the assets that have enough days to be part of a pair; no other asset is ever compared."""
-    return checkpointed(change_series(history, dates).where(F.size("changes") >= min_days))
+    return change_series(history, dates).where(F.size("changes") >= min_days)
 
 
 def top_correlations(history: DataFrame, worst_rank: int = TOP_LIST_RANK, min_days: int = 20) -> DataFrame:
@@ -70,5 +70,5 @@ def comoving_pairs(history: DataFrame, threshold: float = 0.95, min_days: int =
     The chance to find a pair depends on its own two series only; see ``functions.span_hashing``.
     """
     dates = dates_in(history)
-    series = _long_series(history, dates, min_days)
+    series = checkpointed(_long_series(history, dates, min_days))
     return high_correlations(series, SpanHashing(series.count(), len(dates), min_days, threshold, seed))

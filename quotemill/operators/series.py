@@ -53,7 +53,8 @@ def all_correlations(series: DataFrame, days: int, min_days: int, block_size: in
             }
         )
 
-    together, measured = series.withColumn("bucket", F.lit(0)), f"{_PAIR}, day_count long, correlation double"
+    together = checkpointed(series.withColumn("bucket", F.lit(0)))
+    measured = f"{_PAIR}, day_count long, correlation double"
     pairs = map_tiles(together, ["bucket"], "asset_id", correlate, measured, block_size)
     return pairs.select(*_in_order(), "day_count", "correlation")
 

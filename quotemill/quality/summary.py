@@ -33,7 +33,7 @@ def summary_faults(summary: DataFrame, history: DataFrame) -> DataFrame:
         .select(
             "load_date",
             status,
-            F.array_sort(F.array_compact(F.array(*differing))).alias("differing_measures"),
+            F.array_sort(F.filter(F.array(*differing), F.isnotnull)).alias("differing_measures"),
             stored["total_assets"].alias("stored_assets"),
             expected["total_assets"].alias("expected_assets"),
             stored["total_market_cap"].alias("stored_market_cap"),

@@ -50,7 +50,8 @@ def test_a_default_run_keeps_all_fields_names_the_models_and_can_be_withdrawn(sp
     (landing / "page-2.json").write_text(page(asset("new", rank="200", neverSeen=1.5)))
     assert call("daily", "--landing", landing, "--date", DAY) == call("audit") == 0
     assert call("query", "turnover_by_rank_category", "--output", tmp_path / "turnover") == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "turnover")), "turnover") == [(None,), (0.1,)]
+    turnover = spark.read.parquet(str(tmp_path / "turnover"))
+    assert rows_of(turnover, "rank_category", "turnover") == [("Other", None), ("Top_10", 0.1)]
     assert rows_of(spark.read.parquet(lake.raw.path), "other_fields.neverSeen.text") == [(None,), (None,), ("1.5",)]
 
     reader = spark.newSession()
