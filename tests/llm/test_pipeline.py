@@ -3,26 +3,14 @@
 import pytest
 
 import corpus_pipeline
-from quotemill.llm import queries, stages
+from quotemill.llm import stages
+from quotemill.llm.__main__ import QUERIES, parse, run
 from quotemill.llm.corpus import DOCUMENT_COLUMNS
 from quotemill.llm.credentials import MASK
 from tests.llm.support import DOCUMENTS, EMBEDDINGS, PAGES, by_id, document, frame, stored, write_table
 from tests.llm.test_credentials import strong_spans
 from tests.llm.test_packing import ids_of
 
-QUERIES = [
-    queries.secret_scan,
-    queries.forest_neighbours,
-    queries.embedding_dedup,
-    queries.token_counts,
-    queries.hilbert_shards,
-    queries.page_texts,
-    queries.packed_pieces,
-    queries.raked_mixture,
-    queries.minmax_dedup,
-    queries.language_id,
-]
-
 
 def dataset_of(folder, ids):
     """Tables whose rows are null but for their ids."""
@@ -73,7 +61,8 @@ def test_a_stage_takes_an_empty_table_and_one_of_nulls_repeats_and_clashing_colu
 
 
 @pytest.mark.parametrize("ids", [[], [0, 1]], ids=["empty", "nulls"])
-@pytest.mark.parametrize("query", QUERIES)
-def test_a_query_on_tables_without_content(spark, tmp_path, query, ids):
-    result = query(spark, dataset_of(tmp_path, ids))
-    assert sorted(row[0] for row in result.collect()) == ([] if query is queries.forest_neighbours else ids)
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_command_on_tables_without_content(spark, tmp_path, name, ids):
+    run(spark, parse([name, "--data", dataset_of(tmp_path, ids), "--output", str(tmp_path / "result")]))
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert sorted(row[0] for row in result.collect()) == ([] if name == "forest_neighbours" else ids)
