@@ -1,13 +1,13 @@
 """The daily run, which takes load dates through every stage, and its restart."""
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.models.marts import staged_assets
 from quotemill.plans.clean import clean
@@ -24,7 +24,7 @@ STAGES = ("ingest", "clean", "load", "summarise", "publish", "check")
 
 @dataclass(frozen=True)
 class Run:
-    """A daily run and how far it got. The run log holds one such row per finished stage.
+    """A daily run and how far it got. The run log holds a small file per finished stage.
 
     ``load_dates`` are those that go on to the next stage: first the fetched ones, then those with a valid quote.
     """
@@ -44,7 +44,7 @@ def run_daily(
     """
     last_stage = STAGES.index(stop_after)
     fetched = ingest(responses, lake, dates, strict).fetched_dates
-    run = Run(uuid.uuid4().hex, fetched, stages_done=1)
+    run = Run(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}", fetched, stages_done=1)
     _record(run, lake)
     _advance(run, lake, last_stage)
 
@@ -62,20 +62,12 @@ def resume_daily(lake: Lake) -> list[Run]:
 
 def unfinished_runs(lake: Lake) -> list[Run]:
     """The runs whose log ends before the last stage, oldest first."""
-    if not lake.run_log.exists():
-        return []
-    runs = (
-        lake.run_log.read()
-        .groupBy("run_id")
-        .agg(
-            F.max_by("load_dates", "stages_done").alias("load_dates"),
-            F.max("stages_done").alias("stages_done"),
-            F.min("logged_at").alias("started_at"),
-        )
-        .where(F.col("stages_done") < len(STAGES))
-        .collect()
-    )
-    return [Run(row.run_id, row.load_dates, row.stages_done) for row in sorted(runs, key=lambda row: row.started_at)]
+    last_entries = dict(name.split("_") for name in lake.run_log.names() if re.fullmatch(r"[^_.]+_\d", name))
+    return [
+        Run(run_id, list(map(date.fromisoformat, (lake.run_log / f"{run_id}_{done}").read_text().split())), int(done))
+        for run_id, done in last_entries.items()
+        if int(done) < len(STAGES)
+    ]
 
 
 def _advance(run: Run, lake: Lake, last_stage: int) -> None:
@@ -104,11 +96,5 @@ def _advance(run: Run, lake: Lake, last_stage: int) -> None:
 
 
 def _record(run: Run, lake: Lake) -> None:
-    entry = lake.spark.range(1, numPartitions=1).select(
-        F.lit(run.run_id).alias("run_id"),
-        F.lit(run.load_dates).alias("load_dates"),
-        F.lit(run.stages_done).alias("stages_done"),
-        F.localtimestamp().alias("logged_at"),
-    )
-    lake.run_log.append(entry)
+    (lake.run_log / f"{run.run_id}_{run.stages_done}").write_text("\n".join(map(str, run.load_dates)))
     log.info("run %s finished stage %s", run.run_id, STAGES[run.stages_done - 1])

@@ -30,16 +30,21 @@ def load(core: DataFrame, lake: Lake, dates: Dates = None) -> None:
     """
     lake.history.create()
     lake.history.recover()
-    row = F.struct(*SNAPSHOTS.names).alias("row")
-    offered = on_dates(core, dates).where(F.col("asset_id").isNotNull())
-    held = lake.history.read(dates_in(offered) if dates is None else dates)
-    lake.history.append(offered.select(row).join(held.select(row).distinct(), "row", "left_anti").select("row.*"))
+    offered = on_dates(core, dates).where(F.col("asset_id").isNotNull()).alias("offered")
+    held = lake.history.read(dates_in(offered) if dates is None else dates).alias("held")
+    is_same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"held.{name}")) for name in SNAPSHOTS.names]
+    lake.history.append(offered.join(held, is_same, "left_anti"))
     current_rows(lake.history.read()).createOrReplaceTempView(CURRENT_VIEW)
 
 
+def _in_one_file_per_month(summary: DataFrame) -> DataFrame:
+    """There is a row per date, so one task can add up the partial sums and write them all."""
+    return summary.coalesce(1)
+
+
 def rebuild_summary(history: DataFrame, lake: Lake, at: datetime | None = None) -> None:
     """Write the summary of every date afresh."""
-    lake.daily_summary.replace(daily_summary(history, at))
+    lake.daily_summary.replace(_in_one_file_per_month(daily_summary(history, at)))
 
 
 def refresh_summary(lake: Lake, dates: Sequence[date], at: datetime | None = None) -> None:
@@ -52,7 +57,7 @@ def refresh_summary(lake: Lake, dates: Sequence[date], at: datetime | None = Non
     summary.create()
     summary.recover()
     others = summary.read_partitions(months).where(~F.col("load_date").isin(list(dates)))
-    summary.rewrite(others.unionByName(daily_summary(lake.history.read(dates), at)), months)
+    summary.rewrite(_in_one_file_per_month(others.unionByName(daily_summary(lake.history.read(dates), at))), months)
 
 
 def load_and_summarise(core: DataFrame, lake: Lake, dates: Sequence[date]) -> None:

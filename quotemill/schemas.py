@@ -133,8 +133,6 @@ ASSET_LABELS = schema(
 
 CHECK_REPORT = schema(model=TEXT, check_kind=TEXT, column_name=TEXT, failures=LONG, passed=FLAG)
 
-RUN_LOG = schema(run_id=TEXT, load_dates=ArrayType(DATE), stages_done=INT, logged_at=TIME)
-
 WITHDRAWN_KEYS = schema(asset_id=TEXT, load_date=DATE, withdrawn_rows=LONG)
 
 QUALITY_RULES = schema(

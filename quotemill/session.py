@@ -14,6 +14,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # A daily run compiles several hundred stages, and a stream the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # These jobs add no jars to a session. With one class loader, sessions and tasks share that compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Report tables are rebuilt by other sessions, so their files are listed anew for each query.
     "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.session import scratch_path
+from quotemill.sources.files import Location
 from quotemill.sources.table import PartitionedTable, Partitioning, Table, by_date, by_month
 
 _SNAPSHOT_ORDER = ("load_date", "asset_id")
@@ -33,14 +34,14 @@ class Lake:
         self.raw = self.partitioned("raw_assets", schemas.raw_schema(extra_fields, all_fields), daily)
         self.core = self.partitioned("core_assets", schemas.SNAPSHOTS, daily, _SNAPSHOT_ORDER)
         self.history = self.partitioned("asset_history", schemas.SNAPSHOTS, monthly, _SNAPSHOT_ORDER)
-        self.daily_summary = self.partitioned("daily_summary", schemas.DAILY_SUMMARY, monthly, ["load_date"])
+        self.daily_summary = self.partitioned("daily_summary", schemas.DAILY_SUMMARY, monthly)
         self.rejected_responses = self.partitioned("rejected_responses", schemas.REJECTED_RESPONSES, daily)
         self.rejected_quotes = self.partitioned("rejected_quotes", schemas.REJECTED_QUOTES, daily, ["load_date", "id"])
         self.top_assets = self.table("top_assets", schemas.TOP_ASSETS)
         self.market_overview = self.table("market_overview", schemas.MARKET_OVERVIEW)
         self.asset_labels = self.table("asset_labels", schemas.ASSET_LABELS)
         self.check_report = self.table("check_report", schemas.CHECK_REPORT)
-        self.run_log = self.table("run_log", schemas.RUN_LOG)
+        self.run_log = Location(spark, f"{self.root}/run_log")
 
     @classmethod
     def scratch(cls, spark: SparkSession, extra_fields: Sequence[str] = (), all_fields: bool = False) -> "Lake":

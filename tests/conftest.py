@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny jobs, whose cost is nearly all planning and compiling.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", "America/New_York", settings)
     session.sparkContext.setLogLevel("ERROR")
