@@ -1,6 +1,7 @@
 """Preparing a text corpus for language-model training: cleaning, deduplication, search, mixing and packing.
 
 Operators take and return DataFrames. ``queries`` applies them to a dataset folder and ``stages`` chains them.
+Bytes that are not valid UTF-8 fail no operator; where characters matter they read as U+FFFD.
 """
 
 import sys

@@ -119,7 +119,7 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in rules
     ]
     pieces = (
-        docs.select(document_key().alias("document"), "text")
+        docs.select(document_key().alias("document"), F.make_valid_utf8(text).alias("text"))
         .select("document", F.inline(F.array(*found)))
         .select("document", "kind", "role", "weak", "confirm", F.posexplode("pieces").alias("number", "piece"))
         .where(F.col("piece.match").isNotNull())
@@ -228,7 +228,7 @@ def mask_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
 
     suspects = checkpointed(docs.where(_may_hold_credential(rules)))
     # As a lambda's argument the text is encoded once per row, and cutting bytes does not rescan it for each span.
-    masked_text = F.transform(F.array(F.col("row.text").cast("binary")), spliced)[0]
+    masked_text = F.transform(F.array(F.make_valid_utf8("row.text").cast("binary")), spliced)[0]
     text = F.when(F.col("rest").isNull(), F.col("row.text")).otherwise(masked_text)
     masked = (
         suspects.select(document_key().alias("document"), F.struct("*").alias("row"))

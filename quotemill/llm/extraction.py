@@ -183,6 +183,7 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     gives one row, null ids and repeats included, so an empty table gives none. Other columns are ignored.
     """
     spark = pages.sparkSession
+    pages = pages.select("page_id", *[F.make_valid_utf8(name).alias(name) for name in ("url", "html")])
     addressed = pages.select(_address().alias("address"), F.col("page_id").cast("long"), "url", "html")
     shared_borders = spark.sparkContext.broadcast(_borders(addressed.select("address")))
 

@@ -63,7 +63,7 @@ def fit_dictionaries(docs: DataFrame, sample_size: int = 1000, dictionary_bytes:
     shares = F.create_map(*[F.lit(part) for lang, n in languages.items() for part in (lang, 2 * sample_size / n)])
     per_language = Window.partitionBy("lang")
     sample = (
-        labelled.select("lang", "text", lot("language sample", "doc_id").alias("lot"))
+        labelled.select("lang", F.make_valid_utf8("text").alias("text"), lot("language sample", "doc_id").alias("lot"))
         .where(F.col("lot") < shares[F.col("lang")])
         .withColumn("place", F.row_number().over(per_language.orderBy("lot", "text")))
         .where(F.col("place") <= sample_size)
@@ -130,5 +130,6 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
     rows = docs.drop(*_VERDICT.names, "rejected")
     # Marked so that a later filter on the verdict does not get a second evaluation of its own.
-    judged = rows.select(F.struct("*").alias("row"), judge.asNondeterministic()("text").alias("verdict"))
+    verdict = judge.asNondeterministic()(F.make_valid_utf8("text"))
+    judged = rows.select(F.struct("*").alias("row"), verdict.alias("verdict"))
     return judged.select("row.*", "verdict.*", (F.col("verdict.margin") < min_margin).alias("rejected"))

@@ -47,8 +47,8 @@ def with_keyword_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
 
     rows = docs.drop(*profile.names)
     # Marked so that a later filter on the two columns does not get a second evaluation of its own.
-    profiled = rows.select(F.struct("*").alias("row"), described.asNondeterministic()("text").alias("profile"))
-    return profiled.select("row.*", "profile.*")
+    description = described.asNondeterministic()(F.make_valid_utf8("text"))
+    return rows.select(F.struct("*").alias("row"), description.alias("profile")).select("row.*", "profile.*")
 
 
 def token_totals(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:

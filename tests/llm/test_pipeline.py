@@ -1,6 +1,7 @@
 """The stages one after another, and every query and stage on tables without anything to work on."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotemill.llm import stages
@@ -54,7 +55,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, generated, tmp_path,
 def test_a_stage_takes_an_empty_table_and_one_of_nulls_repeats_and_clashing_columns(spark, name, stage):
     assert stage(spark, frame(spark, DOCUMENTS, []), "").collect() == []
     rows = [(None,) * 5, (None,) * 5, document(1, "", None), *[document(2, "many words " * 50_000, None)] * 2]
-    result = stage(spark, frame(spark, DOCUMENTS, rows), "")
+    # Made-up corruption: a byte that is no UTF-8 at the end of the long texts.
+    corrupted = F.concat("text", F.when(F.col("doc_id") == 2, F.lit(b"\xff").cast("string")).otherwise(""))
+    result = stage(spark, frame(spark, DOCUMENTS, rows).withColumn("text", corrupted), "")
     sizes = {"near_dedup": {4}, "source_mixing": set(range(6)), "packing": {3 + 2 * 25}}
     assert len(result.collect()) in sizes.get(name, {5})
     assert stage is stages.pack_sequences or result.columns == list(DOCUMENT_COLUMNS)
