@@ -14,6 +14,7 @@ _BYTES_PER_VALUE = 24
 
 # Salts are hashed to tasks, so it takes several per task for the tasks to get about equal numbers.
 _SALTS_PER_TASK = 4
+_MOST_SALTS = 2048
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int | None = None) -> bool:
@@ -63,23 +64,39 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def _join_spreading_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """A shuffle join in which only frequent keys are salted, so all others cost what they do in a plain join.
+
+    They are found in one pass without a shuffle, by a sketch that names at most ``1 / support`` of them.
+    """
+    salts = min(_SALTS_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SALTS)
+    key_hash = F.xxhash64(*keys)
+    (frequent,) = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / (_SALTS_PER_TASK * salts)).first()
+    own_salts = F.when(key_hash.isin(frequent), salts).otherwise(1).cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own_salts))
+    copies = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def among(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in the stored or cached table ``chosen``; nulls are equal. If those keys measure
-    small enough they are broadcast, and ``rows`` are not shuffled."""
-    wanted = chosen.select(F.struct(*keys).alias("_wanted"))
+    """The rows whose keys occur in the stored table ``chosen``; nulls are equal. If those keys measure small enough
+    they are broadcast, and ``rows`` are not shuffled."""
+    key = F.struct(*keys).alias("_key")
+    keyed, wanted = rows.select(key, "*"), chosen.select(key)
     if fits_broadcast(chosen.select(*keys)):
-        wanted = F.broadcast(wanted)
-    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+        return keyed.join(F.broadcast(wanted), "_key", "left_semi").drop("_key")
+    return _join_spreading_hot_keys(keyed, wanted.distinct(), ["_key"], rows.columns, "left_semi").drop("_key")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join a ``table`` with one row per key to ``rows``, of which any share may have the same key.
 
-    A small table is broadcast. A large one is copied to the salts that occur with each key.
+    The table is broadcast if it measures small enough. Otherwise the rows of frequent keys are spread by ``spread_by``.
     """
     table = checkpointed(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return _join_spreading_hot_keys(rows, table, keys, spread_by, "left")

@@ -97,8 +97,9 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_catalog_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the five models in a catalog, and describe what another session reads across a load and a rebuild."""
-    namespace, location = f"{serving.DEFAULT_NAMESPACE}_{uuid.uuid4().hex}", scratch_path(spark, "lake")
-    settings = {serving.NAMESPACE_SETTING: namespace, serving.LOCATION_SETTING: location}
+    # A namespace and a location of its own, so that this never touches models that are in use.
+    namespace = f"{serving.DEFAULT_NAMESPACE}_{uuid.uuid4().hex}"
+    settings = {serving.NAMESPACE_SETTING: namespace, serving.LOCATION_SETTING: scratch_path(spark, "lake")}
     catalog, reader = serving.ModelCatalog.from_settings(spark, settings), spark.newSession()
 
     def seen(phase: str) -> DataFrame:

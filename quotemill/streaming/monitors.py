@@ -183,9 +183,10 @@ class MoveAlerts(StreamJob):
         )
         dates = dates_in(reopened, "quote_date")
         logged = among(_dated(self.change_log.read_partitions(dates)), reopened, _ASSET_DAY)
-        quotes = logged.unionByName(closes.where(day < since).select(*logged.columns))
+        carried = closes.where(day < since).select(*logged.columns)
+        quotes = checkpointed(logged.union(carried))
 
-        alerts = self._alerts(quotes).join(reach, "asset_id").where(filing_date(F.col("api_timestamp")) >= since)
+        alerts = self._alerts(quotes).join(carried, ["asset_id", "api_timestamp"], "left_anti")
         self.output.amend(among(_dated(self.output.located(dates)), reopened, _ASSET_DAY), alerts)
         new_closes = self._closes(quotes).join(reach, "asset_id")
         self.day_closes.amend(closes.where(day <= until), new_closes.where(day <= until))

@@ -159,3 +159,11 @@ def test_lookups_give_the_same_rows_whether_or_not_the_table_is_broadcast(spark,
         assert labels == list(enumerate([None, "rare", None, *["hot"] * 97]))
         assert [row[0] for row in rows_of(among(rows, table, ["key"]))] == [0, 1, *range(3, 100)]
         request.getfixturevalue("nothing_fits_broadcast")
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, planned_tasks, nothing_fits_broadcast):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    table = spark.range(9000).select(F.col("id").cast("int").alias("key"), F.lit(True).alias("found"))
+    per_task = look_up(rows, table, ["key"], spread_by=["id"]).where("found").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 2250
