@@ -7,7 +7,7 @@ headings separate scopes.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,22 +24,27 @@ MASK = "[REDACTED]"
 class Rule:
     """One kind of part. Its matches are the leftmost ones that do not overlap, less those that fail ``confirm``.
 
-    Every match contains one of the ``hints``, so a text without any is spared the regular expression.
+    ``hint`` is a cheap test that every text with a match passes, so the others are spared the regular expression.
     """
 
     kind: str
     role: str
     pattern: str
     confirm: str = ""
-    hints: tuple[str, ...] = ("",)
+    hint: Callable[[Column], Column] = F.isnotnull
     weak: bool = False
 
-    def occurs_in(self, text: Column) -> Column:
-        return reduce(operator.or_, map(text.contains, self.hints)) & text.rlike(self.pattern)
+
+def _has_separator(text: Column) -> Column:
+    return text.contains(":") | text.contains("=")
+
+
+def _has_long_run(text: Column) -> Column:
+    """Whether there are 20 characters in a row without a space. The search leaps to the last space of each 20."""
+    return text.rlike(r"(?s)\A(?:.{0,19}\x20)*+.{20}")
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
-_SETTERS = (":", "=")
 
 STRONG_RULES = (
     Rule(
@@ -47,10 +52,10 @@ STRONG_RULES = (
         SECRET,
         rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)",
         confirm=r"""^[^:=]*[:=]\x20*+["']?+.{6}""",
-        hints=_SETTERS,
+        hint=_has_separator,
     ),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", hints=("AKIA",)),
-    Rule("hex", SECRET, r"[0-9a-f]{24,}"),
+    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", hint=_has_long_run),
+    Rule("hex", SECRET, r"[0-9a-f]{24,}", hint=_has_long_run),
 )
 
 WEAK_RULES = (
@@ -58,14 +63,14 @@ WEAK_RULES = (
         "login",
         IDENTIFIER,
         rf"(?i)(?<![a-z])(user(_?name)?|login|uid|account|(client|app|account|key)_?id){_IS_SET_TO}[\w.@-]{{2,}}",
-        hints=_SETTERS,
+        hint=_has_separator,
         weak=True,
     ),
     Rule(
         "passphrase",
         SECRET,
         rf"""(?i)(?<![a-z])(pass(word|wd|phrase)?|pwd|pin|secret|token|key){_IS_SET_TO}[^\s"',;\[][^\s"',;]{{2,}}""",
-        hints=_SETTERS,
+        hint=_has_separator,
         weak=True,
     ),
     Rule(
@@ -73,15 +78,16 @@ WEAK_RULES = (
         SECRET,
         r"""(?<![^\s"',:(])[A-Za-z0-9][\w+/-]{19,}={0,2}""",
         confirm=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
+        hint=_has_long_run,
         weak=True,
     ),
-    Rule("userinfo", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", hints=("://",), weak=True),
-    Rule("url", ENDPOINT, r"(?i)[a-z][a-z0-9+]{1,15}://([^\s/@]++@)?[\w.-]*\w(:\d+)?", hints=("://",), weak=True),
+    Rule("userinfo", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", hint=_has_separator, weak=True),
+    Rule("url", ENDPOINT, r"(?i)[a-z][a-z0-9+]{1,15}://([^\s/@]++@)?[\w.-]*\w(:\d+)?", hint=_has_separator, weak=True),
     Rule(
         "host",
         ENDPOINT,
         rf"(?i)(?<![a-z])(host(name)?|server|endpoint){_IS_SET_TO}[\w.-]++(?!://)(:\d+)?",
-        hints=_SETTERS,
+        hint=_has_separator,
         weak=True,
     ),
 )
@@ -98,8 +104,11 @@ def document_key() -> Column:
 
 def _may_hold_credential(rules: Sequence[Rule]) -> Column:
     """Nothing is reported in a text without a strong match or a candidate for a secret."""
-    deciding = [rule.occurs_in(F.col("text")) for rule in rules if not rule.weak or rule.role == SECRET]
-    return F.coalesce(reduce(operator.or_, deciding), F.lit(False))
+    text, by_hint = F.col("text"), {}
+    for rule in rules:
+        if not rule.weak or rule.role == SECRET:
+            by_hint[rule.hint] = by_hint.get(rule.hint, F.lit(False)) | text.rlike(rule.pattern)
+    return F.coalesce(reduce(operator.or_, [hint(text) & matches for hint, matches in by_hint.items()]), F.lit(False))
 
 
 def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

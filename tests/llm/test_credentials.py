@@ -65,6 +65,7 @@ def test_spans_equal_those_of_comparing_every_part_with_every_other(spark, jumbl
 
 def test_the_scan_counts_and_digests_the_strong_spans_of_every_document(spark, generated, jumbled, tmp_path):
     texts = [*jumbled, "token=token:abcdefg", *(row["text"] for row in stored(generated, "documents"))]
+    texts += [f"{'😀 ' * words}{ACCESS}" for words in (*range(12), 500_000)]
     data_dir = write_table(tmp_path, "documents", DOCUMENTS, [document(*row) for row in enumerate(texts)])
     result = queries.secret_scan(spark, data_dir)
     scanned = by_id(result)
