@@ -32,9 +32,9 @@ _MARKS = " \n" + string.punctuation
 # Serialised ``normalizer_spec {add_dummy_prefix: false}``. Appended to a model, it overrides that one setting.
 _WITHOUT_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 _LONGEST_CACHED_BYTES = 64
-_PRE_TOKENS_PER_CALL = 1024
+_PRE_TOKENS_PER_CALL = 64
 
 
 def _blank_endings() -> np.ndarray:
@@ -139,7 +139,7 @@ class Vocabulary:
         return lambda words: [one.ids for one in tokenizer.encode_batch_fast(_decoded(words), add_special_tokens=False)]
 
     def pre_tokens(self, texts: pa.Array) -> Iterator[PreTokens]:
-        """Cut the texts, a few megabytes of them at a time. A null text counts as empty, and has no pre-token."""
+        """Cut the texts, about a megabyte of them at a time. A null text counts as empty, and has no pre-token."""
         prefix, chunk, size = self.prefix.encode(), [], 0
         for scalar in texts.cast(pa.large_binary()):
             text = scalar.as_py()
