@@ -62,6 +62,7 @@ def resume_daily(lake: Lake) -> list[Run]:
 
 def unfinished_runs(lake: Lake) -> list[Run]:
     """The runs whose log ends before the last stage, oldest first."""
+    # Entries are named "<run id>_<stages done>" and listed in order, and a run's id begins with its start.
     last_entries = dict(name.split("_") for name in lake.run_log.names() if re.fullmatch(r"[^_.]+_\d", name))
     return [
         Run(run_id, list(map(date.fromisoformat, (lake.run_log / f"{run_id}_{done}").read_text().split())), int(done))

@@ -7,9 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import month_number
+from quotemill.functions.times import month_number, wall_clock
 from quotemill.models.summary import daily_summary
-from quotemill.operators.dates import Dates, dates_in, on_dates
+from quotemill.operators.dates import Dates, on_dates
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import SNAPSHOTS
 from quotemill.session import checkpointed
@@ -21,6 +21,17 @@ log = logging.getLogger(__name__)
 CURRENT_VIEW = "current_history"
 
 
+def _not_yet_held(offered: DataFrame, lake: Lake) -> DataFrame:
+    """Rows are compared only if the history has any of the same dates and load times, so a new load needs no join."""
+    version = F.col("load_datetime")
+    dates, oldest, newest = offered.agg(F.collect_set("load_date"), F.min(version), F.max(version)).first()
+    held = lake.history.read(dates).where(version.between(wall_clock(oldest), wall_clock(newest)))
+    if held.isEmpty():
+        return offered
+    is_same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"held.{name}")) for name in SNAPSHOTS.names]
+    return offered.alias("offered").join(held.alias("held"), is_same, "left_anti")
+
+
 def load(core: DataFrame, lake: Lake, dates: Dates = None) -> None:
     """Append the snapshots of the given dates to the history and offer its current rows as a view.
 
@@ -30,10 +41,7 @@ def load(core: DataFrame, lake: Lake, dates: Dates = None) -> None:
     """
     lake.history.create()
     lake.history.recover()
-    offered = on_dates(core, dates).where(F.col("asset_id").isNotNull()).alias("offered")
-    held = lake.history.read(dates_in(offered) if dates is None else dates).alias("held")
-    is_same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"held.{name}")) for name in SNAPSHOTS.names]
-    lake.history.append(offered.join(held, is_same, "left_anti"))
+    lake.history.append(_not_yet_held(on_dates(core, dates).where(F.col("asset_id").isNotNull()), lake))
     current_rows(lake.history.read()).createOrReplaceTempView(CURRENT_VIEW)
 
 
