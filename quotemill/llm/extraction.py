@@ -10,7 +10,7 @@ runs of equal length, wherever hosts begin and end, and a task streams through a
 
 import math
 from bisect import bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from itertools import chain, groupby, islice
 from operator import attrgetter
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.batches import in_blocks
-from quotemill.llm.markup import BODY, FURNITURE, HEADING, UNMARKED, read_page
+from quotemill.llm.markup import BODY, FURNITURE, HEADLINE, UNMARKED, read_page
 from quotemill.llm.ordering import with_position
 from quotemill.session import shuffle_width
 
@@ -106,29 +106,37 @@ def _is_copy(page: _Page, other: _Page) -> bool:
     return sum(map(len, own & theirs)) >= 0.8 * max(sum(map(len, own)), sum(map(len, theirs)))
 
 
-def _partner(page: _Page, neighbours: Sequence[_Page]) -> _Page | None:
-    """The neighbour on the same host with the longest common start of its path, copies and blank pages aside."""
+def _comparable(page: _Page, neighbours: Sequence[_Page]) -> list[_Page]:
+    """The neighbours on the same host, copies and blank pages aside, from the longest common start of their path."""
     host = page.address.partition(_SEPARATOR)[0]
     on_host = [other for other in neighbours if host and other.lines and other.address.startswith(host + _SEPARATOR)]
     on_host.sort(key=lambda other: -len(commonprefix([page.address, other.address])))
-    return next((other for other in on_host if not _is_copy(page, other)), None)
+    return [other for other in on_host if not _is_copy(page, other)]
 
 
-def _main_text(page: _Page, shared: Sequence[bool]) -> str:
-    """Delete shared lines and declared furniture. A shared line stays only if it is a heading of the declared article
-    or stands among its paragraphs, in a slot that also holds text of this page alone, or else in its fullest."""
-    lines = list(zip(page.lines, page.slots, page.zones, shared, strict=True))
-    filling = {}
+def _on_every_page(page: _Page, neighbours: Sequence[_Page]) -> set[str]:
+    """The lines that all other articles in view have too, if there are enough of them to rule out a coincidence."""
+    others = [other.lines for other in neighbours if not page.headline or other.headline != page.headline]
+    return set(page.lines).intersection(*others) if len(others) >= _REACH else set()
+
+
+def _main_text(page: _Page, shared: Sequence[bool], everywhere: set[str]) -> str:
+    """Delete declared furniture, and the shared lines that are no quotation.
+
+    A quotation is the declared article's headline, or stands in a slot of its paragraphs: one with text of this page
+    alone, or failing that the fullest. A line that is ``everywhere`` is no quotation, wherever it stands.
+    """
+    lines, filling = list(zip(page.lines, page.slots, page.zones, shared, strict=True)), Counter()
     for text, slot, zone, _ in lines:
-        if zone == BODY:
-            filling[slot] = filling.get(slot, 0) + len(text)
+        filling[slot] += len(text) * (zone == BODY)
     prose = {slot for _, slot, zone, is_shared in lines if zone == BODY and not is_shared}
-    prose = prose or {max(filling, key=filling.get, default=None)}
-    return "\n\n".join(
-        text
-        for text, slot, zone, is_shared in lines
-        if zone != FURNITURE and (not is_shared or zone == HEADING or (zone == BODY and slot in prose))
-    )
+    prose = prose or {slot for slot, _ in filling.most_common(1)}
+
+    def stays(text: str, slot: int, zone: int, is_shared: bool) -> bool:
+        is_quoted = text not in everywhere and (zone == HEADLINE or (zone == BODY and slot in prose))
+        return zone != FURNITURE and (is_quoted or not is_shared)
+
+    return "\n\n".join(line[0] for line in lines if stays(*line))
 
 
 def _differenced(run: Iterator[_Page]) -> Iterator[tuple]:
@@ -137,9 +145,11 @@ def _differenced(run: Iterator[_Page]) -> Iterator[tuple]:
     for coming in chain(run, [None] * _REACH):
         in_view.append(coming)
         if (page := in_view[_REACH]) and not page.is_guest:
-            partner = _partner(page, [in_view[place] for place in nearest_first if in_view[place]])
+            neighbours = _comparable(page, [in_view[place] for place in nearest_first if in_view[place]])
+            partner = neighbours[0] if neighbours else None
             shared = shared_lines(page.lines, partner.lines if partner else []).tolist()
-            yield page.page_id, page.url, _main_text(page, shared), partner and partner.page_id, sum(shared)
+            text = _main_text(page, shared, _on_every_page(page, neighbours))
+            yield page.page_id, page.url, text, partner and partner.page_id, sum(shared)
 
 
 def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
 
-# What the markup declares a line to be: page furniture, nothing, part of the article, or a heading in the article.
-FURNITURE, UNMARKED, BODY, HEADING = range(4)
+# What the markup declares a line to be: page furniture, nothing, part of the article, or the article's headline.
+FURNITURE, UNMARKED, BODY, HEADLINE = range(4)
 
 # HTML elements, by how they affect the text.
 _UNSEEN = frozenset(
@@ -47,7 +47,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass
 class Line:
-    """``slot`` is a hash of the tags and classes around the line, which the paragraphs of one text share."""
+    """``slot`` is a hash of the tags and classes around the line, which a text's paragraphs and headings share."""
 
     text: str
     tag: str
@@ -98,7 +98,7 @@ class _Reader(HTMLParser):
         is_unseen |= parent.is_unseen
         if not is_unseen:
             self._end_line()
-        slot = zlib.crc32(f"{tag}.{values.get('class', '')}".encode(), parent.slot)
+        slot = zlib.crc32(f"{'prose' if tag in _PROSE else tag}.{values.get('class', '')}".encode(), parent.slot)
         self._open.append(_Element(tag, words, slot, is_unseen, start=len(self.lines)))
         self._open_count[tag] = self._open_count.get(tag, 0) + 1
 
@@ -178,7 +178,7 @@ def _mark_zones(lines: list[Line], named: list[_Element]) -> None:
     in_article = _inside([element for element in named if element.words & _ARTICLE_WORDS], lines)
     for line, furniture, header, article in zip(lines, in_furniture, in_header, in_article, strict=True):
         if article and not furniture and line.tag in _HEADINGS:
-            line.zone = HEADING
+            line.zone = HEADLINE if line.tag == "h1" else BODY
         elif furniture or header or (line.is_links and not article and line.tag != "h1"):
             line.zone = FURNITURE
         elif article:

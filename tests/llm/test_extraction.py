@@ -57,6 +57,15 @@ def test_copies_and_quoted_passages_survive_but_template_inside_an_article_does_
     assert rows_of(result, "page_id", "text") == list(enumerate(map("\n\n".join, expected)))
 
 
+def test_a_line_in_every_article_of_a_host_is_template_even_among_the_paragraphs(spark):
+    def story(number):
+        blocks = "".join(f"<p>{block}" for block in [*paragraphs(number), "Support our work."])
+        return f"<main><h1>Story {number}</h1>{blocks}<div><h3>Elsewhere</h3></div></main>"
+
+    result = extract_main_text(frame(spark, PAGES, [(n, f"http://a.invalid/{n}", story(n)) for n in range(5)]))
+    assert rows_of(result, "page_id", "text") == [(n, "\n\n".join([f"Story {n}", *paragraphs(n)])) for n in range(5)]
+
+
 def test_every_odd_row_gives_a_row(spark):
     def long(side):
         return [f"{side} {n}" if n % 10 else f"common {n}" for n in range(30_000)]
