@@ -31,7 +31,7 @@ def _packed_ids(ids: list[int]) -> bytes:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, cache_size: int = 500_000
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, cache_size: int = 690_000
 ) -> DataFrame:
     """The ids of each whole ``text`` and then ``end_id``, in pieces of ``capacity`` of which the last may be shorter.
 
