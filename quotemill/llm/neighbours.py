@@ -1,42 +1,50 @@
 """Approximate nearest neighbours by inner product: a random-projection forest proposes, exact scores decide.
 
 Every vector is filed under its leaf in each tree. Every query walks the forest and asks for the leaves that it reaches
-first. Vectors and queries meet per leaf, in tiles of bounded size, where the candidates are scored exactly. How many
-leaves a query needs depends on the data, so it is measured: some queries are answered by brute force, and all walks are
-made long enough to reach the wanted share of those true neighbours.
+first. Neighbouring leaves form a *cell*, and a query travels once to each cell with the list of its leaves there. It
+meets their vectors in tiles of bounded size, where the candidates are scored exactly. How many leaves a query needs
+depends on the data, so it is measured: some queries are answered by brute force, and all walks are made long enough to
+reach the wanted share of those true neighbours.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import as_lists, in_blocks
 from quotemill.llm.forest import Forest
 from quotemill.llm.vectors import as_matrix, is_usable, one_per_id, sample_of
 from quotemill.operators.tiles import map_groups
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, shuffle_width
 
 # At this depth a tree's thresholds take 256 KB, and the table of leaves has 65,536 rows per tree.
 _DEEPEST = 16
+_CELLS_PER_TASK = 4
+_ROWS_PER_PRODUCT = 1024
+_SCORES_PER_MERGE = 1 << 19
 _ROUNDING_SLACK = 1e-12
 _SCORES = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The forest is fitted on about ``sample_size`` vectors, and walks are measured on about ``trial_queries``."""
+    """The forest is fitted on about ``sample_size`` vectors, and walks are measured on about ``trial_queries``.
+
+    A tile holds up to about ``tile_size`` queries and as many candidates. Larger tiles mean fewer copies to shuffle.
+    """
 
     trees: int = 8
     recall: float = 0.96
     sample_size: int = 20_000
     trial_queries: int = 200
-    tile_size: int = 1024
+    tile_size: int = 16_384
     seed: int = 0
 
 
@@ -51,6 +59,10 @@ class _Block:
     def of(rows: pa.RecordBatch, width: int) -> "_Block":
         return _Block(rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], width))
 
+    @staticmethod
+    def several_of(rows: pa.RecordBatch, width: int) -> list["_Block"]:
+        return [_Block.of(part, width) for part in in_blocks([rows], _ROWS_PER_PRODUCT)]
+
 
 def _top(scores: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """Each query's ``k`` best distinct candidates, ties to the smaller id."""
@@ -62,6 +74,17 @@ def _top(scores: pa.RecordBatch, k: int) -> pa.RecordBatch:
     return scores.take(order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k])
 
 
+def _running_top(found: Iterator[pa.RecordBatch], k: int) -> pa.RecordBatch | None:
+    """The top of many batches of scores, of which only a bounded number is held at a time."""
+    held, waiting = [], 0
+    for scores in found:
+        held.append(scores)
+        waiting += len(scores)
+        if waiting >= _SCORES_PER_MERGE:
+            held, waiting = [_top(pa.concat_batches(held), k)], 0
+    return _top(pa.concat_batches(held), k) if held else None
+
+
 def _best_scores(queries: _Block, candidates: _Block, k: int) -> pa.RecordBatch:
     """Each query's best candidates, at least ``k`` if there are as many, and never itself.
 
@@ -86,15 +109,13 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _brute_force(vectors: DataFrame, queries: _Block, k: int, tile_size: int) -> DataFrame:
+def _brute_force(vectors: DataFrame, queries: _Block, k: int) -> DataFrame:
     """The true neighbours of a few queries, which travel with the tasks."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = []
-        for block in in_blocks(batches, tile_size):
-            found = _best_scores(queries, _Block.of(block, queries.matrix.shape[1]), k)
-            best = [_top(pa.concat_batches([*best, found]), k)]
-        yield from best
+        blocks = (_Block.of(rows, queries.matrix.shape[1]) for rows in in_blocks(batches, _ROWS_PER_PRODUCT))
+        if best := _running_top((_best_scores(queries, block, k) for block in blocks), k):
+            yield best
 
     return _ranked(vectors.select("vec_id", "embedding").mapInArrow(score, _SCORES), k)
 
@@ -111,7 +132,7 @@ def _filed(vectors: DataFrame, shared_forest: Broadcast, width: int) -> DataFram
 
 def _walk_length(index: DataFrame, forest: Forest, trial: _Block, k: int, settings: SearchSettings) -> int:
     """How many leaves it takes for the trial queries to reach the wanted share of their true neighbours."""
-    truth = _brute_force(index, trial, k, settings.tile_size)
+    truth = _brute_force(index, trial, k)
     located = index.join(F.broadcast(truth), "vec_id").groupBy("query_id").agg(F.collect_list("leaves"))
     neighbours, steps = dict(located.collect()), []
     for query_id, query in zip(trial.ids.tolist(), trial.matrix, strict=True):
@@ -129,9 +150,10 @@ def _walk_length(index: DataFrame, forest: Forest, trial: _Block, k: int, settin
 
 
 def _walked(
-    queries: DataFrame, shared_forest: Broadcast, width: int, leaf_sizes: np.ndarray, steps: int, k: int
+    queries: DataFrame, shared_forest: Broadcast, width: int, leaf_sizes: np.ndarray, steps: int, k: int, levels: int
 ) -> DataFrame:
-    """Add the occupied ``leaves`` among a query's first ``steps``, or more until one tree has over ``k`` candidates."""
+    """Add ``visits``: the occupied leaves among a query's first ``steps``, or more until one tree has over ``k``
+    candidates, as one list per cell of ``2**levels`` leaves."""
     shared_sizes = queries.sparkSession.sparkContext.broadcast(leaf_sizes)
 
     def visit(forest: Forest, query: np.ndarray) -> Iterator[int]:
@@ -143,42 +165,81 @@ def _walked(
             if step >= steps and max(offered) > k:
                 return
 
-    @F.arrow_udf("array<int>")
-    def leaves(embeddings: pa.Array) -> pa.Array:
+    def by_cell(leaves: Iterator[int]) -> list[list[int]]:
+        return [list(together) for _, together in groupby(sorted(leaves), lambda leaf: leaf >> levels)]
+
+    @F.arrow_udf("array<array<int>>")
+    def visits(embeddings: pa.Array) -> pa.Array:
         forest = Forest(**shared_forest.value)
-        return pa.array([list(visit(forest, query)) for query in as_matrix(embeddings, width)], pa.list_(pa.int32()))
+        walks = [by_cell(visit(forest, query)) for query in as_matrix(embeddings, width)]
+        return pa.array(walks, pa.list_(pa.list_(pa.int32())))
+
+    return queries.withColumn("visits", visits("embedding"))
+
 
-    return queries.withColumn("leaves", leaves("embedding"))
+def _occurrences(numbers: DataFrame, limit: int) -> np.ndarray:
+    """How often each number below ``limit`` occurs in a table of one column."""
+    values, counts = numbers.groupBy(*numbers.columns).count().toArrow().columns
+    occurrences = np.zeros(limit, dtype=np.int64)
+    occurrences[values.to_numpy()] = counts.to_numpy()
+    return occurrences
 
 
-def _rows_per_leaf(rows: DataFrame, forest: Forest) -> np.ndarray:
-    counted = rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-    sizes = np.zeros(forest.thresholds.size, dtype=np.int64)
-    sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
-    return sizes
+def _cell_levels(leaf_sizes: np.ndarray, tile_size: int, tasks: int) -> int:
+    """How many levels of a tree a cell spans: as many as leave it half a tile, and leave each task several cells."""
+    cells = max(2 * leaf_sizes.sum() / tile_size, _CELLS_PER_TASK * tasks)
+    return max(0, math.floor(math.log2(len(leaf_sizes) / cells)))
+
+
+def _in_cells(rows: DataFrame, visits: Column, levels: int) -> DataFrame:
+    """A copy of each row for every ``cell`` that it visits, with its ``leaves`` there."""
+    copies = rows.select("vec_id", "embedding", F.explode(visits).alias("leaves"))
+    return copies.withColumn("cell", F.shiftright(F.col("leaves")[0], levels))
+
+
+def _blocks_per_cell(probes: DataFrame, leaf_sizes: np.ndarray, levels: int, tile_size: int) -> DataFrame:
+    """Into how many blocks the candidates and the queries of each visited cell are cut. A crowded cell gets blocks
+    of about the size of two ordinary cells. The table has at most one row per leaf."""
+    candidates = np.add.reduceat(leaf_sizes, np.arange(0, len(leaf_sizes), 1 << levels))
+    queries = _occurrences(probes.select("cell"), len(candidates))
+    visited, size = np.flatnonzero(queries), min(tile_size, max(_ROWS_PER_PRODUCT, int(2 * candidates.mean())))
+    blocks = {
+        "cell": visited.astype(np.int32),
+        "candidate_blocks": -(-candidates[visited] // size),
+        "query_blocks": -(-queries[visited] // size),
+    }
+    return probes.sparkSession.createDataFrame(pa.table(blocks))
 
 
 def _in_tiles(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
-    """Hash each row into one of its leaf's ``own`` blocks, and copy it to face each of the ``other`` side's."""
+    """Hash each row into one of its cell's ``own`` blocks, and copy it to face each of the ``other`` side's."""
     return (
-        rows.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-        .join(F.broadcast(blocks), "leaf")
+        rows.join(F.broadcast(blocks), "cell")
         .withColumn(f"{own}_block", F.pmod(F.xxhash64("vec_id"), f"{own}_blocks"))
         .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        .select("leaf", "query_block", "candidate_block", F.lit(own == "query").alias("asks"), "vec_id", "embedding")
+        .select(*rows.columns, "query_block", "candidate_block", F.lit(own == "query").alias("asks"))
     )
 
 
-def _leaf_scores(index: DataFrame, probes: DataFrame, blocks: DataFrame, width: int, k: int) -> DataFrame:
-    def score(tile: pa.RecordBatch) -> pa.RecordBatch | None:
-        asks = tile["asks"].to_numpy(zero_copy_only=False)
-        if asks.all() or not asks.any():
-            return None
-        return _best_scores(_Block.of(tile.filter(asks), width), _Block.of(tile.filter(~asks), width), k)
+def _by_leaf(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """For each leaf of a tile, the rows that list it."""
+    leaves = tile["leaves"].flatten().to_numpy()
+    owners, order = np.repeat(np.arange(len(tile)), tile["leaves"].value_lengths()), np.argsort(leaves)
+    return map(tile.take, np.split(owners[order], np.flatnonzero(np.diff(leaves[order])) + 1))
 
-    tiles = _in_tiles(index, blocks, "candidate", "query").union(_in_tiles(probes, blocks, "query", "candidate"))
-    keys = ["leaf", "query_block", "candidate_block"]
-    return map_groups(tiles, keys, score, _SCORES, combine=lambda scores: _top(scores, k))
+
+def _leaf_scores(members: DataFrame, probes: DataFrame, blocks: DataFrame, width: int, k: int) -> DataFrame:
+    def scores_in(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows in _by_leaf(tile):
+            asks = rows["asks"].to_numpy(zero_copy_only=False)
+            sides = (_Block.several_of(rows.filter(side), width) for side in (asks, ~asks))
+            yield from (_best_scores(queries, candidates, k) for queries, candidates in product(*sides))
+
+    tiles = _in_tiles(members, blocks, "candidate", "query").union(_in_tiles(probes, blocks, "query", "candidate"))
+    keys = ["cell", "query_block", "candidate_block"]
+    return map_groups(
+        tiles, keys, lambda tile: _running_top(scores_in(tile), k), _SCORES, combine=lambda scores: _top(scores, k)
+    )
 
 
 def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
@@ -213,17 +274,14 @@ def nearest_neighbours(
     forest = Forest.fit(as_matrix(sample, width), settings.trees, depth, settings.seed)
     shared_forest = spark.sparkContext.broadcast(asdict(forest))
     index = checkpointed(_filed(vectors, shared_forest, width))
-    leaf_sizes = _rows_per_leaf(index, forest)
+    leaf_sizes = _occurrences(index.select(F.explode("leaves")), forest.thresholds.size)
 
     trial_ids, trial = sample_of(queries, asked, settings.trial_queries)
     steps = _walk_length(index, forest, _Block(trial_ids, as_matrix(trial, width)), k, settings)
-    probes = checkpointed(_walked(queries, shared_forest, width, leaf_sizes, steps, k))
+    levels = _cell_levels(leaf_sizes, settings.tile_size, shuffle_width(spark))
+    walks = checkpointed(_walked(queries, shared_forest, width, leaf_sizes, steps, k, levels))
 
-    leaf_probes = _rows_per_leaf(probes, forest)
-    visited = np.flatnonzero(leaf_probes)
-    blocks = {
-        "leaf": visited.astype(np.int32),
-        "candidate_blocks": -(-leaf_sizes[visited] // settings.tile_size),
-        "query_blocks": -(-leaf_probes[visited] // settings.tile_size),
-    }
-    return _ranked(_leaf_scores(index, probes, spark.createDataFrame(pa.table(blocks)), width, k), k)
+    probes = _in_cells(walks, F.col("visits"), levels)
+    members = _in_cells(index, F.transform("leaves", lambda leaf: F.array(leaf)), levels)
+    blocks = _blocks_per_cell(probes, leaf_sizes, levels, settings.tile_size)
+    return _ranked(_leaf_scores(members, probes, blocks, width, k), k)

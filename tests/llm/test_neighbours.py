@@ -48,6 +48,17 @@ def test_recall_holds_with_unequal_lengths_a_crowd_of_copies_and_split_leaves(sp
     assert recall_of(result, vectors, range(0, 3000, 10), 10) >= 0.9
 
 
+def test_the_result_is_the_same_however_leaves_are_gathered_into_cells_and_tiles(spark):
+    vectors = np.float32(clustered(4000, 5))
+    vectors[::3] = vectors[0]
+    table = frame(spark, EMBEDDINGS, [(vec_id, vector, None) for vec_id, vector in enumerate(vectors)])
+    leaf_by_leaf, in_cells = (
+        rows_of(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5, SearchSettings(tile_size=size)))
+        for size in (100, 100_000)
+    )
+    assert leaf_by_leaf == in_cells and len(in_cells) == 200 * 5
+
+
 def test_odd_rows_take_no_part_and_a_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (7, [3.0], None), (5, [3.0, 0.0], 1), (-2, [-1.0, -1.0], 1)]
     odd = [(None, [9.0, 9.0], 0), *((10 + n, vector, 0) for n, vector in enumerate(UNUSABLE_VECTORS))]
