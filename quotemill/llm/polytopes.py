@@ -3,6 +3,7 @@ Distance", 2015).
 
 A hash rotates a vector and names the signed axis that is nearest to it. Three passes of random signs and a fast
 Hadamard transform stand in for a random rotation. The axes that come next give the buckets to probe besides its own.
+The signs of further rotations make a short signature, in which two vectors differ in proportion to their angle.
 """
 
 import math
@@ -16,6 +17,7 @@ _BITS_PER_HASH = 7
 _FEWEST_BITS = 3
 _VECTORS_PER_BUCKET = 128
 _TRIAL_PAIRS = 2000
+_SIGNATURE_BITS = 256
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -28,6 +30,28 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result.reshape(columns.shape)
 
 
+def _rotated(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    for signs in random.choice(np.float32([-1, 1]), (3, len(columns), 1)):
+        columns = hadamard(columns * signs)
+    return columns
+
+
+def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits each of the ``left`` signatures differs from each of the ``right``."""
+    counts = np.zeros((len(left), len(right)), dtype=np.uint16)
+    for own, other in zip(left.view(np.uint64).T, right.view(np.uint64).T, strict=True):
+        counts += np.bitwise_count(own[:, None] ^ other)
+    return counts
+
+
+def most_differing_bits(threshold: float, miss_rate: float) -> int:
+    """The difference that the signatures of a pair at ``threshold`` exceed no more often than ``miss_rate``."""
+    # Even parallel vectors get some leeway, because rounding may flip the sign of a component near zero.
+    flip, bits = math.acos(min(threshold, 0.99)) / math.pi, _SIGNATURE_BITS
+    chances = [math.comb(bits, count) * flip**count * (1 - flip) ** (bits - count) for count in range(bits + 1)]
+    return next(count for count in range(bits + 1) if sum(chances[count + 1 :]) <= miss_rate)
+
+
 @dataclass(frozen=True)
 class PolytopeHashing:
     """``tables`` independent tables with keys of ``bits`` bits, for vectors of ``width`` components."""
@@ -60,19 +84,27 @@ class PolytopeHashing:
 
         No step sums in an order that depends on the batch, so a vector has the same keys wherever they are computed.
         """
+        padded = self._padded(units)
+        return np.stack([self._table_keys(padded, table) for table in range(self.tables)], axis=1)
+
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """A row of 64-bit words per vector, from rotations that no table uses."""
+        padded, random = self._padded(units), np.random.default_rng([self.seed, self.tables])
+        rotated = np.vstack([_rotated(padded, random) for _ in range(0, _SIGNATURE_BITS, len(padded))])
+        return np.ascontiguousarray(np.packbits(rotated[:_SIGNATURE_BITS].T > 0, axis=1)).view(np.int64)
+
+    def _padded(self, units: np.ndarray) -> np.ndarray:
         size = 1 << max((self.width - 1).bit_length(), _BITS_PER_HASH - 1)
         padded = np.zeros((size, len(units)), dtype=np.float32)
         padded[: self.width] = units.T
-        return np.stack([self._table_keys(padded, table) for table in range(self.tables)], axis=1)
+        return padded
 
     def _table_keys(self, padded: np.ndarray, table: int) -> np.ndarray:
         random, count = np.random.default_rng([self.seed, table]), padded.shape[1]
         keys, costs = np.full((count, 1), table, dtype=np.int64), np.zeros((count, 1))
         for done in range(0, self.bits, _BITS_PER_HASH):
-            bits, rotated = min(_BITS_PER_HASH, self.bits - done), padded
-            for signs in random.choice(np.float32([-1, 1]), (3, len(padded), 1)):
-                rotated = hadamard(rotated * signs)
-            axes = rotated[: 1 << (bits - 1)].T
+            bits = min(_BITS_PER_HASH, self.bits - done)
+            axes = _rotated(padded, random)[: 1 << (bits - 1)].T
             closeness = np.hstack([axes, -axes])
             vertices = np.argsort(-closeness, axis=1, kind="stable")[:, : self.probes]
             nearest = np.take_along_axis(closeness, vertices, axis=1)

@@ -2,6 +2,7 @@
 
 Two vectors are a candidate pair if one probes a bucket that is the other's home. They may meet in several buckets, but
 only the first one counts the link, so links are counted and merged into components without ever being listed.
+Only short signatures pass through all buckets. A whole vector follows just to those in which it may have a partner.
 
 Large groups cost no more than their size. Equal vectors are hashed as one. And vectors within half the threshold's
 angle of a common centre form a *crowd*: the triangle inequality links them all, so they only meet outsiders.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import as_lists, in_blocks
 from quotemill.llm.links import local_roots
-from quotemill.llm.polytopes import PolytopeHashing
+from quotemill.llm.polytopes import PolytopeHashing, differing_bits, most_differing_bits
 from quotemill.llm.vectors import as_matrix, is_usable, one_per_id, sample_of, unit_rows
 from quotemill.operators.components import component_roots
 from quotemill.operators.groups import look_up
@@ -30,6 +31,10 @@ _FEWEST_AROUND_CENTRE = 4
 _ROUNDING_SLACK = 1e-9
 _ROWS_PER_HASHING = 2048
 
+# The part of the allowed misses that the signatures may cause. The rest is left to the buckets.
+_SCREENING_SHARE = 0.01
+_BUCKET = ("scope", "bucket")
+
 
 def _centres(sample: np.ndarray, threshold: float) -> np.ndarray:
     """The mean directions of the sample's dense spots."""
@@ -43,7 +48,7 @@ def _centres(sample: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _hashed(distinct: DataFrame, hashing: PolytopeHashing, centres: np.ndarray, threshold: float) -> DataFrame:
-    """Each vector's bucket ``keys`` and its ``crowd``, if it has one, in place of its embedding."""
+    """Each vector's bucket ``keys``, ``signature`` and ``crowd``, if it has one, in place of its embedding."""
     half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING_SLACK
 
     def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,12 +59,36 @@ def _hashed(distinct: DataFrame, hashing: PolytopeHashing, centres: np.ndarray,
                 block.drop_columns("embedding")
                 .append_column("crowd", pa.array(crowd, mask=crowd == 0))
                 .append_column("keys", as_lists(hashing.keys(units).reshape(len(units), -1)))
+                .append_column("signature", as_lists(hashing.signatures(units)))
             )
 
-    schema = "vec_id long, scope long, copies long, crowd long, keys array<long>"
+    schema = "vec_id long, scope long, copies long, crowd long, keys array<long>, signature array<long>"
     return distinct.select("vec_id", "scope", "copies", "embedding").mapInArrow(hash_blocks, schema)
 
 
+def _candidate_pairs(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that face each other in a tile, if one of them is at home there and they are not of one crowd."""
+    left, right, wanted = facing(tile)
+    at_home, crowd = (tile[name].to_numpy(zero_copy_only=False) for name in ("at_home", "crowd"))
+    return left, right, wanted & (at_home[left, None] | at_home[right]) & (crowd[left, None] != crowd[right])
+
+
+def _promising_entries(hashed: DataFrame, probes: int, most_differing: int, tile_size: int) -> DataFrame:
+    """One row per vector and probed bucket in which it meets a candidate with a similar signature."""
+    entries = hashed.select("*", F.posexplode("keys").alias("probe", "bucket")).select(
+        *_BUCKET, "vec_id", "crowd", (F.col("probe") % probes == 0).alias("at_home"), "signature"
+    )
+    schema = entries.drop("signature").schema
+
+    def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
+        left, right, wanted = _candidate_pairs(tile)
+        signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
+        wanted &= differing_bits(signatures[left], signatures[right]) <= most_differing
+        return tile.select(schema.names).take(np.union1d(left[wanted.any(axis=1)], right[wanted.any(axis=0)]))
+
+    return map_tiles(entries, _BUCKET, "vec_id", screen, schema.simpleString(), tile_size, clique="crowd").distinct()
+
+
 def _first_meetings(keys: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
     """Those of the pairs that meet in no bucket before ``bucket``."""
     for table in keys.swapaxes(0, 1):
@@ -73,14 +102,12 @@ def _first_meetings(keys: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: int)
 
 
 def _bucket_links(
-    hashed: DataFrame, distinct: DataFrame, hashing: PolytopeHashing, threshold: float, tile_size: int
+    entries: DataFrame, distinct: DataFrame, hashing: PolytopeHashing, threshold: float, tile_size: int
 ) -> DataFrame:
     """Per tile and linked vector: how many ``links`` it has there, and a ``root`` that it is connected with."""
 
     def verify(tile: pa.RecordBatch) -> pa.RecordBatch | None:
-        left, right, wanted = facing(tile)
-        at_home, crowd = (tile[name].to_numpy(zero_copy_only=False) for name in ("at_home", "crowd"))
-        wanted &= (at_home[left, None] | at_home[right]) & (crowd[left, None] != crowd[right])
+        left, right, wanted = _candidate_pairs(tile)
         if not wanted.any():
             return None
         units = unit_rows(as_matrix(tile["embedding"], hashing.width))
@@ -93,19 +120,8 @@ def _bucket_links(
         links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
         return pa.record_batch({"vec_id": ids, "links": links, "root": local_roots(ids, a, b)}).filter(links > 0)
 
-    entries = hashed.select("*", F.posexplode("keys").alias("probe", "bucket")).select(
-        "scope", "bucket", "vec_id", "crowd", (F.col("probe") % hashing.probes == 0).alias("at_home")
-    )
-    return map_tiles(
-        entries,
-        ["scope", "bucket"],
-        "vec_id",
-        verify,
-        "vec_id long, links long, root long",
-        tile_size,
-        clique="crowd",
-        payload=distinct.select("vec_id", "copies", "embedding"),
-    )
+    vectors, schema = distinct.select("vec_id", "copies", "embedding"), "vec_id long, links long, root long"
+    return map_tiles(entries, _BUCKET, "vec_id", verify, schema, tile_size, clique="crowd", payload=vectors)
 
 
 def _crowd_links(hashed: DataFrame) -> DataFrame:
@@ -150,10 +166,12 @@ def vector_duplicates(
 
     scopes = distinct.groupBy("scope").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("width"))
     total, largest, width = (value or 0 for value in scopes.agg(F.sum("size"), F.max("size"), F.max("width")).first())
-    hashing = PolytopeHashing.sized_for(width, largest, threshold, miss_rate, seed)
+    hashing = PolytopeHashing.sized_for(width, largest, threshold, (1 - _SCREENING_SHARE) * miss_rate, seed)
     sample = unit_rows(as_matrix(sample_of(distinct, total, _CENTRE_SAMPLE)[1], hashing.width))
     hashed = checkpointed(_hashed(distinct, hashing, _centres(sample, threshold), threshold))
-    links = checkpointed(_bucket_links(hashed, distinct, hashing, threshold, tile_size).union(_crowd_links(hashed)))
+    most_differing = most_differing_bits(threshold, _SCREENING_SHARE * miss_rate)
+    entries = checkpointed(_promising_entries(hashed, hashing.probes, most_differing, tile_size))
+    links = checkpointed(_bucket_links(entries, distinct, hashing, threshold, tile_size).union(_crowd_links(hashed)))
 
     roots = component_roots(links, "vec_id", "root").withColumnRenamed("node", "vec_id")
     linked = (

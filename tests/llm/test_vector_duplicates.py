@@ -5,7 +5,7 @@ import pytest
 
 from quotemill.llm import queries, sql
 from quotemill.llm.links import local_roots
-from quotemill.llm.polytopes import PolytopeHashing, hadamard
+from quotemill.llm.polytopes import PolytopeHashing, differing_bits, hadamard, most_differing_bits
 from quotemill.llm.vector_duplicates import vector_duplicates
 from quotemill.llm.vectors import unit_rows
 from tests.llm.support import EMBEDDINGS, UNUSABLE_VECTORS, assert_equals_sql, frame, least_reachable, write_table
@@ -77,3 +77,15 @@ def test_local_roots_are_the_least_reachable_ids():
     ids, (a, b) = draw.permutation(500) - 100, draw.integers(500, size=(2, 400))
     expected = least_reachable(ids.tolist(), zip(ids[a], ids[b], strict=True))
     assert local_roots(ids, a, b).tolist() == list(expected.values())
+
+
+@pytest.mark.parametrize("width", [2, 64, 700])
+def test_signatures_pass_every_pair_at_the_threshold_and_no_orthogonal_one(width):
+    own, aside = map(unit_rows, np.random.default_rng(width).standard_normal((2, 1500, width)))
+    aside = unit_rows(aside - own * (own * aside).sum(axis=1, keepdims=True))
+    signatures = PolytopeHashing(width, bits=7, tables=3, seed=0).signatures
+    at_threshold, orthogonal = (
+        differing_bits(signatures(own), signatures(other)).diagonal()
+        for other in (0.93 * own + np.sqrt(1 - 0.93**2) * aside, aside)
+    )
+    assert at_threshold.max() <= most_differing_bits(0.93, miss_rate=1e-7) < orthogonal.min()
