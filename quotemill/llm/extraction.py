@@ -31,6 +31,8 @@ from quotemill.session import shuffle_width
 # The next page may be a copy, which tells nothing about the template, so this many are in view on either side.
 _REACH = 3
 _RUNS_PER_TASK = 8
+# Every task adds 48 addresses to a broadcast. Beyond this many, tasks stream more pages instead.
+_MOST_TASKS = 1 << 14
 _PAGES_PER_BATCH = 256
 _SEPARATOR = "\x01"
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)(.*)"
@@ -168,25 +170,27 @@ def _address() -> Column:
     return F.concat_ws(_SEPARATOR, F.lower(host), path, rest, F.col("page_id").cast("string"))
 
 
-def _borders(addresses: DataFrame) -> list[list[str]]:
+def _borders(addresses: DataFrame, pages_per_task: int) -> list[list[str]]:
     """Around the start of each run but the first, the addresses that are in view from both sides of it.
 
     Only URLs are read, and what is collected is a few addresses per task.
     """
     numbered = with_position(addresses, ["address"], "position")
-    total, runs = numbered.count(), _RUNS_PER_TASK * shuffle_width(addresses.sparkSession)
-    length = max(2 * _REACH, math.ceil(total / runs))
+    total = numbered.count()
+    tasks = max(shuffle_width(addresses.sparkSession), min(math.ceil(total / pages_per_task), _MOST_TASKS))
+    length = max(2 * _REACH, math.ceil(total / (_RUNS_PER_TASK * tasks)))
     near = numbered.where((F.col("position") + _REACH) % length < 2 * _REACH).select("position", "address")
     found, starts = dict(near.collect()), range(length, total, length)
     return [[found[at] for at in range(start - _REACH, min(start + _REACH, total))] for start in starts]
 
 
-def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
+def extract_main_text(pages: DataFrame, trust_markup: bool = True, pages_per_task: int = 32_768) -> DataFrame:
     """The article in the whole ``html`` of each page, its blocks in page order and joined by blank lines.
 
     Columns: ``page_id``, ``url``, ``text``, ``n_chars``, ``partner_id``, the page that it was differenced against, and
     ``n_shared``, the lines aligned with that. Of equally near partners the earlier one is taken. Without
-    ``trust_markup``, exactly the shared lines are deleted.
+    ``trust_markup``, exactly the shared lines are deleted. A crawl that outgrows the session's shuffle partitions gets
+    a task for every ``pages_per_task`` pages, which changes no result.
 
     A page without a host, alone on its host, or with only copies of itself nearby has no partner, and loses only
     declared furniture. Null or empty html gives an empty text, and broken markup is read as far as it goes. Every row
@@ -195,7 +199,9 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     spark = pages.sparkSession
     pages = pages.select("page_id", *[F.make_valid_utf8(name).alias(name) for name in ("url", "html")])
     addressed = pages.select(_address().alias("address"), F.col("page_id").cast("long"), "url", "html")
-    shared_borders = spark.sparkContext.broadcast(_borders(addressed.select("address")))
+    run_borders = _borders(addressed.select("address"), pages_per_task)
+    tasks = max(shuffle_width(spark), math.ceil(len(run_borders) / _RUNS_PER_TASK))
+    shared_borders = spark.sparkContext.broadcast(run_borders)
 
     def parsed(rows: Iterator[tuple]) -> Iterator[_Page]:
         borders = shared_borders.value
@@ -218,7 +224,7 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
     return (
         addressed.mapInArrow(parse, from_arrow_schema(_PARSED))
-        .repartition(shuffle_width(spark), "run")
+        .repartition(tasks, "run")
         .sortWithinPartitions("run", "address")
         .mapInArrow(difference, from_arrow_schema(_EXTRACTED))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "partner_id", "n_shared")

@@ -44,6 +44,13 @@ def test_differencing_alone_removes_each_sections_template_across_all_runs(spark
         assert (extracted[n].text, extracted[n].n_shared) == ("\n\n".join(paragraphs(n)), 4)
 
 
+def test_tasks_grow_with_the_crawl_and_leave_the_result_as_it_is(spark):
+    rows = [(n, f"https://big.invalid/{n * 7919 % 2000}", unlabelled_page("it", paragraphs(n))) for n in range(1200)]
+    few, many = (extract_main_text(frame(spark, PAGES, rows), pages_per_task=size) for size in (1200, 48))
+    assert many.rdd.getNumPartitions() == max(25, few.rdd.getNumPartitions())
+    assert rows_of(many) == rows_of(few)
+
+
 def test_copies_and_quoted_passages_survive_but_template_inside_an_article_does_not(spark):
     def story(number):
         blocks = "".join(f"<p>{block}" for block in [*paragraphs(number), "A passage that both quote."])
