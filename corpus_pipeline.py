@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm import stages
+from quotemill.session import build_session
 
 STAGES = [
     ("language_id", stages.keep_clear_languages),
@@ -16,3 +19,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in the dataset folder ``sf_dir``, and return where each piece is packed."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str, work_dir: str | None = None) -> None:
+    """Apply the same stages, and write the packed sequences with their token ids to the new table ``output``.
+
+    After a failure, a call with the same ``work_dir`` skips the stages that had finished.
+    """
+    docs = stages.run_stages(spark, data_dir, STAGES[:-1], work_dir)
+    stages.assemble_sequences(spark, docs, data_dir).write.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents table")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume a run")
+    arguments = parser.parse_args()
+    with build_session() as session:
+        write_sequences(session, arguments.data, arguments.output, arguments.work)

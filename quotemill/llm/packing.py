@@ -25,13 +25,16 @@ from quotemill.session import checkpointed
 
 _ID_BYTES = 4
 
+# A Python dict doubles its table at 699,051 entries, so this is the most that a worker's cache gets for its memory.
+_CACHE_SIZE = 690_000
+
 
 def _packed_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, cache_size: int = 690_000
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, cache_size: int = _CACHE_SIZE
 ) -> DataFrame:
     """The ids of each whole ``text`` and then ``end_id``, in pieces of ``capacity`` of which the last may be shorter.
 

@@ -95,10 +95,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(corpus.pages(spark, data_dir))
 
 
+def _token_pieces(docs: DataFrame) -> DataFrame:
+    return packing.token_pieces(docs, corpus.tokenizer_path(PACKING_TOKENIZER), CONTEXT_TOKENS, END_OF_DOCUMENT_ID)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of the context's length, with a checksum of its ids."""
-    pieces = packing.token_pieces(docs, corpus.tokenizer_path(PACKING_TOKENIZER), CONTEXT_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+    return packing.pack(_token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that :func:`packing_layout` describes, one row each, with their token ids."""
+    return packing.sequences(packing.pack(_token_pieces(docs), CONTEXT_TOKENS))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A stage takes the session, the documents that its predecessor kept, and the data
 than those of ``documents``, and all but the last return just those. An empty table gives an empty table.
 """
 
+import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,12 @@ from quotemill.llm.corpus import DOCUMENT_COLUMNS, documents
 from quotemill.llm.credentials import mask_credentials
 from quotemill.llm.languages import fit_dictionaries, identify_languages
 from quotemill.llm.mixing import with_keyword_topics
-from quotemill.llm.queries import balanced_draw, packing_layout
+from quotemill.llm.queries import balanced_draw, packing_layout, training_sequences
 from quotemill.llm.text_duplicates import drop_text_duplicates
 from quotemill.session import scratch_path
+from quotemill.sources.files import Location
+
+log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -61,12 +66,40 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing_layout(docs)
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply the stages to a dataset's documents. Each result is written to a new table in the shared folder and read
-    from there, so a lost executor costs part of one stage at most."""
-    docs, folder = documents(spark, data_dir), scratch_path(spark, "corpus")
-    for number, (name, stage) in enumerate(stages):
-        result, path = stage(spark, docs, data_dir), f"{folder}/{number}-{name}"
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+def assemble_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack as :func:`pack_sequences` does, and return the sequences themselves: ``sequence_id``, ``ids`` as
+    little-endian unsigned 32-bit integers, and the ``doc_ids`` and ``offsets`` of their pieces."""
+    return training_sequences(docs)
+
+
+def _claim(folder: Location, dataset: str) -> None:
+    """Tie a work folder to one dataset, so that a later run cannot take up the stages of another."""
+    if not (note := folder / "_dataset").exists():
+        note.write_text(dataset)
+    elif (owner := note.read_text()) != dataset:
+        raise ValueError(f"{folder.path} holds the stages of {owner}, not of {dataset}")
+
+
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]], work_dir: str | None = None
+) -> DataFrame:
+    """Apply the stages to a dataset's documents. Each result is written to a table in ``work_dir`` and read from there,
+    so a lost executor costs part of one stage at most. By default that is a new folder in the shared one.
+
+    A second run with the same ``work_dir`` goes on after the last finished stage; the dataset must not have changed in
+    between. A stage is known by its name and those before it. Each attempt writes a table of its own, and a receipt
+    names the one that succeeded, so nothing is ever moved or deleted.
+    """
+    folder = Location(spark, work_dir or scratch_path(spark, "corpus"))
+    _claim(folder, Location(spark, data_dir).url())
+    docs, done = documents(spark, data_dir), []
+    for name, stage in stages:
+        done.append(name)
+        if not (receipt := folder / "_finished" / "+".join(done)).exists():
+            attempt = f"{len(done)}-{name}-{uuid.uuid4().hex[:8]}"
+            stage(spark, docs, data_dir).write.parquet((folder / attempt).path)
+            receipt.write_text(attempt)
+        table = folder / receipt.read_text()
+        log.info("the result of stage %s is in %s", name, table.path)
+        docs = spark.read.parquet(table.path)
     return docs

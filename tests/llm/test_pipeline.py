@@ -1,5 +1,8 @@
 """The stages one after another, and every query and stage on tables without anything to work on."""
 
+import zlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from quotemill.llm.credentials import MASK
 from tests.llm.support import DOCUMENTS, EMBEDDINGS, PAGES, by_id, document, frame, stored, write_table
 from tests.llm.test_credentials import strong_spans
 from tests.llm.test_packing import ids_of
+from tests.support import rows_of
 
 
 def dataset_of(folder, ids):
@@ -51,6 +55,37 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, generated, tmp_path,
     assert tokens == {doc_id: len(ids_of(row.text)) for doc_id, row in mixed.items()}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    data_dir, work_dir, calls = dataset_of(tmp_path, range(10)), str(tmp_path / "work"), []
+
+    def keeping(name, condition):
+        return name, lambda session, docs, folder: calls.append(name) or docs.where(condition)
+
+    even, large = keeping("even", "doc_id % 2 = 0"), keeping("large", "doc_id > 4")
+    with pytest.raises(Exception, match="storage is gone"):
+        stages.run_stages(spark, data_dir, [even, keeping("large", "raise_error('storage is gone') IS NULL")], work_dir)
+    assert rows_of(stages.run_stages(spark, data_dir, [even, large], work_dir), "doc_id") == [(6,), (8,)]
+    assert calls == ["even", "large", "large"]
+
+    emptied = stages.run_stages(spark, data_dir, [keeping("none", "false"), large], work_dir)
+    assert emptied.collect() == [] and emptied.columns == list(DOCUMENT_COLUMNS)
+    with pytest.raises(ValueError, match="holds the stages of"):
+        stages.run_stages(spark, str(tmp_path / "other"), [even], work_dir)
+
+
+def test_assembled_sequences_hold_each_piece_where_the_layout_puts_it(spark):
+    docs = frame(spark, DOCUMENTS, [document(n, "some words " * (n * 400) or None) for n in range(8)])
+    pieces = [
+        (doc_id, row.sequence_id, offset, zlib.crc32(ids))
+        for row in stages.assemble_sequences(spark, docs, "").collect()
+        for doc_id, offset, ids in zip(
+            row.doc_ids, row.offsets, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]), strict=True
+        )
+    ]
+    layout = stages.pack_sequences(spark, docs, "")
+    assert sorted(pieces) == rows_of(layout, "doc_id", "sequence_id", "offset", "ids_crc32")
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_and_one_of_nulls_repeats_and_clashing_columns(spark, name, stage):
     assert stage(spark, frame(spark, DOCUMENTS, []), "").collect() == []
