@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.responses import is_accepted, newest_runs, raw_rows, with_verdicts
 from quotemill.operators.dates import Dates, on_dates
-from quotemill.session import cached
+from quotemill.session import cached, side_by_side
 from quotemill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -53,10 +53,13 @@ def ingest(responses: DataFrame, lake: Lake, dates: Dates = None, strict: bool =
             rejected=sum(row["count"] for row in counts if not row.accepted),
             fetched_dates=sorted(row.load_date for row in counts if row.accepted),
         )
-        quarantine_responses(validated, lake)
-        if strict:
-            _demand_clean_fetch(report, dates)
-        lake.raw.replace_partitions(raw_rows(newest_runs(validated), lake.extra_fields, lake.all_fields))
+
+        def store_raw() -> None:
+            if strict:
+                _demand_clean_fetch(report, dates)
+            lake.raw.replace_partitions(raw_rows(newest_runs(validated), lake.extra_fields, lake.all_fields))
+
+        side_by_side(lake.spark, lambda: quarantine_responses(validated, lake), store_raw)
     log.info("accepted %d responses and rejected %d", report.accepted, report.rejected)
     return report
 

@@ -9,6 +9,7 @@ from quotemill.models.marts import enriched_assets, in_report_order, market_over
 from quotemill.plans.warehouse import rebuild_summary
 from quotemill.quality.assertions import MODEL_ASSERTIONS
 from quotemill.quality.checks import run_checks
+from quotemill.session import side_by_side
 from quotemill.sources.lake import Lake
 
 MODEL_KINDS = {
@@ -55,12 +56,17 @@ def publish_overview(history: DataFrame, lake: Lake) -> DataFrame:
 def _publish_all(history: DataFrame, lake: Lake, recent: DataFrame) -> dict[str, DataFrame]:
     """The stored summary must be up to date, and ``recent`` a part of ``history`` that holds its latest date."""
     staged, summary = publish_staged(history), publish_summary(lake)
+    top, overview = side_by_side(
+        lake.spark,
+        lambda: publish_top_assets(enriched_assets(staged_assets(history), summary=summary), lake),
+        lambda: publish_overview(recent, lake),
+    )
     return {
         "staged": staged,
         "enriched": publish_enriched(staged),
         "daily_summary": summary,
-        "top_assets": publish_top_assets(enriched_assets(staged_assets(history), summary=summary), lake),
-        "market_overview": publish_overview(recent, lake),
+        "top_assets": top,
+        "market_overview": overview,
     }
 
 

@@ -1,6 +1,7 @@
 """The skew-proof operators give what the plain window or a brute-force search gives, and do spread a hot group."""
 
 import random
+import threading
 from collections import Counter
 
 import numpy as np
@@ -18,8 +19,7 @@ from quotemill.operators.series import all_correlations, change_series
 from quotemill.operators.tiles import facing, map_tiles
 from quotemill.operators.versions import current_rows
 from quotemill.schemas import SNAPSHOT_KEY, VERSION_ORDER
-from quotemill.session import with_setting
-from quotemill.session import with_setting
+from quotemill.session import side_by_side, with_setting
 from quotemill.sources import dataset
 from tests.support import day, frame, rows_of, snapshot
 
@@ -167,3 +167,20 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, planned_tasks,
     per_task = look_up(rows, table, ["key"], spread_by=["id"]).where("found").groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == 9000 and max(sizes) < 2250
+
+
+def test_jobs_side_by_side_overlap_keep_the_job_tags_and_all_end_before_an_error_is_raised(spark):
+    context, both_started, counts = spark.sparkContext, threading.Barrier(2, timeout=30), []
+
+    def tags():
+        both_started.wait()
+        return context.getJobTags()
+
+    context.addJobTag("nightly")
+    try:
+        assert all("nightly" in seen for seen in side_by_side(spark, tags, tags))
+    finally:
+        context.removeJobTag("nightly")
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
+    assert counts == [5]
