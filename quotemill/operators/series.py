@@ -13,7 +13,7 @@ from quotemill.functions.span_hashing import SKETCHES, SpanHashing
 from quotemill.operators.dates import calendar_of, join_by_date
 from quotemill.operators.tiles import facing, map_tiles
 from quotemill.operators.versions import current_rows
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, shuffle_width
 
 _PAIR = "one string, other string"
 
@@ -25,8 +25,10 @@ def _in_order() -> list[Column]:
 def change_series(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Per asset, its known daily ``changes`` on ``dates`` and their ``positions`` among those dates."""
     changes = current_rows(history, "change_24h").where(F.col("change_24h").isNotNull())
+    # Series are small in bytes but costly to hash, so their tasks are not coalesced.
     return (
         join_by_date(changes, calendar_of(history.sparkSession, dates))
+        .repartition(shuffle_width(history.sparkSession), "asset_id")
         .groupBy("asset_id")
         .agg(F.collect_list(F.struct("position", F.col("change_24h").cast("double").alias("change"))).alias("days"))
         .select("asset_id", F.col("days.position").alias("positions"), F.col("days.change").alias("changes"))
