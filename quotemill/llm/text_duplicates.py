@@ -5,6 +5,8 @@
    others that have the same hub. That settles nearly all buckets, at a cost in proportion to their size.
 3. A bucket whose texts are still neither connected nor compared is settled exhaustively, in tiles. Its largest
    component only meets the rest.
+4. Where that rest is more than a block, the cost would be quadratic. Such *contested* buckets are settled last, once an
+   exact bound on the overlap has ruled out the texts that only have a template in common.
 
 So no candidate pair is given up however large a bucket is, and none is ever a row.
 """
@@ -19,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import as_lists
+from quotemill.llm.batches import as_lists, in_blocks
 from quotemill.llm.links import local_roots
 from quotemill.llm.shingles import MinMaxHashing, overlaps, shingle_set
 from quotemill.operators.components import component_roots
@@ -28,6 +30,7 @@ from quotemill.operators.tiles import facing, map_groups, map_tiles
 from quotemill.session import checkpointed
 
 _LINKS = "doc_id long, root long"
+_SETS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,11 @@ class Likeness:
     seed: int = 0
 
 
+def _as_ratio(threshold: float) -> tuple[int, int]:
+    """The threshold's numerator and denominator. Whole numbers keep a tie with it exact."""
+    return Fraction(threshold).limit_denominator().as_integer_ratio()
+
+
 def _weight() -> Column:
     """What a text counts for in a block."""
     return 1 + F.floor(F.col("n_shingles") / 1024)
@@ -143,8 +151,8 @@ def _confirmed(
         return None
     sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in rows["shingles"]]
     sizes, common = np.array([len(own) for own in sets]), overlaps(sets, left, right)
-    union, bar = sizes[left, None] + sizes[right] - common, Fraction(threshold).limit_denominator()
-    a, b = np.nonzero(wanted & (common * bar.denominator >= union * bar.numerator))
+    union, (part, whole) = sizes[left, None] + sizes[right] - common, _as_ratio(threshold)
+    a, b = np.nonzero(wanted & (common * whole >= union * part))
     ids = rows["doc_id"].to_numpy()
     roots = local_roots(ids, left[a], right[b])
     return pa.record_batch({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
@@ -159,34 +167,83 @@ def _links_in_circles(circles: DataFrame, sets: DataFrame, threshold: float) ->
     return map_groups(seats.join(sets, "doc_id"), ["circle"], compare, _LINKS)
 
 
-def _unsettled(entries: DataFrame, circles: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries, with their ``component``, of the buckets that may still hide a link.
+def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add or replace each text's ``component``, as far as the links are known."""
+    rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+
+
+def _unsettled(entries: DataFrame, circles: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """The entries of the buckets that may still hide a link, with their ``component`` and ``is_contested``.
 
     Near copies share many bands, so of the buckets with the very same members only one is kept.
     """
-    standing = circles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = entries.join(standing, "doc_id").withColumn("component", F.coalesce("root", "doc_id"))
+    members = entries.join(_with_components(circles, roots), "doc_id")
     members = checkpointed(members.select("bucket", "doc_id", "n_shingles", "circle", "component"))
-    is_open = (F.min("component") < F.max("component")) & (F.min("circle") < F.max("circle"))
-    membership = F.struct(F.min("doc_id"), F.count("*"), F.bit_xor(F.xxhash64("doc_id")))
+    parties = members.groupBy("bucket", "component").agg(
+        F.min("circle").alias("first_circle"),
+        F.max("circle").alias("last_circle"),
+        F.sum(_weight()).alias("load"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("ids"),
+    )
+    is_open = (F.count("*") > 1) & (F.min("first_circle") < F.max("last_circle"))
+    is_contested = F.sum("load") - F.max("load") > block_size
+    membership = F.struct(F.min("component"), F.sum("load"), F.bit_xor("ids"))
     open_buckets = (
-        members.groupBy("bucket")
-        .agg(is_open.alias("is_open"), membership.alias("membership"))
+        parties.groupBy("bucket")
+        .agg(is_open.alias("is_open"), is_contested.alias("is_contested"), membership.alias("membership"))
         .where("is_open")
-        .groupBy("is_open", "membership")
+        .groupBy("is_contested", "membership")
         .agg(F.min("bucket").alias("bucket"))
         .drop("membership")
     )
-    return look_up(members, open_buckets, ["bucket"], spread_by=["doc_id"]).where("is_open").drop("is_open", "circle")
+    return look_up(members.drop("circle"), open_buckets, ["bucket"], spread_by=["doc_id"]).dropna(subset="is_contested")
+
+
+def _exposure(members: DataFrame) -> DataFrame:
+    """Per text, ``exposed``: how many of its ``shingles`` also occur in another ``component`` of ``members``."""
+
+    def one_per_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, _SETS_PER_BATCH):
+            sets = [np.frombuffer(shingles.as_buffer(), np.int64) for shingles in block["shingles"]]
+            owners = np.repeat(np.arange(len(block)), [len(own) for own in sets])
+            yield block.select(["doc_id", "component"]).take(owners).append_column("shingle", np.concatenate(sets))
+
+    uses = members.mapInArrow(one_per_shingle, "doc_id long, component long, shingle long")
+    spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_spread"))
+    marked = look_up(uses, spread.where("is_spread"), ["shingle"], spread_by=["doc_id"])
+    return marked.groupBy("doc_id").agg(F.count("is_spread").alias("exposed"))
+
+
+def _contenders(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The entries that may still gain a link, each with a ``side``. Entries of one side need not meet.
+
+    A text's exposed shingles bound its overlap with any other component. At threshold ``t``, a link takes a share ``t``
+    of each text and ``2t / (1 + t)`` of the shorter (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). So texts below the first share go, and all those below the second form one side. The others side
+    with their component.
+    """
+    entries = checkpointed(entries)
+    members = entries.select("doc_id", "component").distinct().join(sets, "doc_id")
+    (part, whole), exposed, size = _as_ratio(threshold), F.col("exposed"), F.col("n_shingles")
+    is_distinctive = exposed * (whole + part) < 2 * size * part
+    return checkpointed(
+        entries.join(_exposure(members), "doc_id")
+        .where(exposed * whole >= size * part)
+        .withColumn("side", F.when(is_distinctive, "distinctive").otherwise(F.col("component").cast("string")))
+        .drop("exposed")
+    )
+
 
+def _settled(roots: DataFrame, entries: DataFrame, side: str, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """``roots`` once the entries of each bucket have met all those with another value in the column ``side``."""
 
-def _links_in_buckets(entries: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     def compare(tile: pa.RecordBatch) -> pa.RecordBatch | None:
         (left, right, wanted), component = facing(tile), tile["component"].to_numpy()
         return _confirmed(tile, left, right, wanted & (component[left, None] != component[right]), likeness.threshold)
 
-    size = likeness.block_size
-    return map_tiles(entries, ["bucket"], "doc_id", compare, _LINKS, size, _weight(), "component", payload=sets)
+    links = map_tiles(entries, ["bucket"], "doc_id", compare, _LINKS, likeness.block_size, _weight(), side, sets)
+    return component_roots(roots.union(links), "node", "root")
 
 
 def text_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -209,10 +266,13 @@ def text_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     circles = _circles(entries, likeness.block_size)
     sets = checkpointed(_full_sets(texts, circles, likeness.shingle_words))
     roots = component_roots(_links_in_circles(circles, sets, likeness.threshold), "doc_id", "root")
-    further = _links_in_buckets(_unsettled(entries, circles, roots), sets, likeness)
-    roots = component_roots(roots.union(further), "node", "root").withColumnRenamed("node", "original")
+    unsettled = _unsettled(entries, circles, roots, likeness.block_size)
+    roots = _settled(roots, unsettled.where(~F.col("is_contested")), "component", sets, likeness)
+    if not (contested := unsettled.where("is_contested")).isEmpty():
+        contenders = _contenders(_with_components(contested, roots), sets, likeness.threshold)
+        roots = _settled(roots, contenders, "side", sets, likeness)
 
-    component = F.coalesce("root", "original")
+    roots, component = roots.withColumnRenamed("node", "original"), F.coalesce("root", "original")
     return look_up(sketches.drop("buckets", "digest"), roots, ["original"], spread_by=["doc_id"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"), "n_rows"
     )

@@ -8,6 +8,7 @@ import pytest
 from quotemill.llm import queries, sql
 from quotemill.llm.shingles import MinMaxHashing, overlaps, shingle_set
 from quotemill.llm.text_duplicates import Likeness, drop_text_duplicates, text_duplicates
+from quotemill.operators.tiles import facing, map_tiles
 from tests.llm.support import DOCUMENTS, assert_equals_sql, document, frame, invented_words, write_table
 from tests.support import rows_of
 
@@ -42,6 +43,38 @@ def test_no_link_is_lost_in_small_blocks_and_salted_joins(spark, planted, tmp_pa
     assert_equals_sql(result, sql.TEXT_DUPLICATES, write_table(tmp_path, "documents", DOCUMENTS, planted), "documents")
 
 
+def on_a_template(template_words, tails):
+    template = invented_words(template_words, f"template {template_words}")
+    return [template + invented_words(size, f"tail {template_words} {n}") for n, size in enumerate(tails)]
+
+
+def test_texts_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pairs = spark.sparkContext.accumulator(0)
+
+    def counting_pairs(entries, keys, member, compare, *others, **named):
+        def counted(tile):
+            pairs.add(int(facing(tile)[2].sum()))
+            return compare(tile)
+
+        return map_tiles(entries, keys, member, counted, *others, **named)
+
+    monkeypatch.setattr("quotemill.llm.text_duplicates.map_tiles", counting_pairs)
+    texts = [words + edit for words in on_a_template(104, [14, 20, 30] * 100) for edit in ([], ["edited"])]
+    docs = frame(spark, DOCUMENTS, [document(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)])
+    result = text_duplicates(docs, Likeness(0.8, block_size=64))
+    assert rows_of(result, "doc_id", "component_id") == [(n, n - n % 2) for n in range(len(texts))]
+    assert pairs.value < 10 * len(texts)
+
+
+def test_the_overlap_bounds_keep_links_that_tie_with_them(spark, tmp_path):
+    """At 0.85, 34 shared shingles link two texts with 3 more each, or one with none more and one with 6."""
+    texts = on_a_template(38, [3, 3, *[4, 5, 6, 7] * 15]) + on_a_template(72, [0, 12, *[13, 14] * 30])
+    rows = [document(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    result = text_duplicates(frame(spark, DOCUMENTS, rows), Likeness(0.85, block_size=4)).drop("n_rows")
+    assert rows_of(result.where("NOT kept"), "doc_id", "component_id") == [(1, 0), (63, 62)]
+    assert_equals_sql(result, sql.TEXT_DUPLICATES, write_table(tmp_path, "documents", DOCUMENTS, rows), "documents")
+
+
 def test_one_row_of_each_group_stays_and_long_texts_are_read_to_the_end(spark):
     start, one_end, other_end = (" ".join(invented_words(40_000, seed)) for seed in range(3))
     rows = [(1, f"{start} {one_end}"), (2, f"{start} {other_end}"), (3, f"{start} {one_end} more")]
