@@ -2,9 +2,11 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) rakes a factor per value of each dimension in turn, until
 the expected token shares meet every marginal. A document's probability is the product of its factors, held at 1.
-Fitting needs only the token totals of the cells that the targets name, so its size does not follow the corpus.
+Fitting needs only the token totals per cell. They are raked in memory if they measure small enough, and otherwise
+by the same steps in Spark, so a dimension may have any number of values.
 """
 
+import math
 import re
 import warnings
 import zlib
@@ -14,17 +16,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.lots import lot
+from quotemill.operators.groups import fits_broadcast, look_up
+from quotemill.session import checkpointed
 
 # Per dimension, the share of tokens that each value should have. Null and unnamed values share what is left of 1.
-Targets = Mapping[str, Mapping[str, float]]
+# Or a table with one row per ``value`` and shares in proportion to ``weight``, where null stands for the unnamed too.
+Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
 _KEYWORD = re.compile(r"[^\W\d_]{7,}")
 _TOLERANCE = 1e-6
 _MOST_SWEEPS = 1000
+_NULL_KEY = ""
 
 
 def with_keyword_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
@@ -56,27 +63,13 @@ def token_totals(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return docs.where(F.col("n_tokens") > 0).groupBy(*dimensions).agg(F.sum("n_tokens").alias("n_tokens"))
 
 
-def tempered_targets(docs: DataFrame, dimensions: Sequence[str], power: float = 0.5, most_named: int = 100) -> Targets:
+def tempered_targets(docs: DataFrame, dimensions: Sequence[str], power: float = 0.5) -> Targets:
     """Targets in proportion to each value's tokens to the given ``power``: 1 keeps the mix and 0 makes it even.
 
-    The ``most_named`` largest values of a dimension get a target of their own. The others and null count as one.
+    Every value with tokens gets a target of its own, and so does null.
     """
-    values = F.array(*[F.col(dimension).cast("string") for dimension in dimensions])
-    totals = (
-        token_totals(docs, dimensions)
-        .select("n_tokens", F.posexplode(values).alias("axis", "value"))
-        .groupBy("axis", "value")
-        .agg(F.sum("n_tokens").alias("tokens"))
-    )
-    place = F.row_number().over(Window.partitionBy("axis").orderBy(F.desc("tokens"), "value"))
-    largest = totals.dropna().withColumn("place", place).where(F.col("place") <= most_named).collect()
-    whole = token_totals(docs, []).first().n_tokens or 0
-    targets = {}
-    for axis, dimension in enumerate(dimensions):
-        named = dict(sorted((row.value, row.tokens) for row in largest if row.axis == axis))
-        scale = sum(tokens**power for tokens in (*named.values(), whole - sum(named.values())) if tokens)
-        targets[dimension] = {value: tokens**power / scale for value, tokens in named.items()}
-    return targets
+    weight = F.pow("n_tokens", F.lit(power)).alias("weight")
+    return {name: token_totals(docs, [name]).select(F.col(name).alias("value"), weight) for name in dimensions}
 
 
 def _quotas(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
@@ -118,54 +111,141 @@ def rake(
     return factors, float(miss)
 
 
-def _value_number(dimension: str, named: Sequence[str]) -> Column:
-    """A value's place among the named ones, from 1; 0 for null and all others."""
-    values = F.array(*map(F.lit, named)).cast("array<string>")
-    return F.coalesce(F.array_position(values, F.col(dimension).cast("string")), F.lit(0)).cast("int")
+def _with_quotas(values: DataFrame, budget: float) -> DataFrame:
+    """Add to a table with ``weight`` and ``supply`` the ``quota`` that :func:`_quotas` would give."""
+    values, weight, supply = checkpointed(values), F.col("weight"), F.col("supply")
+    level, spent = 0.0, -1
+    while True:
+        runs_out = weight * level >= supply
+        given, left = values.agg(F.sum(F.when(runs_out, supply).otherwise(0)), F.sum(F.when(~runs_out, weight))).first()
+        if not left or given <= spent:
+            return values.withColumn("quota", F.least(weight * level, supply))
+        level, spent = (budget - given) / left, given
+
+
+def _rake_in_spark(cells: DataFrame, weights: Sequence[DataFrame], budget: float) -> tuple[list[DataFrame], float]:
+    """:func:`rake` for tables of any size. Only single sums are collected."""
+    axes = cells.drop("n_tokens").columns
+    quota, reached = F.col("quota"), F.col("reached")
+
+    def moved(cells: DataFrame, axis: str, steps: DataFrame) -> DataFrame:
+        joined = look_up(cells, steps.toDF(axis, "step"), [axis], axes)
+        return checkpointed(joined.withColumn("log_chance", F.col("log_chance") + F.col("step")).drop("step"))
+
+    def with_sum(values: DataFrame, cells: DataFrame, axis: str, name: str, tokens: Column) -> DataFrame:
+        sums = cells.groupBy(F.col(axis).alias("key")).agg(F.sum(tokens).alias(name))
+        return values.join(sums, "key", "left").fillna(0, name)
+
+    factors = [table.withColumn("log_factor", F.when(table.weight > 0, 0.0).otherwise(-math.inf)) for table in weights]
+    cells = cells.withColumn("log_chance", F.lit(0.0))
+    for axis, table in zip(axes, factors, strict=True):
+        cells = moved(cells, axis, table.select("key", "log_factor")).where(F.col("log_chance") > -math.inf)
+    factors = {
+        axis: _with_quotas(with_sum(table, cells, axis, "supply", F.col("n_tokens")), budget)
+        for axis, table in zip(axes, factors, strict=True)
+    }
+    expected = F.col("n_tokens") * F.exp(F.least("log_chance", F.lit(0.0)))
+    step = F.when(reached * quota > 0, F.log(quota / reached)).otherwise(0.0)
+    for _ in range(_MOST_SWEEPS):
+        for axis in axes:
+            raked = with_sum(factors[axis].select("key", "quota", "log_factor"), cells, axis, "reached", expected)
+            factors[axis] = _afresh(raked.withColumns({"step": step, "log_factor": F.col("log_factor") + step}))
+            cells = moved(cells, axis, factors[axis].select("key", "step"))
+        gaps = (with_sum(factors[axis].select("key", "quota"), cells, axis, "reached", expected) for axis in axes)
+        miss = max(gap.agg(F.max(F.abs(reached - quota))).first()[0] or 0 for gap in gaps) / max(budget, 1)
+        if miss < _TOLERANCE:
+            break
+    return [table.select("key", "log_factor") for table in factors.values()], miss
+
+
+def _afresh(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` without their estimated size, whose digits would multiply with the joins of every sweep."""
+    return checkpointed(rows.sparkSession.createDataFrame(rows.rdd, rows.schema, verifySchema=False))
+
+
+def _rake_in_memory(cells: DataFrame, weights: Sequence[DataFrame], budget: float) -> tuple[list[DataFrame], float]:
+    """:func:`rake` for tables that are small enough to be collected."""
+    axes = cells.drop("n_tokens").columns
+    totals = cells.toArrow().sort_by([(axis, "ascending") for axis in axes])
+    values = [table.toArrow().sort_by("key") for table in weights]
+    numbers = [pc.index_in(totals[axis], table["key"]).to_numpy() for axis, table in zip(axes, values, strict=True)]
+    shares = [table["weight"].to_numpy() for table in values]
+    factors, miss = rake(numbers, totals["n_tokens"].to_numpy().astype(float), shares, budget)
+    tables = (pa.table({"key": table["key"], "log_factor": own}) for table, own in zip(values, factors, strict=True))
+    return list(map(cells.sparkSession.createDataFrame, tables)), miss
+
+
+def _key(column: str) -> Column:
+    """A value as text that can be joined on, in which null differs from every other value."""
+    return F.coalesce(F.concat(F.lit("="), F.hex(F.col(column).cast("string"))), F.lit(_NULL_KEY))
+
+
+def _weights(spark: SparkSession, named: Mapping[str, float] | DataFrame) -> DataFrame:
+    """The targets of one dimension as a table of ``key`` and ``weight``."""
+    if not isinstance(named, DataFrame):
+        shares = np.array([round(1 - sum(named.values()), 9), *named.values()], float)
+        if (shares < 0).any():
+            raise ValueError("the shares of a dimension must not be negative or add up to more than 1")
+        values = pa.array([None, *named], None if named else pa.string())
+        named = spark.createDataFrame(pa.table({"value": values, "weight": shares}))
+    return checkpointed(named.select(_key("value").alias("key"), F.col("weight").cast("double")))
+
+
+def _cells(docs: DataFrame, weights: Mapping[str, DataFrame]) -> DataFrame:
+    """``n_tokens`` per combination of keys. A value that the targets do not name has the key of null."""
+    axes = [f"axis{number}" for number in range(len(weights))]
+    cells = token_totals(docs.select(*map(_key, weights), "n_tokens").toDF(*axes, "n_tokens"), axes)
+    for axis, table in zip(axes, weights.values(), strict=True):
+        cells = look_up(cells, table.select("key", "key").toDF(axis, "named"), [axis], axes)
+        cells = cells.withColumn(axis, F.coalesce("named", F.lit(_NULL_KEY))).drop("named")
+    return checkpointed(token_totals(cells, axes))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling probabilities. ``miss`` is the largest gap that is left between a marginal and its quota."""
+    """Fitted sampling probabilities: per dimension, a table with the ``log_factor`` of each value's ``key``.
 
-    targets: Targets
-    log_factors: Sequence[Sequence[float]]
-    miss: float
+    ``miss`` is the largest gap that is left between a marginal and its quota.
+    """
 
-    def probability(self) -> Column:
-        own = [
-            F.lit(list(factors))[_value_number(dimension, list(named))]
-            for (dimension, named), factors in zip(self.targets.items(), self.log_factors, strict=True)
-        ]
-        return F.exp(F.least(sum(own), F.lit(0.0)))
+    log_factors: Mapping[str, DataFrame]
+    miss: float
 
 
 def fit_mixture(docs: DataFrame, targets: Targets, keep_share: float = 0.5) -> Mixture:
     """Rake the ``n_tokens`` of all ``docs`` to ``targets``, for a sample of ``keep_share`` of the tokens.
 
     No document is repeated. A value with too few tokens for its share is taken whole, one that does not occur is
-    skipped, and the other values of that dimension share the rest in proportion. Null token counts are 0. Targets
-    that contradict each other are met as nearly as raking gets, with a warning.
+    skipped, and the other values of that dimension share the rest in proportion. Null token counts are 0, and without
+    any tokens every row is kept. Targets that contradict each other are met as nearly as raking gets, with a warning.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("a mixture needs at least one dimension, and a share to keep above 0 and up to 1")
-    shares = [np.array([round(1 - sum(named.values()), 9), *named.values()], float) for named in targets.values()]
-    if any((share < 0).any() for share in shares):
-        raise ValueError("the shares of a dimension must not be negative or add up to more than 1")
-    numbered = docs.select("n_tokens", *[_value_number(name, list(targets[name])).alias(name) for name in targets])
-    table = token_totals(numbered, list(targets)).toArrow().sort_by([(name, "ascending") for name in targets])
-    tokens = table["n_tokens"].to_numpy().astype(float)
-    factors, miss = rake([table[name].to_numpy() for name in targets], tokens, shares, keep_share * tokens.sum())
+    weights = {name: _weights(docs.sparkSession, named) for name, named in targets.items()}
+    cells = _cells(docs, weights)
+    if not (tokens := token_totals(cells, []).first().n_tokens):
+        return Mixture({}, 0.0)
+    fit = _rake_in_memory if all(map(fits_broadcast, [cells, *weights.values()])) else _rake_in_spark
+    factors, miss = fit(cells, list(weights.values()), keep_share * tokens)
     if miss > 0.01:
         warnings.warn(f"the targets contradict each other: a marginal is off by {miss:.1%} of the sample", stacklevel=2)
-    return Mixture(targets, [factor.tolist() for factor in factors], miss)
+    return Mixture(dict(zip(targets, factors, strict=True)), miss)
 
 
 def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add or replace each row's calibrated ``probability`` and whether it is ``kept``. Nothing is shuffled.
+    """Add or replace each row's calibrated ``probability`` and whether it is ``kept``. Rows are shuffled only for a
+    dimension whose factors are too many to broadcast.
 
     The draw is a hash of ``doc_id`` and ``seed``, so rows with the same id, null included, share their luck. A row
     without tokens has its cell's probability like any other. An empty table stays empty.
     """
-    probability = mixture.probability()
-    return docs.withColumns({"probability": probability, "kept": lot(f"mixture {seed}", "doc_id") < probability})
+    rows = docs.withColumn("_log_chance", F.lit(0.0))
+    for dimension, factors in mixture.log_factors.items():
+        unnamed = factors.where(F.col("key") == _NULL_KEY).collect()
+        own = F.coalesce("_log_factor", F.lit(unnamed[0].log_factor if unnamed else -math.inf))
+        keyed = rows.withColumn("_key", _key(dimension))
+        rows = look_up(keyed, factors.toDF("_key", "_log_factor"), ["_key"], ["doc_id"])
+        rows = rows.withColumn("_log_chance", F.col("_log_chance") + own).drop("_key", "_log_factor")
+    probability = F.exp(F.least("_log_chance", F.lit(0.0)))
+    verdict = {"probability": probability, "kept": lot(f"mixture {seed}", "doc_id") < probability}
+    return rows.withColumns(verdict).drop("_log_chance")

@@ -9,6 +9,8 @@ from quotemill.llm.mixing import draw, fit_mixture, rake, tempered_targets, with
 from tests.llm.support import DOCUMENTS, frame, texts_frame
 from tests.support import rows_of
 
+PROFILES = "doc_id long, source string, lang string, topic string, n_tokens long"
+
 
 def shares(rows, dimension, weight):
     tokens = (rows.n_tokens * rows[weight]).groupby(rows[dimension].fillna("null")).sum()
@@ -57,10 +59,35 @@ def test_raking_keeps_the_odds_ratio_of_the_table():
     assert tokens * np.exp(by_row[cells[0]] + by_column[cells[1]]) == pytest.approx([20, 10, 10, 20], rel=1e-4)
 
 
-def test_tempered_targets_pool_null_and_the_smaller_values(spark):
+def test_tempered_targets_give_null_and_every_value_with_tokens_its_own_weight(spark):
     rows = [("a", 64), ("b", 16), ("c", 3), (None, 1), ("d", 0), ("e", None)]
     docs = spark.createDataFrame(rows, "source string, n_tokens long")
-    assert tempered_targets(docs, ["source"], most_named=2) == {"source": pytest.approx({"a": 8 / 14, "b": 4 / 14})}
+    weights = dict(tempered_targets(docs, ["source"])["source"].collect())
+    assert weights == pytest.approx({"a": 8, "b": 4, "c": 3**0.5, None: 1})
+
+
+def test_each_of_a_thousand_small_sources_gets_its_own_share(spark):
+    rows = [(n, f"site{n}", "en", "art", 100 if n else 50_000) for n in range(1001)]
+    drawn = queries.balanced_draw(spark.createDataFrame(rows, PROFILES))
+    per_root = 75_000 / (50_000**0.5 + 1000 * 100**0.5)
+    wanted = [per_root / row[-1] ** 0.5 for row in rows]
+    assert [row[1] for row in rows_of(drawn, "doc_id", "probability")] == pytest.approx(wanted, abs=1e-5)
+
+
+def test_cells_too_many_to_collect_are_raked_to_the_same_probabilities(spark, request, monkeypatch):
+    sources = [None, "", *(f"site{n}" for n in range(148))]
+    rows = [(n, sources[n // 3], ("en", "de", "fr")[n % 3], None, 10 + n * n) for n in range(450)]
+    docs = spark.createDataFrame(pd.DataFrame(rows), PROFILES)
+    targets = {**tempered_targets(docs, ["source"]), "lang": {"en": 0.5, "de": 0.5}}
+
+    def probabilities():
+        return [row[1] for row in rows_of(draw(docs, fit_mixture(docs, targets, 0.1)), "doc_id", "probability")]
+
+    in_memory = probabilities()
+    assert min(in_memory) == 0 and max(in_memory) == pytest.approx(1)
+    request.getfixturevalue("nothing_fits_broadcast")
+    monkeypatch.delattr("quotemill.llm.mixing.rake")
+    assert probabilities() == pytest.approx(in_memory, abs=1e-9)
 
 
 def test_the_query_gives_each_value_a_share_by_the_square_root_of_its_size(spark, generated):
