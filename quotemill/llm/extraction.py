@@ -4,50 +4,51 @@ Pages that are close by path come from the same template. Their lines are aligne
 what they share is template and is deleted. Differencing alone errs in two ways: menus and adverts that rotate are not
 shared, and two articles may quote the same passage. So its verdicts are checked against what the markup declares.
 
-In the order of host and path, the longest common prefix of a path is found right beside it. That order is cut into
-runs of equal length, wherever hosts begin and end, and a task streams through a run with a few pages in view.
+In the order of host and path, the longest common prefix of a path is found right beside it. Blank pages are left out of
+that order and copies stand in it once, since neither tells anything about the template. Pages are parsed once; partners
+and the host's template are found from hashes of their lines, and joined back to the text.
 """
 
 import math
-from bisect import bisect_right
-from collections import Counter, deque
-from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, islice
-from operator import attrgetter
-from os.path import commonprefix
+from collections import Counter
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.batches import in_blocks
 from quotemill.llm.markup import BODY, FURNITURE, HEADLINE, UNMARKED, read_page
-from quotemill.llm.ordering import with_position
-from quotemill.session import shuffle_width
-
-# The next page may be a copy, which tells nothing about the template, so this many are in view on either side.
-_REACH = 3
-_RUNS_PER_TASK = 8
-# Every task adds 48 addresses to a broadcast. Beyond this many, tasks stream more pages instead.
-_MOST_TASKS = 1 << 14
+from quotemill.llm.ordering import with_position, with_total_before
+from quotemill.operators.groups import among, broadcast_if_small, look_up
+from quotemill.session import checkpointed, scratch_path, shuffle_width
+
+# Fewer articles than this may all have a line by coincidence.
+_FEWEST_ARTICLES = 4
 _PAGES_PER_BATCH = 256
 _SEPARATOR = "\x01"
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)(.*)"
 
 _PARSED = pa.schema(
     {
-        "run": pa.int32(),
         "address": pa.string(),
-        "is_guest": pa.bool_(),
         "page_id": pa.int64(),
         "url": pa.string(),
-        "headline": pa.string(),
+        "page": pa.int64(),
+        "host": pa.string(),
+        "content": pa.int64(),
+        "headline": pa.int64(),
         "lines": pa.list_(pa.string()),
         "slots": pa.list_(pa.int64()),
-        "zones": pa.binary(),
+        "zones": pa.list_(pa.int8()),
+        "hashes": pa.list_(pa.int64()),
+        "sizes": pa.list_(pa.int32()),
     }
 )
 _EXTRACTED = pa.schema(
@@ -56,17 +57,17 @@ _EXTRACTED = pa.schema(
 
 
 class _Page(NamedTuple):
-    """A parsed page. A guest belongs to a neighbouring run, and is only there to be compared with."""
+    """A parsed page, with the line hashes of its partner and of its host's template, packed as 8 bytes each."""
 
-    run: int
-    address: str
-    is_guest: bool
     page_id: int | None
     url: str | None
-    headline: str
     lines: list[str]
     slots: list[int]
-    zones: bytes
+    zones: list[int]
+    hashes: list[int]
+    partner_id: int | None
+    partner_lines: bytes | None
+    template: bytes | None
 
 
 def _prefix_lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -89,7 +90,7 @@ def _aligned(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.concatenate([_aligned(front, other[:cut]), _aligned(back, other[cut:])])
 
 
-def shared_lines(own: Sequence[str], other: Sequence[str]) -> np.ndarray:
+def shared_lines(own: Sequence[Hashable], other: Sequence[Hashable]) -> np.ndarray:
     """For each of a page's lines, whether it is part of a longest subsequence in common with the other page."""
     numbers = {line: number for number, line in enumerate(set(own) & set(other))}
     own_numbers, other_numbers = (np.array([numbers.get(line, -1) for line in side], int) for side in (own, other))
@@ -98,60 +99,155 @@ def shared_lines(own: Sequence[str], other: Sequence[str]) -> np.ndarray:
     return shared
 
 
-def _is_copy(page: _Page, other: _Page) -> bool:
-    """Whether two pages carry the same article: all their text is equal, or their headline and most of it."""
-    own, theirs = (
-        {line for line, zone in zip(side.lines, side.zones, strict=True) if zone != FURNITURE} for side in (page, other)
-    )
-    if own == theirs or not page.headline or page.headline != other.headline:
-        return own == theirs
-    return sum(map(len, own & theirs)) >= 0.8 * max(sum(map(len, own)), sum(map(len, theirs)))
+def _hash(*texts: str) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(texts).encode()) - (1 << 63)
+
+
+def _parsed(address: str, page_id: int | None, url: str | None, html: str | None, trust_markup: bool) -> tuple:
+    """A row of ``_PARSED``, in which furniture keeps its hash but not its text.
+
+    Copies share their ``content``. It is null for a page that has no host, or no text beside its furniture.
+    """
+    headline, lines = read_page(html)
+    host = address.partition(_SEPARATOR)[0]
+    zones = [line.zone if trust_markup else UNMARKED for line in lines]
+    texts = [line.text if zone != FURNITURE else "" for line, zone in zip(lines, zones, strict=True)]
+    own = set(texts) - {""}
+    content = _hash(*sorted(own)) if host and own else None
+    page = _hash(address, html or "")
+    per_line = texts, [line.slot for line in lines], zones, [_hash(line.text) for line in lines], list(map(len, texts))
+    return address, page_id, url, page, host, content, _hash(headline) if headline else None, *per_line
+
+
+def _packed(hashes: Column) -> Column:
+    """Hashes as text, so that a table of them can be measured for a broadcast."""
+    return F.base64(F.unhex(F.array_join(F.transform(hashes, lambda line: F.lpad(F.hex(line), 16, "0")), "")))
+
+
+def _unpacked(hashes: bytes | None) -> list[int]:
+    return np.frombuffer(hashes or b"", ">i8").tolist()
+
+
+def _representatives(parsed: DataFrame) -> DataFrame:
+    """The first page by address of each group of copies on a host, with its ``position`` in that order."""
+    first = F.min(F.struct("address", "page", "headline")).alias("first")
+    groups = parsed.dropna(subset="content").groupBy("host", "content").agg(first)
+    return with_position(groups.select("host", "content", "first.*"), ["address", "content"], "position")
+
+
+def _with_parsed(chosen: DataFrame, parsed: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` to pages named by ``host`` and ``page``. A row that the crawl repeats comes as often."""
+    return parsed.select("host", "page", *columns).join(broadcast_if_small(chosen), ["host", "page"])
+
+
+def _namesakes(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The lines of the pages whose headline is not unique on their host. Only those can be versions of another."""
+    keys = ["host", "headline"]
+    repeated = checkpointed(pages.dropna(subset="headline").groupBy(*keys).count().where(F.col("count") > 1))
+    chosen = among(pages.select(*keys, "page", "position"), repeated, keys)
+    sized = _with_parsed(chosen, parsed, "hashes", "sizes")
+    lines = F.filter(F.arrays_zip("hashes", "sizes"), lambda line: line["sizes"] > 0)
+    return checkpointed(sized.select(*keys, "position", lines.alias("lines")).dropDuplicates(["position"]))
 
 
-def _comparable(page: _Page, neighbours: Sequence[_Page]) -> list[_Page]:
-    """The neighbours on the same host, copies and blank pages aside, from the longest common start of their path."""
-    host = page.address.partition(_SEPARATOR)[0]
-    on_host = [other for other in neighbours if host and other.lines and other.address.startswith(host + _SEPARATOR)]
-    on_host.sort(key=lambda other: -len(commonprefix([page.address, other.address])))
-    return [other for other in on_host if not _is_copy(page, other)]
+def _mostly_equal(*sides: Iterable[dict]) -> bool:
+    own, theirs = ({line["hashes"]: line["sizes"] for line in side} for side in sides)
+    return sum(own[line] for line in own.keys() & theirs.keys()) >= 0.8 * max(sum(own.values()), sum(theirs.values()))
 
 
-def _on_every_page(page: _Page, neighbours: Sequence[_Page]) -> set[str]:
-    """The lines that all other articles in view have too, if there are enough of them to rule out a coincidence."""
-    others = [other.lines for other in neighbours if not page.headline or other.headline != page.headline]
-    return set(page.lines).intersection(*others) if len(others) >= _REACH else set()
+def _versions(pairs: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """The pairs of ``position`` and ``other`` that carry the same article: an equal headline and most of the text."""
 
+    @F.arrow_udf("boolean")
+    def mostly_equal(own: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array([_mostly_equal(a.as_py(), b.as_py()) for a, b in zip(own, theirs, strict=True)], pa.bool_())
 
-def _main_text(page: _Page, shared: Sequence[bool], everywhere: set[str]) -> str:
-    """Delete declared furniture, and the shared lines that are no quotation.
+    others = namesakes.withColumnsRenamed({"position": "other", "lines": "other_lines"})
+    both = pairs.select("position", "other").join(namesakes, "position").join(others, ["other", "host", "headline"])
+    return both.where(mostly_equal("lines", "other_lines")).select("position", "other")
+
+
+def _with_articles(pages: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """Number the distinct articles in order. Successive versions of one, however many, share their ``article``."""
+    continued = _versions(namesakes.select("position", (F.col("position") + 1).alias("other")), namesakes)
+    marked = pages.join(continued, "position", "left").withColumn("is_last", F.isnull("other").cast("long"))
+    return with_total_before(checkpointed(marked), ["position"], "is_last", "article").drop("other", "is_last")
+
+
+def _nearest_others(pages: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """On either side of each page, the nearest page of another article of its host, however far away.
+
+    That is nearly always the next article. Where it is one more version of the page, the search goes on in steps that
+    double, until it succeeds or the host ends.
+    """
+    side, distance = F.col("side"), F.col("distance")
+    sides = pages.withColumn("side", F.explode(F.lit([-1, 1])))
+    other = F.struct(F.col("position").alias("other"), F.col("address").alias("other_address"), "page")
+    edges = sides.groupBy("host", "side", F.col("article").alias("target"))
+    edges = edges.agg(F.min_by(other, side * F.col("position")).alias("edge"))
+    edges = edges.select("host", "side", "target", "edge.*")
+    waiting, found, start = sides.select("host", "content", "address", "position", "article", "side"), [], 1
+    while not found or not waiting.isEmpty():
+        steps = waiting.withColumn("distance", F.explode(F.sequence(F.lit(start), F.lit(2 * start - 1))))
+        steps = steps.withColumn("target", F.col("article") + side * distance)
+        tried = look_up(steps, edges, ["host", "side", "target"], ["position"]).dropna(subset="other")
+        versions = checkpointed(_versions(tried, namesakes))
+        if versions.isEmpty():
+            found.append(tried)
+            break
+        found.append(tried.join(versions, ["position", "other"], "left_anti"))
+        failed = tried.join(versions, ["position", "other"]).select(*waiting.columns).distinct()
+        waiting, start = checkpointed(failed.join(found[-1], ["position", "side"], "left_anti")), 2 * start
+    return reduce(DataFrame.unionByName, found)
+
+
+def _partners(pages: DataFrame, namesakes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per ``host`` and ``content``, the page of another article with the longest common start of its path."""
+    equal = F.zip_with(F.split("address", ""), F.split("other_address", ""), lambda own, other: own.eqNullSafe(other))
+    common = F.array_position(F.array_append(equal, False), False)
+    nearest = F.min_by("page", F.struct(-common, "distance", "side")).alias("page")
+    chosen = checkpointed(_nearest_others(pages, namesakes).groupBy("host", "content").agg(nearest))
+    lines = among(parsed, chosen, ["host", "page"]).select(
+        "host", "page", F.col("page_id").alias("partner_id"), _packed(F.col("hashes")).alias("partner_lines")
+    )
+    return look_up(chosen, lines.distinct(), ["host", "page"], ["content"]).drop("page")
+
+
+def _templates(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per ``host``, the lines that all its articles have, if there are enough of them to rule out a coincidence."""
+    articles = _with_parsed(pages.select("host", "page", "article"), parsed, "hashes")
+    totals = articles.groupBy("host").agg(F.count_distinct("article").alias("articles"))
+    lines = articles.select("host", "article", F.explode("hashes").alias("line"))
+    holders = lines.groupBy("host", "line").agg(F.count_distinct("article").alias("holders"))
+    counted = look_up(checkpointed(holders.where(F.col("holders") >= _FEWEST_ARTICLES)), totals, ["host"], ["line"])
+    template = counted.where(F.col("holders") == F.col("articles"))
+    return template.groupBy("host").agg(_packed(F.collect_list("line")).alias("template"))
+
+
+def _main_text(page: _Page, shared: Sequence[bool]) -> str:
+    """Delete declared furniture, the host's template, and the shared lines that are no quotation.
 
     A quotation is the declared article's headline, or stands in a slot of its paragraphs: one with text of this page
-    alone, or failing that the fullest. A line that is ``everywhere`` is no quotation, wherever it stands.
+    alone, or failing that the fullest.
     """
-    lines, filling = list(zip(page.lines, page.slots, page.zones, shared, strict=True)), Counter()
+    template, filling = set(_unpacked(page.template)), Counter()
+    described = zip(page.hashes, page.lines, page.slots, page.zones, shared, strict=True)
+    lines = [line for line_hash, *line in described if line_hash not in template]
     for text, slot, zone, _ in lines:
         filling[slot] += len(text) * (zone == BODY)
     prose = {slot for _, slot, zone, is_shared in lines if zone == BODY and not is_shared}
     prose = prose or {slot for slot, _ in filling.most_common(1)}
 
-    def stays(text: str, slot: int, zone: int, is_shared: bool) -> bool:
-        is_quoted = text not in everywhere and (zone == HEADLINE or (zone == BODY and slot in prose))
+    def stays(slot: int, zone: int, is_shared: bool) -> bool:
+        is_quoted = zone == HEADLINE or (zone == BODY and slot in prose)
         return zone != FURNITURE and (is_quoted or not is_shared)
 
-    return "\n\n".join(line[0] for line in lines if stays(*line))
+    return "\n\n".join(text for text, *line in lines if stays(*line))
 
 
-def _differenced(run: Iterator[_Page]) -> Iterator[tuple]:
-    in_view = deque([None] * 2 * _REACH, maxlen=2 * _REACH + 1)
-    nearest_first = [_REACH + side * distance for distance in range(1, _REACH + 1) for side in (-1, 1)]
-    for coming in chain(run, [None] * _REACH):
-        in_view.append(coming)
-        if (page := in_view[_REACH]) and not page.is_guest:
-            neighbours = _comparable(page, [in_view[place] for place in nearest_first if in_view[place]])
-            partner = neighbours[0] if neighbours else None
-            shared = shared_lines(page.lines, partner.lines if partner else []).tolist()
-            text = _main_text(page, shared, _on_every_page(page, neighbours))
-            yield page.page_id, page.url, text, partner and partner.page_id, sum(shared)
+def _differenced(page: _Page) -> tuple:
+    shared = shared_lines(page.hashes, _unpacked(page.partner_lines)).tolist()
+    return page.page_id, page.url, _main_text(page, shared), page.partner_id, sum(shared)
 
 
 def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -170,62 +266,44 @@ def _address() -> Column:
     return F.concat_ws(_SEPARATOR, F.lower(host), path, rest, F.col("page_id").cast("string"))
 
 
-def _borders(addresses: DataFrame, pages_per_task: int) -> list[list[str]]:
-    """Around the start of each run but the first, the addresses that are in view from both sides of it.
-
-    Only URLs are read, and what is collected is a few addresses per task.
-    """
-    numbered = with_position(addresses, ["address"], "position")
-    total = numbered.count()
-    tasks = max(shuffle_width(addresses.sparkSession), min(math.ceil(total / pages_per_task), _MOST_TASKS))
-    length = max(2 * _REACH, math.ceil(total / (_RUNS_PER_TASK * tasks)))
-    near = numbered.where((F.col("position") + _REACH) % length < 2 * _REACH).select("position", "address")
-    found, starts = dict(near.collect()), range(length, total, length)
-    return [[found[at] for at in range(start - _REACH, min(start + _REACH, total))] for start in starts]
-
-
 def extract_main_text(pages: DataFrame, trust_markup: bool = True, pages_per_task: int = 32_768) -> DataFrame:
     """The article in the whole ``html`` of each page, its blocks in page order and joined by blank lines.
 
     Columns: ``page_id``, ``url``, ``text``, ``n_chars``, ``partner_id``, the page that it was differenced against, and
-    ``n_shared``, the lines aligned with that. Of equally near partners the earlier one is taken. Without
-    ``trust_markup``, exactly the shared lines are deleted. A crawl that outgrows the session's shuffle partitions gets
-    a task for every ``pages_per_task`` pages, which changes no result.
+    ``n_shared``, the lines aligned with that. Of equally near partners the earlier one is taken, and copies on a host
+    share the partner of the first of them. Without ``trust_markup``, exactly the shared lines are deleted. A crawl that
+    outgrows the session's shuffle partitions gets a task for every ``pages_per_task`` pages, which changes no result.
+    The parsed pages are stored in the shared folder.
 
-    A page without a host, alone on its host, or with only copies of itself nearby has no partner, and loses only
+    A page without a host or without text, or on a host with only copies of itself, has no partner, and loses only
     declared furniture. Null or empty html gives an empty text, and broken markup is read as far as it goes. Every row
     gives one row, null ids and repeats included, so an empty table gives none. Other columns are ignored.
     """
     spark = pages.sparkSession
     pages = pages.select("page_id", *[F.make_valid_utf8(name).alias(name) for name in ("url", "html")])
     addressed = pages.select(_address().alias("address"), F.col("page_id").cast("long"), "url", "html")
-    run_borders = _borders(addressed.select("address"), pages_per_task)
-    tasks = max(shuffle_width(spark), math.ceil(len(run_borders) / _RUNS_PER_TASK))
-    shared_borders = spark.sparkContext.broadcast(run_borders)
-
-    def parsed(rows: Iterator[tuple]) -> Iterator[_Page]:
-        borders = shared_borders.value
-        for address, page_id, url, html in rows:
-            headline, lines = read_page(html)
-            texts, slots = [line.text for line in lines], [line.slot for line in lines]
-            zones = bytes(line.zone if trust_markup else UNMARKED for line in lines)
-            home = bisect_right(borders, address, key=lambda border: border[_REACH])
-            before = [home - 1] if home > 0 and address in borders[home - 1] else []
-            after = [home + 1] if home < len(borders) and address in borders[home] else []
-            for run in (*before, home, *after):
-                yield _Page(run, address, run != home, page_id, url, headline, texts, slots, zones)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(parsed(_as_rows(batches)), _PARSED)
+        return _as_batches((_parsed(*row, trust_markup) for row in _as_rows(batches)), _PARSED)
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = groupby(map(_Page._make, _as_rows(batches)), attrgetter("run"))
-        return _as_batches(chain.from_iterable(_differenced(run) for _, run in runs), _EXTRACTED)
-
+        return _as_batches((_differenced(_Page(*row)) for row in _as_rows(batches)), _EXTRACTED)
+
+    # Stored by column, so that the steps which need only hashes do not read the text.
+    path, schema = scratch_path(spark, "pages"), from_arrow_schema(_PARSED)
+    addressed.mapInArrow(parse, schema).write.parquet(path, compression="zstd")
+    parsed = spark.read.schema(schema).parquet(path)
+
+    distinct = _representatives(parsed)
+    namesakes = _namesakes(distinct, parsed)
+    distinct = _with_articles(distinct, namesakes)
+    evidence = look_up(_partners(distinct, namesakes, parsed), _templates(distinct, parsed), ["host"], ["content"])
+    paired = look_up(parsed, evidence, ["host", "content"], ["page"])
+    paired = paired.withColumns({name: F.unbase64(name) for name in ("partner_lines", "template")})
+    if (tasks := math.ceil(parsed.count() / pages_per_task)) > shuffle_width(spark):
+        paired = paired.repartition(tasks)
     return (
-        addressed.mapInArrow(parse, from_arrow_schema(_PARSED))
-        .repartition(tasks, "run")
-        .sortWithinPartitions("run", "address")
+        paired.select(*_Page._fields)
         .mapInArrow(difference, from_arrow_schema(_EXTRACTED))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "partner_id", "n_shared")
     )

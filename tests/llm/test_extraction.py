@@ -73,6 +73,31 @@ def test_a_line_in_every_article_of_a_host_is_template_even_among_the_paragraphs
     assert rows_of(result, "page_id", "text") == [(n, "\n\n".join([f"Story {n}", *paragraphs(n)])) for n in range(5)]
 
 
+def test_a_partner_is_found_beyond_any_number_of_copies_versions_and_blank_pages(spark):
+    def page(blocks, title):
+        return f"<title>{title}</title>{unlabelled_page('it', blocks)}" if blocks else None
+
+    core = [letter * 100 for letter in "abcdefg"]
+    # Each is a version of the core, which must pass them all. To one another they are different articles.
+    edits = [[*core[:n], str(n) * 100, *core[n + 1 :]] for n in range(7)]
+    hosts = {
+        "copies": [paragraphs(0)] * 20,
+        "versions": [[*paragraphs(0), f"Seen {n} times"] for n in range(20)],
+        "blanks": [[]] * 5 + [paragraphs(0)] + [[]] * 5,
+        "edits": [core, *edits],
+    }
+    rows, expected = [], []
+    for host, articles in hosts.items():
+        other = len(rows) + len(articles)
+        for blocks in articles:
+            if blocks not in edits:
+                expected.append((len(rows), "\n\n".join(blocks), other if blocks else None))
+            rows.append((len(rows), f"http://{host}.invalid/a?visit={len(rows):03}", page(blocks, "One")))
+        rows.append((other, f"http://{host}.invalid/z", page(paragraphs(1), "Another")))
+    extracted = by_id(extract_main_text(frame(spark, PAGES, rows)), "page_id")
+    assert [(n, extracted[n].text, extracted[n].partner_id) for n, _, _ in expected] == expected
+
+
 def test_every_odd_row_gives_a_row(spark):
     def long(side):
         return [f"{side} {n}" if n % 10 else f"common {n}" for n in range(30_000)]
