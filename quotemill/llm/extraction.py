@@ -2,7 +2,8 @@
 
 Pages that are close by path come from the same template. Their lines are aligned by a longest common subsequence, and
 what they share is template and is deleted. Differencing alone errs in two ways: menus and adverts that rotate are not
-shared, and two articles may quote the same passage. So its verdicts are checked against what the markup declares.
+shared, and two articles may quote the same passage. So its verdicts are checked against what the markup declares,
+and a line of a declared article goes only if nearly all of the host's distinct articles have it.
 
 In the order of host and path, the longest common prefix of a path is found right beside it. Blank pages are left out of
 that order and copies stand in it once, since neither tells anything about the template. Pages are parsed once; partners
@@ -29,6 +30,8 @@ from quotemill.llm.ordering import with_position, with_total_before
 from quotemill.operators.groups import among, broadcast_if_small, look_up
 from quotemill.session import checkpointed, scratch_path, shuffle_width
 
+# The share of a host's articles that must hold a line for it to be template. A few may lack it, as older ones do.
+_TEMPLATE_SHARE = 0.9
 # Fewer articles than this may all have a line by coincidence.
 _FEWEST_ARTICLES = 4
 _PAGES_PER_BATCH = 256
@@ -68,6 +71,7 @@ class _Page(NamedTuple):
     partner_id: int | None
     partner_lines: bytes | None
     template: bytes | None
+    articles_on_host: int | None
 
 
 def _prefix_lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -106,13 +110,13 @@ def _hash(*texts: str) -> int:
 def _parsed(address: str, page_id: int | None, url: str | None, html: str | None, trust_markup: bool) -> tuple:
     """A row of ``_PARSED``, in which furniture keeps its hash but not its text.
 
-    Copies share their ``content``. It is null for a page that has no host, or no text beside its furniture.
+    Copies share their ``content``, whatever their titles. It is null without a host, or text beside the furniture.
     """
     headline, lines = read_page(html)
     host = address.partition(_SEPARATOR)[0]
     zones = [line.zone if trust_markup else UNMARKED for line in lines]
     texts = [line.text if zone != FURNITURE else "" for line, zone in zip(lines, zones, strict=True)]
-    own = set(texts) - {""}
+    own = {text for text, line in zip(texts, lines, strict=True) if text and line.tag != "h1"} or set(texts) - {""}
     content = _hash(*sorted(own)) if host and own else None
     page = _hash(address, html or "")
     per_line = texts, [line.slot for line in lines], zones, [_hash(line.text) for line in lines], list(map(len, texts))
@@ -214,33 +218,36 @@ def _partners(pages: DataFrame, namesakes: DataFrame, parsed: DataFrame) -> Data
 
 
 def _templates(pages: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per ``host``, the lines that all its articles have, if there are enough of them to rule out a coincidence."""
-    articles = _with_parsed(pages.select("host", "page", "article"), parsed, "hashes")
-    totals = articles.groupBy("host").agg(F.count_distinct("article").alias("articles"))
-    lines = articles.select("host", "article", F.explode("hashes").alias("line"))
+    """Per ``host``, the lines that nearly all of its distinct declared articles hold, and the number of those."""
+    declared = F.filter("hashes", lambda _, place: F.col("zones")[place].isin(BODY, HEADLINE))
+    articles = _with_parsed(pages.select("host", "page", "article"), parsed, "hashes", "zones")
+    articles = articles.select("host", "article", declared.alias("lines")).where(F.size("lines") > 0)
+    totals = articles.groupBy("host").agg(F.count_distinct("article").alias("articles_on_host"))
+    lines = articles.select("host", "article", F.explode("lines").alias("line"))
     holders = lines.groupBy("host", "line").agg(F.count_distinct("article").alias("holders"))
-    counted = look_up(checkpointed(holders.where(F.col("holders") >= _FEWEST_ARTICLES)), totals, ["host"], ["line"])
-    template = counted.where(F.col("holders") == F.col("articles"))
-    return template.groupBy("host").agg(_packed(F.collect_list("line")).alias("template"))
+    counted = look_up(checkpointed(holders.where(F.col("holders") > 1)), totals, ["host"], ["line"])
+    template = counted.where(F.col("holders") / F.col("articles_on_host") >= _TEMPLATE_SHARE)
+    return template.groupBy("host", "articles_on_host").agg(_packed(F.collect_list("line")).alias("template"))
 
 
 def _main_text(page: _Page, shared: Sequence[bool]) -> str:
-    """Delete declared furniture, the host's template, and the shared lines that are no quotation.
+    """Delete declared furniture, the host's template from the declared article, and the shared lines elsewhere.
 
-    A quotation is the declared article's headline, or stands in a slot of its paragraphs: one with text of this page
-    alone, or failing that the fullest.
+    On a host with too few articles to tell, a quotation stays even if all have it. That is the article's headline, or
+    stands in a slot of its paragraphs: one with text of this page alone, or failing that the fullest.
     """
     template, filling = set(_unpacked(page.template)), Counter()
-    described = zip(page.hashes, page.lines, page.slots, page.zones, shared, strict=True)
-    lines = [line for line_hash, *line in described if line_hash not in template]
-    for text, slot, zone, _ in lines:
+    lines = list(zip(page.lines, page.hashes, page.slots, page.zones, shared, strict=True))
+    for text, _, slot, zone, _ in lines:
         filling[slot] += len(text) * (zone == BODY)
-    prose = {slot for _, slot, zone, is_shared in lines if zone == BODY and not is_shared}
+    prose = {slot for _, _, slot, zone, is_shared in lines if zone == BODY and not is_shared}
     prose = prose or {slot for slot, _ in filling.most_common(1)}
 
-    def stays(slot: int, zone: int, is_shared: bool) -> bool:
-        is_quoted = zone == HEADLINE or (zone == BODY and slot in prose)
-        return zone != FURNITURE and (is_quoted or not is_shared)
+    def stays(line_hash: int, slot: int, zone: int, is_shared: bool) -> bool:
+        if zone not in (BODY, HEADLINE):
+            return zone != FURNITURE and not is_shared
+        is_quoted = zone == HEADLINE or slot in prose
+        return line_hash not in template or (is_quoted and page.articles_on_host < _FEWEST_ARTICLES)
 
     return "\n\n".join(text for text, *line in lines if stays(*line))
 

@@ -73,6 +73,22 @@ def test_a_line_in_every_article_of_a_host_is_template_even_among_the_paragraphs
     assert rows_of(result, "page_id", "text") == [(n, "\n\n".join([f"Story {n}", *paragraphs(n)])) for n in range(5)]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_only_the_share_of_all_the_hosts_distinct_articles_makes_a_line_template(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_fits_broadcast")
+    stories = [("quotes", [*paragraphs(n), *["A passage that a third quote."] * (n < 10)], n != 20) for n in range(30)]
+    stories += [("reprints", paragraphs(max(n, 59)), True) for n in range(64)]
+    stories += [("mirror", paragraphs(0), False)] * 8
+    rows, expected = [], []
+    for n, (host, blocks, has_appeal) in enumerate(stories):
+        body = "".join(f"<p>{block}" for block in blocks[:-1]) + f"<ul><li>{blocks[-1]}</ul>"
+        markup = f"<article><h1>Story {n}</h1>{body}{'<p>Support our work.' * has_appeal}</article>"
+        rows.append((n, f"http://{host}.invalid/{n:03}", markup))
+        expected.append((n, "\n\n".join([f"Story {n}", *blocks])))
+    assert rows_of(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text") == expected
+
+
 def test_a_partner_is_found_beyond_any_number_of_copies_versions_and_blank_pages(spark):
     def page(blocks, title):
         return f"<title>{title}</title>{unlabelled_page('it', blocks)}" if blocks else None
